@@ -1,0 +1,47 @@
+"""Python values as typed SQL literals."""
+
+import re
+from collections.abc import Iterable
+from datetime import date, datetime
+from decimal import Decimal
+
+Value = str | int | Decimal | date | None
+
+
+def literal(value: Value) -> str:
+    """`value` as a SQL literal that means the same under any parser setting.
+
+    Text with anything but plain characters is spelled in hexadecimal, so quotes, backslashes and
+    `${variables}` in it can never be read as SQL.
+    """
+    match value:
+        case None:
+            return "NULL"
+        case int():
+            return f"{value:d}L"
+        case Decimal():
+            return f"{value:f}BD"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case str() if re.fullmatch(r"[\w .,:*/-]*", value, re.ASCII):
+            return f"'{value}'"
+        case str():
+            return f"CAST(X'{value.encode().hex()}' AS STRING)"
+    raise TypeError(f"no SQL literal for {value!r}")
+
+
+def is_one_of(expression: str, values: Iterable[Value]) -> str:
+    """Whether `expression` equals one of `values`; false if there are none."""
+    listed = ", ".join(literal(value) for value in values if value is not None)
+    return f"({expression} IN ({listed}))" if listed else "false"
+
+
+def parse_day(value: date | str) -> date:
+    """A calendar day from a date or from `yyyy-MM-dd` text. Anything else is a `ValueError`."""
+    if isinstance(value, date) and not isinstance(value, datetime):
+        return value
+    if isinstance(value, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2}", value, re.ASCII):
+        return date.fromisoformat(value)
+    raise ValueError(f"not a date: {value!r}")

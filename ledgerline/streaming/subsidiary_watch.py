@@ -1,0 +1,139 @@
+"""Streams that watch the subsidiary feed, whose values are the slowest to arrive."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerline.functions import is_one_of, literal
+from ledgerline.operators.frames import summarize
+from ledgerline.operators.ranking import earliest
+from ledgerline.operators.skew import find_hot_keys, salted_join
+from ledgerline.quality.evaluation import outcomes_of
+from ledgerline.quality.rules import Suite
+from ledgerline.quality.standard_suites import STANDARD_SUITES
+from ledgerline.schemas import (
+    DAY,
+    EXTRA_INFO,
+    FLAG,
+    LONG,
+    PURCHASE,
+    STARTED,
+    SUBSIDIARIES,
+    TIME,
+    Table,
+    schema_of,
+)
+from ledgerline.sources.store import Store
+from ledgerline.sources.upserts import KeyedTable
+from ledgerline.streaming.job import StreamJob, rows_of
+
+GRACE_PERIOD = timedelta(hours=168)
+
+UNSERVED_STARTS = Table(
+    "unserved_starts", schema_of(purchase_id=LONG, purchase_partition=LONG, started_at=TIME)
+)
+FIRST_NAMED = KeyedTable(
+    Table(
+        "first_named",
+        schema_of(purchase_id=LONG, purchase_partition=LONG, named_at=TIME),
+        key=EXTRA_INFO.key,
+    ),
+    order=("named_at",),
+    winner=earliest,
+)
+WINDOW_RESULTS = KeyedTable.last_write_wins(
+    Table(
+        "window_results",
+        schema_of(
+            window_start=DAY, row_count=LONG, null_count=LONG, invalid_count=LONG, success=FLAG
+        ),
+        key=("window_start",),
+    )
+)
+
+
+class MissingSubsidiaryAlerts(StreamJob):
+    """Started purchases whose subsidiary was not named within seven days.
+
+    The job keeps the starts that are still unserved. A start is an alert once the purchase feed
+    has moved more than seven days past it, and is withdrawn if a late row turns out to serve it.
+    """
+
+    inputs = (PURCHASE, EXTRA_INFO)
+    _deadline = f"started_at + INTERVAL {GRACE_PERIOD.total_seconds():.0f} SECONDS"
+
+    def apply(self, store: Store, batch: DataFrame) -> None:
+        named = rows_of(batch, EXTRA_INFO).where("subsidiary IS NOT NULL")
+        FIRST_NAMED.upsert(
+            store, summarize(named, EXTRA_INFO.key, named_at="min(transaction_datetime)")
+        )
+
+        purchases = rows_of(batch, PURCHASE)
+        starts = (
+            purchases.where(f"purchase_status = {literal(STARTED)}")
+            .selectExpr(*EXTRA_INFO.key, "transaction_datetime AS started_at")
+            .unionByName(store.read(UNSERVED_STARTS))
+        )
+        hot = find_hot_keys(starts, EXTRA_INFO.key)
+        waiting = starts.select("purchase_id").distinct()
+        namings = FIRST_NAMED.read(store, lambda rows: rows.join(waiting, "purchase_id", "semi"))
+        checked = salted_join(starts.distinct(), namings, hot, spread_by=["started_at"])
+        store.replace(
+            UNSERVED_STARTS, checked.where(f"named_at IS NULL OR named_at > {self._deadline}")
+        )
+
+        newest = purchases.selectExpr("max(transaction_datetime)").first()[0]
+        store.properties["clock"] = max(_clock(store), newest or datetime.min).isoformat()
+
+    def result(self) -> DataFrame:
+        store = self.open_store()
+        return store.read(UNSERVED_STARTS).where(f"{self._deadline} < {literal(_clock(store))}")
+
+
+def _clock(store: Store) -> datetime:
+    """The time of the newest purchase event so far."""
+    return datetime.fromisoformat(store.properties.get("clock", datetime.min.isoformat()))
+
+
+class SubsidiaryQuality(StreamJob):
+    """The standard subsidiary rules on sliding seven-day windows, one starting every midnight.
+
+    Windows stay open for ever, which costs one small state entry per calendar day.
+    """
+
+    inputs = (EXTRA_INFO,)
+    output_mode = "update"
+    _STATE_PARTITIONS = 4
+
+    def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """A query keeps the shuffle width it starts with, and this state is far too small for it."""
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, self._STATE_PARTITIONS)
+        try:
+            return super().start(every, files_per_batch)
+        finally:
+            self.spark.conf.set(setting, usual)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        rules = STANDARD_SUITES[EXTRA_INFO.name].rules
+        suite = Suite(EXTRA_INFO.name, tuple(r for r in rules if r.column == "subsidiary"))
+        return summarize(
+            stream,
+            ["window(transaction_datetime, '7 days', '1 day')"],
+            row_count="count(*)",
+            null_count="count_if(subsidiary IS NULL)",
+            invalid_count=f"count_if(NOT {is_one_of('subsidiary', SUBSIDIARIES)})",
+            outcomes=outcomes_of(suite, EXTRA_INFO.schema),
+        ).selectExpr(
+            "*",
+            "CAST(window.start AS DATE) AS window_start",
+            "NOT array_contains(outcomes.success, false) AS success",
+        )
+
+    def apply(self, store: Store, batch: DataFrame) -> None:
+        WINDOW_RESULTS.upsert(store, batch)
+
+    def result(self) -> DataFrame:
+        return WINDOW_RESULTS.read(self.open_store())
