@@ -1,11 +1,13 @@
 """Audits of how the change feeds arrive and how they fit together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerline.functions import literal
-from ledgerline.operators.frames import summarize, union_all
+from ledgerline.functions import booking_delay
+from ledgerline.history.state import join_extra_info, join_items
+from ledgerline.operators.frames import union_all
 from ledgerline.operators.sequence import with_running_max
-from ledgerline.operators.skew import find_hot_keys, salted_join
+from ledgerline.operators.skew import find_hot_keys
 from ledgerline.schemas import EXTRA_INFO, PRODUCT_ITEM, PURCHASE, Table
 from ledgerline.sources.tables import Feeds
 
@@ -13,16 +15,21 @@ from ledgerline.sources.tables import Feeds
 def conflicts(events: DataFrame, feed: Table) -> DataFrame:
     """The entities and instants with differing events, where only the tie rule picks the latest."""
     instant = [*feed.key, "transaction_datetime"]
-    variants = summarize(events, [*instant, *feed.attributes], copies="count(*)")
-    instants = summarize(variants, instant, variant_count="count(*)", row_count="sum(copies)")
-    entity_id, entity_partition, *_ = (*feed.key, "NULL")
-    return instants.where("variant_count > 1").selectExpr(
-        f"{literal(feed.name)} AS table_name",
-        f"{entity_id} AS entity_id",
-        f"CAST({entity_partition} AS BIGINT) AS entity_partition",
-        "transaction_datetime",
-        "variant_count",
-        "row_count",
+    partition = F.col(feed.key[1]) if len(feed.key) > 1 else F.lit(None).cast("bigint")
+    return (
+        events.groupBy(*instant, *feed.attributes)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*instant)
+        .agg(F.count("*").alias("variant_count"), F.sum("copies").alias("row_count"))
+        .where("variant_count > 1")
+        .select(
+            F.lit(feed.name).alias("table_name"),
+            F.col(feed.key[0]).alias("entity_id"),
+            partition.alias("entity_partition"),
+            "transaction_datetime",
+            "variant_count",
+            "row_count",
+        )
     )
 
 
@@ -32,19 +39,19 @@ def late_events(events: DataFrame, feed: Table) -> DataFrame:
     An event is outdated if a newer one of its entity was booked on an earlier day. In the order of
     booking day and time, these are exactly the events that follow a greater time.
     """
-    arrival = ["transaction_date", "transaction_datetime"]
+
+    def events_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    happened, delay = F.col("transaction_datetime"), booking_delay()
+    arrival_order = ["transaction_date", "transaction_datetime"]
     hot = find_hot_keys(events, feed.key)
-    arrivals = with_running_max(
-        events.select(*feed.key, *arrival), hot, arrival, "transaction_datetime", "newest_known"
-    )
-    delay = "datediff(transaction_date, CAST(transaction_datetime AS DATE))"
-    return summarize(
-        arrivals,
-        [f"{literal(feed.name)} AS table_name", "transaction_date"],
-        row_count="sum(copies)",
-        late_count=f"sum(IF({delay} > 0, copies, 0))",
-        superseded_count="sum(IF(newest_known > transaction_datetime, copies, 0))",
-        max_delay_days=f"max({delay})",
+    arrivals = with_running_max(events, hot, arrival_order, happened, "newest_known")
+    return arrivals.groupBy(F.lit(feed.name).alias("table_name"), "transaction_date").agg(
+        F.sum("copies").alias("row_count"),
+        events_where(delay > 0).alias("late_count"),
+        events_where(F.col("newest_known") > happened).alias("superseded_count"),
+        F.max(delay).alias("max_delay_days"),
     )
 
 
@@ -53,60 +60,52 @@ def arrival_lags(feeds: Feeds) -> DataFrame:
 
     The lag is null where nothing ever arrived, and zero where it was there first.
     """
-    # These lead the event order, so their greatest combination belongs to the latest event.
-    links = "transaction_datetime, purchase_partition, buyer_id, prod_item_id, prod_item_partition"
-    purchases = summarize(
-        feeds.purchases, PURCHASE.key, start="min(transaction_date)", link=f"max(struct({links}))"
-    ).selectExpr("purchase_id", "start", "link.*")
-    named = feeds.extra_info.where("subsidiary IS NOT NULL")
-    subsidiaries = summarize(named, EXTRA_INFO.key, subsidiary_arrival="min(transaction_date)")
-    items = summarize(feeds.items, PRODUCT_ITEM.key, item_arrival="min(transaction_date)")
-
-    waits = salted_join(
-        purchases.join(subsidiaries, list(EXTRA_INFO.key), "left"),
-        items,
-        find_hot_keys(feeds.purchases, PRODUCT_ITEM.key),
-        spread_by=PURCHASE.key,
-    ).selectExpr(
-        f"""stack(2, {literal(PRODUCT_ITEM.name)}, datediff(item_arrival, start),
-                     {literal(EXTRA_INFO.name)}, datediff(subsidiary_arrival, start)
-            ) AS (source_table, days)"""
+    first_booking = F.min("transaction_date")
+    latest_links = F.max(F.struct(*PURCHASE.order_deciding(PRODUCT_ITEM.key)))
+    purchases = (
+        feeds.purchases.groupBy("purchase_id")
+        .agg(first_booking.alias("started"), latest_links.alias("links"))
+        .select("purchase_id", "started", "links.*")
     )
-    return summarize(
-        waits, ["source_table", "IF(days < 0, 0, days) AS lag_days"], purchase_count="count(*)"
+    # Each arrival day is named after its feed, which becomes the `source_table` below.
+    named = feeds.extra_info.where(F.col("subsidiary").isNotNull())
+    subsidiaries = named.groupBy(*EXTRA_INFO.key).agg(first_booking.alias(EXTRA_INFO.name))
+    items = feeds.items.groupBy(*PRODUCT_ITEM.key).agg(first_booking.alias(PRODUCT_ITEM.name))
+    hot = find_hot_keys(feeds.purchases, PRODUCT_ITEM.key)
+
+    days = F.datediff("arrived", "started")
+    return (
+        join_items(join_extra_info(purchases, subsidiaries), items, hot=hot)
+        .unpivot("started", [PRODUCT_ITEM.name, EXTRA_INFO.name], "source_table", "arrived")
+        .groupBy("source_table", F.when(days < 0, 0).otherwise(days).alias("lag_days"))
+        .agg(F.count("*").alias("purchase_count"))
     )
 
 
 def orphans(feeds: Feeds) -> DataFrame:
     """The item keys and purchase keys that occur in one feed but not in its partner."""
+    item_sides = {"ITEM_UNKNOWN": feeds.purchases, "ITEM_UNSOLD": feeds.items}
+    purchase_sides = {"EXTRA_INFO_MISSING": feeds.purchases, "PURCHASE_UNKNOWN": feeds.extra_info}
     return union_all(
-        [
-            _unmatched(
-                PRODUCT_ITEM.key, {"ITEM_UNKNOWN": feeds.purchases, "ITEM_UNSOLD": feeds.items}
-            ),
-            _unmatched(
-                EXTRA_INFO.key,
-                {"EXTRA_INFO_MISSING": feeds.purchases, "PURCHASE_UNKNOWN": feeds.extra_info},
-            ),
-        ]
+        [_unmatched(PRODUCT_ITEM.key, item_sides), _unmatched(EXTRA_INFO.key, purchase_sides)]
     )
 
 
 def _unmatched(key: tuple[str, ...], sides: dict[str, DataFrame]) -> DataFrame:
-    """Both directions of a referential check in one aggregation. A null in a key never matches."""
-    key_id, key_partition = key
-    left, right = sides
+    """Both directions of a referential check in one aggregation. A null in a key never matches.
+
+    `sides` maps the problem of being only in one table to the rows of that table.
+    """
+    key_names = ["key_id", "key_partition"]
     tagged = union_all(
-        rows.selectExpr(
-            f"{key_id} AS key_id", f"{key_partition} AS key_partition", f"{side == left} AS is_left"
-        )
-        for side, rows in sides.items()
+        rows.select(*key, F.lit(problem)).toDF(*key_names, "side") for problem, rows in sides.items()
     )
-    counts = {left: "count_if(is_left)", right: "count_if(NOT is_left)"}
+    counts = (F.count_if(F.col("side") == problem).alias(problem) for problem in sides)
     return (
-        summarize(tagged, ["key_id", "key_partition"], **counts)
-        .where(f"{left} = 0 OR {right} = 0 OR key_id IS NULL OR key_partition IS NULL")
-        .unpivot(["key_id", "key_partition"], [left, right], "problem", "row_count")
+        tagged.groupBy(*key_names)
+        .agg(*counts)
+        .where((F.least(*sides) == 0) | F.isnull("key_id") | F.isnull("key_partition"))
+        .unpivot(key_names, list(sides), "problem", "row_count")
         .where("row_count > 0")
-        .select("problem", "key_id", "key_partition", "row_count")
+        .select("problem", *key_names, "row_count")
     )

@@ -1,61 +1,74 @@
 """Audits of a stored history, which may hold repeated, overlapping or contradicting versions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerline.functions import all_equal
-from ledgerline.operators.frames import summarize, union_all
+from ledgerline.functions import differs_from
 from ledgerline.operators.sequence import with_previous
 from ledgerline.operators.skew import find_hot_keys
 from ledgerline.schemas import BUSINESS_COLUMNS, HISTORY, PURCHASE
 
-# Orders a purchase's versions by period, open ones last. The remaining columns make it total for
-# everything that the audits compare.
-_VERSION_ORDER = ("valid_from", "is_open", "valid_to", "purchase_partition", *BUSINESS_COLUMNS)
-
-# What proves each problem. A row with several `copies` is also its own predecessor.
-_PROBLEMS = {
-    "DUPLICATE_KEY": "bool_or(copies > 1 OR previous.valid_from = valid_from)",
-    "CURRENT_COUNT": "sum(IF(is_current, copies, 0)) != 1",
-    "FLAG_MISMATCH": "bool_or(is_current != is_open)",
-    "BAD_PERIOD": "bool_or(valid_to <= valid_from)",
-    "GAP": "bool_or(previous.valid_to < valid_from OR (copies > 1 AND valid_to < valid_from))",
-    "OVERLAP": """bool_or(previous.is_open OR previous.valid_to > valid_from
-                          OR (copies > 1 AND (is_open OR valid_to > valid_from)))""",
-    "NO_CHANGE": f"""bool_or(copies > 1 OR (previous IS NOT NULL
-                                            AND {all_equal(BUSINESS_COLUMNS, "previous")}))""",
-}
+# Orders a purchase's versions by period, open ones last, and then by all that the audits look at.
+_VERSION_ORDER = (
+    "valid_from",
+    "is_open",
+    "valid_to",
+    "purchase_partition",
+    *BUSINESS_COLUMNS,
+    "is_current",
+)
 
 
 def duplicate_keys(history: DataFrame) -> DataFrame:
     """The purchases and start dates that several versions share, with their number in `qtd`."""
-    return summarize(history, HISTORY.key, qtd="count(*)").where("qtd > 1")
+    return history.groupBy(*HISTORY.key).agg(F.count("*").alias("qtd")).where("qtd > 1")
 
 
 def integrity_problems(history: DataFrame) -> DataFrame:
     """One row per purchase and law of a type 2 history that its versions break."""
-    findings = summarize(_with_predecessors(history), PURCHASE.key, **_PROBLEMS)
-    per_problem = findings.unpivot("purchase_id", list(_PROBLEMS), "problem", "found")
-    return per_problem.where("found").drop("found")
+    start, end, previous = F.col("valid_from"), F.col("valid_to"), F.col("previous")
+    current_versions = F.sum(F.when(F.col("is_current"), F.col("copies")).otherwise(0))
+    problems = {
+        "DUPLICATE_KEY": F.bool_or(previous.valid_from == start),
+        "CURRENT_COUNT": current_versions != 1,
+        "FLAG_MISMATCH": F.bool_or(F.col("is_current") != F.col("is_open")),
+        "BAD_PERIOD": F.bool_or(end <= start),
+        "GAP": F.bool_or(previous.valid_to < start),
+        "OVERLAP": F.bool_or(previous.is_open | (previous.valid_to > start)),
+        "NO_CHANGE": F.bool_or(~differs_from("previous", BUSINESS_COLUMNS)),
+    }
+    return (
+        _with_predecessors(history)
+        .groupBy("purchase_id")
+        .agg(*(found.alias(problem) for problem, found in problems.items()))
+        .unpivot("purchase_id", list(problems), "problem", "found")
+        .where("found")
+        .drop("found")
+    )
 
 
 def change_log(history: DataFrame) -> DataFrame:
     """One row per business column that differs between successive versions, values as text."""
-    changes = ", ".join(
-        f"IF({column} <=> previous.{column}, NULL, named_struct('column_name', '{column}', "
-        f"'old_value', string(previous.{column}), 'new_value', string({column})))"
-        for column in BUSINESS_COLUMNS
-    )
+
+    def change(column: str) -> Column:
+        old, new = F.col(f"previous.{column}"), F.col(column)
+        entry = F.struct(F.lit(column), old, new)
+        as_text = entry.cast("struct<column_name: string, old_value: string, new_value: string>")
+        return F.when(~old.eqNullSafe(new), as_text)
+
     return (
         _with_predecessors(history)
-        .where("previous IS NOT NULL")
-        .selectExpr(
+        .where(F.col("previous").isNotNull())
+        .select("*", F.inline(F.array(*map(change, BUSINESS_COLUMNS))))
+        .where(F.col("column_name").isNotNull())
+        .select(
             "purchase_id",
-            "CAST(position AS INT) AS version_no",
-            "valid_from AS changed_on",
-            f"inline(array({changes}))",
+            F.col("position").cast("int").alias("version_no"),
+            "column_name",
+            F.col("valid_from").alias("changed_on"),
+            "old_value",
+            "new_value",
         )
-        .where("column_name IS NOT NULL")
-        .select("purchase_id", "version_no", "column_name", "changed_on", "old_value", "new_value")
     )
 
 
@@ -65,37 +78,34 @@ def reconcile(states: DataFrame, history: DataFrame) -> DataFrame:
     Both sides go into one aggregation per purchase, and a column differs if it has more than one
     value there. Unlike a join, this stays small for a purchase with many current versions.
     """
-    both = union_all(
-        [
-            states.selectExpr(*PURCHASE.key, *BUSINESS_COLUMNS, "true AS from_feed"),
-            history.where("is_current = true").selectExpr(
-                *PURCHASE.key, *BUSINESS_COLUMNS, "false AS from_feed"
-            ),
-        ]
-    )
-    names = ", ".join(
-        f"IF(min({column}) != max({column}) OR count({column}) NOT IN (0, count(*)),"
-        f" '{column}', NULL)"
-        for column in BUSINESS_COLUMNS
-    )
-    per_purchase = summarize(
-        both,
-        PURCHASE.key,
-        in_feed="bool_or(from_feed)",
-        in_history="bool_or(NOT from_feed)",
-        differing=f"concat_ws(',', {names})",
+    rows = F.count("*")
+
+    def name_if_differing(column: str) -> Column:
+        partly_null = F.count(column).between(1, rows - 1)
+        return F.when(partly_null | (F.min(column) != F.max(column)), column)
+
+    compared = ["purchase_id", *BUSINESS_COLUMNS]
+    per_purchase = (
+        states.select(*compared, F.lit(True).alias("from_feed"))
+        .union(history.where("is_current = true").select(*compared, F.lit(False)))
+        .groupBy("purchase_id")
+        .agg(
+            F.bool_and("from_feed").alias("only_feed"),
+            (~F.bool_or("from_feed")).alias("only_history"),
+            F.concat_ws(",", *map(name_if_differing, BUSINESS_COLUMNS)).alias("differing"),
+        )
     )
-    verdicts = per_purchase.selectExpr(
-        """CASE WHEN NOT in_history THEN 'ONLY_FEED'
-                WHEN NOT in_feed THEN 'ONLY_HISTORY'
-                WHEN differing = '' THEN 'EQUAL'
-                ELSE 'DIFFERENT' END AS verdict""",
-        "IF(in_feed, differing, '') AS differing_columns",
+    verdict = (
+        F.when(F.col("only_feed"), "ONLY_FEED")
+        .when(F.col("only_history"), "ONLY_HISTORY")
+        .when(F.col("differing") == "", "EQUAL")
+        .otherwise("DIFFERENT")
     )
-    return summarize(verdicts, verdicts.columns, purchase_count="count(*)")
+    differing = F.when(F.col("only_history"), "").otherwise(F.col("differing"))
+    groups = per_purchase.groupBy(verdict.alias("verdict"), differing.alias("differing_columns"))
+    return groups.agg(rows.alias("purchase_count"))
 
 
 def _with_predecessors(history: DataFrame) -> DataFrame:
-    versions = history.selectExpr("*", "valid_to IS NULL AS is_open")
-    compared = versions.selectExpr(*PURCHASE.key, *_VERSION_ORDER, "is_current")
-    return with_previous(compared, find_hot_keys(history, PURCHASE.key), _VERSION_ORDER)
+    versions = history.withColumn("is_open", F.isnull("valid_to"))
+    return with_previous(versions, find_hot_keys(history, PURCHASE.key), _VERSION_ORDER)

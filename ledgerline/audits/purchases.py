@@ -1,89 +1,87 @@
-"""Audits of how purchases move through their statuses, get paid and are priced."""
+"""Audits of how purchases move through their statuses, get paid, are priced and are corrected."""
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerline.functions import PAID, is_one_of, literal, month_of, total
+from ledgerline.functions import is_paid, month_of, total
 from ledgerline.operators.components import connected_components
-from ledgerline.operators.frames import summarize, union_all
-from ledgerline.operators.ranking import first_events
+from ledgerline.operators.ranking import earliest
 from ledgerline.operators.sequence import asof_join, with_previous
 from ledgerline.operators.skew import find_hot_keys, salted_join
-from ledgerline.schemas import PAID_STATUSES, PRODUCT_ITEM, PURCHASE, STATUS_FLOWS, STATUSES
+from ledgerline.schemas import PAID_STATUSES, PRODUCT_ITEM, PURCHASE, STATUS_FLOWS, STATUSES, TOTAL
 
 ALLOWED_TRANSITIONS = sorted({step for flow in STATUS_FLOWS for step in pairwise(flow)})
 
+_SECONDS_PER_HOUR = 3600
+
 
 def transitions(events: DataFrame) -> DataFrame:
-    """How often purchases go from one status to another, how long it takes, and if it is allowed."""
+    """How often purchases go from one status to another, how long it takes, and if they may."""
     hot = find_hot_keys(events, PURCHASE.key)
-    with_status = events.where("purchase_status IS NOT NULL")
-    entered = (
-        with_previous(with_status, hot, PURCHASE.event_order)
-        .where("NOT purchase_status <=> previous.purchase_status")
-        .selectExpr(*PURCHASE.columns)
-    )
-    steps = with_previous(entered, hot, PURCHASE.event_order).where("previous IS NOT NULL")
-    seconds = "CAST(transaction_datetime - previous.transaction_datetime AS DECIMAL(20, 6))"
-    allowed = " OR ".join(
-        f"(from_status = {literal(source)} AND to_status = {literal(target)})"
-        for source, target in ALLOWED_TRANSITIONS
+    order = PURCHASE.order_deciding(["purchase_status"])
+    status, previous = F.col("purchase_status"), F.col("previous")
+    ordered = with_previous(events.where(status.isNotNull()), hot, order)
+    entries = ordered.where(~status.eqNullSafe(previous.purchase_status))
+    steps = with_previous(entries, hot, order).where(previous.isNotNull())
+
+    # Summed as decimals, so that the mean does not depend on the order of the rows.
+    seconds = (F.col("transaction_datetime") - previous.transaction_datetime).cast("decimal(20, 6)")
+    allowed = [F.lit(list(step)) for step in ALLOWED_TRANSITIONS]
+    return (
+        steps.groupBy(previous.purchase_status.alias("from_status"), status.alias("to_status"))
+        .agg(
+            F.count("*").alias("transition_count"),
+            (F.sum(seconds).cast("double") / F.count("*") / _SECONDS_PER_HOUR).alias("mean_hours"),
+        )
+        .withColumn("allowed", F.array("from_status", "to_status").isin(*allowed))
     )
-    return summarize(
-        steps,
-        ["previous.purchase_status AS from_status", "purchase_status AS to_status"],
-        transition_count="count(*)",
-        mean_hours=f"CAST(sum({seconds}) AS DOUBLE) / count(*) / 3600",
-    ).selectExpr("*", f"{allowed} AS allowed")
 
 
 def status_agreement(purchases: DataFrame) -> DataFrame:
     """Purchases and value per status and payment state; `consistent` is null for odd statuses."""
-    known = is_one_of("purchase_status", STATUSES)
-    implies_payment = is_one_of("purchase_status", PAID_STATUSES)
-    return summarize(
-        purchases,
-        ["purchase_status", f"{PAID} AS is_paid"],
-        purchase_count="count(*)",
-        total_value=total(),
-    ).selectExpr("*", f"IF({known}, is_paid = {implies_payment}, NULL) AS consistent")
+    status = F.col("purchase_status")
+    agrees = F.col("is_paid") == status.isin(*PAID_STATUSES)
+    return (
+        purchases.groupBy(status, is_paid().alias("is_paid"))
+        .agg(F.count("*").alias("purchase_count"), total().alias("total_value"))
+        .withColumn("consistent", F.when(status.isin(*STATUSES), agrees))
+    )
 
 
 def release_delays(purchases: DataFrame) -> DataFrame:
     """Per order month, how many purchases were paid after how many days, and the running share."""
-    counts = summarize(
-        purchases.where(f"{PAID} AND order_date IS NOT NULL"),
-        [
-            f"{month_of('order_date')} AS order_month",
-            "datediff(release_date, order_date) AS delay_days",
-        ],
-        purchase_count="count(*)",
-    )
-    return counts.selectExpr(
-        "*",
-        """sum(purchase_count) OVER (PARTITION BY order_month ORDER BY delay_days)
-           / sum(purchase_count) OVER (PARTITION BY order_month) AS cumulative_share""",
+    month, counted = Window.partitionBy("order_month"), F.sum("purchase_count")
+    so_far = counted.over(month.orderBy("delay_days"))
+    return (
+        purchases.where(is_paid() & F.col("order_date").isNotNull())
+        .groupBy(
+            month_of("order_date").alias("order_month"),
+            F.datediff("release_date", "order_date").alias("delay_days"),
+        )
+        .agg(F.count("*").alias("purchase_count"))
+        .withColumn("cumulative_share", so_far / counted.over(month))
     )
 
 
 def opening_value_check(purchase_events: DataFrame, item_events: DataFrame) -> DataFrame:
     """Compare each purchase's first value with its item's price times quantity at that moment."""
     key = PRODUCT_ITEM.key
-    openings = first_events(purchase_events, PURCHASE).select(
+    order = PURCHASE.order_deciding(["purchase_total_value"])
+    openings = earliest(purchase_events, PURCHASE.key, order).select(
         *key, "transaction_datetime", "purchase_id", "purchase_total_value"
     )
-    hot = find_hot_keys(union_all([purchase_events.select(*key), item_events.select(*key)]), key)
-    expected = "CAST(matched.purchase_value * matched.item_quantity AS DECIMAL(38, 2))"
-    return (
-        asof_join(openings, item_events, hot, PRODUCT_ITEM.event_order)
-        .selectExpr("purchase_id", "purchase_total_value", f"{expected} AS expected_value")
-        .selectExpr(
-            "*",
-            """CASE WHEN purchase_total_value = expected_value THEN 'MATCH'
-                    WHEN purchase_total_value != expected_value THEN 'MISMATCH'
-                    ELSE 'UNKNOWN' END AS verdict""",
-        )
+    hot = find_hot_keys(purchase_events.unionByName(item_events, allowMissingColumns=True), key)
+
+    value, item = F.col("purchase_total_value"), F.col("matched")
+    expected = (item.purchase_value * item.item_quantity).cast(TOTAL)
+    verdict = F.when(value == expected, "MATCH").when(value != expected, "MISMATCH")
+    return asof_join(openings, item_events, hot, PRODUCT_ITEM.event_order).select(
+        "purchase_id",
+        value,
+        expected.alias("expected_value"),
+        verdict.otherwise("UNKNOWN").alias("verdict"),
     )
 
 
@@ -93,14 +91,12 @@ def identity_groups(events: DataFrame) -> DataFrame:
     Each buyer of a purchase is linked to the purchase's least buyer only. That connects the same
     ids as linking all pairs would, with one link per buyer.
     """
-    buyers = events.where("buyer_id >= 1").select("purchase_id", "buyer_id").distinct()
-    corrected = summarize(buyers, PURCHASE.key, anchor="min(buyer_id)", buyers="count(*)")
-    links = salted_join(
-        buyers,
-        corrected.where("buyers > 1"),
-        find_hot_keys(events, PURCHASE.key),
-        spread_by=["buyer_id"],
-        how="inner",
+    buyers = events.where("buyer_id >= 1").select("purchase_id", F.col("buyer_id").alias("node"))
+    corrected = (
+        buyers.groupBy("purchase_id")
+        .agg(F.min("node").alias("neighbour"), F.max("node").alias("greatest"))
+        .where("neighbour < greatest")
     )
-    components = connected_components(links.selectExpr("buyer_id AS node", "anchor AS neighbour"))
-    return components.selectExpr("node AS buyer_id", "component AS group_id", "size AS group_size")
+    hot = find_hot_keys(events, PURCHASE.key)
+    links = salted_join(buyers.distinct(), corrected, hot, "inner", spread_by=["node"])
+    return connected_components(links).toDF("buyer_id", "group_id", "group_size")

@@ -1,27 +1,20 @@
-"""Building blocks for expressions.
+"""Column expressions that several jobs share."""
 
-Each function returns Spark SQL text, ready for `selectExpr`, `where` or `F.expr`. Values that
-come from callers or from data enter that text only through `literal`.
-"""
-
-from ledgerline.functions.changes import all_equal, fingerprint, struct_of
-from ledgerline.functions.draws import draw_between, draw_priority, draw_weighted
-from ledgerline.functions.literals import is_one_of, literal, parse_day
-from ledgerline.functions.revenue import PAID, in_force_on, month_of, total, total_or_zero
+from ledgerline.functions.changes import differs_from, fingerprint
+from ledgerline.functions.dates import booking_delay, hours, in_force_on, month_of, parse_day
+from ledgerline.functions.draws import Draws
+from ledgerline.functions.revenue import is_paid, total, total_or_zero
 
 __all__ = [
-    "PAID",
-    "all_equal",
-    "draw_between",
-    "draw_priority",
-    "draw_weighted",
+    "Draws",
+    "booking_delay",
+    "differs_from",
     "fingerprint",
+    "hours",
     "in_force_on",
-    "is_one_of",
-    "literal",
+    "is_paid",
     "month_of",
     "parse_day",
-    "struct_of",
     "total",
     "total_or_zero",
 ]

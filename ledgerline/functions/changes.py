@@ -1,23 +1,21 @@
-"""Change detection over several columns, with nulls treated as values."""
+"""Change detection over several columns, with null treated as a value."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def struct_of(columns: Iterable[str]) -> str:
-    """The columns as one value. Structs compare field by field, with nulls equal and lowest."""
-    return f"struct({', '.join(columns)})"
 
+def differs_from(other: str, columns: Sequence[str]) -> Column:
+    """Whether the struct column `other` is null or differs from the row in any of `columns`."""
+    theirs = F.struct(*(f"{other}.{column}" for column in columns))
+    return F.isnull(other) | (F.struct(*columns) != theirs)
 
-def all_equal(columns: Iterable[str], other: str) -> str:
-    """Whether each column equals the field of the same name in the struct `other`."""
-    return "(" + " AND ".join(f"{column} <=> {other}.{column}" for column in columns) + ")"
 
-
-def fingerprint(columns: Iterable[str]) -> str:
+def fingerprint(columns: Sequence[str]) -> Column:
     """A 64-bit number that depends on the values of `columns` and on nothing else.
 
-    `xxhash64` skips nulls, which would make (null, 5) equal to (5, null). Hashing a null marker
-    before every column keeps the positions apart. The hash also depends on the column types, so
-    apply it to rows in their declared schema.
+    `xxhash64` skips nulls, which would make (null, 5) equal to (5, null), so the pattern of nulls
+    is hashed too. The hash depends on the column types: apply it to rows in their declared schema.
     """
-    return f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in columns)})"
+    return F.xxhash64(*(F.isnull(column) for column in columns), *columns)

@@ -6,25 +6,31 @@ Unlike `rand()`, they give the same value when a task is retried or rows arrive
 from collections.abc import Mapping
 from itertools import accumulate
 
-from ledgerline.functions.literals import Value, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def draw_priority(seed: int, purpose: str, *key: str) -> str:
-    """A uniform 64-bit number. Sorting by it shuffles the keys."""
-    return f"xxhash64({literal(seed)}, {literal(purpose)}, {', '.join(key)})"
+class Draws:
+    """Draws for the rows that `key` identifies. Draws for different purposes are independent."""
 
+    def __init__(self, seed: int, *key: str):
+        self._row_seed = F.xxhash64(F.lit(seed), *key)
 
-def draw_between(bounds: tuple[int, int], seed: int, purpose: str, *key: str) -> str:
-    """A uniform integer within `bounds`, both ends included."""
-    low, high = bounds
-    return f"CAST({low} + pmod({draw_priority(seed, purpose, *key)}, {high - low + 1}) AS INT)"
+    def priority(self, purpose: str) -> Column:
+        """A uniform 64-bit number. Sorting by it shuffles the keys."""
+        return F.xxhash64(self._row_seed, F.lit(purpose))
 
+    def between(self, bounds: tuple[int, int], purpose: str) -> Column:
+        """A uniform integer within `bounds`, both ends included."""
+        low, high = bounds
+        return F.pmod(self.priority(purpose), high - low + 1) + low
 
-def draw_weighted(weights: Mapping[Value, int], seed: int, purpose: str, *key: str) -> str:
-    """One of the keys of `weights`, with a chance in proportion to its weight."""
-    ticket = draw_between((1, sum(weights.values())), seed, purpose, *key)
-    branches = " ".join(
-        f"WHEN {ticket} <= {limit} THEN {literal(value)}"
-        for value, limit in zip(weights, accumulate(weights.values()), strict=True)
-    )
-    return f"CASE {branches} END"
+    def element(self, values: Column, purpose: str) -> Column:
+        """One element of a non-empty array, each with the same chance."""
+        return F.get(values, F.pmod(self.priority(purpose), F.size(values)).cast("int"))
+
+    def weighted(self, weights: Mapping[int, int], purpose: str) -> Column:
+        """One of the keys of `weights`, with a chance in proportion to its weight."""
+        ticket = self.between((1, sum(weights.values())), purpose)
+        last_tickets = zip(weights, accumulate(weights.values()), strict=True)
+        return F.coalesce(*(F.when(ticket <= last, value) for value, last in last_tickets))

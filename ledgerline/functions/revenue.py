@@ -1,30 +1,25 @@
-"""The business definitions that all reports share."""
+"""The business definitions that all revenue reports share."""
 
-from datetime import date
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from ledgerline.functions.literals import literal, parse_day
+from ledgerline.schemas import TOTAL
 
-# The status is entered by hand and can lag or be wrong; only the release date proves payment.
-PAID = "release_date IS NOT NULL"
 
+def is_paid() -> Column:
+    """Only the release date proves payment: the status is entered by hand and can be wrong."""
+    return F.col("release_date").isNotNull()
 
-def in_force_on(day: date) -> str:
-    """Whether a version's period, which includes its start and excludes its end, holds `day`."""
-    on = literal(parse_day(day))
-    return f"(valid_from <= {on} AND (valid_to IS NULL OR valid_to > {on}))"
 
+def total(amount: Column | str = "purchase_total_value", where: Column | None = None) -> Column:
+    """The exact sum of an amount over the rows that meet `where`; null if there is no value."""
+    if where is not None:
+        amount = F.when(where, F.col(amount) if isinstance(amount, str) else amount)
+    return F.sum(amount).cast(TOTAL.simpleString())
 
-def month_of(day: str) -> str:
-    """The first day of the month that the date expression falls in."""
-    return f"trunc({day}, 'month')"
 
-
-def total(amount: str = "purchase_total_value", where: str | None = None) -> str:
-    """The exact sum of an amount of money, null if there is no value to add."""
-    only = f" FILTER (WHERE {where})" if where else ""
-    return f"CAST(sum({amount}){only} AS DECIMAL(38, 2))"
-
-
-def total_or_zero(amount: str = "purchase_total_value", where: str | None = None) -> str:
-    """Like `total`, but zero if there is no value to add."""
-    return f"coalesce({total(amount, where)}, 0)"
+def total_or_zero(
+    amount: Column | str = "purchase_total_value", where: Column | None = None
+) -> Column:
+    """Like `total`, but zero if there is no value."""
+    return F.coalesce(total(amount, where), F.lit(0))

@@ -51,6 +51,10 @@ class RunReport:
     def success(self) -> bool:
         return not self.failures
 
+    def add_failure(self, failure: ValidationError) -> None:
+        log.error("%s", failure)
+        self.failures.append(failure)
+
 
 class DailyJob:
     """Reads feeds and rules from `data_dir`; keeps history and validation results in `out_dir`."""
@@ -85,14 +89,15 @@ class DailyJob:
         try:
             feeds = self.validate_feeds()
         except ValidationError as failure:
-            return RunReport(failures=[failure])
+            report.add_failure(failure)
+            return report
         for run_date in run_dates:
             self.merge(feeds, run_date)
             report.merged.append(run_date)
             try:
                 self.validate_history()
             except ValidationError as failure:
-                report.failures.append(failure)
+                report.add_failure(failure)
         return report
 
     def run_scheduled(self, schedule_dates: Iterable[date], retry: RetryPolicy) -> RunReport:
@@ -114,7 +119,7 @@ class DailyJob:
                 report.merged.append(run_date)
                 retry.run(self.validate_history)
             except ValidationError as failure:
-                report.failures.append(failure)
+                report.add_failure(failure)
         return report
 
     def _require_valid(self, tables: Iterable[tuple[Table, DataFrame]]) -> None:

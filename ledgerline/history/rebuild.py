@@ -7,13 +7,14 @@ follows the number of changes, not the number of purchases times the number of r
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import literal
-from ledgerline.operators.frames import join_null_safe
+from ledgerline.history.state import join_extra_info, join_items
+from ledgerline.operators.frames import join_on, small_frame
 from ledgerline.operators.periods import chain_versions, overlay, periods_as_latest
 from ledgerline.operators.skew import find_hot_keys
 from ledgerline.schemas import (
@@ -26,7 +27,6 @@ from ledgerline.schemas import (
     Table,
     schema_of,
 )
-from ledgerline.session import small_frame
 from ledgerline.sources.tables import Feeds, booked_by
 
 # The days on which the job runs; None means every day.
@@ -38,25 +38,23 @@ def rebuild_history(feeds: Feeds, run_dates: RunDates = None) -> DataFrame:
     purchases = _periods(feeds.purchases, PURCHASE, run_dates)
     subsidiaries = _periods(feeds.extra_info, EXTRA_INFO, run_dates)
     items = entity_history(feeds.items, PRODUCT_ITEM, run_dates)
-    best_sellers = find_hot_keys(feeds.purchases, PRODUCT_ITEM.key)
+    item_join = partial(join_items, hot=find_hot_keys(feeds.purchases, PRODUCT_ITEM.key))
 
-    states = overlay(purchases, subsidiaries, EXTRA_INFO.key, EXTRA_INFO.attributes)
-    states = overlay(states, items, PRODUCT_ITEM.key, PRODUCT_ITEM.attributes, best_sellers)
-    return chain_versions(states, PURCHASE.key, BUSINESS_COLUMNS).selectExpr(*VERSION_COLUMNS)
+    states = overlay(purchases, subsidiaries, EXTRA_INFO.key, EXTRA_INFO.attributes, join_extra_info)
+    states = overlay(states, items, PRODUCT_ITEM.key, PRODUCT_ITEM.attributes, item_join)
+    return chain_versions(states, PURCHASE.key, BUSINESS_COLUMNS).select(*VERSION_COLUMNS)
 
 
 def entity_history(events: DataFrame, feed: Table, run_dates: RunDates = None) -> DataFrame:
     """The type 2 history of the entities of a single feed."""
     versions = chain_versions(_periods(events, feed, run_dates), feed.key, feed.attributes)
-    return versions.selectExpr(*feed.key, *feed.attributes, "valid_from", "valid_to", "is_current")
+    return versions.drop("transaction_datetime", "transaction_date")
 
 
 def rewritten_past(old: DataFrame, new: DataFrame) -> DataFrame:
     """The versions closed in the history `old` that the later history `new` lacks or alters."""
-    closed_then, closed_now = (
-        history.where("is_current = false").selectExpr(*VERSION_COLUMNS) for history in (old, new)
-    )
-    return join_null_safe(closed_then, closed_now, VERSION_COLUMNS, "left_anti")
+    closed_then, closed_now = (history.where("is_current = false") for history in (old, new))
+    return join_on(closed_then, closed_now, VERSION_COLUMNS, "left_anti", null_safe=True)
 
 
 def _periods(events: DataFrame, feed: Table, run_dates: RunDates) -> DataFrame:
@@ -67,8 +65,8 @@ def _periods(events: DataFrame, feed: Table, run_dates: RunDates) -> DataFrame:
 def _with_first_run(events: DataFrame, run_dates: RunDates) -> DataFrame:
     """Add `valid_from`, the first run that sees the event, and drop events that no run sees."""
     if not run_dates:
-        daily = events.selectExpr("*", "transaction_date AS valid_from")
-        return daily if run_dates is None else daily.where("false")
+        daily = events.withColumn("valid_from", F.col("transaction_date"))
+        return daily if run_dates is None else daily.limit(0)
     runs = sorted(set(run_dates))
     next_run = [(runs[0], runs[0])] + [
         (run - timedelta(days=back), run)
@@ -77,5 +75,5 @@ def _with_first_run(events: DataFrame, run_dates: RunDates) -> DataFrame:
     ]
     # One row per calendar day between the first and the last run.
     calendar = small_frame(events.sparkSession, next_run, schema_of(day=DAY, valid_from=DAY))
-    same_day = F.expr(f"greatest(transaction_date, {literal(runs[0])}) = day")
+    same_day = F.greatest("transaction_date", F.lit(runs[0])) == F.col("day")
     return booked_by(events, runs[-1]).join(F.broadcast(calendar), same_day).drop("day")

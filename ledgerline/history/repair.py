@@ -1,6 +1,7 @@
 """Mending a history that reruns and back-dated runs have damaged."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.operators.periods import chain_versions
 from ledgerline.operators.ranking import latest
@@ -13,6 +14,6 @@ def repair_history(history: DataFrame) -> DataFrame:
     Among versions that share a start date, one that was ever in force beats one with an empty or
     inverted period, and then the one from the latest event wins.
     """
-    was_in_force = "(valid_to IS NULL OR valid_to > valid_from)"
-    one_per_day = latest(history, HISTORY.key, [was_in_force, *HISTORY.event_order])
-    return chain_versions(one_per_day, PURCHASE.key, BUSINESS_COLUMNS).selectExpr(*VERSION_COLUMNS)
+    marked = history.withColumn("was_in_force", F.expr("valid_to IS NULL OR valid_to > valid_from"))
+    one_per_day = latest(marked, HISTORY.key, ["was_in_force", *HISTORY.event_order])
+    return chain_versions(one_per_day, PURCHASE.key, BUSINESS_COLUMNS).select(*VERSION_COLUMNS)

@@ -1,27 +1,38 @@
 """What became of each logged request to run the daily job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerline.operators.sequence import with_running_max
-from ledgerline.operators.skew import find_hot_keys
+from ledgerline.operators.sequence import earlier_rows
 from ledgerline.schemas import RUN_REQUEST
 
+RUN = "run"
+REPEATED = "repeated"
+REFUSED = "refused"
+
 
 def request_outcomes(requests: DataFrame) -> DataFrame:
     """Add each request's `run_date` and its `outcome`, taking requests in the order they came.
 
-    A request without a date asks for the day before it was made. It is `run` if its date is after
-    all earlier ones, `repeated` if it is the last date run, and `refused` if it lies before that.
+    A request without a date asks for the day before it was made. It is refused if a later date
+    was asked for before it. Otherwise the first request for a date is run and the rest repeat it.
     """
-    dated = requests.selectExpr(
-        "*", "coalesce(ref_date, CAST(requested_at AS DATE) - 1) AS run_date", "0 AS queue"
+    dated = requests.withColumns(
+        {
+            "run_date": F.coalesce("ref_date", F.date_sub(F.to_date("requested_at"), 1)),
+            "turn": F.struct("requested_at", "request_id"),
+        }
+    )
+    # One row per calendar day, which bounds both the window and the broadcast.
+    dates = (
+        dated.groupBy("run_date")
+        .agg(F.min("turn").alias("first_turn"))
+        .withColumn("overtaken", F.min("first_turn").over(earlier_rows([], [F.desc("run_date")])))
     )
-    hot = find_hot_keys(dated, ["queue"])
-    ordered = with_running_max(dated, hot, ["requested_at", "request_id"], "run_date", "last_run")
-    return ordered.selectExpr(
-        *RUN_REQUEST.columns,
-        "run_date",
-        """CASE WHEN run_date < last_run THEN 'refused'
-                WHEN run_date = last_run THEN 'repeated'
-                ELSE 'run' END AS outcome""",
+    outcome = (
+        F.when(F.col("overtaken") < F.col("turn"), REFUSED)
+        .when(F.col("turn") == F.col("first_turn"), RUN)
+        .otherwise(REPEATED)
     )
+    judged = dated.join(F.broadcast(dates), "run_date")
+    return judged.select(*RUN_REQUEST.columns, "run_date", outcome.alias("outcome"))

@@ -1,35 +1,57 @@
 """The state of a purchase: its latest event, with its item and subsidiary as far as known."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.operators.frames import join_on
 from ledgerline.operators.ranking import latest_events
-from ledgerline.operators.skew import find_hot_keys, salted_join
+from ledgerline.operators.skew import HotKeys, find_hot_keys, salted_join
 from ledgerline.schemas import EXTRA_INFO, PRODUCT_ITEM, PURCHASE, STATE_COLUMNS
 from ledgerline.sources.tables import Feeds, read_latest
 
 
-def attach_subsidiary(purchases: DataFrame, extra_info: DataFrame) -> DataFrame:
-    """Add `subsidiary`, null if it has not arrived. Both sides hold one row per entity."""
-    subsidiaries = extra_info.selectExpr(*EXTRA_INFO.key, "subsidiary")
-    return purchases.join(subsidiaries, list(EXTRA_INFO.key), "left")
-
-
-def read_latest_with_subsidiary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest event of each purchase with its latest subsidiary."""
-    return attach_subsidiary(
-        read_latest(spark, data_dir, PURCHASE), read_latest(spark, data_dir, EXTRA_INFO)
+def purchase_states(feeds: Feeds) -> DataFrame:
+    """One row per purchase. Pass `feeds.booked_by(day)` for the states as they were on a day."""
+    purchases = latest_events(feeds.purchases, PURCHASE)
+    items = latest_events(feeds.items, PRODUCT_ITEM, PRODUCT_ITEM.attributes)
+    extra_info = latest_events(feeds.extra_info, EXTRA_INFO, EXTRA_INFO.attributes)
+    hot = find_hot_keys(feeds.purchases, PRODUCT_ITEM.key)
+    return join_items(join_extra_info(purchases, extra_info), items, hot=hot).select(*STATE_COLUMNS)
+
+
+def read_latest_with_subsidiary(
+    spark: SparkSession, data_dir: str, columns: Sequence[str]
+) -> DataFrame:
+    """The `columns` of each purchase's latest event, with its latest `subsidiary` or null."""
+    return join_extra_info(
+        read_latest(spark, data_dir, PURCHASE, ["purchase_partition", *columns]),
+        read_latest(spark, data_dir, EXTRA_INFO, ["subsidiary"]),
     )
 
 
-def purchase_states(feeds: Feeds) -> DataFrame:
-    """One row per purchase. Pass `feeds.booked_by(day)` for the states as they were on a day.
+def join_extra_info(
+    purchases: DataFrame, extra_info: DataFrame, condition: Column | None = None
+) -> DataFrame:
+    """A left join on purchase id and partition that leaves the purchases where they are.
 
-    A best-selling item, or the null item of unlinked purchases, is spread over many tasks.
+    They are already spread by id. Written as an equality, the partition would become part of the
+    shuffle key and move the wide purchase rows again; as a range it is checked after the match.
     """
-    purchases, items, extra_info = (latest_events(events, feed) for feed, events in feeds)
-    return salted_join(
-        attach_subsidiary(purchases, extra_info),
-        items.selectExpr(*PRODUCT_ITEM.key, *PRODUCT_ITEM.attributes),
-        find_hot_keys(feeds.purchases, PRODUCT_ITEM.key),
-        spread_by=PURCHASE.key,
-    ).selectExpr(*STATE_COLUMNS)
+    theirs = F.col("_partition")
+    same_partition = F.col("purchase_partition").between(theirs, theirs)
+    return join_on(
+        purchases,
+        extra_info.withColumnRenamed("purchase_partition", "_partition"),
+        PURCHASE.key,
+        "left",
+        condition=same_partition if condition is None else same_partition & condition,
+    ).drop("_partition")
+
+
+def join_items(
+    purchases: DataFrame, items: DataFrame, condition: Column | None = None, *, hot: HotKeys
+) -> DataFrame:
+    """A left join on the item key that spreads best sellers and unlinked purchases over tasks."""
+    return salted_join(purchases, items, hot, "left", spread_by=PURCHASE.key, condition=condition)

@@ -3,19 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.functions import literal
+from ledgerline.functions import fingerprint
 from ledgerline.operators import scd2
-from ledgerline.operators.frames import summarize, union_all
 from ledgerline.schemas import BUSINESS_COLUMNS, HISTORY, PURCHASE, Table
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import read_table
 
-# Runs only add to the closed versions, so they cannot alter the past.
+# Runs replace the current versions but only add to the closed ones, so they cannot alter the past.
+_CURRENT = Table("current", HISTORY.schema)
 _CLOSED = Table("closed", HISTORY.schema)
-# The current versions: those that the last run left alone, and those that it added.
-_CARRIED = Table("carried", HISTORY.schema)
-_OPENED = Table("opened", HISTORY.schema)
 
 
 class BackdatedRunError(ValueError):
@@ -33,9 +31,6 @@ class HistoryTable:
         self.spark = spark
         self.root = f"{out_dir}/{HISTORY.name}"
 
-    def _open(self) -> Store:
-        return Store(self.spark, self.root)
-
     def exists(self) -> bool:
         return self._open().version > 0
 
@@ -54,15 +49,15 @@ class HistoryTable:
         """
         store = self._open()
         if store.version == 0:
-            store.link(_CLOSED, path)
-            store.link(_CARRIED, path)
+            store.link(_CLOSED.name, path)
+            store.link(_CURRENT.name, path)
             _commit_whole(store, last_run)
 
     def replace(self, versions: DataFrame, last_run: date | None = None) -> None:
         """Replace the whole history. It is written, then checked, and only then published."""
         store = self._open()
         store.restore(0)
-        _file_versions(store, scd2.with_row_hash(versions, BUSINESS_COLUMNS))
+        _file_versions(store, versions.withColumn("row_hash", fingerprint(BUSINESS_COLUMNS)))
         _require_sound_keys(_all_versions(store))
         _commit_whole(store, last_run)
 
@@ -70,33 +65,26 @@ class HistoryTable:
         """Open a version for every new or changed state and close the versions they replace.
 
         Only current versions are read, so the cost does not grow with the length of the history.
-        Running the last date again replaces what its earlier run did, so late events leave
-        neither duplicate nor zero-length versions; without new events nothing is committed.
+        Running the last date again starts from the history as it was before that date, so late
+        events leave neither duplicate nor zero-length versions, and no events leave no change.
         """
         store = self._open()
         last_run = _last_run(store)
         if last_run and run_date < last_run:
             raise BackdatedRunError(f"cannot run {run_date}: the history is at {last_run}")
+        starting_point = _take_back_last_run(store) if run_date == last_run else store.version
 
-        starting_point, opened_earlier = store.version, None
-        if run_date == last_run:
-            starting_point = store.properties["starting_point"]
-            if starting_point is None:
-                _undo_run(store, run_date)
-            else:
-                opened_earlier = store.read(_OPENED)
-                store.restore(starting_point)
-
-        has_versions = bool(store.paths(_CARRIED) or store.paths(_OPENED))
+        has_versions = bool(store.paths(_CURRENT.name))
         current = _current_versions(store)
         classified = scd2.classify(states, current, PURCHASE.key, BUSINESS_COLUMNS)
-        opened = store.replace(_OPENED, scd2.open_versions(classified, BUSINESS_COLUMNS, run_date))
-        if opened_earlier is not None and _same_versions(opened, opened_earlier):
-            return
+        opened = store.replace(_CURRENT, scd2.open_versions(classified, BUSINESS_COLUMNS, run_date))
         if has_versions:
             _file_versions(store, scd2.close_versions(current, opened, PURCHASE.key, run_date))
         store.commit(last_run=run_date.isoformat(), starting_point=starting_point)
 
+    def _open(self) -> Store:
+        return Store(self.spark, self.root)
+
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a data folder: the one that runs maintain there, else the Parquet table."""
@@ -104,18 +92,13 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintained.read() if maintained.exists() else read_table(spark, data_dir, HISTORY)
 
 
-def read_any_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of a data folder, taking the history from `read_history`."""
-    return read_history(spark, data_dir) if table == HISTORY else read_table(spark, data_dir, table)
-
-
 def _last_run(store: Store) -> date | None:
     day = store.properties.get("last_run")
     return date.fromisoformat(day) if day else None
 
 
 def _current_versions(store: Store) -> DataFrame:
-    return store.read(_CARRIED, _OPENED).where("is_current = true")
+    return store.read(_CURRENT).where("is_current = true")
 
 
 def _all_versions(store: Store) -> DataFrame:
@@ -123,45 +106,37 @@ def _all_versions(store: Store) -> DataFrame:
 
 
 def _file_versions(store: Store, versions: DataFrame) -> None:
-    store.clear(_CARRIED)
-    target = f"IF(is_current, '{_CARRIED.name}', '{_CLOSED.name}')"
-    store.distribute(versions.selectExpr(*HISTORY.columns), target, [_CARRIED, _CLOSED])
+    store.split(HISTORY.conform(versions), F.col("is_current"), _CURRENT, _CLOSED)
 
 
 def _commit_whole(store: Store, last_run: date | None) -> None:
-    """Commit a history that no merge produced, so that no commit holds the state before it."""
-    last_run = last_run or _all_versions(store).selectExpr("max(valid_from)").first()[0]
+    """Commit a history that no merge produced, so no commit holds the state before its last run."""
+    last_run = last_run or _all_versions(store).agg(F.max("valid_from")).first()[0]
     store.commit(last_run=last_run and last_run.isoformat(), starting_point=None)
 
 
-def _undo_run(store: Store, run_date: date) -> None:
-    """Drop the versions that a run opened and reopen those that it closed."""
-    day = literal(run_date)
-    before = (
-        _all_versions(store)
-        .where(f"valid_from != {day}")
-        .selectExpr(
-            "* EXCEPT (valid_to, is_current)",
-            f"is_current OR valid_to <=> {day} AS is_current",
-            f"nullif(valid_to, {day}) AS valid_to",
-        )
-    )
+def _take_back_last_run(store: Store) -> int | None:
+    """Go back to the history before the last run; return the commit that holds it, if one does."""
+    starting_point = store.properties["starting_point"]
+    if starting_point is not None:
+        store.restore(starting_point)
+        return starting_point
+
+    day = F.lit(_last_run(store))
+    reopening = {
+        "is_current": F.col("is_current") | F.col("valid_to").eqNullSafe(day),
+        "valid_to": F.nullif("valid_to", day),
+    }
+    before = _all_versions(store).where(F.col("valid_from") != day).withColumns(reopening)
     store.restore(0)
     _file_versions(store, before)
-
-
-def _same_versions(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two sets of distinct versions are equal."""
-    occurrences = summarize(union_all([left, right]), HISTORY.columns, sides="count(*)")
-    return occurrences.where("sides != 2").isEmpty()
+    return None
 
 
 def _require_sound_keys(versions: DataFrame) -> None:
-    per_purchase = summarize(
-        versions,
-        PURCHASE.key,
-        repeated="count(*) - count(DISTINCT valid_from)",
-        current="count_if(is_current)",
+    per_purchase = versions.groupBy("purchase_id").agg(
+        (F.count("*") - F.count_distinct("valid_from")).alias("repeated"),
+        F.count_if("is_current").alias("current"),
     )
     offender = per_purchase.where("repeated > 0 OR current != 1").first()
     if offender:

@@ -12,13 +12,13 @@ def export_feed(store: Store, events: DataFrame, layout: CsvLayout) -> str:
     The new export replaces the last one only when it is complete, so a reader that asks
     `current_export` never sees a mixture or half of one.
     """
-    store.clear(layout.feed)
-    write_csv(events, layout, store.new_folder(layout.feed))
+    store.clear(layout.feed.name)
+    write_csv(events, layout, store.new_folder(layout.feed.name))
     store.commit()
     return current_export(store, layout)
 
 
 def current_export(store: Store, layout: CsvLayout) -> str:
     """The folder of the last complete export."""
-    (folder,) = store.paths(layout.feed)
+    (folder,) = store.paths(layout.feed.name)
     return folder

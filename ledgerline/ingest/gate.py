@@ -1,15 +1,15 @@
-"""Accepting or rejecting landed files as a whole."""
+"""Accepting or rejecting landed files as a whole, and telling senders what is wrong in them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgerline.ingest.loads import traced_events
-from ledgerline.operators.frames import summarize
-from ledgerline.quality.evaluation import outcomes_of
+from ledgerline.quality.evaluation import outcomes
 from ledgerline.quality.rules import Suite
 from ledgerline.schemas import FLAG, LONG, TEXT, Table, schema_of
-from ledgerline.session import materialize
 from ledgerline.sources.csv_format import CsvLayout, parse_lines
+from ledgerline.sources.scratch import materialize
 from ledgerline.sources.store import Store
 
 FILE_VERDICTS = Table(
@@ -32,27 +32,40 @@ def gate_files(store: Store, lines: DataFrame, layout: CsvLayout, suite: Suite)
     in one commit. Files are judged by aggregation, so a huge file is shared among tasks.
     """
     staged = traced_events(layout.feed)
-    parsed = parse_lines(lines, layout).selectExpr(
+    # Headers stay, as neither rows nor defects, so that a file with nothing else is judged too.
+    parsed = parse_lines(lines, layout).select(
         *staged.columns,
-        "malformed IS NULL AS is_row",
-        f"IF({layout.is_header}, NULL, malformed) AS malformed",
+        F.isnull("malformed").alias("is_row"),
+        F.when(~layout.is_header(), F.col("malformed")).alias("malformed"),
     )
     parsed = materialize(parsed, "parsed-lines")
-    verdicts = summarize(
-        parsed,
-        ["file_name"],
-        row_count="count_if(is_row)",
-        malformed_count="count(malformed)",
-        # There is one possible reason per column, and two more.
-        malformed_reasons="sort_array(collect_set(malformed))",
-        outcomes=outcomes_of(suite, layout.feed.schema, among="is_row"),
-    ).selectExpr(
-        "*",
-        "filter(outcomes, outcome -> NOT outcome.success).rule_id AS failed_rule_ids",
-        "malformed_count = 0 AND NOT array_contains(outcomes.success, false) AS accepted",
-    )
-    verdicts = store.replace(FILE_VERDICTS, verdicts)
+    verdicts = store.replace(FILE_VERDICTS, _verdicts(parsed, suite))
+    # Both sides are plain scans, so adaptive execution can split the lines of a huge file.
     accepted_files = verdicts.where("accepted").select("file_name")
     store.replace(staged, parsed.where("is_row").join(accepted_files, "file_name", "left_semi"))
     store.commit()
     return verdicts
+
+
+def line_defects(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Per file and reason why lines cannot be loaded: their number and the first of them."""
+    parsed = parse_lines(lines.where(~layout.is_header()), layout)
+    counted = parsed.groupBy("file_name", "reason").agg(
+        F.count("reason").alias("line_count"), F.min("line_id").alias("first_line_id")
+    )
+    # A filter on the reason itself would be pushed below the parsing and repeat all of it.
+    return counted.where("line_count > 0")
+
+
+def _verdicts(parsed: DataFrame, suite: Suite) -> DataFrame:
+    files = parsed.groupBy("file_name").agg(
+        F.count_if("is_row").alias("row_count"),
+        F.count("malformed").alias("malformed_count"),
+        # There is one possible reason per column, and two more.
+        F.sort_array(F.collect_set("malformed")).alias("malformed_reasons"),
+        outcomes(suite, among="is_row").alias("outcomes"),
+    )
+    failed = F.filter("outcomes", lambda outcome: ~outcome.success)
+    return files.withColumn("failed_rule_ids", failed.rule_id).withColumn(
+        "accepted", (F.col("malformed_count") == 0) & (F.size("failed_rule_ids") == 0)
+    )

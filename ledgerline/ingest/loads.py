@@ -1,6 +1,7 @@
 """Loading landed CSV lines. Good rows and quarantined lines are committed together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.operators.dedup import unseen_events
@@ -9,7 +10,7 @@ from ledgerline.schemas import LANDED_LINES, LONG, TEXT, Table, schema_of
 from ledgerline.sources.csv_format import CsvLayout, parse_lines
 from ledgerline.sources.store import Store
 
-QUARANTINE = Table("quarantine", StructType([*LANDED_LINES, *schema_of(reason=TEXT)]))
+QUARANTINE = Table("quarantine", LANDED_LINES).extended(reason=TEXT)
 
 _ORIGIN = schema_of(line_id=LONG, file_name=TEXT)
 
@@ -21,40 +22,32 @@ def traced_events(feed: Table) -> Table:
 
 def load_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Load or quarantine every line that no earlier load has seen; return the whole event table."""
-    events = traced_events(layout.feed)
-    _sort_lines(store, _not_in(lines, store, events, QUARANTINE), layout)
+    sort_lines(store, _unseen_lines(store, lines, layout), layout)
     store.commit()
-    return store.read(events)
+    return store.read(traced_events(layout.feed))
 
 
 def append_new_events(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Append each landed event that the store's feed lacks, once, and return the appended rows."""
-    incoming = accept_lines(store, _not_in(lines, store, QUARANTINE), layout)
+    incoming = sort_lines(store, _unseen_lines(store, lines, layout), layout)
     appended = store.append(layout.feed, unseen_events(incoming, store.read(layout.feed)))
     store.commit()
     return appended
 
 
-def accept_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Quarantine the bad lines and return the events of the others, without committing."""
-    events = traced_events(layout.feed)
-    _sort_lines(store, lines, layout)
-    accepted = store.read(events).drop(*_ORIGIN.names)
-    store.clear(events)
-    return accepted
+def sort_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Add each line to the traced events or to the quarantine, without committing.
 
-
-def _sort_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> None:
-    """Parse each line once and send it to the traced events or to the quarantine."""
-    events = traced_events(layout.feed)
-    parsed = parse_lines(lines.where(f"NOT {layout.is_header}"), layout)
-    store.distribute(
-        parsed.selectExpr(*events.columns, "IF(reason IS NULL, NULL, line) AS line", "reason"),
-        f"IF(reason IS NULL, '{events.name}', '{QUARANTINE.name}')",
-        [events, QUARANTINE],
+    Returns the events of the good lines. Headers are skipped, and every line is parsed once.
+    """
+    events, is_good = traced_events(layout.feed), F.isnull("reason")
+    parsed = parse_lines(lines.where(~layout.is_header()), layout).select(
+        *events.columns, F.when(~is_good, F.col("line")).alias("line"), "reason"
     )
+    return store.split(parsed, is_good, events, QUARANTINE).drop(*_ORIGIN.names)
 
 
-def _not_in(lines: DataFrame, store: Store, *tables: Table) -> DataFrame:
+def _unseen_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    tables = (traced_events(layout.feed), QUARANTINE)
     seen = union_all(store.read(table).select(*_ORIGIN.names) for table in tables)
     return lines.join(seen, _ORIGIN.names, "left_anti")

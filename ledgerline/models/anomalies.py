@@ -5,15 +5,21 @@ share of late events, and its mix of statuses, subsidiaries and amounts. A figur
 its median over the eight weeks before, volume with the same weekday only. The gap is measured in
 standard errors for that day's number of rows, so quiet days raise no false alarms, and is then
 scaled by how much the figure usually moves, so neither do very large feeds.
+
+After the first aggregation there is one row per figure and calendar day, which bounds all windows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerline.functions import is_one_of, literal
-from ledgerline.operators.frames import summarize, union_all
+from ledgerline.functions import booking_delay
+from ledgerline.operators.calendar import fill_days
+from ledgerline.operators.frames import union_all
 from ledgerline.schemas import MONEY, STATUSES, SUBSIDIARIES, Table
 from ledgerline.sources.tables import Feeds
 
+VOLUME = "volume"
+
 _BASELINE_DAYS = 56
 # Earlier observations that a figure needs before it is judged.
 _MIN_BASELINE = 4
@@ -21,6 +27,8 @@ _KNOWN_VALUES = {"purchase_status": STATUSES, "subsidiary": SUBSIDIARIES}
 _AMOUNT_STEPS = (1, 100, 1000)
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
+# The offset of Anscombe's variance-stabilising transforms (Biometrika 35, 1948).
+_ANSCOMBE = 3 / 8
 
 
 def score_days(feeds: Feeds, threshold: float) -> DataFrame:
@@ -29,69 +37,66 @@ def score_days(feeds: Feeds, threshold: float) -> DataFrame:
     `unusual_metrics` lists all figures whose score exceeds `threshold`. A day without any rows is
     scored too, as a drop in volume.
     """
-    figures = union_all(_daily_figures(events, feed) for feed, events in feeds)
-    # All windows hold at most one row per calendar day.
+    figure = ["table_name", "metric"]
+    weekday = F.when(F.col("metric") == VOLUME, F.weekday("transaction_date"))
     before = (
-        "OVER (PARTITION BY table_name, metric, IF(metric = 'volume', weekday(transaction_date), 0)"
-        f" ORDER BY unix_date(transaction_date) RANGE BETWEEN {_BASELINE_DAYS} PRECEDING"
-        " AND 1 PRECEDING)"
+        Window.partitionBy(*figure, weekday)
+        .orderBy(F.unix_date("transaction_date"))
+        .rangeBetween(-_BASELINE_DAYS, -1)
     )
-    expected = f"IF(count(*) {before} >= {_MIN_BASELINE}, percentile(observed, 0.5) {before}, NULL)"
-    # Square roots of counts and arcsines of shares have a variance that is known in advance.
-    deviation = f"""2 * IF(metric = 'volume',
-                           sqrt(observed + 0.375) - sqrt(expected + 0.375),
-                           sqrt(row_count) * ({_angle("observed")} - {_angle("expected")}))"""
-    spread = f"{_MAD_TO_SIGMA} * median(deviation) OVER (PARTITION BY table_name, metric)"
-    scored = (
-        figures.selectExpr("*", f"{expected} AS expected")
-        .selectExpr("*", f"abs({deviation}) AS deviation")
-        .selectExpr("*", f"round(coalesce(deviation / greatest(1, {spread}), 0), 2) AS score")
-    )
-    days = summarize(
-        scored,
-        ["table_name", "transaction_date", "row_count"],
-        is_anomaly=f"max(score) > {threshold}",
-        top="max(struct(score, metric, observed, expected))",
-        unusual_metrics=f"sort_array(collect_list(metric) FILTER (WHERE score > {threshold}))",
+    has_baseline = F.count("*").over(before) >= _MIN_BASELINE
+    usual_spread = _MAD_TO_SIGMA * F.median("deviation").over(Window.partitionBy(*figure))
+    score = F.zeroifnull(F.round(F.col("deviation") / F.greatest(usual_spread, F.lit(1)), 2))
+    unusual = F.col("score") > threshold
+    return (
+        _daily_figures(feeds)
+        .withColumn("expected", F.when(has_baseline, F.percentile("observed", 0.5).over(before)))
+        .withColumn("deviation", F.abs(_standardized("observed") - _standardized("expected")))
+        .withColumn("score", score)
+        .groupBy("table_name", "transaction_date", "row_count")
+        .agg(
+            F.bool_or(unusual).alias("is_anomaly"),
+            F.sort_array(F.collect_list(F.when(unusual, F.col("metric")))).alias("unusual_metrics"),
+            F.max(F.struct("score", "metric", "observed", "expected")).alias("top"),
+        )
+        .select("*", "top.*")
+        .drop("top")
     )
-    return days.selectExpr("* EXCEPT (top)", "top.*")
 
 
-def _angle(share: str) -> str:
-    return f"asin(sqrt(({share} * row_count + 0.375) / (row_count + 0.75)))"
+def _standardized(figure: str) -> Column:
+    """A count or a share on a scale where chance alone gives a standard deviation of one."""
+    value, rows = F.col(figure), F.col("row_count")
+    share = (value * rows + _ANSCOMBE) / (rows + 2 * _ANSCOMBE)
+    of_share = F.sqrt(rows) * F.asin(F.sqrt(share))
+    return 2 * F.when(F.col("metric") == VOLUME, F.sqrt(value + _ANSCOMBE)).otherwise(of_share)
 
 
-def _watched_shares(feed: Table) -> dict[str, str]:
-    shares = {"booked late": "transaction_date > CAST(transaction_datetime AS DATE)"}
-    for column in feed.attributes:
-        shares[f"{column} null"] = f"{column} IS NULL"
-        if known := _KNOWN_VALUES.get(column):
-            shares |= {f"{column} {value}": f"{column} = {literal(value)}" for value in known}
-            shares[f"{column} unknown"] = f"NOT {is_one_of(column, known)}"
-        if feed.schema[column].dataType == MONEY:
-            shares |= {f"{column} below {step}": f"{column} < {step}" for step in _AMOUNT_STEPS}
-    return shares
+def _daily_figures(feeds: Feeds) -> DataFrame:
+    days = union_all(_figures_of_feed(events, feed) for feed, events in feeds)
+    silence = {"row_count": F.lit(0), "figures": F.create_map(F.lit(VOLUME), F.lit(0.0))}
+    gapless = fill_days(days, ["table_name"], "transaction_date", silence)
+    return gapless.select("*", F.explode("figures").alias("metric", "observed")).drop("figures")
 
 
-def _daily_figures(events: DataFrame, feed: Table) -> DataFrame:
-    shares = ", ".join(
-        f"{literal(name)}, count_if({condition}) / count(*)"
-        for name, condition in _watched_shares(feed).items()
-    )
-    days = summarize(
-        events,
-        ["transaction_date AS booked"],
-        size="count(*)",
-        figures=f"map('volume', double(count(*)), {shares})",
-    )
-    days_to_next = "coalesce(datediff(lead(booked) OVER (ORDER BY booked), booked), 1)"
-    return (
-        days.selectExpr("*", f"{days_to_next} AS days_to_next")
-        .selectExpr("*", "explode(sequence(0, days_to_next - 1)) AS later")
-        .selectExpr(
-            f"{literal(feed.name)} AS table_name",
-            "booked + later AS transaction_date",
-            "IF(later = 0, size, 0) AS row_count",
-            "explode(IF(later = 0, figures, map('volume', 0D))) AS (metric, observed)",
-        )
+def _figures_of_feed(events: DataFrame, feed: Table) -> DataFrame:
+    rows = F.count("*")
+    figures = [F.lit(VOLUME), rows.cast("double")]
+    for name, condition in _watched_shares(feed).items():
+        figures += [F.lit(name), F.count_if(condition) / rows]
+    return events.groupBy(F.lit(feed.name).alias("table_name"), "transaction_date").agg(
+        rows.alias("row_count"), F.create_map(*figures).alias("figures")
     )
+
+
+def _watched_shares(feed: Table) -> dict[str, Column]:
+    shares = {"booked late": booking_delay() > 0}
+    for name in feed.attributes:
+        column = F.col(name)
+        shares[f"{name} null"] = column.isNull()
+        if known := _KNOWN_VALUES.get(name):
+            shares |= {f"{name} {value}": column == value for value in known}
+            shares[f"{name} unknown"] = ~column.isin(*known)
+        if feed.schema[name].dataType == MONEY:
+            shares |= {f"{name} below {step}": column < step for step in _AMOUNT_STEPS}
+    return shares

@@ -3,80 +3,85 @@
 The level is the mean of the last twelve weeks. The time-of-year factor is how the weeks ahead
 compared with their own last twelve weeks in earlier years, which captures both growth and peaks
 such as November. The weekday factor comes from the whole last year, where noise has averaged out.
+
+Days are counted from the first day of the forecast, so the past has negative numbers.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerline.functions import is_one_of, literal
-from ledgerline.operators.frames import summarize
-from ledgerline.schemas import SUBSIDIARIES
+from ledgerline.operators.frames import small_frame, union_all
+from ledgerline.schemas import SUBSIDIARIES, TEXT, schema_of
 
-_LEVEL_DAYS = 12 * 7
-# 52 weeks, so that the same days of an earlier year fall on the same weekdays.
-_YEAR_DAYS = 52 * 7
+_WEEK = 7
+_LEVEL_DAYS = 12 * _WEEK
+# Whole weeks, so that the same days of an earlier year fall on the same weekdays.
+_YEAR_DAYS = 52 * _WEEK
 _EARLIER_YEARS = (1, 2)
 # A freak day counts for at most this many times the 90th percentile of the days with sales.
 _OUTLIER_FACTOR = 4
 
 
-def daily_series(purchases: DataFrame, origin: date, days: range) -> DataFrame:
-    """Each subsidiary's `gmv` on every `day` of a range counted from `origin`, 0 without sales."""
-    start = literal(origin)
-    sales = summarize(
-        purchases.where(
-            f"{is_one_of('subsidiary', SUBSIDIARIES)}"
-            f" AND release_date >= {start} + {days.start} AND release_date < {start} + {days.stop}"
-        ),
-        ["subsidiary", f"datediff(release_date, {start}) AS day"],
-        gmv="double(sum(purchase_total_value))",
+def forecast(purchases: DataFrame, first_day: date, horizon_days: int) -> DataFrame:
+    """`gmv_forecast` per subsidiary for the days from `first_day`, learnt from earlier payments."""
+    if not 0 < horizon_days <= _YEAR_DAYS:
+        raise ValueError(f"the horizon must be 1 to {_YEAR_DAYS} days")
+    # A row without a day gives a subsidiary a forecast, of zero, even if it never sold anything.
+    subsidiaries = small_frame(purchases.sparkSession, zip(SUBSIDIARIES), schema_of(subsidiary=TEXT))
+    level = _daily_mean(-_LEVEL_DAYS, _LEVEL_DAYS)
+    fitted = (
+        union_all([_daily_sales(purchases, first_day), subsidiaries])
+        .groupBy("subsidiary")
+        .agg(
+            (level * _time_of_year(level, horizon_days)).alias("daily_gmv"),
+            _weekday_factors().alias("weekday_factors"),
+        )
     )
-    calendar = purchases.sparkSession.range(days.start, days.stop, numPartitions=1).selectExpr(
-        f"explode(array({', '.join(map(literal, SUBSIDIARIES))})) AS subsidiary", "int(id) AS day"
+    weekday_factor = F.get("weekday_factors", F.pmod("day", _WEEK))
+    days_ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))
+    return fitted.withColumn("day", days_ahead).select(
+        "subsidiary",
+        F.date_add(F.lit(first_day), "day").alias("gmv_date"),
+        F.zeroifnull(F.col("daily_gmv") * weekday_factor).alias("gmv_forecast"),
     )
-    return calendar.join(sales, ["subsidiary", "day"], "left").fillna(0.0, "gmv")
 
 
-def forecast(purchases: DataFrame, origin: date, horizon_days: int) -> DataFrame:
-    """`gmv_forecast` per subsidiary for the days from `origin`, learnt from earlier payments only."""
-    if not 0 < horizon_days <= _YEAR_DAYS:
-        raise ValueError(f"the horizon must be 1 to {_YEAR_DAYS} days")
-    past = range(-max(_EARLIER_YEARS) * _YEAR_DAYS - _LEVEL_DAYS, 0)
-    series = "OVER (PARTITION BY subsidiary)"
-    usual_peak = f"percentile(IF(gmv > 0, gmv, NULL), 0.9) {series}"
-    days = daily_series(purchases, origin, past).selectExpr(
-        "subsidiary",
-        "day",
-        f"least(greatest(gmv, 0), {_OUTLIER_FACTOR} * {usual_peak}) AS gmv",
-        f"min(IF(gmv > 0, day, NULL)) {series} AS first_sale",
+def _daily_sales(purchases: DataFrame, first_day: date) -> DataFrame:
+    """The `gmv` of each subsidiary's past days with sales, and the day of its `first_sale`."""
+    since = first_day - timedelta(days=max(_EARLIER_YEARS) * _YEAR_DAYS + _LEVEL_DAYS)
+    series = Window.partitionBy("subsidiary")
+    ceiling = _OUTLIER_FACTOR * F.percentile("gmv", 0.9).over(series)
+    return (
+        purchases.where(F.col("subsidiary").isin(*SUBSIDIARIES))
+        .where((F.col("release_date") >= since) & (F.col("release_date") < first_day))
+        .groupBy("subsidiary", F.datediff("release_date", F.lit(first_day)).alias("day"))
+        .agg(F.sum("purchase_total_value").cast("double").alias("gmv"))
+        .where("gmv > 0")
+        .withColumns({"gmv": F.least("gmv", ceiling), "first_sale": F.min("day").over(series)})
     )
 
-    def mean(first: int, length: int, condition: str = "true") -> str:
-        within = f"day >= {first} AND day < {first + length} AND {condition}"
-        return f"coalesce(avg(gmv) FILTER (WHERE {within}), 0)"
 
-    level = mean(-_LEVEL_DAYS, _LEVEL_DAYS)
+def _daily_mean(first: int, length: int, among: Column | bool = True) -> Column:
+    """An aggregate: GMV per calendar day over a range of days, from the rows that meet `among`."""
+    counted = F.col("day").between(first, first + length - 1) & among
+    return F.zeroifnull(F.sum(F.when(counted, F.col("gmv")))) / length
+
+
+def _time_of_year(level: Column, horizon_days: int) -> Column:
     # Half of today's level on both sides pulls the factor towards 1 when there is little history.
-    ahead, behind = [f"{level} / 2"], [f"{level} / 2"]
+    ahead = behind = level / 2
     for years in _EARLIER_YEARS:
         then = -years * _YEAR_DAYS
-        was_trading = f"first_sale <= {then - _LEVEL_DAYS}"
-        ahead.append(mean(then, horizon_days, was_trading))
-        behind.append(mean(then - _LEVEL_DAYS, _LEVEL_DAYS, was_trading))
-    weekdays = (mean(-_YEAR_DAYS, _YEAR_DAYS, f"pmod(day, 7) = {day}") for day in range(7))
-
-    fitted = summarize(
-        days,
-        ["subsidiary"],
-        level=level,
-        time_of_year=f"try_divide({' + '.join(ahead)}, {' + '.join(behind)})",
-        weekday_means=f"array({', '.join(weekdays)})",
-        year_mean=mean(-_YEAR_DAYS, _YEAR_DAYS),
-    )
-    weekday = "try_divide(weekday_means[pmod(day, 7)], year_mean)"
-    return fitted.selectExpr("*", f"explode(sequence(0, {horizon_days - 1})) AS day").selectExpr(
-        "subsidiary",
-        f"{literal(origin)} + day AS gmv_date",
-        f"coalesce(level * time_of_year * {weekday}, 0D) AS gmv_forecast",
-    )
+        was_trading = F.col("first_sale") < then - _LEVEL_DAYS + _WEEK
+        ahead += _daily_mean(then, horizon_days, was_trading)
+        behind += _daily_mean(then - _LEVEL_DAYS, _LEVEL_DAYS, was_trading)
+    return F.try_divide(ahead, behind)
+
+
+def _weekday_factors() -> Column:
+    """An array with each weekday's GMV relative to an average day, from the first forecast day."""
+    weekday, whole_year = F.pmod("day", _WEEK), _daily_mean(-_YEAR_DAYS, _YEAR_DAYS)
+    parts = (_daily_mean(-_YEAR_DAYS, _YEAR_DAYS, weekday == day) for day in range(_WEEK))
+    return F.array(*(F.try_divide(_WEEK * part, whole_year) for part in parts))

@@ -1,37 +1,23 @@
 """The chance of a yes-or-no outcome of a purchase, from its producer and its value.
 
-The model is a logistic regression on the producer's smoothed rate of the outcome and on the
-logarithm of the value. Rates are kept in a table and joined, so there can be any number of
-producers. A training case sees only the rate among other folds, never its own label.
-
-Cases have the columns `purchase_id`, `producer_id`, `purchase_total_value`, `label` (null if
-unknown) and `is_training`.
+The model is a logistic regression on the producer's smoothed odds of the outcome and on the
+logarithm of the value. Producer counts are kept in a table and joined, so there can be any number
+of producers. A training case sees only the counts of the other folds, never its own label.
 """
 
 import logging
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ledgerline.functions import is_one_of, literal, struct_of
-from ledgerline.operators.frames import summarize
 from ledgerline.operators.skew import find_hot_keys, salted_join
-from ledgerline.schemas import (
-    INTERNATIONAL,
-    LONG,
-    PURCHASE,
-    STARTED,
-    SUBSIDIARIES,
-    Table,
-    schema_of,
-)
-from ledgerline.session import materialize
+from ledgerline.schemas import LONG, PURCHASE, Table, schema_of
+from ledgerline.sources.scratch import materialize
 from ledgerline.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -39,134 +25,101 @@ log = logging.getLogger(__name__)
 _FOLDS = 5
 # Entry f of each array leaves out fold f. The last entry leaves out nothing and serves scoring.
 _PRODUCER_COUNTS = Table(
-    "producer_counts", schema_of(producer_id=LONG, cases=ArrayType(LONG), hits=ArrayType(LONG))
+    "producer_counts", schema_of(producer_id=LONG, hits=ArrayType(LONG), misses=ArrayType(LONG))
 )
+_REGRESSION = "regression"
+# Further digits would only show in which order the tasks added up their gradients.
+_DIGITS = 6
 
 
-def subsidiary_cases(purchases: DataFrame, train_before: date) -> DataFrame:
-    """Is a purchase international? Those ordered earlier whose subsidiary is known train."""
-    known = is_one_of("subsidiary", SUBSIDIARIES)
-    return purchases.selectExpr(
-        "purchase_id",
-        "producer_id",
-        "purchase_total_value",
-        f"IF({known}, subsidiary = {literal(INTERNATIONAL)}, NULL) AS label",
-        f"({known} AND order_date < {literal(train_before)}) IS TRUE AS is_training",
-    )
-
+@dataclass(frozen=True)
+class Prior:
+    """The imaginary cases that every producer starts with, in the proportion of all real ones."""
 
-def payment_cases(events: DataFrame, train_before: date) -> DataFrame:
-    """Will a started purchase be paid? Features come from its first event, the label from its last."""
-    event = struct_of(PURCHASE.event_order)
-    purchases = summarize(events, PURCHASE.key, opening=f"min({event})", closing=f"max({event})")
-    return purchases.where(
-        f"opening.purchase_status = {literal(STARTED)}"
-        " AND opening.release_date IS NULL AND opening.order_date IS NOT NULL"
-    ).selectExpr(
-        "purchase_id",
-        "opening.producer_id",
-        "opening.purchase_total_value",
-        "closing.release_date IS NOT NULL AS label",
-        f"opening.order_date < {literal(train_before)} AS is_training",
-    )
+    hits: float
+    misses: float
 
 
 @dataclass(frozen=True)
 class PropensityModel:
-    """`smoothing` is the number of cases at which a producer's own rate and the base rate tie."""
+    """A fitted model. See `ledgerline.models.cases` for the rows that it takes."""
 
     producer_counts: DataFrame
-    base_rate: float
-    smoothing: float
-    intercept: float
-    weights: list[float]
+    prior: Prior
+    regression: LogisticRegressionModel
+
+    @classmethod
+    def fit(cls, store: Store, training: DataFrame, prior_cases: float) -> "PropensityModel":
+        """Fit a model and write it to `store`, without committing."""
+        fold, label = F.pmod(F.xxhash64("purchase_id"), _FOLDS).cast("int"), F.col("label")
+        kept = [fold != left_out for left_out in range(_FOLDS + 1)]
+        counts = training.groupBy("producer_id").agg(
+            F.array(*(F.count_if(label & among) for among in kept)).alias("hits"),
+            F.array(*(F.count_if(~label & among) for among in kept)).alias("misses"),
+        )
+        counts = store.replace(_PRODUCER_COUNTS, counts)
+        (base_rate,) = training.agg((F.count_if(label) + 1) / (F.count("*") + 2)).first()
+        prior = Prior(prior_cases * base_rate, prior_cases * (1 - base_rate))
+
+        examples = _with_features(training, counts, prior, fold).select(label.cast("int"), "features")
+        # One neutral example per class keeps the fit defined if a class, or all data, is missing.
+        neutral = store.spark.range(2, numPartitions=1).select("id", array_to_vector(F.lit([0.0] * 3)))
+        regression = LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples.union(neutral))
+
+        store.clear(_REGRESSION)
+        regression.save(store.new_folder(_REGRESSION))
+        store.properties["prior"] = asdict(prior)
+        return cls(counts, prior, regression)
 
     @classmethod
     def load(cls, store: Store) -> "PropensityModel":
-        return cls(store.read(_PRODUCER_COUNTS), **store.properties["model"])
+        regression = LogisticRegressionModel.load(*store.paths(_REGRESSION))
+        return cls(store.read(_PRODUCER_COUNTS), Prior(**store.properties["prior"]), regression)
 
     def score(self, cases: DataFrame) -> DataFrame:
-        """Add `probability`. Labels are not looked at, and unknown producers get the base rate."""
-        features = _features(self.base_rate, self.smoothing, fold=str(_FOLDS))
-        terms = (f"{weight}D * {x}" for weight, x in zip(self.weights, features, strict=True))
-        margin = " + ".join([f"{self.intercept}D", *terms])
-        return _with_counts(cases, self.producer_counts).selectExpr(
-            *cases.columns, f"round(1 / (1 + exp(-({margin}))), 6) AS probability"
-        )
+        """Add `chance`. Labels are not looked at, and unknown producers get the usual odds."""
+        featured = _with_features(cases, self.producer_counts, self.prior, F.lit(_FOLDS))
+        chance = F.round(vector_to_array(F.col("probability"))[1], _DIGITS)
+        return self.regression.transform(featured).select(*cases.columns, chance.alias("chance"))
 
 
-def train_and_score(store: Store, cases: DataFrame, smoothing: float) -> DataFrame:
+def train_and_score(store: Store, cases: DataFrame, prior_cases: float) -> DataFrame:
     """Fit on the training cases and score the others.
 
-    The model is committed to `store` together with its quality on the scored cases that have a
-    label, which `store.properties["quality"]` then holds.
+    `prior_cases` is the number of cases at which a producer's own rate and the overall rate weigh
+    the same. The model is committed to `store` together with its quality on the scored cases that
+    have a label, which `store.properties["quality"]` then holds.
     """
     cases = materialize(cases, "cases")
-    _fit(store, cases.where("is_training"), smoothing)
-    scored = materialize(PropensityModel.load(store).score(cases.where("NOT is_training")), "scores")
-    quality = _quality(scored.where("label IS NOT NULL"))
+    model = PropensityModel.fit(store, cases.where("is_training"), prior_cases)
+    scored = materialize(model.score(cases.where("NOT is_training")), "scores")
+    quality = _quality(scored.dropna(subset="label"))
     store.commit(quality=quality)
     log.info("held-out quality: %s", quality)
     return scored
 
 
-def _fit(store: Store, training: DataFrame, smoothing: float) -> None:
-    fold = f"pmod(xxhash64(purchase_id), {_FOLDS})"
-    others = [f"{fold} != {left_out}" for left_out in range(_FOLDS + 1)]
-    counts = store.replace(
-        _PRODUCER_COUNTS,
-        summarize(
-            training,
-            ["producer_id"],
-            cases=f"array({', '.join(f'count_if({kept})' for kept in others)})",
-            hits=f"array({', '.join(f'count_if(label AND {kept})' for kept in others)})",
-        ),
-    )
-    base_rate = training.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
-
-    features = _features(base_rate, smoothing, fold)
-    examples = _with_counts(training, counts).selectExpr(
-        "double(label) AS label", f"array({', '.join(features)}) AS features"
-    )
-    # One neutral example of each class keeps the fit defined if a class, or all data, is missing.
-    neutral = store.spark.sql(
-        f"SELECT explode(array(0D, 1D)) AS label, array_repeat(0D, {len(features)}) AS features"
+def _with_features(cases: DataFrame, counts: DataFrame, prior: Prior, fold: Column) -> DataFrame:
+    hits, misses = F.get("hits", fold), F.get("misses", fold)
+    log_odds_lift = F.log1p(hits / prior.hits) - F.log1p(misses / prior.misses)
+    features = F.array(
+        F.zeroifnull(log_odds_lift),
+        F.zeroifnull(F.asinh("purchase_total_value")),
+        F.isnull("purchase_total_value").cast("double"),
     )
-    fitted = LogisticRegression(regParam=1e-4, tol=1e-5).fit(
-        examples.unionByName(neutral).withColumn("features", array_to_vector(F.col("features")))
-    )
-    store.properties["model"] = {
-        "base_rate": base_rate,
-        "smoothing": smoothing,
-        "intercept": fitted.intercept,
-        "weights": fitted.coefficients.toArray().tolist(),
-    }
-
-
-def _with_counts(cases: DataFrame, counts: DataFrame) -> DataFrame:
-    return salted_join(cases, counts, find_hot_keys(cases, ["producer_id"]), PURCHASE.key)
-
-
-def _features(base_rate: float, smoothing: float, fold: str) -> list[str]:
-    hits, misses = f"hits[{fold}]", f"(cases[{fold}] - hits[{fold}])"
-    prior_hits, prior_misses = smoothing * base_rate, smoothing * (1 - base_rate)
-    return [
-        f"coalesce(log1p({hits} / {prior_hits}D) - log1p({misses} / {prior_misses}D), 0D)",
-        "coalesce(asinh(purchase_total_value), 0D)",
-        "double(purchase_total_value IS NULL)",
-    ]
+    big_sellers = find_hot_keys(cases, ["producer_id"])
+    counted = salted_join(cases, counts, big_sellers, "left", spread_by=PURCHASE.key)
+    return counted.withColumn("features", array_to_vector(features))
 
 
 def _quality(labelled: DataFrame) -> dict[str, float | None]:
-    quality = summarize(
-        labelled,
-        [],
-        cases="count(*)",
-        positives="count_if(label)",
-        brier_score="avg(pow(probability - int(label), 2))",
+    judged = labelled.select("chance", F.col("label").cast("double"))
+    quality = judged.agg(
+        F.count("*").alias("cases"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.avg((F.col("chance") - F.col("label")) ** 2).alias("brier_score"),
     ).first()
     area = None
     if 0 < quality.positives < quality.cases:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-        area = evaluator.evaluate(labelled.selectExpr("probability", "double(label) AS label"))
+        area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(judged)
     return {**quality.asDict(), "area_under_roc": area}

@@ -10,59 +10,67 @@ shared working folder, which keeps plans short and makes a lost executor cheap.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerline.functions import draw_priority
-from ledgerline.operators.frames import summarize
-from ledgerline.operators.skew import find_hot_keys, salted_join
-from ledgerline.session import materialize
+from ledgerline.functions import Draws
+from ledgerline.operators.skew import HotKeys, find_hot_keys, salted_join
+from ledgerline.sources.scratch import materialize
 
-# A contracted remainder of at most this many edges, 16 MB, is finished in a single task.
-MAX_EDGES_IN_ONE_TASK = 1_000_000
+# Once contraction has left at most this many edges, 16 MB, further passes would cost more than
+# finishing the remainder in memory.
+MAX_EDGES_IN_MEMORY = 1_000_000
 
 
 def connected_components(
-    edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
+    edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY
 ) -> DataFrame:
-    """For each `node` linked to another `neighbour`: its `component`'s least node and its `size`."""
-    graph = materialize(_undirected(edges), "edges")
-    labels = materialize(_label(graph, 0, max_edges_in_one_task), "labels")
-    components = summarize(labels, ["label"], component="min(node)", size="count(*)")
-    labelled = salted_join(labels, components, find_hot_keys(labels, ["label"]), ["node"], "inner")
-    return labelled.drop("label")
+    """For each `node` linked to another `neighbour`: its `component`'s least node and `size`."""
+    both_ways = edges.where("node != neighbour").selectExpr(
+        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
+    )
+    graph = materialize(both_ways.distinct(), "edges")
+    labels = _label(graph, 0, max_edges_in_memory)
+    components = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    giants = find_hot_keys(labels, ["label"])
+    return salted_join(labels, components, giants, "inner", spread_by=["node"]).drop("label")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Every edge once in each direction, without loops."""
-    both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    return edges.where("node != neighbour").selectExpr(both_ways).distinct()
-
-
-def _label(graph: DataFrame, depth: int, max_edges_in_one_task: int) -> DataFrame:
+def _label(graph: DataFrame, depth: int, max_edges_in_memory: int) -> DataFrame:
     """Give each node a `label` that exactly the nodes of its component share."""
-    choices = graph.selectExpr("node", "explode(array(node, neighbour)) AS choice")
-    first = f"min_by(choice, {draw_priority(depth, 'leader', 'choice')})"
-    leaders = summarize(choices, ["node"], leader=first)
-
+    leaders = (
+        graph.select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
+        .groupBy("node")
+        .agg(F.min_by("choice", Draws(depth, "choice").priority("leader")).alias("leader"))
+    )
     hubs = find_hot_keys(graph, ["node"])
-    contracted = graph
-    for _ in ("one end", "the other end"):
-        led = salted_join(contracted, leaders, hubs, ["neighbour"], "inner")
-        contracted = led.selectExpr("neighbour AS node", "leader AS neighbour").distinct()
+    contracted = _lead_and_flip(_lead_and_flip(graph, leaders, hubs), leaders, hubs)
     contracted = materialize(contracted.where("node != neighbour"), "edges")
 
-    if contracted.count() <= max_edges_in_one_task:
-        leader_labels = _label_in_one_task(contracted)
+    if contracted.count() <= max_edges_in_memory:
+        leader_labels = _label_in_memory(contracted)
     else:
-        leader_labels = materialize(_label(contracted, depth + 1, max_edges_in_one_task), "labels")
-    return salted_join(
+        leader_labels = _label(contracted, depth + 1, max_edges_in_memory)
+    labelled = salted_join(
         leaders,
         leader_labels.withColumnRenamed("node", "leader"),
         find_hot_keys(leaders, ["leader"]),
+        "left",
         spread_by=["node"],
-    ).selectExpr("node", "coalesce(label, leader) AS label")
+    )
+    labels = labelled.select("node", F.coalesce("label", "leader").alias("label"))
+    return materialize(labels, "labels")
+
+
+def _lead_and_flip(graph: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Replace the first end of each edge by its leader, and swap the ends."""
+    led = salted_join(graph, leaders, hubs, "inner", spread_by=["neighbour"])
+    return led.selectExpr("neighbour AS node", "leader AS neighbour").distinct()
 
 
-def _label_in_one_task(graph: DataFrame) -> DataFrame:
+def _label_in_memory(remainder: DataFrame) -> DataFrame:
+    # A nested function travels to the executor by value, so the package need not be installed.
     def hook_and_jump(batches):
         batches = list(batches)
         if not batches:
@@ -77,4 +85,4 @@ def _label_in_one_task(graph: DataFrame) -> DataFrame:
                 root = root[root]
         yield pa.record_batch({"node": nodes, "label": nodes[root]})
 
-    return graph.coalesce(1).mapInArrow(hook_and_jump, "node bigint, label bigint")
+    return remainder.coalesce(1).mapInArrow(hook_and_jump, "node bigint, label bigint")

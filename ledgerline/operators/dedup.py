@@ -3,32 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import all_equal
-from ledgerline.operators.frames import summarize, union_all
+from ledgerline.functions import differs_from
+from ledgerline.operators.frames import small_frame
 from ledgerline.operators.sequence import with_previous
 from ledgerline.operators.skew import find_hot_keys
-from ledgerline.schemas import Table
+from ledgerline.schemas import DAY, Table, schema_of
 
 
 def unseen_events(incoming: DataFrame, known: DataFrame) -> DataFrame:
     """Each distinct incoming event once, unless an equal one is `known`; nulls are equal.
 
-    Only known events of the days that the incoming ones happened on are shuffled. Both sides go
-    into one aggregation, which folds any number of copies before the shuffle.
+    Both sides go into one aggregation, which folds any number of copies before the shuffle.
     """
-    event_day = "CAST(transaction_datetime AS DATE)"
-    # At most one row per calendar day.
-    days = F.broadcast(incoming.selectExpr(f"{event_day} AS _day").distinct())
-    comparable = known.join(days, F.expr(f"{event_day} = _day"), "left_semi")
-    both = union_all(
-        [incoming.selectExpr("*", "false AS _known"), comparable.selectExpr("*", "true AS _known")]
+    comparable = _on_the_days_of(incoming, known)
+    return (
+        incoming.withColumn("_known", F.lit(False))
+        .unionByName(comparable.withColumn("_known", F.lit(True)))
+        .groupBy(*incoming.columns)
+        .agg(F.bool_or("_known").alias("_known"))
+        .where(~F.col("_known"))
+        .drop("_known")
     )
-    events = summarize(both, incoming.columns, _known="bool_or(_known)")
-    return events.where("NOT _known").drop("_known")
 
 
 def changing_events(events: DataFrame, feed: Table) -> DataFrame:
     """Each entity's first event and every event that differs from the one just before it."""
     ordered = with_previous(events, find_hot_keys(events, feed.key), feed.event_order)
-    changes = f"previous IS NULL OR NOT {all_equal(feed.attributes, 'previous')}"
-    return ordered.where(changes).selectExpr(*feed.columns)
+    return ordered.where(differs_from("previous", feed.attributes)).select(*feed.columns)
+
+
+def _on_the_days_of(incoming: DataFrame, known: DataFrame) -> DataFrame:
+    """The known events of the days that the incoming ones happened on.
+
+    The range of these days reaches the scan, so a load does not read the distant past.
+    """
+    happened = F.col("transaction_datetime")
+    # At most one row per calendar day.
+    days = sorted(incoming.select(F.to_date(happened).alias("day")).distinct().collect())
+    if not days:
+        return known.limit(0)
+    first, last = F.lit(days[0].day), F.lit(days[-1].day)
+    calendar = small_frame(known.sparkSession, days, schema_of(_day=DAY))
+    return known.where((happened >= first) & (happened < last + 1)).join(
+        F.broadcast(calendar), F.to_date(happened) == F.col("_day"), "left_semi"
+    )

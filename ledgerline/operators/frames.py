@@ -1,16 +1,13 @@
-"""Short forms of grouping, union and null-safe joins."""
+"""Unions, joins by column name, and frames made of a few local rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-
-def summarize(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
-    """Group by the expressions `by` and compute one named column per aggregate expression."""
-    named = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
-    return rows.groupBy(*map(F.expr, by)).agg(*named)
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,8 +15,27 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on `key` with null matching null, keeping the key columns of `left`."""
-    other = {column: f"_other_{column}" for column in key}
-    same_key = " AND ".join(f"{column} <=> {other[column]}" for column in key)
-    return left.join(right.withColumnsRenamed(other), F.expr(same_key), how).drop(*other.values())
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    how: str,
+    *,
+    condition: Column | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join on the columns `key` and an optional further `condition`, keeping the key of `left`."""
+    renamed = {column: f"_right_{column}" for column in key}
+    terms = [
+        F.equal_null(ours, theirs) if null_safe else F.col(ours) == F.col(theirs)
+        for ours, theirs in renamed.items()
+    ]
+    if condition is not None:
+        terms.append(condition)
+    return left.join(right.withColumnsRenamed(renamed), terms, how).drop(*renamed.values())
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few local rows as a DataFrame. Going through Arrow spares starting Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,29 +1,34 @@
 """Rows that hold during a period of days, from `valid_from` up to but excluding `valid_to`.
 
 A null `valid_to` means that the period is still open. A key has at most one period per day, so
-the calendar bounds every window here however many events the key has.
+the calendar bounds every window over periods, however many events the key has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import latest
-from ledgerline.operators.sequence import over_earlier_rows
-from ledgerline.operators.skew import HotKeys, salted_join
+from ledgerline.operators.sequence import earlier_rows
+from ledgerline.operators.skew import HotKeys
+
+# A left join on a key of its own choosing and on the given further condition.
+LookupJoin = Callable[[DataFrame, DataFrame, Column], DataFrame]
 
 
 def periods_as_latest(events: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Keep the events that are the greatest known one of their key for a while, with `valid_to`.
 
     `valid_from` is the day an event becomes known. It stays the greatest until any greater event
-    becomes known, and never is if one was known by then.
+    becomes known, and never is if one was known by then. Hot keys are first cut down to their
+    greatest event of each day.
     """
     if hot:
         ordinary, crowded = hot.split(events)
         events = ordinary.unionByName(latest(crowded, [*hot.key, "valid_from"], order))
-    greater = over_earlier_rows(hot.key, [f"{term} DESC NULLS LAST" for term in order])
-    periods = events.selectExpr("*", f"min(valid_from) {greater} AS valid_to")
+    greater_events = earlier_rows(hot.key, [F.desc(column) for column in order])
+    periods = events.withColumn("valid_to", F.min("valid_from").over(greater_events))
     return periods.where("valid_to IS NULL OR valid_from < valid_to")
 
 
@@ -33,19 +38,14 @@ def chain_versions(states: DataFrame, key: Sequence[str], tracked: Sequence[str]
     A state that repeats the `tracked` values of the one before it is dropped. Each remaining one
     ends where the next begins, and only the last is current.
     """
-    in_order = f"OVER (PARTITION BY {', '.join(key)} ORDER BY valid_from)"
-    repeats = " AND ".join(
-        [
-            f"lag(valid_from) {in_order} IS NOT NULL",
-            *(f"{column} <=> lag({column}) {in_order}" for column in tracked),
-        ]
-    )
+    in_order = Window.partitionBy(*key).orderBy("valid_from")
+    values = F.struct(*tracked)
     return (
-        states.drop("valid_to", "is_current")
-        .selectExpr("*", f"{repeats} AS _repeats")
-        .where("NOT _repeats")
-        .selectExpr("* EXCEPT (_repeats)", f"lead(valid_from) {in_order} AS valid_to")
-        .selectExpr("*", "valid_to IS NULL AS is_current")
+        states.withColumn("_repeats", values.eqNullSafe(F.lag(values).over(in_order)))
+        .where(~F.col("_repeats"))
+        .drop("_repeats")
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .withColumn("is_current", F.isnull("valid_to"))
     )
 
 
@@ -54,31 +54,33 @@ def overlay(
     lookup: DataFrame,
     key: Sequence[str],
     columns: Sequence[str],
-    hot: HotKeys | None = None,
+    join: LookupJoin,
 ) -> DataFrame:
     """A temporal left join: cut each period wherever `lookup` changes, and add its `columns`.
 
-    The periods of each `lookup` key must be gapless and end open. The added columns are null
-    before a key's first period and for keys that `lookup` lacks. Pass `hot` where many entities
-    can share one value of `key`.
+    The periods of each `key` of `lookup` must be gapless and end open. The added columns are null
+    before a key's first period and for keys that `lookup` lacks.
     """
-    in_order = f"OVER (PARTITION BY {', '.join(key)} ORDER BY valid_from)"
-    other = lookup.selectExpr(
+    in_order = Window.partitionBy(*key).orderBy("valid_from")
+    other = lookup.select(
         *key,
         *columns,
-        "valid_from AS _from",
-        "valid_to AS _to",
-        f"lag(valid_from) {in_order} IS NULL AS _is_first",
+        F.col("valid_from").alias("_from"),
+        F.col("valid_to").alias("_to"),
+        F.lag("valid_from").over(in_order).isNull().alias("_is_first"),
     )
-    overlaps = "(valid_to IS NULL OR _from < valid_to) AND (_to IS NULL OR valid_from < _to)"
-    hot = hot or HotKeys(tuple(key))
-    pieces = salted_join(periods, other, hot, periods.columns, "left", overlaps).selectExpr(
-        "*",
-        "explode(IF(_is_first AND valid_from < _from, array(false, true), array(true))) AS _known",
-    )
-    return pieces.selectExpr(
-        *(column for column in periods.columns if column not in ("valid_from", "valid_to")),
-        *(f"IF(_known, {column}, NULL) AS {column}" for column in columns),
-        "IF(_known, greatest(valid_from, _from), valid_from) AS valid_from",
-        "IF(_known, least(valid_to, _to), _from) AS valid_to",
+    overlaps = F.expr("(valid_to IS NULL OR _from < valid_to) AND (_to IS NULL OR valid_from < _to)")
+    # A period that begins before the lookup's first one gets an extra piece for the wait.
+    waits = F.expr("_is_first AND valid_from < _from")
+    pieces = F.when(waits, F.lit([False, True])).otherwise(F.lit([True]))
+    known = F.col("_known")
+    cut = {
+        "valid_from": F.greatest("valid_from", F.when(known, F.col("_from"))),
+        "valid_to": F.when(known, F.least("valid_to", "_to")).otherwise(F.col("_from")),
+    }
+    return (
+        join(periods, other, overlaps)
+        .withColumn("_known", F.explode(pieces))
+        .withColumns(cut | {column: F.when(known, F.col(column)) for column in columns})
+        .drop("_from", "_to", "_is_first", "_known")
     )

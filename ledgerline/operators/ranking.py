@@ -6,34 +6,38 @@ billions of rows sends only `n` of them per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from ledgerline.schemas import Table
 
 
-def top_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
-    """The first `n` rows of each key by the sort terms `order`, numbered from 1 in `rank_no`."""
-    window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"
-    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS rank_no")
-    return ranked.where(f"rank_no <= {n:d}")
+def top_per_group(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int
+) -> DataFrame:
+    """The first `n` rows of each key by `order`, numbered from 1 in `rank_no`."""
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
 
 
 def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The least row of each key. Null is the lowest value and a key of its own."""
-    return top_per_group(rows, key, [f"{term} NULLS FIRST" for term in order], 1).drop("rank_no")
+    return top_per_group(rows, key, order, 1).drop("rank_no")
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each key. Null is the lowest value and a key of its own."""
-    descending = [f"{term} DESC NULLS LAST" for term in order]
-    return top_per_group(rows, key, descending, 1).drop("rank_no")
+    return top_per_group(rows, key, [F.desc(column) for column in order], 1).drop("rank_no")
 
 
-def latest_events(events: DataFrame, feed: Table) -> DataFrame:
-    """The state of every entity of a change feed: its latest event."""
-    return latest(events, feed.key, feed.event_order)
+def latest_events(
+    events: DataFrame, feed: Table, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The state of every entity of a change feed: its latest event.
 
-
-def first_events(events: DataFrame, feed: Table) -> DataFrame:
-    """The event that every entity of a change feed began with."""
-    return earliest(events, feed.key, feed.event_order)
+    With `columns`, only these and the key are returned, and tie-breakers that cannot affect them
+    are neither read nor shuffled.
+    """
+    if columns is None:
+        return latest(events, feed.key, feed.event_order)
+    return latest(events, feed.key, feed.order_deciding(columns)).select(*feed.key, *columns)

@@ -6,8 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import fingerprint, literal, struct_of
-from ledgerline.operators.frames import summarize
+from ledgerline.functions import fingerprint
+
+NEW = "NEW"
+CHANGED = "CHANGED"
+UNCHANGED = "UNCHANGED"
 
 
 def classify(
@@ -19,37 +22,39 @@ def classify(
     least and their greatest do, so they shrink to one row before the shuffle. Values are compared,
     not hashes: stored hashes may come from another system, and no collision can hide a change.
     """
-    values = struct_of(tracked)
-    stored = summarize(versions, key, _least=f"min({values})", _greatest=f"max({values})")
-    return states.join(stored, list(key), "left").selectExpr(
-        "* EXCEPT (_least, _greatest)",
-        f"""CASE WHEN _least IS NULL THEN 'NEW'
-                 WHEN _least = {values} AND _greatest = _least THEN 'UNCHANGED'
-                 ELSE 'CHANGED' END AS change_type""",
+    values = F.struct(*tracked)
+    stored = versions.groupBy(*key).agg(
+        F.min(values).alias("_least"), F.max(values).alias("_greatest")
+    )
+    least, greatest = F.col("_least"), F.col("_greatest")
+    change_type = (
+        F.when(least.isNull(), NEW)
+        .when((least == values) & (greatest == least), UNCHANGED)
+        .otherwise(CHANGED)
     )
+    compared = states.join(stored, list(key), "left")
+    return compared.withColumn("change_type", change_type).drop("_least", "_greatest")
 
 
 def with_merge_actions(classified: DataFrame) -> DataFrame:
     """One row per `merge_action`: OPEN for a new key, CLOSE and OPEN for a changed one."""
-    return classified.where("change_type != 'UNCHANGED'").selectExpr(
-        "*",
-        "explode(IF(change_type = 'NEW', array('OPEN'), array('CLOSE', 'OPEN'))) AS merge_action",
+    change_type = F.col("change_type")
+    actions = F.when(change_type == NEW, F.lit(["OPEN"])).when(
+        change_type == CHANGED, F.lit(["CLOSE", "OPEN"])
     )
-
-
-def with_row_hash(versions: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Add the fingerprint that is stored with a version, for consumers that compare versions."""
-    return versions.withColumn("row_hash", F.expr(fingerprint(tracked)))
+    return classified.withColumn("merge_action", F.explode(actions))
 
 
 def open_versions(classified: DataFrame, tracked: Sequence[str], run_date: date) -> DataFrame:
     """The versions that a run adds: every new or changed state, current from `run_date`."""
-    return with_row_hash(classified.where("change_type != 'UNCHANGED'"), tracked).selectExpr(
-        "* EXCEPT (change_type)",
-        f"{literal(run_date)} AS valid_from",
-        "CAST(NULL AS DATE) AS valid_to",
-        "true AS is_current",
-    )
+    opening = {
+        "row_hash": fingerprint(tracked),
+        "valid_from": F.lit(run_date),
+        "valid_to": F.lit(None).cast("date"),
+        "is_current": F.lit(True),
+    }
+    changes = classified.where(F.col("change_type") != UNCHANGED)
+    return changes.withColumns(opening).drop("change_type")
 
 
 def close_versions(
@@ -57,13 +62,12 @@ def close_versions(
 ) -> DataFrame:
     """All `current` versions, those that `opened` replaces being closed on `run_date`.
 
-    Only the keys of `opened` are joined. While they are few, Spark broadcasts them and `current`
-    is not shuffled; otherwise both sides come straight from a shuffle, which Spark splits if it
-    is skewed.
+    Pass both as read from files. While the keys of `opened` are few, Spark broadcasts them and
+    `current` is not shuffled; otherwise adaptive execution splits any skewed partition.
     """
-    replaced = opened.selectExpr(*key, f"{literal(run_date)} AS _closed_on")
+    replaced = opened.select(*key, F.lit(run_date).alias("_closed_on"))
     closing = {
-        "valid_to": F.expr("coalesce(_closed_on, valid_to)"),
-        "is_current": F.expr("_closed_on IS NULL"),
+        "valid_to": F.coalesce("_closed_on", "valid_to"),
+        "is_current": F.isnull("_closed_on"),
     }
     return current.join(replaced, list(key), "left").withColumns(closing).drop("_closed_on")

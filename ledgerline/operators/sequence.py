@@ -6,45 +6,40 @@ shuffle; each slice takes its own window and is then handed a summary of the sli
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerline.functions import struct_of
-from ledgerline.operators.frames import join_null_safe, summarize, union_all
+from ledgerline.operators.frames import join_on, union_all
 from ledgerline.operators.skew import HotKeys
-from ledgerline.session import materialize
+from ledgerline.sources.scratch import materialize
 
 
-def over_earlier_rows(key: Sequence[str], order: Sequence[str]) -> str:
-    """The window clause for all rows of the same key that sort before the current one."""
-    return (
-        f"OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+def earlier_rows(key: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """The window of all rows with the same key that sort before the current one."""
+    return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def with_running_max(
-    rows: DataFrame, hot: HotKeys, order: Sequence[str], value: str, name: str
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add `name`, the greatest `value` among the earlier rows of the same `hot.key`.
+    """The columns `hot.key` and `order`, and as `name` the greatest `value` of any earlier row.
 
-    Rows sort ascending by the columns `order`, nulls first. Identical rows cannot be cut apart by
-    range, so those of a hot key come back as one. The added column `copies` says how many rows a
-    result row stands for, and `position` is the place of the first of them, from 1.
+    The rows of each key sort ascending by `order`, nulls first. Two more columns are added:
+    `position` counts from 1, and `copies` says how many input rows a result row stands for. It is
+    1 except where a hot key repeats a row: identical rows cannot be cut apart by range, so all but
+    the first of them come back as one.
     """
+    rows = rows.select(*hot.key, *order)
     ordinary, crowded = hot.split(rows) if hot else (rows, None)
-    scanned = _scan(ordinary.selectExpr("*", "1L AS copies"), hot.key, order, value, name)
+    scanned = _scan(ordinary.withColumn("copies", F.lit(1)), hot.key, order, value, name)
     if not hot:
         return scanned
     return scanned.unionByName(_scan_in_slices(crowded, hot, order, value, name))
 
 
 def with_previous(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Add `previous`, a struct of the `order` columns of the row before; null for the first row.
-
-    Also adds `copies` and `position`, as `with_running_max` does.
-    """
-    return with_running_max(rows, hot, order, struct_of(order), "previous")
+    """Like `with_running_max`, adding `previous`: the row before as a struct, or null."""
+    return with_running_max(rows, hot, order, F.struct(*order), "previous")
 
 
 def asof_join(
@@ -54,53 +49,59 @@ def asof_join(
 
     `order` starts with the time column, which both sides have, and `matched` is a struct of these
     columns. Probes must be distinct; those with a null key match nothing. Both sides are sorted
-    into one sequence, so the work is linear and no probe is ever paired with all events.
+    into one sequence, so no probe is ever paired with all events of its key.
     """
     time = order[0]
     carried = [column for column in probes.columns if column not in (*hot.key, time)]
-    keyed_events = events.dropna(subset=list(hot.key))
     merged = union_all(
         [
-            keyed_events.selectExpr(*hot.key, time, f"{struct_of(order)} AS event"),
-            probes.selectExpr(*hot.key, time, f"{struct_of(carried)} AS probe"),
+            events.dropna(subset=hot.key).select(*hot.key, time, F.struct(*order).alias("event")),
+            probes.select(*hot.key, time, F.struct(*carried).alias("probe")),
         ]
     )
     # Events have a null probe, so they sort before the probes of the same instant.
-    scanned = with_running_max(merged, hot, [time, "probe", "event"], "event", "matched")
-    return scanned.where("probe IS NOT NULL").selectExpr(*hot.key, time, "probe.*", "matched")
+    scanned = with_running_max(merged, hot, [time, "probe", "event"], F.col("event"), "matched")
+    return scanned.where(F.col("probe").isNotNull()).select(*hot.key, time, "probe.*", "matched")
 
 
 def _scan(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    earlier = over_earlier_rows(key, order)
-    return rows.selectExpr(
-        "*",
-        f"max({value}) {earlier} AS {name}",
-        f"coalesce(sum(copies) {earlier}, 0) + 1 AS position",
-    )
+    earlier = earlier_rows(key, order)
+    rows_before = F.coalesce(F.sum("copies").over(earlier), F.lit(0))
+    return rows.withColumns({name: F.max(value).over(earlier), "position": rows_before + 1})
 
 
 def _scan_in_slices(
-    rows: DataFrame, hot: HotKeys, order: Sequence[str], value: str, name: str
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    folded = summarize(rows, rows.columns, copies="count(*)")
-    ranged = folded.repartitionByRange(hot.total_parts, *hot.key, *order)
-    # Range bounds are sampled anew in every evaluation; writing the slices pins them.
-    sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"), "slices")
+    folded = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    ranged = folded.repartitionByRange(hot.total_parts, *rows.columns)
+    # Spark picks the range bounds anew in every evaluation; writing the slices pins them.
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
     slice_key = [*hot.key, "_slice"]
 
+    earlier_slices = earlier_rows(hot.key, ["_slice"])
     # At most one row per hot key plus one per slice, so it is safe to broadcast.
-    summaries = summarize(sliced, slice_key, greatest=f"max({value})", size="sum(copies)")
-    earlier = over_earlier_rows(hot.key, ["_slice"])
-    handed_on = summaries.selectExpr(
-        *slice_key,
-        f"max(greatest) {earlier} AS _greatest_before",
-        f"coalesce(sum(size) {earlier}, 0) AS _rows_before",
+    handed_on = (
+        sliced.groupBy(*slice_key)
+        .agg(F.max(value).alias("greatest"), F.sum("copies").alias("size"))
+        .select(
+            *slice_key,
+            F.max("greatest").over(earlier_slices).alias("_greatest_before"),
+            F.coalesce(F.sum("size").over(earlier_slices), F.lit(0)).alias("_rows_before"),
+        )
     )
     scanned = _scan(sliced, slice_key, order, value, name)
-    return join_null_safe(scanned, F.broadcast(handed_on), slice_key, "inner").selectExpr(
-        *folded.columns,
-        f"greatest({name}, _greatest_before) AS {name}",
-        "position + _rows_before AS position",
+    is_repeat, copies = F.col("_is_repeat"), F.col("copies")
+    return (
+        join_on(scanned, F.broadcast(handed_on), slice_key, "inner", null_safe=True)
+        .withColumn("_is_repeat", F.explode(F.lit([False, True])))
+        .where(~is_repeat | (copies > 1))
+        .select(
+            *rows.columns,
+            F.when(is_repeat, copies - 1).otherwise(1).alias("copies"),
+            F.greatest(name, "_greatest_before", F.when(is_repeat, value)).alias(name),
+            (F.col("position") + F.col("_rows_before") + is_repeat.cast("int")).alias("position"),
+        )
     )

@@ -9,25 +9,28 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.frames import join_null_safe, summarize
-from ledgerline.session import small_frame
+from ledgerline.operators.frames import join_on, small_frame
 
 HOT_KEY_ROWS = "spark.ledgerline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Bounds the broadcast list. A key that misses the list holds less than 0.01% of the rows.
+# Bounds the broadcast list. A key that misses it holds under 0.01% of the rows and joins as usual.
 MAX_HOT_KEYS = 10_000
 
-# A key at the threshold is seen about this often while counting, enough to size it within 10%.
+# A key at the threshold is seen about this often by the probe, enough to size it within 10%.
 _SIGHTINGS_AT_THRESHOLD = 200
+# An input of less than this per threshold row fits in one task as a whole and is not probed.
+_BYTES_PER_ROW = 64
+# Several parts per shuffle partition even out the hashing; more would only add copies.
+_PARTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of `key`, each with the number of parts that it is split into."""
+    """The hot values of `key`, each with the number of `_parts` it is split into. False if none."""
 
     key: tuple[str, ...]
     parts: DataFrame | None = None
@@ -37,64 +40,65 @@ class HotKeys:
         return self.parts is not None
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
-        """Add `_parts`, which is null for ordinary keys."""
-        return join_null_safe(rows, F.broadcast(self.parts), self.key, "left")
+        """Add `_parts`, which is 1 for ordinary keys."""
+        return self._join(rows, "left").fillna(1, "_parts")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary keys and the rows of the hot keys."""
-        hot = F.broadcast(self.parts)
-        return (
-            join_null_safe(rows, hot, self.key, "left_anti"),
-            join_null_safe(rows, hot, self.key, "left_semi"),
-        )
+        return self._join(rows, "left_anti"), self._join(rows, "left_semi")
 
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return join_on(rows, F.broadcast(self.parts), self.key, how, null_safe=True)
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Estimate which values of `key`, null included, exceed `spark.ledgerline.hotKeyRows` rows.
 
-    This runs one job that reads only the key columns, so pass the rows closest to the scan.
+def find_hot_keys(rows: DataFrame, key: Sequence[str], threshold: int | None = None) -> HotKeys:
+    """Estimate which values of `key`, null included, have more than `threshold` rows.
+
+    The threshold defaults to the setting `spark.ledgerline.hotKeyRows`. The probe is one job that
+    reads only the key columns, so pass the rows that are closest to the scan.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = threshold or int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    if _estimated_bytes(rows) < threshold * _BYTES_PER_ROW:
+        return HotKeys(tuple(key))
+
     sightings = min(threshold, _SIGHTINGS_AT_THRESHOLD)
-    seen = rows.selectExpr(*key).sample(sightings / threshold, seed=0)
-    counts = summarize(seen, key, _parts="count(*)").where(f"_parts > {sightings}")
-    largest = counts.orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS).collect()
+    probed = rows.select(*key).sample(sightings / threshold, seed=0)
+    counts = probed.groupBy(*key).agg(F.count("*").alias("_parts"))
+    largest = counts.where(F.col("_parts") > sightings).orderBy(F.desc("_parts")).take(MAX_HOT_KEYS)
     if not largest:
         return HotKeys(tuple(key))
-    most = _most_parts(spark)
+
+    most = _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sized = [(*values, min(math.ceil(count / sightings), most)) for *values, count in largest]
-    total_parts = min(sum(row[-1] for row in sized), most)
+    total_parts = min(sum(parts for *_, parts in sized), most)
     return HotKeys(tuple(key), small_frame(spark, sized, counts.schema), total_parts)
 
 
-def _most_parts(spark: SparkSession) -> int:
-    """Several parts per shuffle partition even out the hashing; more would only add copies."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     hot: HotKeys,
+    how: str,
+    *,
     spread_by: Sequence[str],
-    how: str = "left",
-    condition: str = "true",
+    condition: Column | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join on `hot.key` that spreads the hot keys of `left` over tasks.
+    """An inner or left join on `hot.key` that spreads the hot keys of `left` over many tasks.
 
     A hot key's left rows are dealt out by a hash of `spread_by`, which must tell them apart, and
     its right rows are copied to every part. Other keys are not copied. The hash, unlike a random
     salt, sends a row to the same part when a task is retried. Null keys match nothing.
     """
-    key = list(hot.key)
-    if hot:
-        key.append("_salt")
-        dealt = f"coalesce(pmod(xxhash64({', '.join(spread_by)}), _parts), 0) AS _salt"
-        copied = "explode(sequence(0L, coalesce(_parts, 1) - 1)) AS _salt"
-        left = hot.with_parts(left).selectExpr("*", dealt).drop("_parts")
-        right = hot.with_parts(right).selectExpr("*", copied).drop("_parts")
-    other = {column: f"_other_{column}" for column in key}
-    matches = " AND ".join([*(f"{column} = {other[column]}" for column in key), f"({condition})"])
-    joined = left.join(right.withColumnsRenamed(other), F.expr(matches), how)
-    return joined.drop("_salt", *other.values())
+    if not hot:
+        return join_on(left, right, hot.key, how, condition=condition)
+    dealt = F.pmod(F.xxhash64(*spread_by), F.col("_parts"))
+    copied = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    left = hot.with_parts(left).withColumn("_salt", dealt).drop("_parts")
+    right = hot.with_parts(right).withColumn("_salt", copied).drop("_parts")
+    return join_on(left, right, [*hot.key, "_salt"], how, condition=condition).drop("_salt")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner also uses to choose joins. For a scan it is that of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -63,12 +63,14 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_payment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the latest status disagrees with the payment date, and how much value it affects."""
-    return purchases.status_agreement(read_latest(spark, data_dir, PURCHASE))
+    columns = ["purchase_status", "release_date", "purchase_total_value"]
+    return purchases.status_agreement(read_latest(spark, data_dir, PURCHASE, columns))
 
 
 def release_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days pass between order and payment, per order month."""
-    return purchases.release_delays(read_latest(spark, data_dir, PURCHASE))
+    columns = ["order_date", "release_date"]
+    return purchases.release_delays(read_latest(spark, data_dir, PURCHASE, columns))
 
 
 def purchase_value_vs_item_price(spark: SparkSession, data_dir: str) -> DataFrame:

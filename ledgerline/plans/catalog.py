@@ -1,20 +1,24 @@
-"""The product catalog, and made-up events that are modelled on the real ones."""
+"""The product catalog, and stand-in feeds for test systems.
+
+The three `synth_` feeds fit together. They keep the real ids and who sells which item, and with
+that the real volume and skew, but every buyer, amount and date in them is made up.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators.frames import summarize
 from ledgerline.operators.ranking import latest_events
 from ledgerline.operators.skew import find_hot_keys
 from ledgerline.schemas import PRODUCT_ITEM, PURCHASE
 from ledgerline.sources.tables import read_latest, read_table
+from ledgerline.synthetic import generators
 from ledgerline.synthetic.catalog import draw_pools, item_lists, item_pages
-from ledgerline.synthetic.generators import purchase_events
 from ledgerline.synthetic.status_flows import expand_status_flows, final_states
 
 
 def items_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product with the list of its current items."""
-    return item_lists(read_latest(spark, data_dir, PRODUCT_ITEM))
+    return item_lists(read_latest(spark, data_dir, PRODUCT_ITEM, ["product_id"]))
 
 
 def item_pages_by_product(
@@ -22,8 +26,8 @@ def item_pages_by_product(
 ) -> DataFrame:
     """Each product's current items in pages of bounded size, however large the product is."""
     events = read_table(spark, data_dir, PRODUCT_ITEM)
-    hot_products = find_hot_keys(events, ["product_id"])
-    return item_pages(latest_events(events, PRODUCT_ITEM), hot_products, page_size)
+    items = latest_events(events, PRODUCT_ITEM, ["product_id"])
+    return item_pages(items, find_hot_keys(events, ["product_id"]), page_size)
 
 
 def producer_product_pool(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
@@ -37,15 +41,21 @@ def status_flow_expansion(spark: SparkSession, data_dir: str, *, seed: int = 0)
     return expand_status_flows(final_states(read_table(spark, data_dir, PURCHASE)), seed)
 
 
-def stand_in_purchase_feed(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
-    """A feed for test systems with the real purchase ids, producers and catalog, but no real buyer.
+def synth_product_items(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+    """A stand-in item feed: a made-up product, quantity and price for every real item."""
+    item_keys = read_table(spark, data_dir, PRODUCT_ITEM).select(*PRODUCT_ITEM.key).distinct()
+    return generators.product_items(item_keys, seed)
+
 
-    It keeps the real volume and the skew among producers, which is what load tests need.
-    """
+def synth_purchases(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+    """A stand-in purchase feed: made-up status events for every real purchase and its producer."""
     events = read_table(spark, data_dir, PURCHASE)
-    return purchase_events(
-        summarize(events, PURCHASE.key, producer_id="max(producer_id)"),
-        producer_product_pool(spark, data_dir, seed=seed),
-        read_latest(spark, data_dir, PRODUCT_ITEM),
-        seed,
-    )
+    items = synth_product_items(spark, data_dir, seed=seed)
+    orders = events.groupBy("purchase_id").agg(F.max("producer_id").alias("producer_id"))
+    return generators.purchase_events(orders, draw_pools(events, items, seed), items, seed)
+
+
+def synth_extra_info(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+    """A stand-in subsidiary feed: one made-up event for every real purchase."""
+    orders = read_table(spark, data_dir, PURCHASE).select("purchase_id").distinct()
+    return generators.extra_info(orders, seed)

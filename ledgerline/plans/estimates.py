@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.history.state import read_latest_with_subsidiary
 from ledgerline.models.anomalies import score_days
+from ledgerline.models.cases import payment_cases, subsidiary_cases
 from ledgerline.models.forecast import forecast
-from ledgerline.models.propensity import payment_cases, subsidiary_cases, train_and_score
+from ledgerline.models.propensity import train_and_score
 from ledgerline.operators.frames import union_all
 from ledgerline.plans import defaults
 from ledgerline.reports import estimates
-from ledgerline.schemas import PURCHASE
-from ledgerline.session import scratch_dir
+from ledgerline.schemas import PAYMENT_COLUMNS, PURCHASE
+from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import Feeds, read_latest, read_table
 
@@ -24,7 +25,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_purchase_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of paid purchase values per month."""
-    return estimates.value_quantiles(read_latest(spark, data_dir, PURCHASE))
+    return estimates.value_quantiles(read_latest(spark, data_dir, PURCHASE, PAYMENT_COLUMNS))
 
 
 def approx_heavy_producers(
@@ -49,10 +50,11 @@ def predict_subsidiary(
 ) -> DataFrame:
     """The chance that a purchase is international, to split GMV before subsidiaries arrive."""
     store = Store(spark, f"{out_dir or scratch_dir(spark, 'models')}/subsidiary_model")
-    cases = subsidiary_cases(read_latest_with_subsidiary(spark, data_dir), train_before)
+    columns = ["order_date", "producer_id", "purchase_total_value"]
+    cases = subsidiary_cases(read_latest_with_subsidiary(spark, data_dir, columns), train_before)
     # Producers differ widely in where they sell, so a few cases already outweigh the base rate.
-    scored = train_and_score(store, cases, smoothing=2)
-    return scored.selectExpr("purchase_id", "probability AS p_internacional")
+    scored = train_and_score(store, cases, prior_cases=2)
+    return scored.select("purchase_id", scored.chance.alias("p_internacional"))
 
 
 def predict_payment(
@@ -66,8 +68,8 @@ def predict_payment(
     store = Store(spark, f"{out_dir or scratch_dir(spark, 'models')}/payment_model")
     cases = payment_cases(read_table(spark, data_dir, PURCHASE), train_before)
     # Payment depends mostly on the value, so a producer's own rate needs many cases to count.
-    scored = train_and_score(store, cases, smoothing=30)
-    return scored.selectExpr("purchase_id", "probability AS p_paid")
+    scored = train_and_score(store, cases, prior_cases=30)
+    return scored.select("purchase_id", scored.chance.alias("p_paid"))
 
 
 def forecast_daily_gmv(
@@ -78,7 +80,8 @@ def forecast_daily_gmv(
     horizon_days: int = 28,
 ) -> DataFrame:
     """Daily GMV of both subsidiaries for the weeks ahead."""
-    return forecast(read_latest_with_subsidiary(spark, data_dir), first_day, horizon_days)
+    purchases = read_latest_with_subsidiary(spark, data_dir, PAYMENT_COLUMNS)
+    return forecast(purchases, first_day, horizon_days)
 
 
 def feed_anomaly_detection(

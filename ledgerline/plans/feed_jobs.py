@@ -1,23 +1,17 @@
 """Jobs that move the feeds: CSV loads and exports, and compaction."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.functions import literal
 from ledgerline.ingest.exports import export_feed
-from ledgerline.ingest.gate import gate_files
+from ledgerline.ingest.gate import gate_files, line_defects
 from ledgerline.ingest.loads import append_new_events, load_lines
 from ledgerline.operators.dedup import changing_events
-from ledgerline.operators.frames import summarize, union_all
+from ledgerline.operators.frames import union_all
 from ledgerline.quality.rules import read_suites
 from ledgerline.schemas import PRODUCT_ITEM_LINES, PURCHASE, PURCHASE_LINES
-from ledgerline.session import scratch_dir
-from ledgerline.sources.csv_format import (
-    PRODUCT_ITEM_CSV,
-    PURCHASE_CSV,
-    CsvLayout,
-    parse_lines,
-    read_csv,
-)
+from ledgerline.sources.csv_format import PRODUCT_ITEM_CSV, PURCHASE_CSV, CsvLayout, read_csv
+from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.store import Store, publish
 from ledgerline.sources.tables import read_table, table_path
 
@@ -53,7 +47,7 @@ def purchase_csv_load(
     """
     store = _store(spark, out_dir, "purchase_load")
     if store.version == 0:
-        store.link(PURCHASE, table_path(data_dir, PURCHASE))
+        store.link(PURCHASE.name, table_path(data_dir, PURCHASE))
     return append_new_events(store, read_table(spark, data_dir, PURCHASE_LINES), PURCHASE_CSV)
 
 
@@ -71,18 +65,13 @@ def landed_file_gate(
 
 def landed_line_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the senders: what is wrong in each landed file, how often, and on which line first."""
-    defects = union_all(
-        parse_lines(read_table(spark, data_dir, table).where(f"NOT {layout.is_header}"), layout)
-        .selectExpr(f"{literal(table.name)} AS table_name", "file_name", "reason", "line_id")
-        for table, layout in ((PURCHASE_LINES, PURCHASE_CSV), (PRODUCT_ITEM_LINES, PRODUCT_ITEM_CSV))
+    landed = ((PURCHASE_LINES, PURCHASE_CSV), (PRODUCT_ITEM_LINES, PRODUCT_ITEM_CSV))
+    return union_all(
+        line_defects(read_table(spark, data_dir, table), layout).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
+        for table, layout in landed
     )
-    counted = summarize(
-        defects,
-        ["table_name", "file_name", "reason"],
-        line_count="count(reason)",
-        first_line_id="min(line_id)",
-    )
-    return counted.where("line_count > 0")
 
 
 def purchase_event_compaction(

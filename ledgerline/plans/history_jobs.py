@@ -1,27 +1,23 @@
 """The jobs that write a history. They return its versions without the stored fingerprint."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.functions import PAID, in_force_on, month_of, total_or_zero
-from ledgerline.history.daily_job import DailyJob, RetryPolicy, RunReport
+from ledgerline.history.daily_job import DailyJob, RetryPolicy
 from ledgerline.history.rebuild import entity_history, rebuild_history, rewritten_past
 from ledgerline.history.repair import repair_history
-from ledgerline.history.requests import request_outcomes
+from ledgerline.history.requests import RUN, request_outcomes
 from ledgerline.history.table import BrokenHistoryError, HistoryTable, read_history
-from ledgerline.operators.frames import summarize, union_all
 from ledgerline.plans import defaults
 from ledgerline.reports.gmv import daily_gmv, publish_current_view
+from ledgerline.reports.time_travel import gmv_across_builds
 from ledgerline.schemas import HISTORY, PRODUCT_ITEM, RUN_REQUEST
-from ledgerline.session import scratch_dir
+from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.store import publish
 from ledgerline.sources.tables import Feeds, read_table, table_path
 
-log = logging.getLogger(__name__)
-
 
 def gmv_history_daily_run(
     spark: SparkSession,
@@ -37,7 +33,8 @@ def gmv_history_daily_run(
     """
     job = DailyJob(spark, data_dir, out_dir or scratch_dir(spark, "daily-run"))
     job.history.adopt(table_path(data_dir, HISTORY), last_stored_run)
-    return _versions_after(job, job.run([run_date]))
+    job.run([run_date])
+    return job.history.read().drop("row_hash")
 
 
 def gmv_history_scheduled_runs(
@@ -51,7 +48,8 @@ def gmv_history_scheduled_runs(
     """Catch up on schedule dates: each runs the day before it, and failed tasks retry at once."""
     job = DailyJob(spark, data_dir, out_dir or scratch_dir(spark, "scheduled-runs"))
     job.history.adopt(table_path(data_dir, HISTORY), last_stored_run)
-    return _versions_after(job, job.run_scheduled(schedule_dates, RetryPolicy(delay=timedelta())))
+    job.run_scheduled(schedule_dates, RetryPolicy(delay=timedelta()))
+    return job.history.read().drop("row_hash")
 
 
 def gmv_history_first_runs(
@@ -63,7 +61,8 @@ def gmv_history_first_runs(
 ) -> DataFrame:
     """Start a history from nothing and advance it run by run; states in between leave no trace."""
     job = DailyJob(spark, data_dir, out_dir or scratch_dir(spark, "first-runs"))
-    return _versions_after(job, job.run(run_dates))
+    job.run(run_dates)
+    return job.history.read().drop("row_hash")
 
 
 def events_to_daily_gmv(
@@ -91,19 +90,15 @@ def gmv_history_full_rebuild(
     return history.read().drop("row_hash")
 
 
-def run_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged request with its run date and whether it was run, repeated or refused."""
-    return request_outcomes(read_table(spark, data_dir, RUN_REQUEST))
-
-
 def gmv_history_run_log_replay(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Build the history that the logged requests imply, and record what became of each."""
     out_dir = out_dir or scratch_dir(spark, "replay")
-    outcomes = publish(run_request_outcomes(spark, data_dir), out_dir, "run_outcomes")
+    requests = read_table(spark, data_dir, RUN_REQUEST)
+    outcomes = publish(request_outcomes(requests), out_dir, "run_outcomes")
     # No date is run twice, so this is at most one value per calendar day.
-    accepted = outcomes.where("outcome = 'run'").select("run_date").collect()
+    accepted = outcomes.where(outcomes.outcome == RUN).select("run_date").collect()
     run_dates = [row.run_date for row in accepted]
     history = HistoryTable(spark, out_dir)
     versions = rebuild_history(Feeds.read(spark, data_dir), run_dates)
@@ -129,18 +124,7 @@ def reprocessing_keeps_the_past(
     new = gmv_history_full_rebuild(spark, data_dir, last_run=now, out_dir=f"{out_dir}/new")
     if altered := rewritten_past(old, new).first():
         raise BrokenHistoryError(f"reprocessing altered a closed version: {altered}")
-
-    views = {
-        "gmv_old": f"is_old AND {in_force_on(then)}",
-        "gmv_new_then": f"NOT is_old AND {in_force_on(then)}",
-        "gmv_new_now": f"NOT is_old AND {in_force_on(now)}",
-    }
-    both = union_all([old.selectExpr("*", "true AS is_old"), new.selectExpr("*", "false is_old")])
-    return summarize(
-        both.where(PAID).where(" OR ".join(views.values())),
-        [f"{month_of('order_date')} AS order_month"],
-        **{name: total_or_zero(where=condition) for name, condition in views.items()},
-    )
+    return gmv_across_builds(old, new, then, now)
 
 
 def history_repair(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -156,9 +140,3 @@ def product_item_history(
     """Write the type 2 history of the items: each product, quantity and price with its period."""
     versions = entity_history(read_table(spark, data_dir, PRODUCT_ITEM), PRODUCT_ITEM)
     return publish(versions, out_dir or scratch_dir(spark, "items"), "product_item_history")
-
-
-def _versions_after(job: DailyJob, report: RunReport) -> DataFrame:
-    for failure in report.failures:
-        log.warning("%s", failure)
-    return job.history.read().drop("row_hash")

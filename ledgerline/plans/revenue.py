@@ -14,8 +14,8 @@ from ledgerline.plans import defaults
 from ledgerline.reports import gmv, rankings
 from ledgerline.reports.refresh import DailyGmvTable
 from ledgerline.reports.stored_sql import GMV_AS_THE_FEED_STOOD, run_stored_report
-from ledgerline.schemas import PRODUCT_ITEM, PURCHASE
-from ledgerline.session import scratch_dir
+from ledgerline.schemas import PAYMENT_COLUMNS, PRODUCT_ITEM, PURCHASE
+from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.tables import read_latest, read_table
 
 
@@ -26,7 +26,8 @@ def current_gmv_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_gmv_by_subsidiary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline report: GMV and purchases per payment day and subsidiary, newest day first."""
-    return gmv.newest_first(gmv.daily_gmv(current_gmv_view(spark, data_dir)))
+    report = gmv.daily_gmv(current_gmv_view(spark, data_dir))
+    return report.orderBy(F.desc("gmv_date"), F.asc_nulls_last("subsidiary"))
 
 
 def daily_gmv_incremental_refresh(
@@ -56,7 +57,8 @@ def gmv_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_gmv_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's GMV was refunded, since refunded purchases stay in GMV."""
-    return gmv.net_of_refunds(read_latest_with_subsidiary(spark, data_dir))
+    columns = ["purchase_status", *PAYMENT_COLUMNS]
+    return gmv.net_of_refunds(read_latest_with_subsidiary(spark, data_dir, columns))
 
 
 def gmv_for_reference_date(
@@ -82,7 +84,8 @@ def top_producers_latest_state(
     spark: SparkSession, data_dir: str, *, year: int = defaults.RANKING_YEAR, n: int = 50
 ) -> DataFrame:
     """The best producers of an order year, counting each purchase once in its latest state."""
-    return rankings.top_producers(read_latest(spark, data_dir, PURCHASE), year, n)
+    columns = ["producer_id", "order_date", *PAYMENT_COLUMNS]
+    return rankings.top_producers(read_latest(spark, data_dir, PURCHASE, columns), year, n)
 
 
 def top_products_per_producer(spark: SparkSession, data_dir: str, *, n: int = 2) -> DataFrame:
@@ -96,9 +99,10 @@ def top_products_per_producer(spark: SparkSession, data_dir: str, *, n: int = 2)
 def top_products_latest_state(spark: SparkSession, data_dir: str, *, n: int = 2) -> DataFrame:
     """Each producer's best products, counting each purchase once under its item's product now."""
     events = read_table(spark, data_dir, PURCHASE)
-    items = read_latest(spark, data_dir, PRODUCT_ITEM)
-    hot_items = find_hot_keys(events, PRODUCT_ITEM.key)
-    return rankings.top_products(latest_events(events, PURCHASE), items, hot_items, n)
+    columns = ["producer_id", *PRODUCT_ITEM.key, *PAYMENT_COLUMNS]
+    purchases = latest_events(events, PURCHASE, columns)
+    items = read_latest(spark, data_dir, PRODUCT_ITEM, ["product_id"])
+    return rankings.top_products(purchases, items, find_hot_keys(events, PRODUCT_ITEM.key), n)
 
 
 def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:

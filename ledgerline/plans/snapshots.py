@@ -39,12 +39,8 @@ def enriched_purchase_state(
 
 def change_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored version with one number that changes exactly when its business columns do."""
-    return read_history(spark, data_dir).selectExpr(
-        "purchase_id",
-        "valid_from",
-        *BUSINESS_COLUMNS,
-        f"{fingerprint(BUSINESS_COLUMNS)} AS fingerprint",
-    )
+    versions = read_history(spark, data_dir).select("purchase_id", "valid_from", *BUSINESS_COLUMNS)
+    return versions.withColumn("fingerprint", fingerprint(BUSINESS_COLUMNS))
 
 
 def change_classification(spark: SparkSession, data_dir: str, *, day: date = RUN_DATE) -> DataFrame:

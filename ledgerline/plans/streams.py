@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.defaults import BACKFILL_DELIVERIES, CLOSING_DATES
 from ledgerline.schemas import PRODUCT_ITEM
-from ledgerline.session import scratch_dir
+from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.tables import read_table
+from ledgerline.streaming.alerts import MissingSubsidiaryAlerts
 from ledgerline.streaming.backfill import backfill
 from ledgerline.streaming.daily_gmv import LiveDailyGmv
 from ledgerline.streaming.history import StreamedHistory
 from ledgerline.streaming.job import StreamJob
+from ledgerline.streaming.quality import SubsidiaryQuality
 from ledgerline.streaming.states import DistinctPurchaseEvents, ItemStatesFromCsv, PurchaseStates
-from ledgerline.streaming.subsidiary_watch import MissingSubsidiaryAlerts, SubsidiaryQuality
 
 
 def stream_purchase_state(

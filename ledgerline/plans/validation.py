@@ -1,13 +1,17 @@
 """Validation of tables, days and rows. A failed rule is a row of the result, not an error."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from ledgerline.history.table import read_any_table
-from ledgerline.operators.frames import union_all
-from ledgerline.quality.evaluation import evaluate, most_frequent_offenders, with_broken_rules
+from ledgerline.history.table import read_history
+from ledgerline.operators.frames import small_frame, union_all
+from ledgerline.quality.evaluation import Check, evaluate, most_frequent_offenders
+from ledgerline.quality.quarantine import quarantine
 from ledgerline.quality.results import ResultStore
-from ledgerline.quality.rules import VALIDATED_TABLES, Suite, read_suites
+from ledgerline.quality.rules import Suite, read_suites
 from ledgerline.quality.standard_suites import STANDARD_SUITES
 from ledgerline.schemas import (
     EXTRA_INFO,
@@ -21,13 +25,9 @@ from ledgerline.schemas import (
     Table,
     schema_of,
 )
-from ledgerline.session import scratch_dir, small_frame
+from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.store import Store
-
-CLEAN_PURCHASES = Table("clean", PURCHASE.schema)
-QUARANTINED_PURCHASES = Table(
-    "quarantined", StructType([*PURCHASE.schema, *schema_of(broken_rule_ids=ArrayType(LONG))])
-)
+from ledgerline.sources.tables import read_table
 
 _FEED_NAMES = [feed.name for feed in FEEDS]
 _COUNTS = ("checked_count", "unexpected_count")
@@ -65,18 +65,27 @@ def validate_history(
 
 
 def checkpoint_all_tables(
-    spark: SparkSession, data_dir: str, *, table: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str | None = None,
+    standard: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Run the rule table's suite for one table or for all, and add the results to the store."""
-    results = ResultStore(spark, out_dir or scratch_dir(spark, "validation"))
-    run = results.validate(_stored_checks(spark, data_dir, [table] if table else None))
+    """Run the suite of one table or of all, and add the results to those of earlier runs.
+
+    The suites are those of the rule table, or with `standard` those that ship with the library.
+    """
+    suites = STANDARD_SUITES if standard else read_suites(spark, data_dir)
+    results = _result_store(spark, out_dir)
+    run = results.validate(_checks(spark, data_dir, suites, [table] if table else suites))
     return results.read(run).drop("run_name")
 
 
 def source_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Whether a merge may start: each feed's verdict, and `gate_open` if all three pass."""
-    results = ResultStore(spark, out_dir or scratch_dir(spark, "validation"))
-    run = results.validate(_stored_checks(spark, data_dir, _FEED_NAMES))
+    checks = _checks(spark, data_dir, read_suites(spark, data_dir), _FEED_NAMES)
+    run = _result_store(spark, out_dir).validate(checks)
     verdicts = []
     for name, outcomes in run.outcomes.items():
         failed = sorted(outcome.rule_id for outcome in outcomes if not outcome.success)
@@ -86,51 +95,49 @@ def source_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
 
 def validation_by_booking_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed suites on each day's rows alone, to find bad days that a whole table hides."""
-    checks = _stored_checks(spark, data_dir, _FEED_NAMES)
+    checks = _checks(spark, data_dir, read_suites(spark, data_dir), _FEED_NAMES)
     outcomes = union_all(evaluate(suite, rows, by=["transaction_date"]) for suite, rows in checks)
     return outcomes.select("rule_id", "transaction_date", "table_name", *_COUNTS, "success")
 
 
 def validation_unexpected_values(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """The values that most often break each range or set rule."""
-    return most_frequent_offenders(_stored_checks(spark, data_dir), n)
+    suites = read_suites(spark, data_dir)
+    return most_frequent_offenders(_checks(spark, data_dir, suites, suites), n)
 
 
 def purchase_quarantine(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Split the purchase feed into a clean and a quarantined table, and return the latter."""
-    ((suite, purchases),) = _stored_checks(spark, data_dir, [PURCHASE.name])
     store = Store(spark, f"{out_dir or scratch_dir(spark, 'quarantine')}/purchase_quarantine")
-    store.restore(0)
-    store.distribute(
-        with_broken_rules(suite, purchases),
-        f"IF(size(broken_rule_ids) = 0, '{CLEAN_PURCHASES.name}', '{QUARANTINED_PURCHASES.name}')",
-        [CLEAN_PURCHASES, QUARANTINED_PURCHASES],
-    )
-    store.commit()
-    return store.read(QUARANTINED_PURCHASES)
+    suite = read_suites(spark, data_dir)[PURCHASE.name]
+    return quarantine(store, suite, read_table(spark, data_dir, PURCHASE))
 
 
-def _stored_checks(
-    spark: SparkSession, data_dir: str, names: list[str] | None = None
-) -> list[tuple[Suite, DataFrame]]:
-    suites = read_suites(spark, data_dir)
-    return [
-        (suites[name], read_any_table(spark, data_dir, VALIDATED_TABLES[name]))
-        for name in names or VALIDATED_TABLES
-    ]
+def _checks(
+    spark: SparkSession, data_dir: str, suites: Mapping[str, Suite], names: Iterable[str]
+) -> list[Check]:
+    def rows_of(table: Table) -> DataFrame:
+        is_history = table == HISTORY
+        return read_history(spark, data_dir) if is_history else read_table(spark, data_dir, table)
+
+    if unknown := set(names) - set(suites):
+        raise ValueError(f"no suite for {', '.join(unknown)}; choose from {', '.join(suites)}")
+    return [(suites[name], rows_of(suites[name].table)) for name in names]
+
+
+def _result_store(spark: SparkSession, out_dir: str | None) -> ResultStore:
+    return ResultStore(spark, out_dir or scratch_dir(spark, "validation"))
 
 
 def _standard_validation(
     spark: SparkSession, data_dir: str, table: Table, out_dir: str | None
 ) -> DataFrame:
-    results = ResultStore(spark, out_dir or scratch_dir(spark, "validation"))
-    run = results.validate([(STANDARD_SUITES[table.name], read_any_table(spark, data_dir, table))])
-    return results.read(run).selectExpr(
-        "rule_kind",
-        "column_name",
-        *_COUNTS,
-        "try_divide(100D * unexpected_count, checked_count) AS unexpected_percent",
-        "success",
+    results = checkpoint_all_tables(
+        spark, data_dir, table=table.name, standard=True, out_dir=out_dir
+    )
+    percent = F.try_divide(100.0 * F.col("unexpected_count"), "checked_count")
+    return results.select(
+        "rule_kind", "column_name", *_COUNTS, percent.alias("unexpected_percent"), "success"
     )

@@ -1,111 +1,116 @@
 """Applying suites to rows. All rules of a suite share one scan and one aggregation."""
 
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerline.functions import literal
-from ledgerline.operators.frames import summarize, union_all
+from ledgerline.operators.frames import union_all
 from ledgerline.operators.ranking import top_per_group
-from ledgerline.quality.rules import AT_LEAST, ONE_OF, ROW_COUNT, Rule, Suite
-from ledgerline.schemas import FLAG, LONG, TEXT, schema_of
+from ledgerline.quality.rules import AT_LEAST, ROW_COUNT, VALUE_KINDS, Rule, Suite
+from ledgerline.schemas import Table
 
-OUTCOME = schema_of(
-    rule_id=LONG,
-    table_name=TEXT,
-    column_name=TEXT,
-    rule_kind=TEXT,
-    checked_count=LONG,
-    unexpected_count=LONG,
-    success=FLAG,
-)
+# A suite and the rows that it is applied to.
+Check = tuple[Suite, DataFrame]
 
+_TALLY = "struct<rule_id: bigint, checked: bigint, unexpected: bigint, required: decimal(38, 8)>"
+_OFFENCE = "struct<rule_id: bigint, unexpected_value: string>"
 
-def outcomes_of(suite: Suite, schema: StructType, among: str = "true") -> str:
-    """An aggregate expression: the array of each rule's outcome on the rows that meet `among`."""
-    outcomes = ", ".join(_outcome(rule, suite.table_name, schema, among) for rule in suite.rules)
-    return f"CAST(array({outcomes}) AS ARRAY<{OUTCOME.simpleString()}>)"
+
+def outcomes(suite: Suite, among: str | None = None) -> Column:
+    """An aggregate: the array of each rule's outcome on all rows, or where `among` is true.
+
+    An outcome has `rule_id`, `checked_count`, `unexpected_count` and `success`. A rule that cannot
+    be applied fails with null counts and never hides the other rules.
+    """
+    tallies = (_tally(rule_id, rule, suite.table, among) for rule_id, rule in suite.rules.items())
+    return F.transform(F.array(*tallies).cast(f"array<{_TALLY}>"), _judge)
 
 
 def evaluate(suite: Suite, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One outcome per rule, for the whole table or for each group of the columns `by`.
 
-    A rule that cannot be applied fails with null counts and never hides the other rules.
+    The outcome of the suite's unique key, if it has one, has a null `rule_id`.
     """
-    counted = summarize(rows, by, outcomes=outcomes_of(suite, rows.schema), size="count(*)")
-    outcomes = counted.selectExpr(*by, "inline(outcomes)")
-    return union_all([outcomes, _uniqueness(suite, rows, by)]) if suite.unique_key else outcomes
-
-
-def with_broken_rules(suite: Suite, rows: DataFrame) -> DataFrame:
-    """Add `broken_rule_ids`: the rules that the row breaks, whatever share they tolerate."""
-    broken = ", ".join(
-        f"IF({violation}, {literal(rule.rule_id)}, NULL)"
-        for rule in suite.rules
-        if (violation := rule.violation(rows.schema))
-    )
-    ids = f"array_compact(CAST(array({broken}) AS ARRAY<BIGINT>))"
-    return rows.selectExpr("*", f"{ids} AS broken_rule_ids")
+    # The count keeps an aggregate in the plan for a suite without a usable rule.
+    counted = rows.groupBy(*by).agg(outcomes(suite).alias("outcomes"), F.count("*"))
+    evaluated = counted.select(*by, F.inline("outcomes"))
+    if suite.unique_key:
+        evaluated = union_all([evaluated, _uniqueness(rows, suite.unique_key, by)])
+    return evaluated.withColumn("table_name", F.lit(suite.table.name))
 
 
-def most_frequent_offenders(checks: Iterable[tuple[Suite, DataFrame]], n: int) -> DataFrame:
+def most_frequent_offenders(checks: Iterable[Check], n: int) -> DataFrame:
     """For each range or set rule, the `n` values that break it most often, as text."""
     offences = union_all(_offending_values(suite, rows) for suite, rows in checks)
-    counted = summarize(offences, ["rule_id", "unexpected_value"], row_count="count(*)")
-    ranked = top_per_group(counted, ["rule_id"], ["row_count DESC", "unexpected_value"], n)
+    counted = offences.groupBy("rule_id", "unexpected_value").agg(F.count("*").alias("row_count"))
+    ranked = top_per_group(counted, ["rule_id"], [F.desc("row_count"), "unexpected_value"], n)
     return ranked.select("rule_id", "rank_no", "unexpected_value", "row_count")
 
 
-def _outcome(rule: Rule, table_name: str, schema: StructType, among: str) -> str:
-    checked, unexpected = f"count_if({among})", "0L"
-    if violation := rule.violation(schema):
-        unexpected = f"count_if({among} AND {violation})"
-        if rule.kind in (AT_LEAST, ONE_OF):
-            checked = f"count_if({among} AND `{rule.column}` IS NOT NULL)"
+# Building the expressions takes longer than checking a small table, and jobs validate repeatedly.
+@lru_cache(maxsize=1024)
+def _tally(rule_id: int, rule: Rule, table: Table, among: str | None) -> Column:
+    return F.struct(F.lit(rule_id), *_counts(rule, table, among))
+
+
+def _counts(rule: Rule, table: Table, among: str | None) -> tuple[Column, ...]:
+    """The rows checked, the unexpected ones, and how many must comply (null if unusable)."""
+
+    def count_where(condition: Column) -> Column:
+        return F.count_if(F.col(among) & condition if among else condition)
+
+    def count_all() -> Column:
+        return F.count_if(among) if among else F.count("*")
+
     if rule.kind == ROW_COUNT:
-        passes = f"{checked} >= {rule.bound(schema)}"
-    else:
-        # Decimal arithmetic, so that a table exactly at the tolerated share passes.
-        passes = f"{checked} - {unexpected} >= {literal(rule.mostly)} * {checked}"
-    usable = rule.usable(schema)
-    fields = (
-        *map(literal, (rule.rule_id, table_name, rule.column, rule.kind)),
-        f"IF({usable}, {checked}, NULL)",
-        f"IF({usable}, {unexpected}, NULL)",
-        f"{usable} AND {passes}",
+        return count_all(), F.lit(0), rule.bound(table)
+    violation = rule.violation(table)
+    if violation is None:
+        return (F.lit(None),) * 3
+    checked = count_where(F.isnotnull(rule.column)) if rule.kind in VALUE_KINDS else count_all()
+    # Decimal arithmetic, so that a table exactly at the tolerated share passes.
+    required = checked * rule.mostly
+    if rule.kind == AT_LEAST:
+        required = F.when(F.isnotnull(rule.bound(table)), required)
+    return checked, count_where(violation), required
+
+
+def _judge(tally: Column) -> Column:
+    usable = tally.required.isNotNull()
+    return F.struct(
+        tally.rule_id.alias("rule_id"),
+        F.when(usable, tally.checked).alias("checked_count"),
+        F.when(usable, tally.unexpected).alias("unexpected_count"),
+        (usable & (tally.checked - tally.unexpected >= tally.required)).alias("success"),
     )
-    return f"struct({', '.join(fields)})"
-
-
-def _uniqueness(suite: Suite, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    copies = summarize(rows, list(dict.fromkeys([*by, *suite.unique_key])), copies="count(*)")
-    return summarize(
-        copies,
-        by,
-        table_name=literal(suite.table_name),
-        column_name=literal(",".join(suite.unique_key)),
-        rule_kind="'unique'",
-        checked_count="coalesce(sum(copies), 0)",
-        unexpected_count="coalesce(sum(copies) FILTER (WHERE copies > 1), 0)",
-        success="count_if(copies > 1) = 0",
+
+
+def _uniqueness(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Every row whose key occurs more than once is unexpected."""
+    copies = F.col("copies")
+    return (
+        rows.groupBy(*dict.fromkeys([*by, *key]))
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*by)
+        .agg(
+            F.zeroifnull(F.sum(copies)).alias("checked_count"),
+            F.zeroifnull(F.sum(F.when(copies > 1, copies))).alias("unexpected_count"),
+        )
+        .withColumn("success", F.col("unexpected_count") == 0)
     )
 
 
 def _offending_values(suite: Suite, rows: DataFrame) -> DataFrame:
-    violations = {
-        rule: violation
-        for rule in suite.rules
-        if rule.kind in (AT_LEAST, ONE_OF) and (violation := rule.violation(rows.schema))
-    }
-    offences = ", ".join(
-        f"named_struct('rule_id', {literal(rule.rule_id)}, "
-        f"'unexpected_value', IF({violation}, CAST(`{rule.column}` AS STRING), NULL))"
-        for rule, violation in violations.items()
-    )
-    typed = f"CAST(array({offences}) AS ARRAY<STRUCT<rule_id: BIGINT, unexpected_value: STRING>>)"
+    offences, offends = [], F.lit(False)
+    for rule_id, rule in suite.rules.items():
+        broken = rule.violation(suite.table) if rule.kind in VALUE_KINDS else None
+        if broken is not None:
+            offences.append(F.struct(F.lit(rule_id), F.when(broken, rows[rule.column].cast("string"))))
+            offends |= broken
     return (
-        rows.where(" OR ".join(["false", *violations.values()]))
-        .selectExpr(f"inline({typed})")
-        .where("unexpected_value IS NOT NULL")
+        rows.where(offends)
+        .select(F.inline(F.array(*offences).cast(f"array<{_OFFENCE}>")))
+        .where(F.col("unexpected_value").isNotNull())
     )

@@ -1,21 +1,43 @@
 """Validation runs: their verdict, their stored results and a readable report per table."""
 
+import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
 
 from ledgerline.operators.frames import union_all
-from ledgerline.quality.evaluation import OUTCOME, evaluate
-from ledgerline.quality.rules import Suite
-from ledgerline.schemas import TEXT, schema_of
-from ledgerline.session import small_frame
+from ledgerline.quality.evaluation import Check, evaluate
+from ledgerline.quality.rules import Rule, Suite
+from ledgerline.schemas import FLAG, LONG, TEXT, schema_of
 from ledgerline.sources.files import Folder
 
-_RESULT = StructType([*OUTCOME, *schema_of(run_name=TEXT)])
+_STORED_OUTCOME = schema_of(
+    rule_id=LONG,
+    table_name=TEXT,
+    column_name=TEXT,
+    rule_kind=TEXT,
+    checked_count=LONG,
+    unexpected_count=LONG,
+    success=FLAG,
+    run_name=TEXT,
+)
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What one rule found in one run. The counts are None if the rule could not be applied."""
+
+    rule_id: int | None
+    table_name: str
+    column_name: str | None
+    rule_kind: str
+    checked_count: int | None
+    unexpected_count: int | None
+    success: bool
+    run_name: str
 
 
 class ValidationError(Exception):
@@ -28,57 +50,61 @@ class ValidationError(Exception):
 
 @dataclass(frozen=True)
 class ValidationRun:
-    """The outcome of every rule, by table, and where results and reports were stored."""
+    """The outcome of every rule, by table name, and the folder with its results and reports."""
 
-    outcomes: dict[str, list[Row]]
-    results_path: str
-    reports_path: str
+    outcomes: dict[str, list[Outcome]]
+    path: str
 
     @property
     def failed_tables(self) -> list[str]:
-        return [name for name, rows in self.outcomes.items() if not all(r.success for r in rows)]
+        return [name for name, found in self.outcomes.items() if not all(o.success for o in found)]
 
     def raise_on_failure(self) -> None:
         if self.failed_tables:
-            raise ValidationError(self.failed_tables, self.reports_path)
+            raise ValidationError(self.failed_tables, self.path)
 
 
 class ResultStore:
-    """The validation results under `<out_dir>/validations`. Every run adds folders of its own."""
+    """The validation results under `<out_dir>/validations`. Every run adds a folder of its own."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self._root = Folder(spark, f"{out_dir}/validations")
 
-    def validate(self, checks: Sequence[tuple[Suite, DataFrame]]) -> ValidationRun:
-        """Apply each suite to its rows, all in one Spark job, and store results and reports."""
+    def validate(self, checks: Sequence[Check]) -> ValidationRun:
+        """Apply each suite to its rows, all in one Spark query, and store results and reports."""
         started = datetime.now(UTC).strftime("%Y%m%d-%H%M%S")
-        run_id = f"{started}-{uuid.uuid4().hex[:8]}"
+        folder = f"run_id={started}-{uuid.uuid4().hex[:8]}"
         # One row per rule, however large the tables are.
-        outcomes = union_all(evaluate(suite, rows) for suite, rows in checks).collect()
-        run = ValidationRun(
-            {
-                suite.table_name: [row for row in outcomes if row.table_name == suite.table_name]
-                for suite, _ in checks
-            },
-            results_path=f"{self._root.uri}/results/run_id={run_id}",
-            reports_path=f"{self._root.uri}/reports/{run_id}",
-        )
-        named = [(*row, f"{started}-{row.table_name}") for row in outcomes]
-        small_frame(self.spark, named, _RESULT).coalesce(1).write.parquet(run.results_path)
-        for name, rows in run.outcomes.items():
-            self._root.create_text(f"reports/{run_id}/{name}.md", _report(f"{started}-{name}", rows))
-        return run
+        evaluated = union_all(evaluate(suite, rows) for suite, rows in checks).collect()
+
+        outcomes = {}
+        for suite, _ in checks:
+            name = suite.table.name
+            run_name = f"{started}-{name}"
+            outcomes[name] = [_outcome(r, suite, run_name) for r in evaluated if r.table_name == name]
+            self._root.create_text(f"{folder}/{name}.md", _report(run_name, outcomes[name]))
+        lines = (json.dumps(asdict(outcome)) for found in outcomes.values() for outcome in found)
+        self._root.create_text(f"{folder}/results.json", "\n".join(lines))
+        return ValidationRun(outcomes, f"{self._root.uri}/{folder}")
 
     def read(self, run: ValidationRun | None = None) -> DataFrame:
         """The stored results of one run, or of all runs with their `run_id`."""
-        path = run.results_path if run else f"{self._root.uri}/results"
-        return self.spark.read.schema(_RESULT).parquet(path)
+        reader = self.spark.read.schema(_STORED_OUTCOME).option("pathGlobFilter", "results.json")
+        return reader.json(run.path if run else self._root.uri)
+
 
+def _outcome(evaluated: Row, suite: Suite, run_name: str) -> Outcome:
+    is_key_check = evaluated.rule_id is None
+    rule = Rule("unique", ",".join(suite.unique_key)) if is_key_check else suite.rules[evaluated.rule_id]
+    return Outcome(
+        **evaluated.asDict(), column_name=rule.column, rule_kind=rule.kind, run_name=run_name
+    )
 
-def _report(run_name: str, outcomes: Sequence[Row]) -> str:
+
+def _report(run_name: str, outcomes: Sequence[Outcome]) -> str:
     """A Markdown summary of one table's outcomes, failed rules first."""
-    failed = sum(not row.success for row in outcomes)
+    failed = sum(not outcome.success for outcome in outcomes)
     lines = [
         f"# {run_name}",
         "",
@@ -87,9 +113,15 @@ def _report(run_name: str, outcomes: Sequence[Row]) -> str:
         "| result | rule | kind | column | checked | unexpected |",
         "|---|---|---|---|---:|---:|",
     ]
-    for row in sorted(outcomes, key=lambda row: row.success):
-        result = "passed" if row.success else "unusable" if row.checked_count is None else "failed"
-        counts = (row.checked_count, row.unexpected_count)
-        cells = (result, row.rule_id, row.rule_kind, row.column_name, *counts)
+    for outcome in sorted(outcomes, key=lambda outcome: outcome.success):
+        failure = "unusable" if outcome.checked_count is None else "failed"
+        cells = (
+            "passed" if outcome.success else failure,
+            outcome.rule_id,
+            outcome.rule_kind,
+            outcome.column_name,
+            outcome.checked_count,
+            outcome.unexpected_count,
+        )
         lines.append("| " + " | ".join("" if cell is None else str(cell) for cell in cells) + " |")
     return "\n".join(lines) + "\n"

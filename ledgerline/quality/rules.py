@@ -3,17 +3,17 @@
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, Row, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.functions import is_one_of, literal
-from ledgerline.schemas import FEEDS, HISTORY, QUALITY_RULE
+from ledgerline.schemas import FEEDS, HISTORY, LONG, QUALITY_RULE, Table
 from ledgerline.sources.tables import read_table
 
 ROW_COUNT = "row_count"
 NOT_NULL = "not_null"
 AT_LEAST = "at_least"
 ONE_OF = "one_of"
+VALUE_KINDS = (AT_LEAST, ONE_OF)
 
 VALIDATED_TABLES = {table.name: table for table in (*FEEDS, HISTORY)}
 
@@ -33,62 +33,60 @@ class Rule:
     kind: str
     column: str | None = None
     min_value: str | None = None
-    allowed_values: tuple[str | None, ...] | None = None
+    allowed_values: tuple[str, ...] | None = None
     mostly: Decimal = Decimal(1)
-    rule_id: int | None = None
 
-    def violation(self, schema: StructType) -> str | None:
-        """The condition that is true for the rows that break this rule, if it is about rows."""
-        if self.column not in schema.names:
+    def violation(self, table: Table) -> Column | None:
+        """The condition for a row to break this rule; None if it does not apply to single rows."""
+        if self.column not in table.columns:
             return None
         if self.kind == NOT_NULL:
-            return f"`{self.column}` IS NULL"
+            return F.isnull(self.column)
         if self.kind == AT_LEAST:
-            return f"`{self.column}` < {self.bound(schema)}"
+            return F.col(self.column) < self.bound(table)
         if self.kind == ONE_OF and self.allowed_values is not None:
-            return f"NOT {is_one_of(f'CAST(`{self.column}` AS STRING)', self.allowed_values)}"
+            text = F.col(self.column).cast("string")
+            return text.isNotNull() & ~text.isin(*self.allowed_values)
         return None
 
-    def bound(self, schema: StructType) -> str:
+    def bound(self, table: Table) -> Column:
         """`min_value` in the type that it is compared with; null if it cannot be read as such."""
-        kind = "bigint" if self.kind == ROW_COUNT else schema[self.column].dataType.simpleString()
-        return f"try_cast({literal(self.min_value)} AS {kind})"
-
-    def usable(self, schema: StructType) -> str:
-        """The constant condition that kind and column are known and the parameters readable."""
-        if self.kind != ROW_COUNT and self.violation(schema) is None:
-            return "false"
-        return f"{self.bound(schema)} IS NOT NULL" if self.kind in (ROW_COUNT, AT_LEAST) else "true"
+        kind = LONG if self.kind == ROW_COUNT else table.schema[self.column].dataType
+        return F.lit(self.min_value).try_cast(kind.simpleString())
 
 
 @dataclass(frozen=True)
 class Suite:
-    """The rules of one table and, optionally, columns that must be unique together."""
+    """The rules of one table by ascending id and, optionally, columns that must be unique."""
 
-    table_name: str
-    rules: tuple[Rule, ...]
+    table: Table
+    rules: dict[int, Rule]
     unique_key: tuple[str, ...] = ()
 
+    def violations(self) -> dict[int, Column]:
+        """The breaking condition of every rule that applies to single rows."""
+        found = {rule_id: rule.violation(self.table) for rule_id, rule in self.rules.items()}
+        return {rule_id: broken for rule_id, broken in found.items() if broken is not None}
+
 
 def read_suites(spark: SparkSession, data_dir: str) -> dict[str, Suite]:
-    """The suite of every validated table as the rule table defines it, in `rule_id` order."""
+    """The suite of every validated table, by table name, as the rule table defines it."""
     rule_table = read_table(spark, data_dir, QUALITY_RULE)
-    rows = rule_table.where(is_one_of("table_name", VALIDATED_TABLES)).take(MAX_STORED_RULES + 1)
+    rows = rule_table.where(F.col("table_name").isin(*VALIDATED_TABLES)).take(MAX_STORED_RULES + 1)
     if len(rows) > MAX_STORED_RULES:
         raise ValueError(f"the rule table holds more than {MAX_STORED_RULES} rules")
-    rows.sort(key=lambda row: row.rule_id)
-    return {
-        name: Suite(name, tuple(_stored_rule(row) for row in rows if row.table_name == name))
-        for name in VALIDATED_TABLES
-    }
+    suites = {name: Suite(table, {}) for name, table in VALIDATED_TABLES.items()}
+    for row in sorted(rows, key=lambda row: row.rule_id):
+        suites[row.table_name].rules[row.rule_id] = _stored_rule(row)
+    return suites
 
 
 def _stored_rule(row: Row) -> Rule:
+    allowed = row.allowed_values
     return Rule(
         kind=row.rule_kind,
         column=row.column_name,
         min_value=row.min_value,
-        allowed_values=None if row.allowed_values is None else tuple(row.allowed_values),
+        allowed_values=None if allowed is None else tuple(v for v in allowed if v is not None),
         mostly=Decimal(1) if row.mostly is None else row.mostly,
-        rule_id=row.rule_id,
     )

@@ -1,73 +1,85 @@
-"""The suites that ship with the library, for use without a rule table."""
+"""The suites that ship with the library, for use without a rule table or to start one."""
 
 from decimal import Decimal
 
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.operators.frames import small_frame
 from ledgerline.quality.rules import AT_LEAST, NOT_NULL, ONE_OF, ROW_COUNT, Rule, Suite
-from ledgerline.schemas import EXTRA_INFO, HISTORY, PRODUCT_ITEM, PURCHASE, STATUSES, SUBSIDIARIES
+from ledgerline.schemas import (
+    EXTRA_INFO,
+    HISTORY,
+    PRODUCT_ITEM,
+    PURCHASE,
+    QUALITY_RULE,
+    STATUSES,
+    SUBSIDIARIES,
+)
 
+# The agreed required columns, lower bounds, allowed values and tolerated shares of each table.
 _EVERY_FEED = (
     Rule(ROW_COUNT, "*", min_value="1"),
     Rule(NOT_NULL, "transaction_date"),
     Rule(NOT_NULL, "transaction_datetime"),
 )
-
-# The agreed lower bounds, allowed values and tolerated shares of each table.
-_SUITES = (
-    Suite(
-        PURCHASE.name,
-        (
-            *_EVERY_FEED,
-            Rule(NOT_NULL, "purchase_id"),
-            Rule(NOT_NULL, "order_date"),
-            Rule(AT_LEAST, "purchase_id", min_value="1"),
-            Rule(AT_LEAST, "buyer_id", min_value="1", mostly=Decimal("0.99")),
-            Rule(AT_LEAST, "producer_id", min_value="1", mostly=Decimal("0.99")),
-            Rule(AT_LEAST, "prod_item_id", min_value="1", mostly=Decimal("0.99")),
-            Rule(AT_LEAST, "purchase_partition", min_value="0", mostly=Decimal("0.99")),
-            Rule(AT_LEAST, "purchase_total_value", min_value="0"),
-            Rule(ONE_OF, "purchase_status", allowed_values=STATUSES, mostly=Decimal("0.95")),
-        ),
-    ),
-    Suite(
-        PRODUCT_ITEM.name,
-        (
-            *_EVERY_FEED,
-            Rule(NOT_NULL, "prod_item_id"),
-            Rule(AT_LEAST, "prod_item_id", min_value="1"),
-            Rule(AT_LEAST, "prod_item_partition", min_value="0"),
-            Rule(AT_LEAST, "product_id", min_value="1", mostly=Decimal("0.95")),
-            Rule(AT_LEAST, "item_quantity", min_value="1"),
-            Rule(AT_LEAST, "purchase_value", min_value="0"),
-        ),
-    ),
-    Suite(
-        EXTRA_INFO.name,
-        (
-            *_EVERY_FEED,
-            Rule(NOT_NULL, "purchase_id"),
-            Rule(AT_LEAST, "purchase_id", min_value="1"),
-            Rule(AT_LEAST, "purchase_partition", min_value="0"),
-            # The subsidiary often arrives days after its purchase, hence the wide tolerance.
-            Rule(NOT_NULL, "subsidiary", mostly=Decimal("0.90")),
-            Rule(ONE_OF, "subsidiary", allowed_values=SUBSIDIARIES, mostly=Decimal("0.90")),
-        ),
-    ),
-    Suite(
-        HISTORY.name,
-        (
-            Rule(NOT_NULL, "purchase_id"),
-            Rule(NOT_NULL, "valid_from"),
-            Rule(NOT_NULL, "is_current"),
-            Rule(NOT_NULL, "transaction_date"),
-            Rule(AT_LEAST, "purchase_id", min_value="1"),
-            Rule(AT_LEAST, "purchase_total_value", min_value="0"),
-            Rule(AT_LEAST, "valid_from", min_value="2020-01-01"),
-            Rule(ONE_OF, "is_current", allowed_values=("true", "false")),
-            Rule(ONE_OF, "subsidiary", allowed_values=SUBSIDIARIES, mostly=Decimal("0.85")),
-            Rule(ONE_OF, "purchase_status", allowed_values=STATUSES, mostly=Decimal("0.99")),
-        ),
-        unique_key=HISTORY.key,
-    ),
+_PURCHASE_RULES = (
+    *_EVERY_FEED,
+    Rule(NOT_NULL, "purchase_id"),
+    Rule(NOT_NULL, "order_date"),
+    Rule(AT_LEAST, "purchase_id", min_value="1"),
+    Rule(AT_LEAST, "buyer_id", min_value="1", mostly=Decimal("0.99")),
+    Rule(AT_LEAST, "producer_id", min_value="1", mostly=Decimal("0.99")),
+    Rule(AT_LEAST, "prod_item_id", min_value="1", mostly=Decimal("0.99")),
+    Rule(AT_LEAST, "purchase_partition", min_value="0", mostly=Decimal("0.99")),
+    Rule(AT_LEAST, "purchase_total_value", min_value="0"),
+    Rule(ONE_OF, "purchase_status", allowed_values=STATUSES, mostly=Decimal("0.95")),
+)
+_ITEM_RULES = (
+    *_EVERY_FEED,
+    Rule(NOT_NULL, "prod_item_id"),
+    Rule(AT_LEAST, "prod_item_id", min_value="1"),
+    Rule(AT_LEAST, "prod_item_partition", min_value="0"),
+    Rule(AT_LEAST, "product_id", min_value="1", mostly=Decimal("0.95")),
+    Rule(AT_LEAST, "item_quantity", min_value="1"),
+    Rule(AT_LEAST, "purchase_value", min_value="0"),
+)
+# The subsidiary often arrives days after its purchase, hence the wide tolerance.
+SUBSIDIARY_NAMED = Rule(NOT_NULL, "subsidiary", mostly=Decimal("0.90"))
+SUBSIDIARY_KNOWN = Rule(ONE_OF, "subsidiary", allowed_values=SUBSIDIARIES, mostly=Decimal("0.90"))
+_EXTRA_INFO_RULES = (
+    *_EVERY_FEED,
+    Rule(NOT_NULL, "purchase_id"),
+    Rule(AT_LEAST, "purchase_id", min_value="1"),
+    Rule(AT_LEAST, "purchase_partition", min_value="0"),
+    SUBSIDIARY_NAMED,
+    SUBSIDIARY_KNOWN,
 )
+_HISTORY_RULES = (
+    Rule(NOT_NULL, "purchase_id"),
+    Rule(NOT_NULL, "valid_from"),
+    Rule(NOT_NULL, "is_current"),
+    Rule(NOT_NULL, "transaction_date"),
+    Rule(AT_LEAST, "purchase_id", min_value="1"),
+    Rule(AT_LEAST, "purchase_total_value", min_value="0"),
+    Rule(AT_LEAST, "valid_from", min_value="2020-01-01"),
+    Rule(ONE_OF, "is_current", allowed_values=("true", "false")),
+    Rule(ONE_OF, "subsidiary", allowed_values=SUBSIDIARIES, mostly=Decimal("0.85")),
+    Rule(ONE_OF, "purchase_status", allowed_values=STATUSES, mostly=Decimal("0.99")),
+)
+
+STANDARD_SUITES = {
+    PURCHASE.name: Suite(PURCHASE, dict(enumerate(_PURCHASE_RULES, 101))),
+    PRODUCT_ITEM.name: Suite(PRODUCT_ITEM, dict(enumerate(_ITEM_RULES, 201))),
+    EXTRA_INFO.name: Suite(EXTRA_INFO, dict(enumerate(_EXTRA_INFO_RULES, 301))),
+    HISTORY.name: Suite(HISTORY, dict(enumerate(_HISTORY_RULES, 401)), unique_key=HISTORY.key),
+}
+
 
-STANDARD_SUITES = {suite.table_name: suite for suite in _SUITES}
+def standard_rule_table(spark: SparkSession) -> DataFrame:
+    """The standard rules as rows of the rule table, where a team can then tune them."""
+    rows = [
+        (rule_id, name, rule.column, rule.kind, rule.min_value, rule.allowed_values, rule.mostly)
+        for name, suite in STANDARD_SUITES.items()
+        for rule_id, rule in suite.rules.items()
+    ]
+    return small_frame(spark, rows, QUALITY_RULE.schema)

@@ -1,52 +1,56 @@
 """Estimates from mergeable sketches: tasks send a few kilobytes instead of their rows."""
 
-from pyspark.sql import DataFrame
+import math
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import PAID, literal, month_of
-from ledgerline.operators.frames import summarize
+from ledgerline.functions import is_paid, month_of
+from ledgerline.schemas import MONEY
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 # Keeps the rank of a quantile within about 0.1% of the rows.
 _QUANTILE_SKETCH_SIZE = 4096
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch of this size is off by at most 0.03% of the rows, in any row order.
 _TRACKED_PRODUCERS = 10_000
+_LEAST_RESOLVED_SHARE = 0.002
 
 
 def distinct_buyers(purchases: DataFrame) -> DataFrame:
     """Paying buyers per payment month, per year and overall, by merging the monthly sketches."""
-    monthly = summarize(
-        purchases.where(f"{PAID} AND buyer_id IS NOT NULL"),
-        ["trunc(release_date, 'year') AS year", f"{month_of('release_date')} AS month"],
-        buyers=f"hll_sketch_agg(buyer_id, {_DISTINCT_PRECISION})",
-    )
-    periods = monthly.rollup("year", "month").agg(F.expr("hll_union_agg(buyers) AS buyers"))
-    return periods.selectExpr(
-        "CASE WHEN year IS NULL THEN 'all' WHEN month IS NULL THEN 'year' ELSE 'month' END grain",
-        "coalesce(month, year) AS period_start",
-        "hll_sketch_estimate(buyers) AS buyer_count",
+    grain = F.when(F.isnull("year"), "all").when(F.isnull("month"), "year").otherwise("month")
+    return (
+        purchases.where(is_paid() & F.col("buyer_id").isNotNull())
+        .groupBy(month_of("release_date").alias("month"))
+        .agg(F.hll_sketch_agg("buyer_id", _DISTINCT_PRECISION).alias("buyers"))
+        .withColumn("year", F.trunc("month", "year"))
+        .rollup("year", "month")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyer_count"))
+        .select(grain.alias("grain"), F.coalesce("month", "year").alias("period_start"), "buyer_count")
     )
 
 
 def value_quantiles(purchases: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of paid purchase values per payment month.
 
-    The sketch holds whole cents, so each quantile is a value that occurs and not a rounded double.
+    The sketch holds whole cents, so each quantile is a value that occurs and not a nearby double.
     """
-    cents = "CAST(purchase_total_value * 100 AS BIGINT)"
-    sketch = f"kll_sketch_agg_bigint({cents}, {_QUANTILE_SKETCH_SIZE})"
-    monthly = summarize(
-        purchases.where(f"{PAID} AND purchase_total_value IS NOT NULL"),
-        [f"{month_of('release_date')} AS gmv_month"],
-        purchase_count="count(*)",
-        cents=f"kll_sketch_get_quantile_bigint({sketch}, array(0.5D, 0.9D, 0.99D))",
-    )
-    quantiles = (
-        f"CAST(cents[{index}] * 0.01 AS DECIMAL(18, 2)) AS {name}"
-        for index, name in enumerate(("p50", "p90", "p99"))
+    value = F.col("purchase_total_value")
+    sketch = F.kll_sketch_agg_bigint((value * 100).cast("bigint"), _QUANTILE_SKETCH_SIZE)
+
+    def quantile(rank: float) -> Column:
+        return (F.kll_sketch_get_quantile_bigint("cents", F.lit(rank)) * Decimal("0.01")).cast(MONEY)
+
+    return (
+        purchases.where(is_paid() & value.isNotNull())
+        .groupBy(month_of("release_date").alias("gmv_month"))
+        .agg(F.count("*").alias("purchase_count"), sketch.alias("cents"))
+        .withColumns({name: quantile(rank) for name, rank in _QUANTILES.items()})
+        .drop("cents")
     )
-    return monthly.selectExpr("gmv_month", "purchase_count", *quantiles)
 
 
 def heavy_producers(purchases: DataFrame, min_share: float) -> DataFrame:
@@ -54,34 +58,32 @@ def heavy_producers(purchases: DataFrame, min_share: float) -> DataFrame:
 
     The cut-off lies a quarter below that share, so that no estimation error can hide a producer.
     """
-    if not 0.002 <= min_share <= 1:
-        raise ValueError("the sketch resolves shares from 0.002 to 1")
+    if not _LEAST_RESOLVED_SHARE <= min_share <= 1:
+        raise ValueError(f"the sketch resolves shares from {_LEAST_RESOLVED_SHARE} to 1")
     cutoff = 0.75 * min_share
-    sketched = summarize(
-        purchases.where("producer_id IS NOT NULL"),
-        [],
-        events="count(*)",
-        top=f"approx_top_k(producer_id, {int(2 / cutoff)}, {_TRACKED_PRODUCERS})",
-    )
+    # Twice as many as can reach the cut-off, even with the error on their side.
+    most = math.ceil(2 / cutoff)
+    top = F.call_function("approx_top_k", "producer_id", F.lit(most), F.lit(_TRACKED_PRODUCERS))
     return (
-        sketched.selectExpr("events", "inline(top) AS (producer_id, event_count)")
-        .where(f"event_count >= {cutoff}D * events")
+        purchases.where(F.col("producer_id").isNotNull())
+        .agg(F.count("*").alias("events"), top.alias("top"))
+        .select("events", F.inline("top").alias("producer_id", "event_count"))
+        .where(F.col("event_count") >= cutoff * F.col("events"))
         .drop("events")
     )
 
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Exact row and null counts and an estimated distinct count for every column, in one scan."""
-    profiles = ", ".join(
-        f"struct({literal(table_name)}, {literal(column)}, count(*), count_if({column} IS NULL), "
-        f"hll_sketch_estimate(hll_sketch_agg({_hashed(column)}, {_DISTINCT_PRECISION})))"
-        for column in rows.columns
-    )
-    return summarize(rows, [], profiles=f"array({profiles})").selectExpr(
-        "inline(profiles) AS (table_name, column_name, row_count, null_count, distinct_count)"
-    )
+    row_count = F.count("*")
 
+    def profile(column: str) -> Column:
+        # The sketch takes only numbers and text, and ignores empty text; a hash suits every value.
+        hashed = F.when(F.isnotnull(column), F.xxhash64(column))
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_PRECISION))
+        return F.struct(F.lit(column), row_count, row_count - F.count(column), distinct)
 
-def _hashed(column: str) -> str:
-    """The sketch takes only numbers and text, and ignores empty text; a hash suits every value."""
-    return f"IF({column} IS NULL, NULL, xxhash64({column}))"
+    return rows.agg(F.array(*map(profile, rows.columns)).alias("profiles")).select(
+        F.lit(table_name).alias("table_name"),
+        F.inline("profiles").alias("column_name", "row_count", "null_count", "distinct_count"),
+    )

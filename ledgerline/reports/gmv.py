@@ -1,10 +1,11 @@
 """Gross merchandise value (GMV): the value of paid purchases, refunded ones included."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import PAID, literal, month_of, total, total_or_zero
-from ledgerline.operators.frames import summarize, union_all
+from ledgerline.functions import is_paid, month_of, total, total_or_zero
+from ledgerline.operators.calendar import fill_days
+from ledgerline.operators.frames import small_frame
 from ledgerline.schemas import BUSINESS_COLUMNS, DAY, LONG, REFUNDED, TEXT, TOTAL, Table, schema_of
 
 CURRENT_VIEW = "v_gmv_current"
@@ -15,12 +16,14 @@ DAILY_GMV = Table(
     key=("gmv_date", "subsidiary"),
 )
 
+# The name of a subtotal by the number of columns that it rolls up.
+_GRAINS = ["subsidiary", "month", "year", "total"]
+
 
 def current_paid(history: DataFrame) -> DataFrame:
     """The paid purchases as they stand now, with no temporal logic left for the reader."""
-    return history.where(f"is_current = true AND {PAID}").selectExpr(
-        "purchase_id", *BUSINESS_COLUMNS, "valid_from AS effective_since"
-    )
+    paid = history.where("is_current = true").where(is_paid())
+    return paid.select("purchase_id", *BUSINESS_COLUMNS, paid.valid_from.alias("effective_since"))
 
 
 def publish_current_view(history: DataFrame) -> DataFrame:
@@ -31,40 +34,31 @@ def publish_current_view(history: DataFrame) -> DataFrame:
 
 def daily_gmv(purchases: DataFrame) -> DataFrame:
     """GMV and the number of paid purchases per payment day and subsidiary."""
-    return summarize(
-        purchases.where(PAID),
-        ["release_date AS gmv_date", "subsidiary"],
-        gmv=total(),
-        qty_purchases="count(DISTINCT purchase_id)",
+    return (
+        purchases.where(is_paid())
+        .groupBy(F.col("release_date").alias("gmv_date"), "subsidiary")
+        .agg(total().alias("gmv"), F.count_distinct("purchase_id").alias("qty_purchases"))
     )
 
 
-def newest_first(report: DataFrame) -> DataFrame:
-    return report.orderBy(F.desc("gmv_date"), F.asc_nulls_last("subsidiary"))
-
-
 def subtotals(purchases: DataFrame) -> DataFrame:
     """GMV by year, month and subsidiary, with subtotals and a grand total told apart by `grain`."""
-    paid = purchases.where(PAID).selectExpr(
-        "year(release_date) AS gmv_year",
-        "month(release_date) AS gmv_month",
-        "subsidiary",
-        "purchase_id",
-        "purchase_total_value",
+    levels = ["gmv_year", "gmv_month", "subsidiary"]
+    paid = purchases.where(is_paid()).withColumns(
+        {"gmv_year": F.year("release_date"), "gmv_month": F.month("release_date")}
     )
     # A rollup of nothing has no total row. One all-null row makes it appear and adds to no sum.
-    blank = purchases.sparkSession.sql("SELECT CAST(NULL AS INT) AS gmv_year")
-    grain = "elt(bit_count(grouping_id()) + 1, 'subsidiary', 'month', 'year', 'total')"
+    blank = small_frame(paid.sparkSession, [(None,)], schema_of(purchase_id=LONG))
     return (
-        union_all([paid, blank])
-        .rollup("gmv_year", "gmv_month", "subsidiary")
+        paid.unionByName(blank, allowMissingColumns=True)
+        .rollup(*levels)
         .agg(
-            F.expr(f"{grain} AS grain"),
-            F.expr(f"{total()} AS gmv"),
-            F.expr("count(DISTINCT purchase_id) AS qty_purchases"),
+            F.get(F.lit(_GRAINS), F.bit_count(F.grouping_id())).alias("grain"),
+            total().alias("gmv"),
+            F.count_distinct("purchase_id").alias("qty_purchases"),
         )
         .where("gmv_year IS NOT NULL OR grain = 'total'")
-        .select("grain", "gmv_year", "gmv_month", "subsidiary", "gmv", "qty_purchases")
+        .select("grain", *levels, "gmv", "qty_purchases")
     )
 
 
@@ -73,27 +67,26 @@ def daily_trend(purchases: DataFrame) -> DataFrame:
 
     The windows run over daily totals, so they hold one row per day whatever the sales volume.
     """
-    days = summarize(purchases.where(PAID), ["subsidiary", "release_date"], sold=total_or_zero())
-    next_sale = "lead(release_date) OVER (PARTITION BY subsidiary ORDER BY release_date)"
-    gapless = (
-        days.selectExpr("*", f"coalesce({next_sale} - 1, release_date) AS quiet_until")
-        .selectExpr("*", "explode(sequence(0, datediff(quiet_until, release_date))) AS later")
-        .selectExpr("subsidiary", "release_date + later AS gmv_date", "IF(later = 0, sold, 0) gmv")
+    days = (
+        purchases.where(is_paid())
+        .groupBy("subsidiary", F.col("release_date").alias("gmv_date"))
+        .agg(total_or_zero().alias("gmv"))
     )
-    week = "PARTITION BY subsidiary ORDER BY gmv_date ROWS 6 PRECEDING"
-    month = f"PARTITION BY subsidiary, {month_of('gmv_date')} ORDER BY gmv_date"
-    return gapless.selectExpr(
-        "*",
-        f"sum(gmv) OVER ({week}) AS gmv_7_days",
-        f"sum(gmv) OVER ({month}) AS gmv_month_to_date",
+    week = Window.partitionBy("subsidiary").orderBy("gmv_date").rowsBetween(-6, 0)
+    month = Window.partitionBy("subsidiary", month_of("gmv_date")).orderBy("gmv_date")
+    return fill_days(days, ["subsidiary"], "gmv_date", {"gmv": F.lit(0)}).withColumns(
+        {"gmv_7_days": F.sum("gmv").over(week), "gmv_month_to_date": F.sum("gmv").over(month)}
     )
 
 
 def net_of_refunds(purchases: DataFrame) -> DataFrame:
     """Per payment month and subsidiary: GMV, the part of it that was refunded, and the rest."""
-    return summarize(
-        purchases.where(PAID),
-        [f"{month_of('release_date')} AS gmv_month", "subsidiary"],
-        gmv=total_or_zero(),
-        refunded_value=total_or_zero(where=f"purchase_status = {literal(REFUNDED)}"),
-    ).selectExpr("*", "gmv - refunded_value AS net_gmv")
+    return (
+        purchases.where(is_paid())
+        .groupBy(month_of("release_date").alias("gmv_month"), "subsidiary")
+        .agg(
+            total_or_zero().alias("gmv"),
+            total_or_zero(where=F.col("purchase_status") == REFUNDED).alias("refunded_value"),
+        )
+        .withColumn("net_gmv", F.col("gmv") - F.col("refunded_value"))
+    )

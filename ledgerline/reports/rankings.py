@@ -6,11 +6,10 @@ events to count each purchase once.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import PAID, literal, total
-from ledgerline.operators.frames import summarize
+from ledgerline.functions import is_paid, total
 from ledgerline.operators.ranking import top_per_group
 from ledgerline.operators.skew import HotKeys, salted_join
 from ledgerline.schemas import PRODUCT_ITEM
@@ -18,17 +17,16 @@ from ledgerline.schemas import PRODUCT_ITEM
 
 def top_producers(purchases: DataFrame, year: int, n: int) -> DataFrame:
     """The `n` producers with the highest paid revenue from the orders of `year`, best first."""
-    start, end = literal(date(year, 1, 1)), literal(date(year + 1, 1, 1))
-    revenue = summarize(
-        purchases.where(f"{PAID} AND order_date >= {start} AND order_date < {end}"),
-        ["producer_id"],
-        total_value=total(),
-        qty_purchases="count(*)",
-    )
-    best = revenue.orderBy(F.desc_nulls_last("total_value"), F.asc_nulls_last("producer_id"))
-    rank = "row_number() OVER (ORDER BY total_value DESC NULLS LAST, producer_id NULLS LAST)"
-    return best.limit(n).selectExpr(
-        "producer_id", f"{rank} AS rank_no", "total_value", "qty_purchases"
+    ordered_that_year = F.col("order_date").between(date(year, 1, 1), date(year, 12, 31))
+    best_first = [F.desc_nulls_last("total_value"), F.asc_nulls_last("producer_id")]
+    return (
+        purchases.where(is_paid() & ordered_that_year)
+        .groupBy("producer_id")
+        .agg(total().alias("total_value"), F.count("*").alias("qty_purchases"))
+        .orderBy(*best_first)
+        .limit(n)
+        .withColumn("rank_no", F.row_number().over(Window.orderBy(*best_first)))
+        .select("producer_id", "rank_no", "total_value", "qty_purchases")
     )
 
 
@@ -38,20 +36,22 @@ def top_products(purchases: DataFrame, items: DataFrame, hot_items: HotKeys, n:
     A purchase counts once for every row of its item. These pairs are never formed: revenue is
     summed per item and producer, rows are counted per item and product, and the two multiplied.
     """
-    sales = summarize(
-        purchases.where(PAID), [*PRODUCT_ITEM.key, "producer_id"], sold="sum(purchase_total_value)"
+    sales = (
+        purchases.where(is_paid())
+        .groupBy(*PRODUCT_ITEM.key, "producer_id")
+        .agg(F.sum("purchase_total_value").alias("sold"))
     )
-    listings = summarize(items, [*PRODUCT_ITEM.key, "product_id"], listed="count(*)")
-    revenue = summarize(
-        salted_join(sales, listings, hot_items, ["producer_id"], "inner"),
-        ["producer_id", "product_id"],
-        total_revenue=total("sold * listed"),
+    listings = items.groupBy(*PRODUCT_ITEM.key, "product_id").agg(F.count("*").alias("listed"))
+    revenue = (
+        salted_join(sales, listings, hot_items, "inner", spread_by=["producer_id"])
+        .groupBy("producer_id", "product_id")
+        .agg(total(F.col("sold") * F.col("listed")).alias("total_revenue"))
     )
-    order = ["total_revenue DESC NULLS LAST", "product_id NULLS LAST"]
-    ranked = top_per_group(revenue, ["producer_id"], order, n)
+    best_first = [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("product_id")]
+    ranked = top_per_group(revenue, ["producer_id"], best_first, n)
     return ranked.select("producer_id", "rank_no", "product_id", "total_revenue")
 
 
 def product_count(items: DataFrame) -> DataFrame:
     """The exact number of different products."""
-    return summarize(items, [], product_count="count(DISTINCT product_id)")
+    return items.agg(F.count_distinct("product_id").alias("product_count"))

@@ -1,18 +1,17 @@
 """A stored daily GMV report that is kept up to date group by group."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import PAID, in_force_on, literal, total
-from ledgerline.operators.frames import summarize
+from ledgerline.functions import in_force_on, is_paid, total
 from ledgerline.reports.gmv import DAILY_GMV, daily_gmv
 from ledgerline.reports.time_travel import as_of
 from ledgerline.sources.store import Store
 from ledgerline.sources.upserts import KeyedTable
 
-STORED_DAILY_GMV = KeyedTable.last_write_wins(DAILY_GMV, alive="qty_purchases > 0")
+_STORED_REPORT = KeyedTable.last_write_wins(DAILY_GMV, alive="qty_purchases > 0")
 
 
 class DailyGmvTable:
@@ -23,7 +22,7 @@ class DailyGmvTable:
         self.root = f"{out_dir}/{DAILY_GMV.name}"
 
     def read(self) -> DataFrame:
-        return STORED_DAILY_GMV.read(Store(self.spark, self.root))
+        return _STORED_REPORT.read(Store(self.spark, self.root))
 
     def refresh(self, history: DataFrame, day: date) -> None:
         """Advance the report to what `history` said on `day`. A day already reached is a no-op."""
@@ -35,7 +34,7 @@ class DailyGmvTable:
             if day <= refreshed_to:
                 return
             groups = touched_groups(history, refreshed_to, day)
-        STORED_DAILY_GMV.upsert(store, groups)
+        _STORED_REPORT.upsert(store, groups)
         store.commit(refreshed_to=day.isoformat())
 
 
@@ -44,20 +43,21 @@ def touched_groups(history: DataFrame, since: date, day: date) -> DataFrame:
 
     A group that has become empty comes back with no purchases, which deletes it.
     """
-    after, until = literal(since), literal(day)
-    touched = (
-        f"(valid_from > {after} AND valid_from <= {until})"
-        f" OR (valid_to > {after} AND valid_to <= {until})"
-    )
+    first = since + timedelta(days=1)
+    touched = F.col("valid_from").between(first, day) | F.col("valid_to").between(first, day)
     in_force = in_force_on(day)
-    paid = history.where(PAID)
+    paid = history.where(is_paid())
     # At most one row per calendar day.
     touched_days = F.broadcast(paid.where(touched).select("release_date").distinct())
-    groups = summarize(
-        paid.where(f"{in_force} OR {touched}").join(touched_days, "release_date", "left_semi"),
-        ["release_date AS gmv_date", "subsidiary"],
-        gmv=total(where=in_force),
-        qty_purchases=f"count(DISTINCT IF({in_force}, purchase_id, NULL))",
-        touched=f"bool_or({touched})",
+    return (
+        paid.where(in_force | touched)
+        .join(touched_days, "release_date", "left_semi")
+        .groupBy(F.col("release_date").alias("gmv_date"), "subsidiary")
+        .agg(
+            total(where=in_force).alias("gmv"),
+            F.count_distinct(F.when(in_force, F.col("purchase_id"))).alias("qty_purchases"),
+            F.bool_or(touched).alias("touched"),
+        )
+        .where("touched")
+        .drop("touched")
     )
-    return groups.where("touched").drop("touched")

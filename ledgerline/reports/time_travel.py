@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerline.functions import PAID, in_force_on, literal, month_of, total, total_or_zero
-from ledgerline.operators.frames import summarize, union_all
-from ledgerline.operators.sequence import over_earlier_rows
+from ledgerline.functions import in_force_on, is_paid, month_of, total, total_or_zero
+from ledgerline.operators.frames import union_all
+from ledgerline.operators.sequence import earlier_rows
 
 
 def as_of(history: DataFrame, day: date) -> DataFrame:
@@ -19,7 +20,7 @@ def version_trail(history: DataFrame, purchase_id: int) -> DataFrame:
     """The versions of one purchase, oldest first, exactly as stored."""
     period = ("valid_from", "valid_to", "is_current")
     return (
-        history.where(f"purchase_id = {literal(purchase_id)}")
+        history.where(F.col("purchase_id") == purchase_id)
         .select("purchase_id", *period, "buyer_id", "release_date", "purchase_total_value")
         .orderBy("valid_from")
     )
@@ -32,26 +33,47 @@ def gmv_at_moments(
 
     All moments are summed in the same scan.
     """
-    first, last = map(literal, ordered)
-    sums = ", ".join(
-        f"{literal(label)}, {total(where=in_force_on(day) if day else 'is_current')}"
+    sums = (
+        F.struct(F.lit(label), total(where=in_force_on(day) if day else F.col("is_current")))
         for label, day in moments.items()
     )
-    orders = history.where(f"{PAID} AND order_date BETWEEN {first} AND {last}")
-    return summarize(orders, [], sums=f"map({sums})").selectExpr("explode(sums) AS (momento, gmv)")
+    return (
+        history.where(is_paid() & F.col("order_date").between(*ordered))
+        .agg(F.array(*sums).alias("sums"))
+        .select(F.inline("sums").alias("momento", "gmv"))
+    )
+
+
+def gmv_across_builds(old: DataFrame, new: DataFrame, then: date, now: date) -> DataFrame:
+    """Each order month's GMV on `then` in an old and in a new history, and on `now` in the new."""
+    is_old = F.col("is_old")
+    views = {
+        "gmv_old": is_old,
+        "gmv_new_then": ~is_old & in_force_on(then),
+        "gmv_new_now": ~is_old & in_force_on(now),
+    }
+    from_old = as_of(old, then).withColumn("is_old", F.lit(True))
+    from_new = new.where(in_force_on(then) | in_force_on(now)).withColumn("is_old", F.lit(False))
+    return (
+        from_old.unionByName(from_new)
+        .where(is_paid())
+        .groupBy(month_of("order_date").alias("order_month"))
+        .agg(*(total_or_zero(where=seen).alias(name) for name, seen in views.items()))
+    )
 
 
 def restated_days(history: DataFrame, reported_on: date) -> DataFrame:
     """The payment days and subsidiaries whose GMV has changed since it was reported."""
-    then = in_force_on(reported_on)
-    reported = history.where(f"release_date <= {literal(reported_on)} AND (is_current OR {then})")
-    compared = summarize(
-        reported,
-        ["release_date AS gmv_date", "subsidiary"],
-        gmv_then=total_or_zero(where=then),
-        gmv_now=total_or_zero(where="is_current"),
+    return (
+        _reported_versions(history, reported_on)
+        .groupBy(F.col("release_date").alias("gmv_date"), "subsidiary")
+        .agg(
+            total_or_zero(where=F.col("was_reported")).alias("gmv_then"),
+            total_or_zero(where=F.col("is_current")).alias("gmv_now"),
+        )
+        .withColumn("difference", F.col("gmv_now") - F.col("gmv_then"))
+        .where("difference != 0")
     )
-    return compared.selectExpr("*", "gmv_now - gmv_then AS difference").where("difference != 0")
 
 
 def restatement_causes(history: DataFrame, reported_on: date) -> DataFrame:
@@ -60,23 +82,29 @@ def restatement_causes(history: DataFrame, reported_on: date) -> DataFrame:
     A purchase with several changes counts under the first cause that applies. The differences add
     up to those of `restated_days`.
     """
-    then = in_force_on(reported_on)
-    reported = history.where(f"release_date <= {literal(reported_on)} AND (is_current OR {then})")
-    booking = "max(struct(release_date, subsidiary))"
-    per_purchase = summarize(
-        reported,
-        ["purchase_id"],
-        was=f"{booking} FILTER (WHERE {then})",
-        now=f"{booking} FILTER (WHERE is_current)",
-        difference=f"{total_or_zero(where='is_current')} - {total_or_zero(where=then)}",
+    was_reported, is_current = F.col("was_reported"), F.col("is_current")
+    booking = F.struct("release_date", "subsidiary")
+    was, now = F.col("was"), F.col("now")
+    cause = (
+        F.when(was.isNull(), "PAYMENT_REPORTED_LATE")
+        .when(now.isNull(), "PAYMENT_WITHDRAWN_OR_POSTPONED")
+        .when(F.col("change") != 0, "VALUE_CORRECTED")
+        .when(was.release_date != now.release_date, "PAYMENT_DAY_MOVED")
+        .when(was != now, "SUBSIDIARY_CHANGED")
+    )
+    return (
+        _reported_versions(history, reported_on)
+        .groupBy("purchase_id")
+        .agg(
+            F.max(F.when(was_reported, booking)).alias("was"),
+            F.max(F.when(is_current, booking)).alias("now"),
+            (total_or_zero(where=is_current) - total_or_zero(where=was_reported)).alias("change"),
+        )
+        .withColumn("cause", cause)
+        .where(F.col("cause").isNotNull())
+        .groupBy("cause")
+        .agg(F.count("*").alias("purchase_count"), total("change").alias("difference"))
     )
-    cause = """CASE WHEN was IS NULL THEN 'PAYMENT_REPORTED_LATE'
-                    WHEN now IS NULL THEN 'PAYMENT_WITHDRAWN_OR_POSTPONED'
-                    WHEN difference != 0 THEN 'VALUE_CORRECTED'
-                    WHEN was.release_date != now.release_date THEN 'PAYMENT_DAY_MOVED'
-                    WHEN was != now THEN 'SUBSIDIARY_CHANGED' END"""
-    changed = per_purchase.selectExpr(f"{cause} AS cause", "difference").where("cause IS NOT NULL")
-    return summarize(changed, ["cause"], purchase_count="count(*)", difference=total("difference"))
 
 
 def month_end_vintages(history: DataFrame, first_close: date, last_close: date) -> DataFrame:
@@ -85,58 +113,62 @@ def month_end_vintages(history: DataFrame, first_close: date, last_close: date)
     A version is in force over a range of month ends. Versions are summed per range before the
     ranges are spelled out, so no version is copied once per month end.
     """
-    origin = literal(first_close.replace(day=1))
-
-    def months_since_origin(day: str) -> str:
-        return f"(year({day}) - year({origin})) * 12 + month({day}) - month({origin})"
-
-    last = months_since_origin(literal(last_close))
-    versions = history.where(PAID).selectExpr(
-        "purchase_id",
-        "purchase_total_value",
-        f"{month_of('order_date')} AS order_month",
-        f"greatest({months_since_origin('valid_from')}, 0) AS since",
-        f"least({months_since_origin('valid_to')} - 1, {last}) AS until",
-    )
-    ranges = summarize(
-        versions.where("since <= until"),
-        ["purchase_id", "order_month", "since", "until"],
-        gmv=total(),
+
+    def close_number(day: Column) -> Column:
+        return (F.year(day) - first_close.year) * 12 + F.month(day) - first_close.month
+
+    since = F.greatest(close_number(F.col("valid_from")), F.lit(0))
+    until = F.least(close_number(F.col("valid_to")) - 1, close_number(F.lit(last_close)))
+    # One row per purchase and combination of months, so the calendar bounds the window below.
+    ranges = (
+        history.where(is_paid())
+        .withColumns({"order_month": month_of("order_date"), "since": since, "until": until})
+        .where("since <= until")
+        .groupBy("purchase_id", "order_month", "since", "until")
+        .agg(total().alias("gmv"))
     )
     # Where a purchase's ranges overlap, only the first of them counts it as a purchase.
-    earlier = over_earlier_rows(["purchase_id", "order_month"], ["since", "until"])
-    ranges = ranges.selectExpr("*", f"greatest(since, max(until) {earlier} + 1) AS counts_since")
-    per_range = summarize(
-        ranges,
-        ["order_month", "since", "until", "counts_since"],
-        gmv=total("gmv"),
-        purchases="count(*)",
-    )
-    return summarize(
-        per_range.selectExpr("*", "explode(sequence(since, until)) AS close"),
-        [f"last_day(add_months({origin}, close)) AS known_on", "order_month"],
-        gmv=total("gmv"),
-        qty_purchases="sum(purchases) FILTER (WHERE close >= counts_since)",
+    covered = F.max("until").over(earlier_rows(["purchase_id", "order_month"], ["since", "until"]))
+    counted = F.when(F.col("close") >= F.col("counts_since"), F.col("purchases"))
+    return (
+        ranges.withColumn("counts_since", F.greatest("since", covered + 1))
+        .groupBy("order_month", "since", "until", "counts_since")
+        .agg(total("gmv").alias("gmv"), F.count("*").alias("purchases"))
+        .withColumn("close", F.explode(F.sequence("since", "until")))
+        .withColumn("known_on", F.last_day(F.add_months(F.lit(first_close), F.col("close"))))
+        .groupBy("known_on", "order_month")
+        .agg(total("gmv").alias("gmv"), F.sum(counted).alias("qty_purchases"))
     )
 
 
 def run_ledger(history: DataFrame) -> DataFrame:
     """For each run date: versions opened and closed, new purchases, and the effect on total GMV."""
-    periods = summarize(
-        history, ["valid_from", "valid_to"], versions="count(*)", gmv=total(where=PAID)
+    periods = history.groupBy("valid_from", "valid_to").agg(
+        F.count("*").alias("versions"), total(where=is_paid()).alias("gmv")
     )
     entries = periods.selectExpr(
-        "stack(2, valid_from, versions, 0L, gmv, valid_to, 0L, versions, -gmv)"
-        " AS (run_date, opened, closed, gmv)"
-    ).where("run_date IS NOT NULL")
-    first_runs = summarize(history, ["purchase_id"], run_date="min(valid_from)")
-    per_run = summarize(
-        union_all([entries, first_runs]),
-        ["run_date"],
-        opened="sum(opened)",
-        closed="sum(closed)",
-        new_purchases="count(purchase_id)",
-        gmv_change=total_or_zero("gmv"),
+        """stack(2, valid_from, versions, 0L, gmv,
+                    valid_to, 0L, versions, -gmv) AS (run_date, opened, closed, gmv)"""
+    )
+    first_runs = history.groupBy("purchase_id").agg(F.min("valid_from").alias("run_date"))
+    per_run = (
+        union_all([entries.where(F.col("run_date").isNotNull()), first_runs])
+        .groupBy("run_date")
+        .agg(
+            F.sum("opened").alias("opened"),
+            F.sum("closed").alias("closed"),
+            F.count("purchase_id").alias("new_purchases"),
+            total_or_zero("gmv").alias("gmv_change"),
+        )
     )
     # One row per calendar day, so the running sum needs no partitioning.
-    return per_run.selectExpr("*", "sum(gmv_change) OVER (ORDER BY run_date) AS gmv_running")
+    return per_run.withColumn("gmv_running", F.sum("gmv_change").over(Window.orderBy("run_date")))
+
+
+def _reported_versions(history: DataFrame, reported_on: date) -> DataFrame:
+    """The versions paid by a day that its report counted (`was_reported`) or that count now."""
+    return (
+        history.where(F.col("release_date") <= reported_on)
+        .withColumn("was_reported", in_force_on(reported_on))
+        .where("was_reported OR is_current")
+    )

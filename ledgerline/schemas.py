@@ -1,7 +1,9 @@
 """The tables of the marketplace: names, declared schemas, entity keys and vocabulary."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 LONG = T.LongType()
@@ -47,6 +49,19 @@ class Table:
         """
         return ["transaction_datetime", *self.columns_except(*self.key, "transaction_datetime")]
 
+    def order_deciding(self, columns: Iterable[str]) -> list[str]:
+        """As much of `event_order` as decides the values of `columns`."""
+        order = self.event_order
+        return order[: max(map(order.index, columns)) + 1]
+
+    def extended(self, name: str | None = None, **columns: T.DataType) -> "Table":
+        """This table with further columns, under the same name or a new one."""
+        return Table(name or self.name, T.StructType([*self.schema, *schema_of(**columns)]), self.key)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Exactly this table's columns of `rows`, in the declared order."""
+        return rows if rows.columns == self.columns else rows.select(*self.columns)
+
 
 PURCHASE = Table(
     "purchase",
@@ -154,6 +169,8 @@ BUSINESS_COLUMNS = (
     "item_quantity",
     "purchase_value",
 )
+# What a purchase adds to GMV, and on which day.
+PAYMENT_COLUMNS = ("release_date", "purchase_total_value")
 STATE_COLUMNS = HISTORY.columns_except("row_hash", "valid_from", "valid_to", "is_current")
 VERSION_COLUMNS = HISTORY.columns_except("row_hash")
 

@@ -1,22 +1,14 @@
-"""Session settings and the shared working folder that jobs cut their lineage in."""
+"""A Spark session with the settings that suit these jobs."""
 
-import tempfile
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
-# Results never depend on these settings; they only make the jobs cheaper.
-TUNING = {
+# No result depends on these settings, so the library also works in a session of your own.
+SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets a join on (purchase_id, purchase_partition) reuse a shuffle on purchase_id.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,33 +18,6 @@ TUNING = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("ledgerline").config(map={**TUNING, **(settings or {})})
+    """Get or create the session. Without `master`, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName("ledgerline").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """The path of a new folder under `spark.checkpoint.dir`, which every executor can reach."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared working folder and read them back.
-
-    The result is computed once, has a size the planner can see, and survives lost executors.
-    """
-    path = scratch_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few local rows as a DataFrame. Going through Arrow spares starting Python workers."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from ledgerline.functions import literal
 from ledgerline.schemas import DAY, INT, LONG, MONEY, PRODUCT_ITEM, PURCHASE, TEXT, TIME, Table
 
 # Files with quoted line breaks cannot be split when they are read, so each is kept to one task's
@@ -20,6 +20,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The exact forms of the fields. Casts alone would accept padding, signs and partial dates.
+_INTEGER_FORM = "-?[0-9]+"
+_MONEY_FORM = _INTEGER_FORM + "([.][0-9]{1,2})?"
+_DAY_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK_FORM = "[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?"
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -28,23 +34,21 @@ class CsvLayout:
     feed: Table
     time_separator: str
 
-    @property
-    def is_header(self) -> str:
-        return f"line = {literal(','.join(self.feed.columns))}"
-
-    def pattern(self, kind: DataType) -> str:
-        """The exact form of a field. Casts alone would accept padding, signs and partial dates."""
-        integer = "-?[0-9]+"
-        day = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-        clock = "[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?"
-        forms = {
-            INT: integer,
-            LONG: integer,
-            MONEY: integer + "([.][0-9]{1,2})?",
-            DAY: day,
-            TIME: day + self.time_separator + clock,
-        }
-        return rf"\A{forms[kind]}\z"
+    def is_header(self) -> Column:
+        return F.col("line") == ",".join(self.feed.columns)
+
+    def parse_field(self, text: Column, kind: DataType) -> Column:
+        """`text` as a value of `kind`; null if it is empty, of another form or out of range."""
+        if kind == TEXT:
+            return F.nullif(text, F.lit(""))
+        form = {
+            INT: _INTEGER_FORM,
+            LONG: _INTEGER_FORM,
+            MONEY: _MONEY_FORM,
+            DAY: _DAY_FORM,
+            TIME: _DAY_FORM + self.time_separator + _CLOCK_FORM,
+        }[kind]
+        return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(kind.simpleString()))
 
 
 PURCHASE_CSV = CsvLayout(PURCHASE, time_separator=" ")
@@ -53,13 +57,16 @@ PRODUCT_ITEM_CSV = CsvLayout(PRODUCT_ITEM, time_separator="T")
 
 def write_csv(events: DataFrame, layout: CsvLayout, path: str) -> None:
     """Write a new folder of CSV files with headers. Null and empty text become an empty field."""
-    spellings = {
-        TIME: "replace(CAST({0} AS STRING), ' ', " + literal(layout.time_separator) + ") AS {0}",
-        TEXT: "nullif({0}, '') AS {0}",
-    }
-    fields = (spellings.get(f.dataType, "{0}").format(f.name) for f in layout.feed.schema)
-    writer = events.selectExpr(*fields).write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
-    writer.options(**_DIALECT, lineSep="\n").csv(path)
+    spelled = {}
+    for field in layout.feed.schema:
+        if field.dataType == TEXT:
+            spelled[field.name] = F.nullif(field.name, F.lit(""))
+        elif field.dataType == TIME:
+            # The cast writes a fraction only where there is one, which no format pattern does.
+            as_text = F.col(field.name).cast("string")
+            spelled[field.name] = F.replace(as_text, F.lit(" "), F.lit(layout.time_separator))
+    writer = layout.feed.conform(events).withColumns(spelled).write
+    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, layout: CsvLayout, path: str) -> DataFrame:
@@ -76,34 +83,20 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     `malformed` says why a line does not fit the layout. `reason` says why it cannot be loaded:
     the same, or an empty required field. Both are null for a good line. No line raises an error.
     """
-    schema = layout.feed.schema
-    typed = (
-        f"{_typed(f'get(_fields, {index})', field.dataType, layout)} AS {field.name}"
-        for index, field in enumerate(schema)
-    )
-    unreadable = " ".join(
-        f"WHEN {name} IS NULL AND get(_fields, {index}) != '' THEN 'unreadable {name}'"
-        for index, name in enumerate(schema.names)
-    )
-    missing = " ".join(
-        f"WHEN {name} IS NULL THEN 'empty {name}'"
-        for name in (layout.feed.key[0], "transaction_datetime", "transaction_date")
-    )
+    feed, fields = layout.feed, F.col("_fields")
+    texts = {name: F.get(fields, index) for index, name in enumerate(feed.columns)}
+    typed = {f.name: layout.parse_field(texts[f.name], f.dataType) for f in feed.schema}
+
+    malformed = F.when(F.col("line") == "", "blank line")
+    malformed = malformed.when(F.size(fields) != len(texts), "wrong number of fields")
+    for name, text in texts.items():
+        malformed = malformed.when(F.isnull(name) & (text != ""), f"unreadable {name}")
+    required = (feed.key[0], "transaction_datetime", "transaction_date")
+    missing = [F.when(F.isnull(name), f"empty {name}") for name in required]
     return (
-        lines.selectExpr("*", "split(line, ',') AS _fields")
-        .selectExpr("*", *typed)
-        .selectExpr(
-            "* EXCEPT (_fields)",
-            f"""CASE WHEN line = '' THEN 'blank line'
-                     WHEN size(_fields) != {len(schema)} THEN 'wrong number of fields'
-                     {unreadable} END AS malformed""",
-        )
-        .selectExpr("*", f"coalesce(malformed, CASE {missing} END) AS reason")
+        lines.withColumn("_fields", F.split("line", ","))
+        .withColumns(typed)
+        .withColumn("malformed", malformed)
+        .withColumn("reason", F.coalesce("malformed", *missing))
+        .drop("_fields")
     )
-
-
-def _typed(text: str, kind: DataType, layout: CsvLayout) -> str:
-    if kind == TEXT:
-        return f"nullif({text}, '')"
-    fits = f"{text} RLIKE {literal(layout.pattern(kind))}"
-    return f"IF({fits}, try_cast({text} AS {kind.simpleString()}), NULL)"

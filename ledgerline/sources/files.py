@@ -23,11 +23,10 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._path(name))
 
-    def names_in(self, name: str) -> list[str]:
-        """The entries of a subfolder, none if it does not exist."""
-        if not self.exists(name):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
+    def last_match(self, pattern: str) -> str | None:
+        """The file name that sorts last among those matching a wildcard pattern, if any does."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def move(self, source: str, target: str) -> None:
         """Rename `source`, failing rather than replacing an existing `target`."""

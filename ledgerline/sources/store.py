@@ -8,14 +8,11 @@ and nothing that was committed is ever changed or removed.
 
 import json
 import uuid
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from ledgerline.operators.frames import union_all
+from ledgerline.operators.frames import small_frame, union_all
 from ledgerline.schemas import Table
-from ledgerline.session import small_frame
 from ledgerline.sources.files import Folder
 
 _COMMITS = "commits"
@@ -32,8 +29,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
-        commits = [name for name in self._root.names_in(_COMMITS) if name.endswith(".json")]
-        self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
+        last_commit = self._root.last_match(f"{_COMMITS}/*.json")
+        self.version = int(last_commit.removesuffix(".json")) if last_commit else 0
         self.restore(self.version)
 
     def restore(self, version: int) -> None:
@@ -49,59 +46,63 @@ class Store:
         self._root.create_text(_commit_name(self.version + 1), json.dumps(commit, indent=1))
         self.version += 1
 
-    def paths(self, table: Table) -> list[str]:
-        """The folders that make up `table`, oldest first."""
-        return [
-            f"{self._root.uri}/{folder}" if folder.startswith(f"{_DATA}/") else folder
-            for folder in self._folders.get(table.name, [])
-        ]
-
-    def read(self, table: Table, *alike: Table) -> DataFrame:
-        """The rows of `table`, and of further tables with its schema. Unwritten ones are empty."""
-        paths = [path for part in (table, *alike) for path in self.paths(part)]
-        if not paths:
-            return small_frame(self.spark, [], table.schema)
-        own = [path for path in paths if path.startswith(f"{self._root.uri}/{_DATA}/")]
-        # Linked data may be partitioned in a way of its own, so each link is a separate scan.
-        scans = [own, *([path] for path in paths if path not in own)]
-        reader = self.spark.read.schema(table.schema)
-        return union_all(reader.parquet(*scan) for scan in scans if scan)
+    def paths(self, name: str) -> list[str]:
+        """The folders that make up the table `name`, oldest first."""
+        return [self._path(folder) for folder in self._folders.get(name, [])]
 
-    def clear(self, table: Table) -> None:
-        """Stop listing the folders of `table`. DataFrames already read from them stay valid."""
-        self._folders[table.name] = []
+    def read(self, table: Table) -> DataFrame:
+        """The rows of `table`; none if it was never written."""
+        return self._read(table, self._folders.get(table.name, []))
 
-    def link(self, table: Table, path: str) -> None:
-        """Add Parquet data that lives elsewhere to `table` without copying or ever changing it."""
-        self._add(table, Folder(self.spark, path).uri)
+    def clear(self, name: str) -> None:
+        """Stop listing the folders of a table. DataFrames already read from them stay valid."""
+        self._folders[name] = []
 
-    def new_folder(self, table: Table) -> str:
-        """Add a folder to `table` and return its path, for the caller to write."""
-        self._add(table, self._fresh_name())
-        return self.paths(table)[-1]
+    def link(self, name: str, path: str) -> None:
+        """Add Parquet data that lives elsewhere to a table, without copying or ever changing it."""
+        self._add(name, Folder(self.spark, path).uri)
+
+    def new_folder(self, name: str) -> str:
+        """Add a folder to a table and return its path, for the caller to write."""
+        return self._path(self._add(name, self._fresh_name()))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to `table` and return them as read back from the new files."""
-        path = self.new_folder(table)
-        rows.selectExpr(*table.columns).write.parquet(path)
-        return self.spark.read.schema(table.schema).parquet(path)
+        folder = self._add(table.name, self._fresh_name())
+        table.conform(rows).write.parquet(self._path(folder))
+        return self._read(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of `table` and return them as read back."""
-        self.clear(table)
+        self.clear(table.name)
         return self.append(table, rows)
 
-    def distribute(self, rows: DataFrame, table_name: str, tables: Iterable[Table]) -> None:
-        """In one pass, append each row to the table that the expression `table_name` names."""
+    def split(self, rows: DataFrame, condition: Column, matching: Table, rest: Table) -> DataFrame:
+        """In one pass, append each row to one of two tables; return those added to `matching`."""
         folder = self._fresh_name()
-        routed = rows.withColumn("target", F.expr(table_name))
-        routed.write.partitionBy("target").parquet(f"{self._root.uri}/{folder}")
-        for table in tables:
-            if self._root.exists(f"{folder}/target={table.name}"):
-                self._add(table, f"{folder}/target={table.name}")
+        routed = rows.withColumn("matches", condition.eqNullSafe(True))
+        routed.write.partitionBy("matches").parquet(self._path(folder))
+        self._add_if_written(rest.name, f"{folder}/matches=false")
+        return self._read(matching, self._add_if_written(matching.name, f"{folder}/matches=true"))
+
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], table.schema)
+        own = [self._path(folder) for folder in folders if _is_own(folder)]
+        # Linked data may be partitioned in a way of its own, so each link is a separate scan.
+        scans = [own, *([folder] for folder in folders if not _is_own(folder))]
+        reader = self.spark.read.schema(table.schema)
+        return table.conform(union_all(reader.parquet(*scan) for scan in scans if scan))
+
+    def _add(self, name: str, folder: str) -> str:
+        self._folders.setdefault(name, []).append(folder)
+        return folder
 
-    def _add(self, table: Table, folder: str) -> None:
-        self._folders.setdefault(table.name, []).append(folder)
+    def _add_if_written(self, name: str, folder: str) -> list[str]:
+        return [self._add(name, folder)] if self._root.exists(folder) else []
+
+    def _path(self, folder: str) -> str:
+        return f"{self._root.uri}/{folder}" if _is_own(folder) else folder
 
     def _fresh_name(self) -> str:
         return f"{_DATA}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -115,5 +116,9 @@ def publish(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     return written
 
 
+def _is_own(folder: str) -> bool:
+    return folder.startswith(f"{_DATA}/")
+
+
 def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"

@@ -1,12 +1,13 @@
 """The input tables of a data folder, always read with their declared schemas."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.functions import literal, parse_day
+from ledgerline.functions import parse_day
 from ledgerline.operators.ranking import latest_events
 from ledgerline.schemas import FEEDS, Table
 
@@ -17,19 +18,19 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    rows = spark.read.schema(table.schema).parquet(table_path(data_dir, table))
-    # Spark moves partition columns to the end, and callers rely on the declared order.
-    return rows if rows.columns == table.columns else rows.select(*table.columns)
+    return table.conform(spark.read.schema(table.schema).parquet(table_path(data_dir, table)))
 
 
-def read_latest(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
-    """The latest event of every entity of a feed."""
-    return latest_events(read_table(spark, data_dir, feed), feed)
+def read_latest(
+    spark: SparkSession, data_dir: str, feed: Table, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The latest event of every entity of a feed, or only its key and `columns`."""
+    return latest_events(read_table(spark, data_dir, feed), feed, columns)
 
 
 def booked_by(events: DataFrame, day: date) -> DataFrame:
     """The events that were known on `day`. The condition reaches the scan."""
-    return events.where(f"transaction_date <= {literal(parse_day(day))}")
+    return events.where(F.col("transaction_date") <= parse_day(day))
 
 
 @dataclass(frozen=True)

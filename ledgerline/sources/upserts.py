@@ -1,12 +1,11 @@
 """Tables with one row per key that take upserts at the cost of the change, not of the table."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
 
-from ledgerline.functions import literal
 from ledgerline.operators.ranking import latest
 from ledgerline.schemas import LONG, Table
 from ledgerline.sources.store import Store
@@ -14,46 +13,46 @@ from ledgerline.sources.store import Store
 # Upserts that may pile up before they are folded into one folder.
 MAX_PENDING_UPSERTS = 16
 
+_REVISION = "revision"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Upserts are appended, and reading keeps the `winner` among each key's rows by `order`.
 
-    A key whose winning row fails the condition `alive` counts as deleted.
+    A key whose winning row fails the SQL condition `alive` counts as deleted.
     """
 
     table: Table
-    order: tuple[str, ...]
+    order: Sequence[str]
     alive: str = "true"
     winner: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = latest
 
     @classmethod
     def latest_event_wins(cls, feed: Table) -> "KeyedTable":
         """For entity states: an old event that arrives late never overwrites a newer one."""
-        return cls(feed, tuple(feed.event_order))
+        return cls(feed, feed.event_order)
 
     @classmethod
     def last_write_wins(cls, table: Table, alive: str = "true") -> "KeyedTable":
         """For reports: each commit overwrites the keys that it upserts."""
-        schema = StructType([*table.schema, StructField("revision", LONG)])
-        return cls(replace(table, schema=schema), ("revision",), alive)
+        return cls(table.extended(**{_REVISION: LONG}), [_REVISION], alive)
 
-    def read(
-        self, store: Store, select_keys: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The live rows. `select_keys` narrows the read to some keys before any shuffle."""
+    def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
+        """The live rows; with `among`, only those that match one of its rows of key columns."""
         rows = store.read(self.table)
-        if select_keys:
-            rows = select_keys(rows)
-        if len(store.paths(self.table)) > 1:
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        if len(store.paths(self.table.name)) > 1:
             rows = self.winner(rows, self.table.key, self.order)
-        return rows.where(self.alive).drop("revision")
+        return rows.where(self.alive).drop(_REVISION)
 
     def upsert(self, store: Store, rows: DataFrame) -> DataFrame:
         """Merge `rows`, which hold each key at most once, and return them as written."""
-        stamped = rows.selectExpr("*", f"{literal(store.version + 1)} AS revision")
-        written = store.append(self.table, stamped)
-        if len(store.paths(self.table)) > MAX_PENDING_UPSERTS:
+        if _REVISION in self.order:
+            rows = rows.withColumn(_REVISION, F.lit(store.version + 1).cast("bigint"))
+        written = store.append(self.table, rows)
+        if len(store.paths(self.table.name)) > MAX_PENDING_UPSERTS:
             merged = self.winner(store.read(self.table), self.table.key, self.order)
             store.replace(self.table, merged.where(self.alive))
-        return written.drop("revision")
+        return written.drop(_REVISION)

@@ -1,10 +1,10 @@
-"""Feeding stored tables to a stream job, to start it with the past or to try it out."""
+"""Starting a stream job with the past, by delivering the stored tables to it."""
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from ledgerline.functions import literal
 from ledgerline.operators.frames import union_all
 from ledgerline.schemas import Table
 from ledgerline.sources.tables import read_table
@@ -14,30 +14,33 @@ from ledgerline.streaming.job import StreamJob
 def backfill(job: StreamJob, data_dir: str, deliveries: int) -> None:
     """Deliver the job's input tables unchanged, oldest rows first, letting it catch up each time.
 
-    A delivery appears in the landing folder whole. Called again after a stop, this skips the
-    deliveries that were already made, so no row is lost or delivered twice.
+    A delivery appears in the landing folder whole. Called again on the same tables after a stop,
+    this skips the deliveries that were already made, so no row is lost or delivered twice.
     """
-    rows = union_all(
-        _with_arrival(read_table(job.spark, data_dir, table), table) for table in job.inputs
-    )
-    first, last = rows.selectExpr("coalesce(min(arrival), 0)", "coalesce(max(arrival), 0)").first()
-    delivery = f"int((arrival - {first}BD) * {deliveries:d} DIV {last - first + 1}BD)"
-    outbox = f"outbox-{uuid.uuid4().hex}"
-    rows.selectExpr("* EXCEPT (arrival)", f"{delivery} AS delivery").write.partitionBy(
-        "feed", "delivery"
-    ).parquet(f"{job.landing.uri}/{outbox}")
-
-    for number in range(deliveries):
+    outbox = _pack(job, data_dir, deliveries)
+    for number in range(1, deliveries + 1):
         for table in job.inputs:
-            packed = f"{outbox}/feed={table.name}/delivery={number}"
+            packed = f"{outbox}/{table.name}/delivery={number}"
             landed = f"{table.name}/backfill-{number:04d}"
-            job.landing.make(table.name)
             if job.landing.exists(packed) and not job.landing.exists(landed):
                 job.landing.move(packed, landed)
         job.catch_up()
 
 
-def _with_arrival(rows: DataFrame, table: Table) -> DataFrame:
+def _pack(job: StreamJob, data_dir: str, deliveries: int) -> str:
+    """Write each input by delivery, all cut at the same days, and return the folder's name."""
+    inputs = [(table, read_table(job.spark, data_dir, table)) for table in job.inputs]
+    arrivals = union_all(rows.select(_arrival(table).alias("arrival")) for table, rows in inputs)
+    first, last = arrivals.agg(F.min("arrival"), F.max("arrival")).first()
+    outbox = f"outbox-{uuid.uuid4().hex}"
+    for table, rows in inputs:
+        bucket = F.width_bucket(_arrival(table), F.lit(first), F.lit(last), deliveries)
+        packed = rows.withColumn("delivery", F.least(bucket, F.lit(deliveries)))
+        packed.write.partitionBy("delivery").parquet(f"{job.landing.uri}/{outbox}/{table.name}")
+    return outbox
+
+
+def _arrival(table: Table) -> Column:
     """Events arrive in the order of their booking days, landed lines in that of their numbers."""
-    arrival = "unix_date(transaction_date)" if "transaction_date" in table.columns else "line_id"
-    return rows.selectExpr("*", f"{literal(table.name)} AS feed", f"bigint({arrival}) AS arrival")
+    is_feed = "transaction_date" in table.columns
+    return F.unix_date("transaction_date") if is_feed else F.col("line_id")

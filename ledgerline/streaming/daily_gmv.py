@@ -1,28 +1,21 @@
 """Daily GMV per subsidiary, kept live."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from ledgerline.functions import PAID, total
-from ledgerline.history.state import attach_subsidiary
-from ledgerline.operators.frames import summarize, union_all
-from ledgerline.operators.ranking import latest_events
+from ledgerline.functions import is_paid, total
+from ledgerline.operators.frames import union_all
+from ledgerline.operators.ranking import latest, latest_events
 from ledgerline.reports.gmv import DAILY_GMV
-from ledgerline.schemas import EXTRA_INFO, LONG, PURCHASE, schema_of
+from ledgerline.schemas import EXTRA_INFO, LONG, PURCHASE, Table
 from ledgerline.sources.store import Store
 from ledgerline.sources.upserts import KeyedTable
 from ledgerline.streaming.job import StreamJob, rows_of
-from ledgerline.streaming.states import PURCHASE_STATES
-
-SUBSIDIARY_STATES = KeyedTable.latest_event_wins(EXTRA_INFO)
 
 # `valued` counts the purchases that have a value, to tell a GMV of zero from none at all.
-LIVE_REPORT = KeyedTable.last_write_wins(
-    replace(DAILY_GMV, schema=StructType([*DAILY_GMV.schema, *schema_of(valued=LONG)])),
-    alive="qty_purchases > 0",
-)
+_LIVE_REPORT = KeyedTable.last_write_wins(DAILY_GMV.extended(valued=LONG), "qty_purchases > 0")
+
+_BEFORE, _AFTER = -1, 1
 
 
 class LiveDailyGmv(StreamJob):
@@ -35,46 +28,48 @@ class LiveDailyGmv(StreamJob):
     inputs = (PURCHASE, EXTRA_INFO)
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        updates = [
-            states.upsert(store, latest_events(rows_of(batch, states.table), states.table))
-            for states in (PURCHASE_STATES, SUBSIDIARY_STATES)
-        ]
-        touched = union_all(rows.select("purchase_id") for rows in updates)
-        entries = union_all(
-            [
-                LIVE_REPORT.read(store),
-                _bookings(self.open_store(), touched, sign=-1),
-                _bookings(store, touched, sign=1),
-            ]
-        )
-        groups = summarize(
-            entries,
-            DAILY_GMV.key,
-            gmv=f"IF(sum(valued) > 0, {total('gmv')}, NULL)",
-            qty_purchases="sum(qty_purchases)",
-            valued="sum(valued)",
-            touched="bool_or(touched)",
-        )
-        LIVE_REPORT.upsert(store, groups.where("touched"))
+        stored, updates = {}, {}
+        for feed in self.inputs:
+            stored[feed] = store.read(feed)
+            newest = latest_events(rows_of(batch, feed), feed)
+            updates[feed] = KeyedTable.latest_event_wins(feed).upsert(store, newest)
+        touched = union_all(rows.select("purchase_id") for rows in updates.values())
 
-    def result(self) -> DataFrame:
-        return LIVE_REPORT.read(self.open_store()).drop("valued")
+        def states(feed: Table, last_needed: str) -> DataFrame:
+            """The touched entities before and after the batch, told apart by `sign`."""
+            known = stored[feed].join(touched, "purchase_id", "left_semi")
+            signed = known.withColumn("sign", F.explode(F.lit([_BEFORE, _AFTER]))).unionByName(
+                updates[feed].withColumn("sign", F.lit(_AFTER))
+            )
+            return latest(signed, [*feed.key, "sign"], feed.order_deciding([last_needed]))
 
+        paid = states(PURCHASE, "purchase_total_value").where(is_paid())
+        bookings = paid.join(states(EXTRA_INFO, "subsidiary"), [*EXTRA_INFO.key, "sign"], "left")
+        _LIVE_REPORT.upsert(store, _changed_groups(_LIVE_REPORT.read(store), bookings))
 
-def _bookings(store: Store, purchase_ids: DataFrame, sign: int) -> DataFrame:
-    """What the given purchases, as `store` knows them, add to the report, times `sign`."""
+    def result(self) -> DataFrame:
+        return _LIVE_REPORT.read(self.open_store()).drop("valued")
 
-    def of_these_purchases(rows: DataFrame) -> DataFrame:
-        return rows.join(purchase_ids, "purchase_id", "left_semi")
 
-    return attach_subsidiary(
-        PURCHASE_STATES.read(store, of_these_purchases).where(PAID),
-        SUBSIDIARY_STATES.read(store, of_these_purchases),
-    ).selectExpr(
-        "release_date AS gmv_date",
+def _changed_groups(report: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The new totals of the groups that signed `bookings` fall into."""
+    sign, value = F.col("sign"), F.col("purchase_total_value")
+    entries = bookings.select(
+        F.col("release_date").alias("gmv_date"),
         "subsidiary",
-        f"{sign} * purchase_total_value AS gmv",
-        f"{sign}L AS qty_purchases",
-        f"IF(purchase_total_value IS NULL, 0L, {sign}L) AS valued",
-        "true AS touched",
+        (sign * value).alias("gmv"),
+        sign.alias("qty_purchases"),
+        F.when(value.isNull(), 0).otherwise(sign).alias("valued"),
+        F.lit(True).alias("changed"),
+    )
+    return (
+        union_all([report, entries])
+        .groupBy(*DAILY_GMV.key)
+        .agg(
+            F.when(F.sum("valued") > 0, total("gmv")).alias("gmv"),
+            F.sum("qty_purchases").alias("qty_purchases"),
+            F.sum("valued").alias("valued"),
+            F.bool_or("changed").alias("changed"),
+        )
+        .where("changed")
     )

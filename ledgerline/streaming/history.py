@@ -4,14 +4,14 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.history.state import purchase_states
 from ledgerline.history.table import HistoryTable
-from ledgerline.operators.frames import summarize
 from ledgerline.schemas import FEEDS
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import Feeds
-from ledgerline.streaming.job import StreamJob
+from ledgerline.streaming.job import StreamJob, rows_of
 
 
 class StreamedHistory(StreamJob):
@@ -31,10 +31,12 @@ class StreamedHistory(StreamJob):
         self.history = HistoryTable(spark, out_dir)
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        store.distribute(batch, "feed", FEEDS)
         reached = store.properties.setdefault("reached", {f.name: str(date.min) for f in FEEDS})
-        for feed, day in summarize(batch, ["feed"], day="max(transaction_date)").collect():
-            reached[feed] = max(reached[feed], str(day))
+        delivered = dict(batch.groupBy("feed").agg(F.max("transaction_date")).collect())
+        for feed in FEEDS:
+            if feed.name in delivered:
+                store.append(feed, rows_of(batch, feed))
+                reached[feed.name] = max(reached[feed.name], str(delivered[feed.name]))
         self._run_dates_before(store, date.fromisoformat(min(reached.values())))
 
     def close(self) -> None:

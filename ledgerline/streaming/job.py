@@ -4,14 +4,17 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions import literal
 from ledgerline.operators.frames import union_all
 from ledgerline.schemas import Table
 from ledgerline.sources.files import Folder
 from ledgerline.sources.store import Store
 
+# By default Spark ignores files that were written a week before the newest one.
+_SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 class StreamJob(ABC):
     """Reads the Parquet files that land under `<landing_dir>/<table name>/` for its `inputs`.
@@ -27,6 +30,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.landing = Folder(spark, landing_dir)
         self.out_dir = out_dir
+        for table in self.inputs:
+            self.landing.make(table.name)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, on the union of the inputs with their name in `feed`."""
@@ -61,14 +66,11 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
 
     def _source(self, table: Table, files_per_batch: int | None) -> DataFrame:
-        self.landing.make(table.name)
-        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        # By default Spark ignores files that were written a week before the newest one.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(table.schema).options(**_SOURCE_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         rows = reader.parquet(f"{self.landing.uri}/{table.name}")
-        return rows.selectExpr("*", f"{literal(table.name)} AS feed")
+        return rows.withColumn("feed", F.lit(table.name))
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         store = self.open_store()
@@ -82,4 +84,4 @@ class StreamJob(ABC):
 
 def rows_of(batch: DataFrame, table: Table) -> DataFrame:
     """The rows of a batch that came from one of the job's inputs."""
-    return batch.where(f"feed = {literal(table.name)}").selectExpr(*table.columns)
+    return table.conform(batch.where(F.col("feed") == table.name))

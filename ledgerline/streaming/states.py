@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ledgerline.ingest.loads import accept_lines
+from ledgerline.ingest.loads import sort_lines
 from ledgerline.operators.dedup import unseen_events
 from ledgerline.operators.ranking import latest_events
 from ledgerline.schemas import PRODUCT_ITEM, PRODUCT_ITEM_LINES, PURCHASE, Table
 from ledgerline.sources.csv_format import PRODUCT_ITEM_CSV
 from ledgerline.sources.store import Store
 from ledgerline.sources.upserts import KeyedTable
-from ledgerline.streaming.job import StreamJob, rows_of
+from ledgerline.streaming.job import StreamJob
 
 PURCHASE_STATES = KeyedTable.latest_event_wins(PURCHASE)
 ITEM_STATES = KeyedTable.latest_event_wins(PRODUCT_ITEM)
@@ -28,7 +28,7 @@ class PurchaseStates(StreamJob):
     inputs = (PURCHASE,)
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        PURCHASE_STATES.upsert(store, latest_events(rows_of(batch, PURCHASE), PURCHASE))
+        PURCHASE_STATES.upsert(store, latest_events(batch, PURCHASE))
 
     def result(self) -> DataFrame:
         return PURCHASE_STATES.read(self.open_store())
@@ -47,7 +47,7 @@ class ItemStatesFromCsv(StreamJob):
             store.commit()
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        events = accept_lines(store, rows_of(batch, PRODUCT_ITEM_LINES), PRODUCT_ITEM_CSV)
+        events = sort_lines(store, batch, PRODUCT_ITEM_CSV)
         ITEM_STATES.upsert(store, latest_events(events, PRODUCT_ITEM))
 
     def result(self) -> DataFrame:
@@ -64,8 +64,7 @@ class DistinctPurchaseEvents(StreamJob):
     inputs = (PURCHASE,)
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        events = batch.selectExpr(*EVENT_LOG.columns)
-        store.append(EVENT_LOG, unseen_events(events, store.read(EVENT_LOG)))
+        store.append(EVENT_LOG, unseen_events(EVENT_LOG.conform(batch), store.read(EVENT_LOG)))
 
     def result(self) -> DataFrame:
         return self.open_store().read(EVENT_LOG)

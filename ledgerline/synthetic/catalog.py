@@ -1,21 +1,21 @@
 """The product catalog: which items belong to a product, and which a producer offers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerline.functions import draw_between, draw_priority, struct_of
-from ledgerline.operators.frames import summarize
+from ledgerline.functions import Draws
 from ledgerline.operators.ranking import top_per_group
 from ledgerline.operators.sequence import with_previous
 from ledgerline.operators.skew import HotKeys, find_hot_keys, salted_join
 from ledgerline.schemas import PRODUCT_ITEM
 
+# The least and the greatest number of products in a producer's pool.
 POOL_SIZES = (3, 5)
 
 # The size of the first stage of a producer's draw; see `draw_pools`.
-_FIRST_STAGE = 256
+_FIRST_STAGE = 64
 
 _ITEM_KEY = PRODUCT_ITEM.key
-_SORTED_ITEM_KEYS = f"sort_array(collect_list({struct_of(_ITEM_KEY)}))"
 
 
 def item_lists(items: DataFrame) -> DataFrame:
@@ -23,18 +23,16 @@ def item_lists(items: DataFrame) -> DataFrame:
 
     A list is a single value and has to fit in a task. `item_pages` has no such limit.
     """
-    return summarize(items, ["product_id"], item_count="count(*)", item_keys=_SORTED_ITEM_KEYS)
+    return items.groupBy("product_id").agg(*_count_and_list())
 
 
 def item_pages(items: DataFrame, hot_products: HotKeys, page_size: int) -> DataFrame:
     """The lists of `item_lists`, cut into pages numbered from 1, for products of any size."""
-    numbered = with_previous(items.select("product_id", *_ITEM_KEY), hot_products, _ITEM_KEY)
-    return summarize(
-        numbered,
-        ["product_id", f"(position - 1) DIV {page_size:d} + 1 AS page_no"],
-        item_count="count(*)",
-        item_keys=_SORTED_ITEM_KEYS,
-    )
+    if page_size < 1:
+        raise ValueError("a page holds at least one item")
+    numbered = with_previous(items, hot_products, _ITEM_KEY)
+    page_no = F.ceil(F.col("position") / page_size)
+    return numbered.groupBy("product_id", page_no.alias("page_no")).agg(*_count_and_list())
 
 
 def draw_pools(sales: DataFrame, items: DataFrame, seed: int) -> DataFrame:
@@ -46,28 +44,33 @@ def draw_pools(sales: DataFrame, items: DataFrame, seed: int) -> DataFrame:
     The draw has two stages, so that an item shared by many producers and many products never
     pairs them all. The first takes a producer's first products in a random order that all
     producers share; these are also among the first of each item, which is all the join needs.
-    The second draws from them in an order of the producer's own. A uniform sample of a uniform
-    sample is uniform.
+    The second draws from them in an order of the producer's own. Nothing is lost by this: a
+    uniform sample of a uniform sample is uniform.
     """
-    shared_order = [draw_priority(seed, "shortlist", "product_id"), "product_id"]
+    shared_order = [Draws(seed, "product_id").priority("shortlist"), "product_id"]
+    own_order = [Draws(seed, "producer_id", "product_id").priority("product"), "product_id"]
+    item_priority = Draws(seed, "producer_id", "product_id", *_ITEM_KEY).priority("item")
+    pool_size = Draws(seed, "producer_id").between(POOL_SIZES, "pool size")
+
     listings = items.select(*_ITEM_KEY, "product_id").dropna().distinct()
     candidates = salted_join(
         sales.select("producer_id", *_ITEM_KEY).dropna().distinct(),
-        top_per_group(listings, _ITEM_KEY, shared_order, _FIRST_STAGE).drop("rank_no"),
+        top_per_group(listings, _ITEM_KEY, shared_order, _FIRST_STAGE),
         find_hot_keys(sales, _ITEM_KEY),
+        "inner",
         spread_by=["producer_id"],
-        how="inner",
     )
-    item_priority = draw_priority(seed, "item", "producer_id", "product_id", *_ITEM_KEY)
-    offers = summarize(
-        candidates,
-        ["producer_id", "product_id"],
-        item=f"min({struct_of([item_priority, *_ITEM_KEY])})",
+    offers = candidates.groupBy("producer_id", "product_id").agg(
+        F.min(F.struct(item_priority, *_ITEM_KEY)).alias("item")
     )
-    shortlists = top_per_group(offers, ["producer_id"], shared_order, _FIRST_STAGE).drop("rank_no")
-    own_order = [draw_priority(seed, "product", "producer_id", "product_id"), "product_id"]
+    shortlists = top_per_group(offers, ["producer_id"], shared_order, _FIRST_STAGE)
     return (
         top_per_group(shortlists, ["producer_id"], own_order, max(POOL_SIZES))
-        .where(f"rank_no <= {draw_between(POOL_SIZES, seed, 'pool size', 'producer_id')}")
-        .selectExpr("producer_id", "product_id", *(f"item.{column}" for column in _ITEM_KEY))
+        .where(F.col("rank_no") <= pool_size)
+        .select("producer_id", "product_id", "item.prod_item_id", "item.prod_item_partition")
     )
+
+
+def _count_and_list() -> tuple[Column, Column]:
+    keys = F.sort_array(F.collect_list(F.struct(*_ITEM_KEY)))
+    return F.count("*").alias("item_count"), keys.alias("item_keys")

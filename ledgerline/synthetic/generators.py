@@ -1,14 +1,27 @@
-"""Generators for the three feeds. The feeds fit together and pass the standard suites."""
+"""Generators for the three feeds. The feeds fit together and pass the standard suites.
 
-from datetime import date, datetime
+Each generator takes the ids to make rows for, so it serves both for a dataset of a chosen size
+and for a stand-in of a real one, which keeps the real volume and skew but no real value.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
-from ledgerline.functions import draw_between, draw_priority, draw_weighted, literal, struct_of
-from ledgerline.operators.frames import summarize
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.functions import Draws, hours
 from ledgerline.operators.skew import find_hot_keys, salted_join
-from ledgerline.schemas import PRODUCT_ITEM, PURCHASE, STARTED, STATUSES, SUBSIDIARIES
-from ledgerline.session import materialize
+from ledgerline.schemas import (
+    EXTRA_INFO,
+    MONEY,
+    PRODUCT_ITEM,
+    PURCHASE,
+    STATUSES,
+    SUBSIDIARIES,
+    TIME,
+    Table,
+)
+from ledgerline.sources.scratch import materialize
 from ledgerline.sources.tables import Feeds
 from ledgerline.synthetic.catalog import draw_pools
 from ledgerline.synthetic.status_flows import expand_status_flows
@@ -17,8 +30,8 @@ from ledgerline.synthetic.status_flows import expand_status_flows
 PARTITIONS = (0, 10)
 PRODUCTS = (1, 20)
 QUANTITIES = (1, 10)
-PRICE_CENTS = (100, 250_000)
-ITEM_TIMES = (datetime(2020, 1, 1), datetime(2023, 1, 1))
+PRICES = (1, 2500)
+ITEM_DAYS = (date(2020, 1, 1), date(2022, 12, 31))
 BUYERS = (1, 999_999)
 ORDER_DAYS = (date(2021, 1, 1), date(2021, 12, 13))
 HOURS_UNTIL_SUBSIDIARY = (0, 120)
@@ -27,104 +40,107 @@ RELEASE_DELAY_WEIGHTS = {0: 80, 1: 10, 2: 5, 3: 2, 4: 2, 5: 1}
 
 # Random items that a producer chooses its pool from: enough to meet five different products.
 _ITEMS_SHOWN_TO_PRODUCER = 32
+_SECONDS_PER_DAY = 86_400
 
 
 def generate_feeds(
     spark: SparkSession, purchases: int, items: int, producers: int, seed: int = 0
 ) -> Feeds:
-    """Three feeds for the given numbers of purchases, items and producers."""
-    catalog = product_items(spark, items, seed)
+    """Three feeds for the given numbers of purchases, items and producers, with ids from 1."""
+    if min(purchases, items, producers) < 1:
+        raise ValueError("there must be at least one purchase, item and producer")
+
+    def ids(count: int, name: str) -> DataFrame:
+        return spark.range(1, count + 1).toDF(name)
+
+    partition = Draws(seed, "prod_item_id").between(PARTITIONS, "item partition")
+    item_keys = ids(items, "prod_item_id").withColumn("prod_item_partition", partition)
+    catalog = product_items(item_keys, seed)
     shown = (
-        spark.range(1, producers + 1)
-        .selectExpr("id", f"explode(sequence(1, {_ITEMS_SHOWN_TO_PRODUCER})) AS turn")
-        .selectExpr("id AS producer_id", f"{_draw_id(items, seed, 'id', 'turn')} AS prod_item_id")
-        .join(catalog.select(*PRODUCT_ITEM.key), "prod_item_id")
-    )
-    orders = spark.range(1, purchases + 1).selectExpr(
-        "id AS purchase_id", f"{_draw_id(producers, seed, 'id')} AS producer_id"
+        ids(producers, "producer_id")
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(_ITEMS_SHOWN_TO_PRODUCER))))
+        .withColumn("prod_item_id", Draws(seed, "producer_id", "turn").between((1, items), "shown"))
+        .withColumn("prod_item_partition", partition)
     )
+    seller = Draws(seed, "purchase_id").between((1, producers), "producer")
+    orders = ids(purchases, "purchase_id").withColumn("producer_id", seller)
     events = purchase_events(orders, draw_pools(shown, catalog, seed), catalog, seed)
-    return Feeds(events, catalog, extra_info(events, seed))
-
-
-def product_items(spark: SparkSession, count: int, seed: int) -> DataFrame:
-    """One event for each of `count` items, with ids from 1."""
-
-    def draw(bounds: tuple[int, int], purpose: str) -> str:
-        return draw_between(bounds, seed, purpose, "id")
-
-    first, last = ITEM_TIMES
-    seconds = draw((0, int((last - first).total_seconds())), "item time")
-    events = spark.range(1, count + 1).selectExpr(
-        "id AS prod_item_id",
-        f"bigint({draw(PARTITIONS, 'item partition')}) AS prod_item_partition",
-        f"bigint({draw(PRODUCTS, 'product')}) AS product_id",
-        f"{draw(QUANTITIES, 'quantity')} AS item_quantity",
-        f"CAST({draw(PRICE_CENTS, 'price')} * 0.01 AS DECIMAL(18, 2)) AS purchase_value",
-        f"{literal(first)} + make_dt_interval(0, 0, 0, {seconds}) AS transaction_datetime",
+    return Feeds(events, catalog, extra_info(orders, seed))
+
+
+def product_items(item_keys: DataFrame, seed: int) -> DataFrame:
+    """One event for each distinct item key, with a product, a quantity, a price and a time."""
+    draws = Draws(seed, *PRODUCT_ITEM.key)
+    cheapest, dearest = PRICES
+    cents = draws.between((100 * cheapest, 100 * dearest), "price")
+    events = item_keys.withColumns(
+        {
+            "product_id": draws.between(PRODUCTS, "product"),
+            "item_quantity": draws.between(QUANTITIES, "quantity").cast("int"),
+            "purchase_value": (cents / 100).cast(MONEY),
+            "transaction_datetime": _moment(draws, ITEM_DAYS),
+        }
     )
-    return _booked_the_same_day(events)
+    return _booked_the_same_day(events, PRODUCT_ITEM)
 
 
 def purchase_events(orders: DataFrame, pools: DataFrame, items: DataFrame, seed: int) -> DataFrame:
-    """The status events of one made-up purchase per `purchase_id` and `producer_id` in `orders`.
+    """The status events of one purchase per `purchase_id` and `producer_id` in `orders`.
 
     Each buys an item from its producer's pool, at the price and quantity that `items`, one row per
     item, gives. A producer without a pool has nothing to sell, so its orders yield no events.
     """
-
-    def draw(bounds: tuple[int, int], purpose: str) -> str:
-        return draw_between(bounds, seed, purpose, "purchase_id")
-
-    pools = materialize(pools, "pools")
-    prices = items.selectExpr(*PRODUCT_ITEM.key, "purchase_value * item_quantity AS total")
-    priced = salted_join(pools, prices, find_hot_keys(pools, PRODUCT_ITEM.key), ["producer_id"])
-    # A pool has at most five entries.
-    offer = struct_of([*PRODUCT_ITEM.key, "total"])
-    shops = summarize(priced, ["producer_id"], pool=f"sort_array(collect_list({offer}))")
-
-    first_day, last_day = ORDER_DAYS
-    hot = find_hot_keys(orders, ["producer_id"])
-    drawn = salted_join(orders, shops, hot, PURCHASE.key, "inner").selectExpr(
-        "purchase_id",
-        "producer_id",
-        f"bigint({draw(PARTITIONS, 'partition')}) AS purchase_partition",
-        f"bigint({draw(BUYERS, 'buyer')}) AS buyer_id",
-        f"pool[pmod({draw_priority(seed, 'offer', 'purchase_id')}, size(pool))] AS offer",
-        f"{literal(first_day)} + {draw((0, (last_day - first_day).days), 'day')} AS order_date",
-        f"{_draw_one_of(STATUSES, seed, 'status')} AS purchase_status",
-        f"int({draw_weighted(RELEASE_DELAY_WEIGHTS, seed, 'delay', 'purchase_id')}) AS delay",
-        f"make_dt_interval(0, 0, {draw((0, 24 * 60 - 1), 'minute')}) AS time_of_day",
-    )
-    purchases = drawn.selectExpr(
-        "*",
-        *(f"offer.{column}" for column in PRODUCT_ITEM.key),
-        "try_cast(offer.total AS DECIMAL(18, 2)) AS purchase_total_value",
-        "order_date + delay AS release_date",
-        "CAST(order_date AS TIMESTAMP_NTZ) + time_of_day AS transaction_datetime",
+    draws = Draws(seed, "purchase_id")
+    big_sellers = find_hot_keys(orders, ["producer_id"])
+    order_date = F.to_date(_moment(draws, ORDER_DAYS))
+    release_delay = draws.weighted(RELEASE_DELAY_WEIGHTS, "release delay")
+    purchases = (
+        salted_join(orders, _shops(pools, items), big_sellers, "inner", spread_by=PURCHASE.key)
+        .withColumns(
+            {
+                "purchase_partition": draws.between(PARTITIONS, "partition"),
+                "buyer_id": draws.between(BUYERS, "buyer"),
+                "offer": draws.element(F.col("offers"), "offer"),
+                "order_date": order_date,
+                "release_date": F.date_add(order_date, release_delay),
+                "purchase_status": draws.element(F.lit(list(STATUSES)), "status"),
+                "transaction_datetime": _moment(draws, ORDER_DAYS),
+            }
+        )
+        .select("*", "offer.*")
     )
     return expand_status_flows(purchases, seed).drop("step")
 
 
-def extra_info(events: DataFrame, seed: int) -> DataFrame:
-    """One subsidiary event for every started purchase, following it by up to five days."""
-    hours = draw_between(HOURS_UNTIL_SUBSIDIARY, seed, "subsidiary delay", "purchase_id")
-    subsidiaries = events.where(f"purchase_status = {literal(STARTED)}").selectExpr(
-        "purchase_id",
-        "purchase_partition",
-        f"{_draw_one_of(SUBSIDIARIES, seed, 'subsidiary')} AS subsidiary",
-        f"transaction_datetime + make_dt_interval(0, {hours}) AS transaction_datetime",
+def extra_info(orders: DataFrame, seed: int) -> DataFrame:
+    """One subsidiary event per `purchase_id`, up to five days after its generated purchase."""
+    draws = Draws(seed, "purchase_id")
+    wait = hours(draws.between(HOURS_UNTIL_SUBSIDIARY, "subsidiary delay"))
+    events = orders.withColumns(
+        {
+            "purchase_partition": draws.between(PARTITIONS, "partition"),
+            "subsidiary": draws.element(F.lit(list(SUBSIDIARIES)), "subsidiary"),
+            "transaction_datetime": _moment(draws, ORDER_DAYS) + wait,
+        }
     )
-    return _booked_the_same_day(subsidiaries)
+    return _booked_the_same_day(events, EXTRA_INFO)
 
 
-def _draw_id(count: int, seed: int, *key: str) -> str:
-    return f"1 + pmod({draw_priority(seed, 'id', *key)}, {literal(count)})"
+def _shops(pools: DataFrame, items: DataFrame) -> DataFrame:
+    """Each producer's `offers`: the items of its pool, at most five, with what they cost."""
+    pools = materialize(pools, "pools")
+    cost = (F.col("purchase_value") * F.col("item_quantity")).cast(MONEY)
+    offer = F.struct(*PRODUCT_ITEM.key, cost.alias("purchase_total_value"))
+    popular = find_hot_keys(pools, PRODUCT_ITEM.key)
+    priced = salted_join(pools.drop("product_id"), items, popular, "inner", spread_by=["producer_id"])
+    return priced.groupBy("producer_id").agg(F.sort_array(F.collect_list(offer)).alias("offers"))
 
 
-def _draw_one_of(values: tuple[str, ...], seed: int, purpose: str) -> str:
-    return draw_weighted(dict.fromkeys(values, 1), seed, purpose, "purchase_id")
+def _moment(draws: Draws, days: tuple[date, date]) -> Column:
+    first, last = days
+    second = draws.between((0, ((last - first).days + 1) * _SECONDS_PER_DAY - 1), "moment")
+    return F.lit(first).cast(TIME) + F.make_dt_interval(secs=second)
 
 
-def _booked_the_same_day(events: DataFrame) -> DataFrame:
-    return events.selectExpr("*", "CAST(transaction_datetime AS DATE) AS transaction_date")
+def _booked_the_same_day(events: DataFrame, feed: Table) -> DataFrame:
+    return feed.conform(events.withColumn("transaction_date", F.to_date("transaction_datetime")))

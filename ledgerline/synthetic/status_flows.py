@@ -1,24 +1,23 @@
 """Spelling out the status events that lead to a purchase's final status."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerline.functions import draw_between, is_one_of, literal, struct_of
-from ledgerline.operators.frames import summarize
+from ledgerline.functions import Draws, hours
 from ledgerline.schemas import PAID_STATUSES, PURCHASE, STATUS_FLOWS
 
+# The least and the greatest number of hours from one status to the next.
 HOURS_BETWEEN_STEPS = (12, 72)
 
 
 def final_states(events: DataFrame) -> DataFrame:
     """Each purchase's latest values, dated at the time of its first event."""
-    purchases = summarize(
-        events,
-        PURCHASE.key,
-        latest=f"max({struct_of(PURCHASE.event_order)})",
-        transaction_datetime="min(transaction_datetime)",
+    newest = F.max(F.struct(*PURCHASE.order_deciding(PURCHASE.attributes)))
+    return (
+        events.groupBy("purchase_id")
+        .agg(newest.withField("transaction_datetime", F.min("transaction_datetime")).alias("state"))
+        .select("purchase_id", "state.*")
     )
-    values = (f"latest.{column}" for column in PURCHASE.attributes)
-    return purchases.selectExpr(*PURCHASE.key, *values, "transaction_datetime")
 
 
 def expand_status_flows(purchases: DataFrame, seed: int) -> DataFrame:
@@ -27,26 +26,23 @@ def expand_status_flows(purchases: DataFrame, seed: int) -> DataFrame:
     Step 0 happens at the purchase's time and each further one 12 to 72 hours after the last. Only
     paid steps carry the release date. A purchase with an unknown status has no flow and no events.
     """
-    flows = " ".join(
-        f"WHEN {literal(flow[-1])} THEN array({', '.join(map(literal, flow))})"
-        for flow in STATUS_FLOWS
+    final_status, step, status = F.col("purchase_status"), F.col("step"), F.col("status")
+    flow = F.coalesce(*(F.when(final_status == f[-1], F.lit(list(f))) for f in STATUS_FLOWS))
+    draws = Draws(seed, "purchase_id")
+    waited = sum(
+        F.when(step >= number, draws.between(HOURS_BETWEEN_STEPS, f"step {number}")).otherwise(0)
+        for number in range(1, max(map(len, STATUS_FLOWS)))
     )
-    hours = " + ".join(
-        f"IF(step < {n}, 0, {draw_between(HOURS_BETWEEN_STEPS, seed, f'step {n}', 'purchase_id')})"
-        for n in range(1, max(map(len, STATUS_FLOWS)))
-    )
-    happened = f"transaction_datetime + make_dt_interval(0, {hours})"
-    per_step = {
-        "release_date": f"IF({is_one_of('status', PAID_STATUSES)}, release_date, NULL)",
-        "purchase_status": "status",
-        "transaction_datetime": happened,
-        "transaction_date": f"CAST({happened} AS DATE)",
-    }
-    steps = purchases.selectExpr(
-        "*", f"posexplode(CASE purchase_status {flows} END) AS (step, status)"
-    )
-    return steps.selectExpr(
-        "purchase_id",
-        "step",
-        *(f"{per_step.get(name, name)} AS {name}" for name in PURCHASE.columns[1:]),
+    happened = F.col("transaction_datetime") + hours(waited)
+    return (
+        purchases.select("*", F.posexplode(flow).alias("step", "status"))
+        .withColumns(
+            {
+                "release_date": F.when(status.isin(*PAID_STATUSES), F.col("release_date")),
+                "purchase_status": status,
+                "transaction_datetime": happened,
+                "transaction_date": F.to_date(happened),
+            }
+        )
+        .select("purchase_id", "step", *PURCHASE.columns_except("purchase_id"))
     )
