@@ -98,7 +98,8 @@ def _unmatched(key: tuple[str, ...], sides: dict[str, DataFrame]) -> DataFrame:
     """
     key_names = ["key_id", "key_partition"]
     tagged = union_all(
-        rows.select(*key, F.lit(problem)).toDF(*key_names, "side") for problem, rows in sides.items()
+        rows.select(*key, F.lit(problem)).toDF(*key_names, "side")
+        for problem, rows in sides.items()
     )
     counts = (F.count_if(F.col("side") == problem).alias(problem) for problem in sides)
     return (

@@ -75,35 +75,36 @@ def change_log(history: DataFrame) -> DataFrame:
 def reconcile(states: DataFrame, history: DataFrame) -> DataFrame:
     """Count the purchases by how their current versions compare with their state in the feeds.
 
-    Both sides go into one aggregation per purchase, and a column differs if it has more than one
-    value there. Unlike a join, this stays small for a purchase with many current versions.
+    A damaged history can hold many current versions of a purchase. They shrink to one row before
+    the join: a value of each column, and whether the versions disagree about it among themselves.
     """
-    rows = F.count("*")
-
-    def name_if_differing(column: str) -> Column:
-        partly_null = F.count(column).between(1, rows - 1)
-        return F.when(partly_null | (F.min(column) != F.max(column)), column)
-
-    compared = ["purchase_id", *BUSINESS_COLUMNS]
-    per_purchase = (
-        states.select(*compared, F.lit(True).alias("from_feed"))
-        .union(history.where("is_current = true").select(*compared, F.lit(False)))
-        .groupBy("purchase_id")
-        .agg(
-            F.bool_and("from_feed").alias("only_feed"),
-            (~F.bool_or("from_feed")).alias("only_history"),
-            F.concat_ws(",", *map(name_if_differing, BUSINESS_COLUMNS)).alias("differing"),
-        )
+    all_but_one = F.count("*") - 1
+    summaries, differences = [], []
+    for column in BUSINESS_COLUMNS:
+        mixed = (F.min(column) != F.max(column)) | F.count(column).between(1, all_but_one)
+        summaries += [F.min(column).alias(f"stored_{column}"), mixed.alias(f"mixed_{column}")]
+        differs = F.col(f"mixed_{column}") | ~F.equal_null(f"stored_{column}", column)
+        differences.append(F.when(differs, column))
+    stored = (
+        history.where("is_current = true")
+        .groupBy(F.col("purchase_id").alias("stored_id"))
+        .agg(*summaries)
     )
+
+    on_both_sides = F.col("purchase_id") == F.col("stored_id")
+    differing = F.when(on_both_sides, F.concat_ws(",", *differences)).otherwise("")
     verdict = (
-        F.when(F.col("only_feed"), "ONLY_FEED")
-        .when(F.col("only_history"), "ONLY_HISTORY")
-        .when(F.col("differing") == "", "EQUAL")
+        F.when(F.isnull("stored_id"), "ONLY_FEED")
+        .when(F.isnull("purchase_id"), "ONLY_HISTORY")
+        .when(F.col("differing_columns") == "", "EQUAL")
         .otherwise("DIFFERENT")
     )
-    differing = F.when(F.col("only_history"), "").otherwise(F.col("differing"))
-    groups = per_purchase.groupBy(verdict.alias("verdict"), differing.alias("differing_columns"))
-    return groups.agg(rows.alias("purchase_count"))
+    return (
+        states.join(stored, on_both_sides, "full")
+        .withColumn("differing_columns", differing)
+        .groupBy(verdict.alias("verdict"), "differing_columns")
+        .agg(F.count("*").alias("purchase_count"))
+    )
 
 
 def _with_predecessors(history: DataFrame) -> DataFrame:

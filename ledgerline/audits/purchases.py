@@ -11,6 +11,7 @@ from ledgerline.operators.ranking import earliest
 from ledgerline.operators.sequence import asof_join, with_previous
 from ledgerline.operators.skew import find_hot_keys, salted_join
 from ledgerline.schemas import PAID_STATUSES, PRODUCT_ITEM, PURCHASE, STATUS_FLOWS, STATUSES, TOTAL
+from ledgerline.sources.scratch import materialize
 
 ALLOWED_TRANSITIONS = sorted({step for flow in STATUS_FLOWS for step in pairwise(flow)})
 
@@ -23,8 +24,16 @@ def transitions(events: DataFrame) -> DataFrame:
     order = PURCHASE.order_deciding(["purchase_status"])
     status, previous = F.col("purchase_status"), F.col("previous")
     ordered = with_previous(events.where(status.isNotNull()), hot, order)
-    entries = ordered.where(~status.eqNullSafe(previous.purchase_status))
-    steps = with_previous(entries, hot, order).where(previous.isNotNull())
+    entry = ["event_no", "transaction_datetime", "purchase_status"]
+    entries = (
+        ordered.where(~status.eqNullSafe(previous.purchase_status))
+        .withColumnRenamed("position", "event_no")
+        .select("purchase_id", *entry)
+    )
+    if hot:
+        # The second pass reads its input twice, once for the hot purchases and once for the rest.
+        entries = materialize(entries, "status-entries")
+    steps = with_previous(entries, hot, entry).where(previous.isNotNull())
 
     # Summed as decimals, so that the mean does not depend on the order of the rows.
     seconds = (F.col("transaction_datetime") - previous.transaction_datetime).cast("decimal(20, 6)")

@@ -18,7 +18,7 @@ from ledgerline.history.table import HistoryTable
 from ledgerline.quality.results import ResultStore, ValidationError
 from ledgerline.quality.rules import read_suites
 from ledgerline.schemas import HISTORY, Table
-from ledgerline.sources.tables import Feeds
+from ledgerline.sources.tables import Feeds, has_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +47,9 @@ class RunReport:
     merged: list[date] = field(default_factory=list)
     failures: list[ValidationError] = field(default_factory=list)
 
-    @property
-    def success(self) -> bool:
-        return not self.failures
-
-    def add_failure(self, failure: ValidationError) -> None:
-        log.error("%s", failure)
-        self.failures.append(failure)
+    def raise_on_failure(self) -> None:
+        if self.failures:
+            raise self.failures[-1]
 
 
 class DailyJob:
@@ -66,6 +62,11 @@ class DailyJob:
         self.results = ResultStore(spark, out_dir)
         self.suites = read_suites(spark, data_dir)
 
+    def adopt_stored_history(self, last_run: date | None = None) -> None:
+        """Let the first run continue the data folder's Parquet history, if it has one."""
+        if has_table(self.spark, self.data_dir, HISTORY):
+            self.history.adopt(table_path(self.data_dir, HISTORY), last_run)
+
     def validate_feeds(self) -> Feeds:
         """Return the feeds if all pass; otherwise raise an error that names every failing one.
 
@@ -85,19 +86,18 @@ class DailyJob:
 
     def run(self, run_dates: Iterable[date]) -> RunReport:
         """Run the dates in order. The feeds are judged as a whole, so they are validated once."""
-        report = RunReport()
         try:
             feeds = self.validate_feeds()
         except ValidationError as failure:
-            report.add_failure(failure)
-            return report
+            return RunReport(failures=[failure])
+        report = RunReport()
         for run_date in run_dates:
             self.merge(feeds, run_date)
             report.merged.append(run_date)
             try:
                 self.validate_history()
             except ValidationError as failure:
-                report.add_failure(failure)
+                report.failures.append(failure)
         return report
 
     def run_scheduled(self, schedule_dates: Iterable[date], retry: RetryPolicy) -> RunReport:
@@ -119,7 +119,7 @@ class DailyJob:
                 report.merged.append(run_date)
                 retry.run(self.validate_history)
             except ValidationError as failure:
-                report.add_failure(failure)
+                report.failures.append(failure)
         return report
 
     def _require_valid(self, tables: Iterable[tuple[Table, DataFrame]]) -> None:

@@ -36,11 +36,11 @@ RunDates = Collection[date] | None
 def rebuild_history(feeds: Feeds, run_dates: RunDates = None) -> DataFrame:
     """All versions of all purchases, as if the job had run on each of `run_dates`."""
     purchases = _periods(feeds.purchases, PURCHASE, run_dates)
-    subsidiaries = _periods(feeds.extra_info, EXTRA_INFO, run_dates)
+    extra_info = _periods(feeds.extra_info, EXTRA_INFO, run_dates)
     items = entity_history(feeds.items, PRODUCT_ITEM, run_dates)
     item_join = partial(join_items, hot=find_hot_keys(feeds.purchases, PRODUCT_ITEM.key))
 
-    states = overlay(purchases, subsidiaries, EXTRA_INFO.key, EXTRA_INFO.attributes, join_extra_info)
+    states = overlay(purchases, extra_info, EXTRA_INFO.key, EXTRA_INFO.attributes, join_extra_info)
     states = overlay(states, items, PRODUCT_ITEM.key, PRODUCT_ITEM.attributes, item_join)
     return chain_versions(states, PURCHASE.key, BUSINESS_COLUMNS).select(*VERSION_COLUMNS)
 

@@ -9,7 +9,7 @@ from ledgerline.functions import fingerprint
 from ledgerline.operators import scd2
 from ledgerline.schemas import BUSINESS_COLUMNS, HISTORY, PURCHASE, Table
 from ledgerline.sources.store import Store
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import has_table, read_table
 
 # Runs replace the current versions but only add to the closed ones, so they cannot alter the past.
 _CURRENT = Table("current", HISTORY.schema)
@@ -86,6 +86,10 @@ class HistoryTable:
         return Store(self.spark, self.root)
 
 
+def has_history(spark: SparkSession, data_dir: str) -> bool:
+    return HistoryTable(spark, data_dir).exists() or has_table(spark, data_dir, HISTORY)
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a data folder: the one that runs maintain there, else the Parquet table."""
     maintained = HistoryTable(spark, data_dir)

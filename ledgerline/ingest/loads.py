@@ -29,8 +29,9 @@ def load_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 def append_new_events(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Append each landed event that the store's feed lacks, once, and return the appended rows."""
+    feed = layout.feed
     incoming = sort_lines(store, _unseen_lines(store, lines, layout), layout)
-    appended = store.append(layout.feed, unseen_events(incoming, store.read(layout.feed)))
+    appended = store.append(feed, unseen_events(incoming, store.read(feed), feed.key[0]))
     store.commit()
     return appended
 

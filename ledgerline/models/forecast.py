@@ -29,10 +29,10 @@ def forecast(purchases: DataFrame, first_day: date, horizon_days: int) -> DataFr
     if not 0 < horizon_days <= _YEAR_DAYS:
         raise ValueError(f"the horizon must be 1 to {_YEAR_DAYS} days")
     # A row without a day gives a subsidiary a forecast, of zero, even if it never sold anything.
-    subsidiaries = small_frame(purchases.sparkSession, zip(SUBSIDIARIES), schema_of(subsidiary=TEXT))
+    blanks = small_frame(purchases.sparkSession, zip(SUBSIDIARIES), schema_of(subsidiary=TEXT))
     level = _daily_mean(-_LEVEL_DAYS, _LEVEL_DAYS)
     fitted = (
-        union_all([_daily_sales(purchases, first_day), subsidiaries])
+        union_all([_daily_sales(purchases, first_day), blanks])
         .groupBy("subsidiary")
         .agg(
             (level * _time_of_year(level, horizon_days)).alias("daily_gmv"),

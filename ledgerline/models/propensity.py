@@ -28,6 +28,7 @@ _PRODUCER_COUNTS = Table(
     "producer_counts", schema_of(producer_id=LONG, hits=ArrayType(LONG), misses=ArrayType(LONG))
 )
 _REGRESSION = "regression"
+_FEATURE_COUNT = 3
 # Further digits would only show in which order the tasks added up their gradients.
 _DIGITS = 6
 
@@ -61,10 +62,7 @@ class PropensityModel:
         (base_rate,) = training.agg((F.count_if(label) + 1) / (F.count("*") + 2)).first()
         prior = Prior(prior_cases * base_rate, prior_cases * (1 - base_rate))
 
-        examples = _with_features(training, counts, prior, fold).select(label.cast("int"), "features")
-        # One neutral example per class keeps the fit defined if a class, or all data, is missing.
-        neutral = store.spark.range(2, numPartitions=1).select("id", array_to_vector(F.lit([0.0] * 3)))
-        regression = LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples.union(neutral))
+        regression = _fit_regression(_with_features(training, counts, prior, fold))
 
         store.clear(_REGRESSION)
         regression.save(store.new_folder(_REGRESSION))
@@ -112,6 +110,14 @@ def _with_features(cases: DataFrame, counts: DataFrame, prior: Prior, fold: Colu
     return counted.withColumn("features", array_to_vector(features))
 
 
+def _fit_regression(featured: DataFrame) -> LogisticRegressionModel:
+    examples = featured.select(F.col("label").cast("int"), "features")
+    # One neutral example per class keeps the fit defined if a class, or all data, is missing.
+    zeros = array_to_vector(F.lit([0.0] * _FEATURE_COUNT))
+    neutral = featured.sparkSession.range(2, numPartitions=1).select("id", zeros)
+    return LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples.union(neutral))
+
+
 def _quality(labelled: DataFrame) -> dict[str, float | None]:
     judged = labelled.select("chance", F.col("label").cast("double"))
     quality = judged.agg(

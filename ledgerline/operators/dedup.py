@@ -9,13 +9,17 @@ from ledgerline.operators.sequence import with_previous
 from ledgerline.operators.skew import find_hot_keys
 from ledgerline.schemas import DAY, Table, schema_of
 
+# The ids of up to this many incoming events, 4 MB, are broadcast.
+MAX_BROADCAST_IDS = 500_000
 
-def unseen_events(incoming: DataFrame, known: DataFrame) -> DataFrame:
+
+def unseen_events(incoming: DataFrame, known: DataFrame, entity_id: str) -> DataFrame:
     """Each distinct incoming event once, unless an equal one is `known`; nulls are equal.
 
-    Both sides go into one aggregation, which folds any number of copies before the shuffle.
+    Both sides go into one aggregation, which folds any number of copies before the shuffle. The
+    columns `entity_id` and `transaction_datetime` must not be null.
     """
-    comparable = _on_the_days_of(incoming, known)
+    comparable = _possible_twins(incoming, known, entity_id)
     return (
         incoming.withColumn("_known", F.lit(False))
         .unionByName(comparable.withColumn("_known", F.lit(True)))
@@ -32,18 +36,20 @@ def changing_events(events: DataFrame, feed: Table) -> DataFrame:
     return ordered.where(differs_from("previous", feed.attributes)).select(*feed.columns)
 
 
-def _on_the_days_of(incoming: DataFrame, known: DataFrame) -> DataFrame:
-    """The known events of the days that the incoming ones happened on.
+def _possible_twins(incoming: DataFrame, known: DataFrame, entity_id: str) -> DataFrame:
+    """Narrow `known`, without a shuffle, to events that may equal an incoming one.
 
-    The range of these days reaches the scan, so a load does not read the distant past.
+    The range of the incoming days reaches the scan, so a load does not read the distant past.
+    Within it, a small load keeps the events of its entities and a large one those of its days.
     """
     happened = F.col("transaction_datetime")
-    # At most one row per calendar day.
-    days = sorted(incoming.select(F.to_date(happened).alias("day")).distinct().collect())
-    if not days:
+    # At most one entry per calendar day.
+    events_per_day = dict(incoming.groupBy(F.to_date(happened)).count().collect())
+    if not events_per_day:
         return known.limit(0)
-    first, last = F.lit(days[0].day), F.lit(days[-1].day)
-    calendar = small_frame(known.sparkSession, days, schema_of(_day=DAY))
-    return known.where((happened >= first) & (happened < last + 1)).join(
-        F.broadcast(calendar), F.to_date(happened) == F.col("_day"), "left_semi"
-    )
+    first, last = F.lit(min(events_per_day)), F.lit(max(events_per_day))
+    in_range = known.where((happened >= first) & (happened < last + 1))
+    if sum(events_per_day.values()) <= MAX_BROADCAST_IDS:
+        return in_range.join(F.broadcast(incoming.select(entity_id)), entity_id, "left_semi")
+    days = small_frame(known.sparkSession, zip(events_per_day), schema_of(_day=DAY))
+    return in_range.join(F.broadcast(days), F.to_date(happened) == F.col("_day"), "left_semi")

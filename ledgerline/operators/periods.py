@@ -69,7 +69,7 @@ def overlay(
         F.col("valid_to").alias("_to"),
         F.lag("valid_from").over(in_order).isNull().alias("_is_first"),
     )
-    overlaps = F.expr("(valid_to IS NULL OR _from < valid_to) AND (_to IS NULL OR valid_from < _to)")
+    overlaps = F.expr("coalesce(_from < valid_to, true) AND coalesce(valid_from < _to, true)")
     # A period that begins before the lookup's first one gets an extra piece for the wait.
     waits = F.expr("_is_first AND valid_from < _from")
     pieces = F.when(waits, F.lit([False, True])).otherwise(F.lit([True]))

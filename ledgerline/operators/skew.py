@@ -51,14 +51,14 @@ class HotKeys:
         return join_on(rows, F.broadcast(self.parts), self.key, how, null_safe=True)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], threshold: int | None = None) -> HotKeys:
-    """Estimate which values of `key`, null included, have more than `threshold` rows.
+def find_hot_keys(rows: DataFrame, key: Sequence[str], at_most: float = math.inf) -> HotKeys:
+    """Estimate which values of `key`, null included, have too many rows.
 
-    The threshold defaults to the setting `spark.ledgerline.hotKeyRows`. The probe is one job that
-    reads only the key columns, so pass the rows that are closest to the scan.
+    The threshold is the setting `spark.ledgerline.hotKeyRows`, or `at_most` if that is lower. The
+    probe is one job that reads only the key columns, so pass the rows closest to the scan.
     """
     spark = rows.sparkSession
-    threshold = threshold or int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = min(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))), at_most)
     if _estimated_bytes(rows) < threshold * _BYTES_PER_ROW:
         return HotKeys(tuple(key))
 

@@ -13,10 +13,10 @@ from ledgerline.history.table import BrokenHistoryError, HistoryTable, read_hist
 from ledgerline.plans import defaults
 from ledgerline.reports.gmv import daily_gmv, publish_current_view
 from ledgerline.reports.time_travel import gmv_across_builds
-from ledgerline.schemas import HISTORY, PRODUCT_ITEM, RUN_REQUEST
+from ledgerline.schemas import PRODUCT_ITEM, RUN_REQUEST
 from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.store import publish
-from ledgerline.sources.tables import Feeds, read_table, table_path
+from ledgerline.sources.tables import Feeds, read_table
 
 
 def gmv_history_daily_run(
@@ -32,7 +32,7 @@ def gmv_history_daily_run(
     If a feed fails its suite, nothing is merged and the history comes back as it was.
     """
     job = DailyJob(spark, data_dir, out_dir or scratch_dir(spark, "daily-run"))
-    job.history.adopt(table_path(data_dir, HISTORY), last_stored_run)
+    job.adopt_stored_history(last_stored_run)
     job.run([run_date])
     return job.history.read().drop("row_hash")
 
@@ -47,7 +47,7 @@ def gmv_history_scheduled_runs(
 ) -> DataFrame:
     """Catch up on schedule dates: each runs the day before it, and failed tasks retry at once."""
     job = DailyJob(spark, data_dir, out_dir or scratch_dir(spark, "scheduled-runs"))
-    job.history.adopt(table_path(data_dir, HISTORY), last_stored_run)
+    job.adopt_stored_history(last_stored_run)
     job.run_scheduled(schedule_dates, RetryPolicy(delay=timedelta()))
     return job.history.read().drop("row_hash")
 

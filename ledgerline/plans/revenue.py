@@ -14,6 +14,7 @@ from ledgerline.plans import defaults
 from ledgerline.reports import gmv, rankings
 from ledgerline.reports.refresh import DailyGmvTable
 from ledgerline.reports.stored_sql import GMV_AS_THE_FEED_STOOD, run_stored_report
+from ledgerline.reports.top_products import find_wide_items, top_products
 from ledgerline.schemas import PAYMENT_COLUMNS, PRODUCT_ITEM, PURCHASE
 from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.tables import read_latest, read_table
@@ -92,7 +93,8 @@ def top_products_per_producer(spark: SparkSession, data_dir: str, *, n: int = 2)
     """Each producer's best products on the feeds as they are, where every pair of events counts."""
     purchases = read_table(spark, data_dir, PURCHASE)
     items = read_table(spark, data_dir, PRODUCT_ITEM)
-    ranked = rankings.top_products(purchases, items, find_hot_keys(purchases, PRODUCT_ITEM.key), n)
+    best_sellers = find_hot_keys(purchases, PRODUCT_ITEM.key)
+    ranked = top_products(purchases, items, n, best_sellers, find_wide_items(items))
     return ranked.orderBy(F.asc_nulls_last("producer_id"), "rank_no").drop("rank_no")
 
 
@@ -102,7 +104,7 @@ def top_products_latest_state(spark: SparkSession, data_dir: str, *, n: int = 2)
     columns = ["producer_id", *PRODUCT_ITEM.key, *PAYMENT_COLUMNS]
     purchases = latest_events(events, PURCHASE, columns)
     items = read_latest(spark, data_dir, PRODUCT_ITEM, ["product_id"])
-    return rankings.top_products(purchases, items, find_hot_keys(events, PRODUCT_ITEM.key), n)
+    return top_products(purchases, items, n, find_hot_keys(events, PRODUCT_ITEM.key))
 
 
 def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,15 @@
 """Validation of tables, days and rows. A failed rule is a row of the result, not an error."""
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ledgerline.history.table import read_history
 from ledgerline.operators.frames import small_frame, union_all
+from ledgerline.quality.checks import read_checks
 from ledgerline.quality.evaluation import Check, evaluate, most_frequent_offenders
 from ledgerline.quality.quarantine import quarantine
 from ledgerline.quality.results import ResultStore
-from ledgerline.quality.rules import Suite, read_suites
+from ledgerline.quality.rules import read_suites
 from ledgerline.quality.standard_suites import STANDARD_SUITES
 from ledgerline.schemas import (
     EXTRA_INFO,
@@ -29,7 +27,6 @@ from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import read_table
 
-_FEED_NAMES = [feed.name for feed in FEEDS]
 _COUNTS = ("checked_count", "unexpected_count")
 _GATE = schema_of(
     table_name=TEXT, rule_count=LONG, failed_rule_ids=ArrayType(LONG), success=FLAG, gate_open=FLAG
@@ -77,14 +74,15 @@ def checkpoint_all_tables(
     The suites are those of the rule table, or with `standard` those that ship with the library.
     """
     suites = STANDARD_SUITES if standard else read_suites(spark, data_dir)
+    chosen = [suites[table]] if table else suites.values()
     results = _result_store(spark, out_dir)
-    run = results.validate(_checks(spark, data_dir, suites, [table] if table else suites))
+    run = results.validate(read_checks(spark, data_dir, chosen))
     return results.read(run).drop("run_name")
 
 
 def source_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Whether a merge may start: each feed's verdict, and `gate_open` if all three pass."""
-    checks = _checks(spark, data_dir, read_suites(spark, data_dir), _FEED_NAMES)
+    checks = _feed_checks(spark, data_dir)
     run = _result_store(spark, out_dir).validate(checks)
     verdicts = []
     for name, outcomes in run.outcomes.items():
@@ -95,7 +93,7 @@ def source_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
 
 def validation_by_booking_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed suites on each day's rows alone, to find bad days that a whole table hides."""
-    checks = _checks(spark, data_dir, read_suites(spark, data_dir), _FEED_NAMES)
+    checks = _feed_checks(spark, data_dir)
     outcomes = union_all(evaluate(suite, rows, by=["transaction_date"]) for suite, rows in checks)
     return outcomes.select("rule_id", "transaction_date", "table_name", *_COUNTS, "success")
 
@@ -103,7 +101,7 @@ def validation_by_booking_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_unexpected_values(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """The values that most often break each range or set rule."""
     suites = read_suites(spark, data_dir)
-    return most_frequent_offenders(_checks(spark, data_dir, suites, suites), n)
+    return most_frequent_offenders(read_checks(spark, data_dir, suites.values()), n)
 
 
 def purchase_quarantine(
@@ -115,16 +113,9 @@ def purchase_quarantine(
     return quarantine(store, suite, read_table(spark, data_dir, PURCHASE))
 
 
-def _checks(
-    spark: SparkSession, data_dir: str, suites: Mapping[str, Suite], names: Iterable[str]
-) -> list[Check]:
-    def rows_of(table: Table) -> DataFrame:
-        is_history = table == HISTORY
-        return read_history(spark, data_dir) if is_history else read_table(spark, data_dir, table)
-
-    if unknown := set(names) - set(suites):
-        raise ValueError(f"no suite for {', '.join(unknown)}; choose from {', '.join(suites)}")
-    return [(suites[name], rows_of(suites[name].table)) for name in names]
+def _feed_checks(spark: SparkSession, data_dir: str) -> list[Check]:
+    suites = read_suites(spark, data_dir)
+    return read_checks(spark, data_dir, [suites[feed.name] for feed in FEEDS])
 
 
 def _result_store(spark: SparkSession, out_dir: str | None) -> ResultStore:

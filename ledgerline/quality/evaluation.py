@@ -107,7 +107,8 @@ def _offending_values(suite: Suite, rows: DataFrame) -> DataFrame:
     for rule_id, rule in suite.rules.items():
         broken = rule.violation(suite.table) if rule.kind in VALUE_KINDS else None
         if broken is not None:
-            offences.append(F.struct(F.lit(rule_id), F.when(broken, rows[rule.column].cast("string"))))
+            text = F.col(rule.column).cast("string")
+            offences.append(F.struct(F.lit(rule_id), F.when(broken, text)))
             offends |= broken
     return (
         rows.where(offends)

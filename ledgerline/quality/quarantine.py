@@ -26,6 +26,6 @@ def quarantine(store: Store, suite: Suite, rows: DataFrame) -> DataFrame:
     judged = rows.withColumn("broken_rule_ids", F.array_compact(ids.cast("array<bigint>")))
     is_broken = F.size("broken_rule_ids") > 0
     store.restore(0)
-    set_aside = store.split(judged, is_broken, quarantined_rows(suite.table), clean_rows(suite.table))
+    found = store.split(judged, is_broken, quarantined_rows(suite.table), clean_rows(suite.table))
     store.commit()
-    return set_aside
+    return found

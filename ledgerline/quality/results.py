@@ -1,10 +1,12 @@
 """Validation runs: their verdict, their stored results and a readable report per table."""
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -14,6 +16,8 @@ from ledgerline.quality.rules import Rule, Suite
 from ledgerline.schemas import FLAG, LONG, TEXT, schema_of
 from ledgerline.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 _STORED_OUTCOME = schema_of(
     rule_id=LONG,
     table_name=TEXT,
@@ -78,15 +82,20 @@ class ResultStore:
         # One row per rule, however large the tables are.
         evaluated = union_all(evaluate(suite, rows) for suite, rows in checks).collect()
 
-        outcomes = {}
+        run = ValidationRun({}, f"{self._root.uri}/{folder}")
         for suite, _ in checks:
             name = suite.table.name
             run_name = f"{started}-{name}"
-            outcomes[name] = [_outcome(r, suite, run_name) for r in evaluated if r.table_name == name]
-            self._root.create_text(f"{folder}/{name}.md", _report(run_name, outcomes[name]))
-        lines = (json.dumps(asdict(outcome)) for found in outcomes.values() for outcome in found)
+            found = [_outcome(row, suite, run_name) for row in evaluated if row.table_name == name]
+            run.outcomes[name] = found
+            self._root.create_text(f"{folder}/{name}.md", _report(run_name, found))
+            if name in run.failed_tables:
+                log.warning("%s failed its suite; see %s/%s.md", name, run.path, name)
+            else:
+                log.info("%s passed its suite", name)
+        lines = (json.dumps(asdict(outcome)) for outcome in chain(*run.outcomes.values()))
         self._root.create_text(f"{folder}/results.json", "\n".join(lines))
-        return ValidationRun(outcomes, f"{self._root.uri}/{folder}")
+        return run
 
     def read(self, run: ValidationRun | None = None) -> DataFrame:
         """The stored results of one run, or of all runs with their `run_id`."""
@@ -95,8 +104,8 @@ class ResultStore:
 
 
 def _outcome(evaluated: Row, suite: Suite, run_name: str) -> Outcome:
-    is_key_check = evaluated.rule_id is None
-    rule = Rule("unique", ",".join(suite.unique_key)) if is_key_check else suite.rules[evaluated.rule_id]
+    key_check = Rule("unique", ",".join(suite.unique_key))
+    rule = suite.rules.get(evaluated.rule_id, key_check)
     return Outcome(
         **evaluated.asDict(), column_name=rule.column, rule_kind=rule.kind, run_name=run_name
     )

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.schemas import FEEDS, HISTORY, LONG, QUALITY_RULE, Table
+from ledgerline.schemas import DAY, FEEDS, HISTORY, LONG, QUALITY_RULE, TIME, Table
 from ledgerline.sources.tables import read_table
 
 ROW_COUNT = "row_count"
@@ -52,7 +52,9 @@ class Rule:
     def bound(self, table: Table) -> Column:
         """`min_value` in the type that it is compared with; null if it cannot be read as such."""
         kind = LONG if self.kind == ROW_COUNT else table.schema[self.column].dataType
-        return F.lit(self.min_value).try_cast(kind.simpleString())
+        # Spark would read words such as "today" too, and the verdict would depend on the clock.
+        is_word = kind in (DAY, TIME) and (self.min_value or "").lstrip()[:1].isalpha()
+        return F.lit(None if is_word else self.min_value).try_cast(kind.simpleString())
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,8 @@ def distinct_buyers(purchases: DataFrame) -> DataFrame:
         .withColumn("year", F.trunc("month", "year"))
         .rollup("year", "month")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyer_count"))
-        .select(grain.alias("grain"), F.coalesce("month", "year").alias("period_start"), "buyer_count")
+        .withColumns({"grain": grain, "period_start": F.coalesce("month", "year")})
+        .select("grain", "period_start", "buyer_count")
     )
 
 
@@ -42,7 +43,8 @@ def value_quantiles(purchases: DataFrame) -> DataFrame:
     sketch = F.kll_sketch_agg_bigint((value * 100).cast("bigint"), _QUANTILE_SKETCH_SIZE)
 
     def quantile(rank: float) -> Column:
-        return (F.kll_sketch_get_quantile_bigint("cents", F.lit(rank)) * Decimal("0.01")).cast(MONEY)
+        cents = F.kll_sketch_get_quantile_bigint("cents", F.lit(rank))
+        return (cents * Decimal("0.01")).cast(MONEY)
 
     return (
         purchases.where(is_paid() & value.isNotNull())

@@ -1,4 +1,4 @@
-"""The best-selling producers and products.
+"""The best-selling producers, and the number of products.
 
 Every row that is passed in counts. Pass whole feeds to rank events as they are, or the latest
 events to count each purchase once.
@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import is_paid, total
-from ledgerline.operators.ranking import top_per_group
-from ledgerline.operators.skew import HotKeys, salted_join
-from ledgerline.schemas import PRODUCT_ITEM
 
 
 def top_producers(purchases: DataFrame, year: int, n: int) -> DataFrame:
@@ -30,28 +27,6 @@ def top_producers(purchases: DataFrame, year: int, n: int) -> DataFrame:
     )
 
 
-def top_products(purchases: DataFrame, items: DataFrame, hot_items: HotKeys, n: int) -> DataFrame:
-    """Each producer's `n` products with the highest paid revenue.
-
-    A purchase counts once for every row of its item. These pairs are never formed: revenue is
-    summed per item and producer, rows are counted per item and product, and the two multiplied.
-    """
-    sales = (
-        purchases.where(is_paid())
-        .groupBy(*PRODUCT_ITEM.key, "producer_id")
-        .agg(F.sum("purchase_total_value").alias("sold"))
-    )
-    listings = items.groupBy(*PRODUCT_ITEM.key, "product_id").agg(F.count("*").alias("listed"))
-    revenue = (
-        salted_join(sales, listings, hot_items, "inner", spread_by=["producer_id"])
-        .groupBy("producer_id", "product_id")
-        .agg(total(F.col("sold") * F.col("listed")).alias("total_revenue"))
-    )
-    best_first = [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("product_id")]
-    ranked = top_per_group(revenue, ["producer_id"], best_first, n)
-    return ranked.select("producer_id", "rank_no", "product_id", "total_revenue")
-
-
 def product_count(items: DataFrame) -> DataFrame:
     """The exact number of different products."""
     return items.agg(F.count_distinct("product_id").alias("product_count"))

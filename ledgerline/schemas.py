@@ -56,7 +56,8 @@ class Table:
 
     def extended(self, name: str | None = None, **columns: T.DataType) -> "Table":
         """This table with further columns, under the same name or a new one."""
-        return Table(name or self.name, T.StructType([*self.schema, *schema_of(**columns)]), self.key)
+        schema = T.StructType([*self.schema, *schema_of(**columns)])
+        return Table(name or self.name, schema, self.key)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns of `rows`, in the declared order."""

@@ -17,7 +17,7 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
     def make(self, name: str) -> None:

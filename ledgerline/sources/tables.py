@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import parse_day
 from ledgerline.operators.ranking import latest_events
 from ledgerline.schemas import FEEDS, Table
+from ledgerline.sources.files import Folder
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -17,6 +18,10 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return Folder(spark, table_path(data_dir, table)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return table.conform(spark.read.schema(table.schema).parquet(table_path(data_dir, table)))
 

@@ -64,7 +64,8 @@ class DistinctPurchaseEvents(StreamJob):
     inputs = (PURCHASE,)
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        store.append(EVENT_LOG, unseen_events(EVENT_LOG.conform(batch), store.read(EVENT_LOG)))
+        new = unseen_events(EVENT_LOG.conform(batch), store.read(EVENT_LOG), "purchase_id")
+        store.append(EVENT_LOG, new)
 
     def result(self) -> DataFrame:
         return self.open_store().read(EVENT_LOG)

@@ -128,11 +128,11 @@ def extra_info(orders: DataFrame, seed: int) -> DataFrame:
 
 def _shops(pools: DataFrame, items: DataFrame) -> DataFrame:
     """Each producer's `offers`: the items of its pool, at most five, with what they cost."""
-    pools = materialize(pools, "pools")
+    pools = materialize(pools.drop("product_id"), "pools")
     cost = (F.col("purchase_value") * F.col("item_quantity")).cast(MONEY)
     offer = F.struct(*PRODUCT_ITEM.key, cost.alias("purchase_total_value"))
     popular = find_hot_keys(pools, PRODUCT_ITEM.key)
-    priced = salted_join(pools.drop("product_id"), items, popular, "inner", spread_by=["producer_id"])
+    priced = salted_join(pools, items, popular, "inner", spread_by=["producer_id"])
     return priced.groupBy("producer_id").agg(F.sort_array(F.collect_list(offer)).alias("offers"))
 
 
