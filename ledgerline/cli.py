@@ -1,7 +1,7 @@
 """The command line: the commands of `ledgerline.commands`, and `query` for any ready-made query.
 
 A function's parameters are its arguments: plain ones are positional and keyword-only ones are
-options. The exit status is 1 if a validation fails or a run is refused, and 2 for wrong usage.
+options. The exit status is 1 if a validation fails or a job cannot run, and 2 for wrong usage.
 """
 
 import inspect
@@ -12,6 +12,7 @@ from datetime import date
 from types import UnionType
 from typing import Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ledgerline.commands import COMMANDS
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     save_to, show_rows = arguments.pop("save_to", None), arguments.pop("show_rows", None)
     try:
         result = function(build_session(), **arguments)
-    except (ValidationError, BackdatedRunError, BrokenHistoryError) as refusal:
+    except (ValidationError, BackdatedRunError, BrokenHistoryError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1
     if save_to:

@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.history.daily_job import DailyJob, RetryPolicy
-from ledgerline.history.table import has_history, read_history
+from ledgerline.history.table import HistoryTable, has_history, read_history
 from ledgerline.ingest.landing import land_files
 from ledgerline.plans.history_jobs import gmv_history_full_rebuild
 from ledgerline.plans.time_travel import purchase_version_trail
@@ -86,10 +86,21 @@ def validate(
     out_dir: str | None = None,
 ) -> None:
     """Check one table or all against the rule table, or the standard suites, and store results."""
+    out_dir = out_dir or data_dir
     suites = STANDARD_SUITES if standard else read_suites(spark, data_dir)
-    chosen = suites.values() if table == "all" else [suites[table]]
-    results = ResultStore(spark, out_dir or data_dir)
-    results.validate(read_checks(spark, data_dir, chosen)).raise_on_failure()
+    chosen = [suite for name, suite in suites.items() if table in (name, "all")]
+    checks = read_checks(spark, data_dir, [suite for suite in chosen if suite.table != HISTORY])
+    history_dir = out_dir if has_history(spark, out_dir) else data_dir
+    # Before the first run there is no history, which is an error only if it was asked for by name.
+    if table == HISTORY.name or (table == "all" and has_history(spark, history_dir)):
+        checks += read_checks(spark, history_dir, [suites[HISTORY.name]])
+    ResultStore(spark, out_dir).validate(checks).raise_on_failure()
+
+
+def stale(spark: SparkSession, data_dir: str) -> None:
+    """Print the folders of the history that earlier runs left behind and that may be deleted."""
+    for folder in HistoryTable(spark, data_dir).stale_folders():
+        print(folder)
 
 
 def trail(spark: SparkSession, data_dir: str, purchase_id: int) -> DataFrame:
@@ -156,4 +167,4 @@ def generate(
     log.info("generated %d purchases in %s", purchases, data_dir)
 
 
-COMMANDS = (run, scheduled, rebuild, validate, trail, sql, land, stream, generate)
+COMMANDS = (run, scheduled, rebuild, validate, stale, trail, sql, land, stream, generate)

@@ -82,6 +82,11 @@ class HistoryTable:
             _file_versions(store, scd2.close_versions(current, opened, PURCHASE.key, run_date))
         store.commit(last_run=run_date.isoformat(), starting_point=starting_point)
 
+    def stale_folders(self) -> list[str]:
+        """The folders that neither readers nor a rerun of the last date still need."""
+        store = self._open()
+        return store.stale_folders(keep=[store.properties.get("starting_point") or 0])
+
     def _open(self) -> Store:
         return Store(self.spark, self.root)
 

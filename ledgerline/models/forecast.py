@@ -1,8 +1,9 @@
-"""A seasonal forecast of daily GMV: recent level x time of year x day of the week.
+"""A forecast of daily GMV as the mean of a recent and a seasonal one, whose errors partly cancel.
 
-The level is the mean of the last twelve weeks. The time-of-year factor is how the weeks ahead
-compared with their own last twelve weeks in earlier years, which captures both growth and peaks
-such as November. The weekday factor comes from the whole last year, where noise has averaged out.
+The recent forecast is each weekday's mean over the last twelve weeks. The seasonal one multiplies
+the level of these weeks by two factors. The time-of-year factor is how the weeks ahead compared
+with their own last twelve weeks in earlier years, which captures both growth and peaks such as
+November. The weekday factor comes from the whole last year, where noise has averaged out.
 
 Days are counted from the first day of the forecast, so the past has negative numbers.
 """
@@ -30,21 +31,27 @@ def forecast(purchases: DataFrame, first_day: date, horizon_days: int) -> DataFr
         raise ValueError(f"the horizon must be 1 to {_YEAR_DAYS} days")
     # A row without a day gives a subsidiary a forecast, of zero, even if it never sold anything.
     blanks = small_frame(purchases.sparkSession, zip(SUBSIDIARIES), schema_of(subsidiary=TEXT))
-    level = _daily_mean(-_LEVEL_DAYS, _LEVEL_DAYS)
-    fitted = (
+    typical_week = (
         union_all([_daily_sales(purchases, first_day), blanks])
         .groupBy("subsidiary")
-        .agg(
-            (level * _time_of_year(level, horizon_days)).alias("daily_gmv"),
-            _weekday_factors().alias("weekday_factors"),
-        )
+        .agg(_week_ahead(horizon_days).alias("week"))
     )
-    weekday_factor = F.get("weekday_factors", F.pmod("day", _WEEK))
     days_ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))
-    return fitted.withColumn("day", days_ahead).select(
+    return typical_week.withColumn("day", days_ahead).select(
         "subsidiary",
         F.date_add(F.lit(first_day), "day").alias("gmv_date"),
-        F.zeroifnull(F.col("daily_gmv") * weekday_factor).alias("gmv_forecast"),
+        F.get("week", F.pmod("day", _WEEK)).alias("gmv_forecast"),
+    )
+
+
+def _week_ahead(horizon_days: int) -> Column:
+    """An aggregate: the array of the forecasts for each weekday, from the first forecast day."""
+    level, last_year = _daily_mean(-_LEVEL_DAYS, _LEVEL_DAYS), _daily_mean(-_YEAR_DAYS, _YEAR_DAYS)
+    growth = F.zeroifnull(F.try_divide(level * _time_of_year(level, horizon_days), last_year))
+    return F.zip_with(
+        _weekday_means(_LEVEL_DAYS),
+        _weekday_means(_YEAR_DAYS),
+        lambda recent, yearly: (recent + yearly * growth) / 2,
     )
 
 
@@ -80,8 +87,6 @@ def _time_of_year(level: Column, horizon_days: int) -> Column:
     return F.try_divide(ahead, behind)
 
 
-def _weekday_factors() -> Column:
-    """An array with each weekday's GMV relative to an average day, from the first forecast day."""
-    weekday, whole_year = F.pmod("day", _WEEK), _daily_mean(-_YEAR_DAYS, _YEAR_DAYS)
-    parts = (_daily_mean(-_YEAR_DAYS, _YEAR_DAYS, weekday == day) for day in range(_WEEK))
-    return F.array(*(F.try_divide(_WEEK * part, whole_year) for part in parts))
+def _weekday_means(days: int) -> Column:
+    weekday = F.pmod("day", _WEEK)
+    return F.array(*(_WEEK * _daily_mean(-days, days, weekday == day) for day in range(_WEEK)))

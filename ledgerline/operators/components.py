@@ -44,6 +44,7 @@ def _label(graph: DataFrame, depth: int, max_edges_in_memory: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("choice", Draws(depth, "choice").priority("leader")).alias("leader"))
     )
+    leaders = materialize(leaders, "leaders")
     hubs = find_hot_keys(graph, ["node"])
     contracted = _lead_and_flip(_lead_and_flip(graph, leaders, hubs), leaders, hubs)
     contracted = materialize(contracted.where("node != neighbour"), "edges")

@@ -23,11 +23,21 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._path(name))
 
+    def names_in(self, name: str) -> list[str]:
+        """The entries of a subfolder, none if it does not exist."""
+        entries = self._fs.listStatus(self._path(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def last_match(self, pattern: str) -> str | None:
         """The file name that sorts last among those matching a wildcard pattern, if any does."""
         matches = self._fs.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number of files in a subfolder and their total size in bytes."""
+        summary = self._fs.getContentSummary(self._path(name))
+        return summary.getFileCount(), summary.getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename `source`, failing rather than replacing an existing `target`."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):

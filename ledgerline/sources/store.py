@@ -7,7 +7,10 @@ and nothing that was committed is ever changed or removed.
 """
 
 import json
+import math
 import uuid
+from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -18,6 +21,10 @@ from ledgerline.sources.files import Folder
 _COMMITS = "commits"
 _DATA = "data"
 
+_GOOD_FILE_BYTES = 128 * 1024 * 1024
+# A side of a split is merged if it has this many times more files than its size calls for.
+MAX_FRAGMENTATION = 32
+
 
 class Store:
     """The tables under `root` as of their last commit, plus this object's uncommitted changes.
@@ -35,7 +42,7 @@ class Store:
 
     def restore(self, version: int) -> None:
         """Continue from what an earlier commit held. Version 0 is the empty store."""
-        commit = json.loads(self._root.read_text(_commit_name(version))) if version else {}
+        commit = self._read_commit(version)
         self._folders: dict[str, list[str]] = commit.get("folders", {})
         self.properties: dict = commit.get("properties", {})
 
@@ -82,8 +89,37 @@ class Store:
         folder = self._fresh_name()
         routed = rows.withColumn("matches", condition.eqNullSafe(True))
         routed.write.partitionBy("matches").parquet(self._path(folder))
-        self._add_if_written(rest.name, f"{folder}/matches=false")
-        return self._read(matching, self._add_if_written(matching.name, f"{folder}/matches=true"))
+        self._add_side(rest, f"{folder}/matches=false")
+        return self._add_side(matching, f"{folder}/matches=true")
+
+    def stale_folders(self, keep: Iterable[int] = ()) -> list[str]:
+        """The data folders that neither the last commit nor those in `keep` list.
+
+        Folders that a writer is preparing for the next commit are never among them.
+        """
+        commits = [self._read_commit(version) for version in (self.version, *keep)]
+        listed = chain.from_iterable(f for c in commits for f in c.get("folders", {}).values())
+        needed = {folder.split("/")[1] for folder in listed if _is_own(folder)}
+        return [
+            self._path(f"{_DATA}/{name}")
+            for name in self._root.names_in(_DATA)
+            if name not in needed and int(name.split("-")[0]) <= self.version
+        ]
+
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(self._root.read_text(_commit_name(version))) if version else {}
+
+    def _add_side(self, table: Table, folder: str) -> DataFrame:
+        """Add one side of a split. A thin side comes as one tiny file per task and is merged."""
+        if not self._root.exists(folder):
+            return self._read(table, [])
+        rows = self._read(table, [folder])
+        files, size = self._root.usage(folder)
+        enough_files = math.ceil(size / _GOOD_FILE_BYTES)
+        if files > MAX_FRAGMENTATION * enough_files:
+            return self.append(table, rows.coalesce(enough_files))
+        self._add(table.name, folder)
+        return rows
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -98,9 +134,6 @@ class Store:
         self._folders.setdefault(name, []).append(folder)
         return folder
 
-    def _add_if_written(self, name: str, folder: str) -> list[str]:
-        return [self._add(name, folder)] if self._root.exists(folder) else []
-
     def _path(self, folder: str) -> str:
         return f"{self._root.uri}/{folder}" if _is_own(folder) else folder
 

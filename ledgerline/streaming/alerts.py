@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import hours
 from ledgerline.operators.ranking import earliest
-from ledgerline.operators.skew import find_hot_keys, salted_join
+from ledgerline.operators.skew import HotKeys, find_hot_keys, salted_join
 from ledgerline.schemas import EXTRA_INFO, FLAG, LONG, PURCHASE, STARTED, TIME, Table, schema_of
 from ledgerline.sources.store import Store
 from ledgerline.sources.upserts import KeyedTable
@@ -51,9 +51,11 @@ class MissingSubsidiaryAlerts(StreamJob):
         newly_named = _FIRST_NAMED.upsert(store, _first_namings(rows_of(batch, EXTRA_INFO)))
         ever_named = _FIRST_NAMED.read(store, among=starts.select("purchase_id").distinct())
 
-        raised = _judge(starts, ever_named).where("NOT served")
-        withdrawn = _judge(store.read(_WAITING.table).drop("served"), newly_named).where("served")
-        _WAITING.upsert(store, raised.unionByName(withdrawn).distinct())
+        waiting = store.read(_WAITING.table)
+        new = _judge(starts.distinct(), ever_named, find_hot_keys(starts, EXTRA_INFO.key))
+        old = _judge(waiting, newly_named, find_hot_keys(waiting, EXTRA_INFO.key))
+        raised, withdrawn = new.where("NOT served"), old.where("served").distinct()
+        _WAITING.upsert(store, raised.unionByName(withdrawn))
 
         newest = F.greatest(F.max("transaction_datetime"), _clock(store))
         (store.properties["clock"],) = purchases.agg(newest.cast("string")).first()
@@ -68,9 +70,8 @@ def _first_namings(extra_info: DataFrame) -> DataFrame:
     return named.groupBy(*EXTRA_INFO.key).agg(F.min("transaction_datetime").alias("named_at"))
 
 
-def _judge(starts: DataFrame, namings: DataFrame) -> DataFrame:
+def _judge(starts: DataFrame, namings: DataFrame, hot: HotKeys) -> DataFrame:
     """Add `served`: whether `namings` names the start's subsidiary in time."""
-    hot = find_hot_keys(starts, EXTRA_INFO.key)
     in_time = F.col("named_at").isNotNull() & (F.col("named_at") <= _deadline())
     matched = salted_join(starts, namings, hot, "left", spread_by=["started_at"])
     return matched.withColumn("served", in_time).drop("named_at")

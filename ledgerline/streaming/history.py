@@ -13,12 +13,15 @@ from ledgerline.sources.store import Store
 from ledgerline.sources.tables import Feeds
 from ledgerline.streaming.job import StreamJob, rows_of
 
+_FEEDS = {feed.name: feed for feed in FEEDS}
+
 
 class StreamedHistory(StreamJob):
     """Collects the feeds and merges each run date as soon as all its rows have arrived.
 
     Feeds arrive in booking order, so a date is complete once every feed has delivered a later
-    one. The history remembers its last run, so a replayed batch merges nothing again.
+    one. Should a straggler come after all, the last merged date is run again with it. The history
+    remembers its last run, so a replayed batch adds no versions.
     """
 
     inputs = FEEDS
@@ -31,12 +34,16 @@ class StreamedHistory(StreamJob):
         self.history = HistoryTable(spark, out_dir)
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        reached = store.properties.setdefault("reached", {f.name: str(date.min) for f in FEEDS})
-        delivered = dict(batch.groupBy("feed").agg(F.max("transaction_date")).collect())
-        for feed in FEEDS:
-            if feed.name in delivered:
-                store.append(feed, rows_of(batch, feed))
-                reached[feed.name] = max(reached[feed.name], str(delivered[feed.name]))
+        reached = store.properties.setdefault("reached", dict.fromkeys(_FEEDS, str(date.min)))
+        booked = F.col("transaction_date")
+        spans = batch.groupBy("feed").agg(F.min(booked), F.max(booked)).collect()
+        for name, _, last in spans:
+            store.append(_FEEDS[name], rows_of(batch, _FEEDS[name]))
+            reached[name] = max(reached[name], str(last))
+
+        last_run = self.history.last_run()
+        if last_run and any(first <= last_run for _, first, _ in spans):
+            self._merge(store, last_run)
         self._run_dates_before(store, date.fromisoformat(min(reached.values())))
 
     def close(self) -> None:
@@ -50,5 +57,8 @@ class StreamedHistory(StreamJob):
         last_run = self.history.last_run() or date.min
         for run_date in self.run_dates:
             if last_run < run_date < still_open:
-                feeds = Feeds(*(store.read(feed) for feed in FEEDS))
-                self.history.merge(purchase_states(feeds.booked_by(run_date)), run_date)
+                self._merge(store, run_date)
+
+    def _merge(self, store: Store, run_date: date) -> None:
+        feeds = Feeds(*(store.read(feed) for feed in FEEDS))
+        self.history.merge(purchase_states(feeds.booked_by(run_date)), run_date)

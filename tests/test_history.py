@@ -1,5 +1,6 @@
 """The stored history: merges, reruns, rebuilds and what a stopped run leaves behind."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -145,6 +146,18 @@ def test_later_runs_do_not_rewrite_closed_versions(history):
     assert closed_files and closed_files < set(history.read().inputFiles())
 
 
+def test_stale_folders_are_needed_neither_for_reading_nor_for_a_rerun(history):
+    for run_date, buyer in ((FIRST, 10), (SECOND, 11), (THIRD, 12), (THIRD, 13)):
+        merge(history, run_date, {1: buyer, 2: 20})
+    stale = history.stale_folders()
+    assert len(stale) == 3
+    for folder in stale:
+        shutil.rmtree(folder.removeprefix("file:"))
+
+    merge(history, THIRD, {1: 14})
+    assert [row[-1] for row in periods(history)] == [10, 11, 14, 20]
+
+
 def test_a_run_that_stops_leaves_the_previous_history(history, monkeypatch):
     merge(history, FIRST, {1: 10})
     with monkeypatch.context() as patch, pytest.raises(AttributeError):

@@ -38,6 +38,12 @@ def test_changes_are_invisible_until_committed(spark, open_store):
     assert reopened.properties == {"step": 1}
 
 
+def test_a_thin_side_of_a_split_is_merged_into_few_files(spark, open_store):
+    rows = spark.range(4000, numPartitions=40).selectExpr("id AS article", "id % 100 AS amount")
+    sold_out = open_store().split(rows, F.col("amount") == 0, SOLD_OUT, STOCK)
+    assert (sold_out.count(), len(sold_out.inputFiles())) == (40, 1)
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, open_store):
     store = open_store()
     before = store.append(STOCK, stock(spark, {1: 5}))

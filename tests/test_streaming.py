@@ -119,9 +119,13 @@ def test_a_date_is_merged_once_every_feed_has_passed_it(spark, tmp_path, monkeyp
     job.catch_up()
     columns = ("valid_from", "valid_to", "buyer_id", "subsidiary")
     assert values_of(job.result(), *columns) == [("2023-01-01", None, 1, "nacional")]
+
+    straggler = purchase(1, "2023-01-01 23:00", buyer_id=3)
+    deliver(job, PURCHASE, straggler)
+    job.catch_up()
     job.close()
     assert values_of(job.result(), *columns) == [
-        ("2023-01-01", "2023-01-02", 1, "nacional"),
+        ("2023-01-01", "2023-01-02", 3, "nacional"),
         ("2023-01-02", None, 2, "nacional"),
     ]
 
