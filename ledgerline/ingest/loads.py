@@ -45,7 +45,10 @@ def sort_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame:
     parsed = parse_lines(lines.where(~layout.is_header()), layout).select(
         *events.columns, F.when(~is_good, F.col("line")).alias("line"), "reason"
     )
-    return store.split(parsed, is_good, events, QUARANTINE).drop(*_ORIGIN.names)
+    loaded = store.split(parsed, is_good, events, QUARANTINE)
+    store.compact(events)
+    store.compact(QUARANTINE)
+    return loaded.drop(*_ORIGIN.names)
 
 
 def _unseen_lines(store: Store, lines: DataFrame, layout: CsvLayout) -> DataFrame:

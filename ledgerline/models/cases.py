@@ -1,7 +1,7 @@
 """The questions that the propensity model answers, as tables of cases.
 
 A case has `purchase_id`, `producer_id`, `purchase_total_value`, `label` (null if the answer is not
-known) and `is_training`.
+known) and `is_training`. Further columns are carried along.
 """
 
 from datetime import date
@@ -17,9 +17,7 @@ def subsidiary_cases(purchases: DataFrame, train_before: date) -> DataFrame:
     subsidiary = F.col("subsidiary")
     known = subsidiary.isin(*SUBSIDIARIES)
     return purchases.select(
-        "purchase_id",
-        "producer_id",
-        "purchase_total_value",
+        *purchases.drop("purchase_partition", "order_date", "subsidiary").columns,
         F.when(known, subsidiary == INTERNATIONAL).alias("label"),
         (known & (F.col("order_date") < train_before)).eqNullSafe(True).alias("is_training"),
     )

@@ -82,19 +82,20 @@ class PropensityModel:
 
 
 def train_and_score(store: Store, cases: DataFrame, prior_cases: float) -> DataFrame:
-    """Fit on the training cases and score the others.
+    """Fit on the training cases, and return all cases with a `chance` for the others.
 
     `prior_cases` is the number of cases at which a producer's own rate and the overall rate weigh
     the same. The model is committed to `store` together with its quality on the scored cases that
     have a label, which `store.properties["quality"]` then holds.
     """
     cases = materialize(cases, "cases")
-    model = PropensityModel.fit(store, cases.where("is_training"), prior_cases)
+    training = cases.where("is_training")
+    model = PropensityModel.fit(store, training, prior_cases)
     scored = materialize(model.score(cases.where("NOT is_training")), "scores")
     quality = _quality(scored.dropna(subset="label"))
     store.commit(quality=quality)
     log.info("held-out quality: %s", quality)
-    return scored
+    return scored.unionByName(training, allowMissingColumns=True)
 
 
 def _with_features(cases: DataFrame, counts: DataFrame, prior: Prior, fold: Column) -> DataFrame:

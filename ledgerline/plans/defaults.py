@@ -11,6 +11,7 @@ QUARTER_CLOSE = date(2023, 3, 31)
 FIRST_COMPARED_ORDER_DAY = date(2023, 1, 1)
 LAST_COMPARED_ORDER_DAY = date(2023, 1, 31)
 FIRST_MONTH_CLOSE = date(2020, 7, 31)
+SETTLING_AGES = (0, 1, 3, 7, 14, 30, 90)
 
 MANUAL_RUN_DATES = (date(2023, 1, 20), date(2023, 2, 5), date(2023, 4, 10), RUN_DATE)
 SCHEDULE_DATES = (date(2023, 7, 14), date(2023, 7, 15), date(2023, 7, 16))

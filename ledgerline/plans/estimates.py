@@ -12,11 +12,16 @@ from ledgerline.models.propensity import train_and_score
 from ledgerline.operators.frames import union_all
 from ledgerline.plans import defaults
 from ledgerline.reports import estimates
+from ledgerline.reports.gmv import provisional_split
 from ledgerline.schemas import PAYMENT_COLUMNS, PURCHASE
-from ledgerline.sources.scratch import scratch_dir
-from ledgerline.sources.store import Store
+from ledgerline.sources.store import output_store
 from ledgerline.sources.tables import Feeds, read_latest, read_table
 
+# Producers differ widely in where they sell, so a few cases already outweigh the overall rate.
+_SUBSIDIARY_PRIOR_CASES = 2
+# Payment depends mostly on the value, so a producer's own rate needs many cases to count.
+_PAYMENT_PRIOR_CASES = 30
+
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct paying buyers per month, per year and overall."""
@@ -49,14 +54,27 @@ def predict_subsidiary(
     out_dir: str | None = None,
 ) -> DataFrame:
     """The chance that a purchase is international, to split GMV before subsidiaries arrive."""
-    store = Store(spark, f"{out_dir or scratch_dir(spark, 'models')}/subsidiary_model")
+    store = output_store(spark, out_dir, "subsidiary_model")
     columns = ["order_date", "producer_id", "purchase_total_value"]
     cases = subsidiary_cases(read_latest_with_subsidiary(spark, data_dir, columns), train_before)
-    # Producers differ widely in where they sell, so a few cases already outweigh the base rate.
-    scored = train_and_score(store, cases, prior_cases=2)
+    scored = train_and_score(store, cases, _SUBSIDIARY_PRIOR_CASES).dropna(subset="chance")
     return scored.select("purchase_id", scored.chance.alias("p_internacional"))
 
 
+def provisional_daily_gmv(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_before: date = defaults.TRAIN_BEFORE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Daily GMV of both subsidiaries, with the unassigned part split by the predicted chances."""
+    store = output_store(spark, out_dir, "subsidiary_model")
+    columns = ["order_date", "producer_id", *PAYMENT_COLUMNS]
+    cases = subsidiary_cases(read_latest_with_subsidiary(spark, data_dir, columns), train_before)
+    return provisional_split(train_and_score(store, cases, _SUBSIDIARY_PRIOR_CASES))
+
+
 def predict_payment(
     spark: SparkSession,
     data_dir: str,
@@ -65,10 +83,9 @@ def predict_payment(
     out_dir: str | None = None,
 ) -> DataFrame:
     """The chance that a newly started purchase will be paid, to anticipate GMV."""
-    store = Store(spark, f"{out_dir or scratch_dir(spark, 'models')}/payment_model")
+    store = output_store(spark, out_dir, "payment_model")
     cases = payment_cases(read_table(spark, data_dir, PURCHASE), train_before)
-    # Payment depends mostly on the value, so a producer's own rate needs many cases to count.
-    scored = train_and_score(store, cases, prior_cases=30)
+    scored = train_and_score(store, cases, _PAYMENT_PRIOR_CASES).dropna(subset="chance")
     return scored.select("purchase_id", scored.chance.alias("p_paid"))
 
 

@@ -1,8 +1,9 @@
 """What the exact queries return, stated a second time in plain DuckDB SQL.
 
-The statements in `sql/` are written to be obviously right rather than fast: they replay every
-run date and form every pair. Tests compare the Spark results with them, with default parameters
-and one view per input table. `${name}` stands for the text of `sql/fragments/name.sql`.
+The statements in `sql/` are written to be obviously right rather than fast. Tests compare the Spark
+results with them, with default parameters and one view per input table. Those in `sql/yardsticks/`
+give the exact figures that estimates and random draws are measured against. `${name}` stands for
+the text of `sql/fragments/name.sql`.
 """
 
 import re
@@ -16,6 +17,10 @@ def expected_sql(name: str) -> str:
     return with_fragments((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
 
 
+def yardstick_sql(name: str) -> str:
+    return expected_sql(f"yardsticks/{name}")
+
+
 def queries_with_expected_sql() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.is_file())
 

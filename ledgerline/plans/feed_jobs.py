@@ -11,8 +11,7 @@ from ledgerline.operators.frames import union_all
 from ledgerline.quality.rules import read_suites
 from ledgerline.schemas import PRODUCT_ITEM_LINES, PURCHASE, PURCHASE_LINES
 from ledgerline.sources.csv_format import PRODUCT_ITEM_CSV, PURCHASE_CSV, CsvLayout, read_csv
-from ledgerline.sources.scratch import scratch_dir
-from ledgerline.sources.store import Store, publish
+from ledgerline.sources.store import output_store, publish
 from ledgerline.sources.tables import read_table, table_path
 
 
@@ -35,7 +34,7 @@ def product_item_csv_load(
 ) -> DataFrame:
     """Load the landed item lines into a typed table, quarantining those that do not parse."""
     lines = read_table(spark, data_dir, PRODUCT_ITEM_LINES)
-    return load_lines(_store(spark, out_dir, "product_item_load"), lines, PRODUCT_ITEM_CSV)
+    return load_lines(output_store(spark, out_dir, "product_item_load"), lines, PRODUCT_ITEM_CSV)
 
 
 def purchase_csv_load(
@@ -45,7 +44,7 @@ def purchase_csv_load(
 
     The copy shares the feed's files, so starting it costs nothing.
     """
-    store = _store(spark, out_dir, "purchase_load")
+    store = output_store(spark, out_dir, "purchase_load")
     if store.version == 0:
         store.link(PURCHASE.name, table_path(data_dir, PURCHASE))
     return append_new_events(store, read_table(spark, data_dir, PURCHASE_LINES), PURCHASE_CSV)
@@ -56,7 +55,7 @@ def landed_file_gate(
 ) -> DataFrame:
     """Accept or reject each landed purchase file as a whole, and stage the accepted rows."""
     return gate_files(
-        _store(spark, out_dir, "file_gate"),
+        output_store(spark, out_dir, "file_gate"),
         read_table(spark, data_dir, PURCHASE_LINES),
         PURCHASE_CSV,
         read_suites(spark, data_dir)[PURCHASE.name],
@@ -82,16 +81,12 @@ def purchase_event_compaction(
     # The further columns let a very large day span several files.
     layout = ("transaction_date", "purchase_id", "transaction_datetime")
     clustered = changes.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    return publish(clustered, out_dir or scratch_dir(spark, "compaction"), "compacted_purchase")
-
-
-def _store(spark: SparkSession, out_dir: str | None, name: str) -> Store:
-    return Store(spark, f"{out_dir or scratch_dir(spark, 'feeds')}/{name}")
+    return publish(clustered, out_dir, "compacted_purchase")
 
 
 def _export(
     spark: SparkSession, data_dir: str, layout: CsvLayout, out_dir: str | None
 ) -> DataFrame:
-    store = _store(spark, out_dir, f"{layout.feed.name}_export")
+    store = output_store(spark, out_dir, f"{layout.feed.name}_export")
     folder = export_feed(store, read_table(spark, data_dir, layout.feed), layout)
     return read_csv(spark, layout, folder)

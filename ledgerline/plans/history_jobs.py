@@ -139,4 +139,4 @@ def product_item_history(
 ) -> DataFrame:
     """Write the type 2 history of the items: each product, quantity and price with its period."""
     versions = entity_history(read_table(spark, data_dir, PRODUCT_ITEM), PRODUCT_ITEM)
-    return publish(versions, out_dir or scratch_dir(spark, "items"), "product_item_history")
+    return publish(versions, out_dir, "product_item_history")

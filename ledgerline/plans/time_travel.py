@@ -1,5 +1,6 @@
 """What the stored history said in the past, and how that differs from what it says now."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,17 @@ def gmv_month_end_vintages(
     return time_travel.month_end_vintages(read_history(spark, data_dir), first_close, last_close)
 
 
+def gmv_settling_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ages: Sequence[int] = defaults.SETTLING_AGES,
+    last_run: date = defaults.LAST_STORED_RUN,
+) -> DataFrame:
+    """How much of a day's GMV is known after how many days, to tell when a figure is reliable."""
+    return time_travel.settling_curve(read_history(spark, data_dir), ages, last_run)
+
+
 def history_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past run: versions opened and closed, and what that did to total GMV."""
     return time_travel.run_ledger(read_history(spark, data_dir))

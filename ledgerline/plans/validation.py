@@ -24,7 +24,7 @@ from ledgerline.schemas import (
     schema_of,
 )
 from ledgerline.sources.scratch import scratch_dir
-from ledgerline.sources.store import Store
+from ledgerline.sources.store import output_store
 from ledgerline.sources.tables import read_table
 
 _COUNTS = ("checked_count", "unexpected_count")
@@ -108,7 +108,7 @@ def purchase_quarantine(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Split the purchase feed into a clean and a quarantined table, and return the latter."""
-    store = Store(spark, f"{out_dir or scratch_dir(spark, 'quarantine')}/purchase_quarantine")
+    store = output_store(spark, out_dir, "purchase_quarantine")
     suite = read_suites(spark, data_dir)[PURCHASE.name]
     return quarantine(store, suite, read_table(spark, data_dir, PURCHASE))
 

@@ -6,7 +6,18 @@ from pyspark.sql import functions as F
 from ledgerline.functions import is_paid, month_of, total, total_or_zero
 from ledgerline.operators.calendar import fill_days
 from ledgerline.operators.frames import small_frame
-from ledgerline.schemas import BUSINESS_COLUMNS, DAY, LONG, REFUNDED, TEXT, TOTAL, Table, schema_of
+from ledgerline.schemas import (
+    BUSINESS_COLUMNS,
+    DAY,
+    DOMESTIC,
+    INTERNATIONAL,
+    LONG,
+    REFUNDED,
+    TEXT,
+    TOTAL,
+    Table,
+    schema_of,
+)
 
 CURRENT_VIEW = "v_gmv_current"
 
@@ -79,6 +90,27 @@ def daily_trend(purchases: DataFrame) -> DataFrame:
     )
 
 
+def provisional_split(purchases: DataFrame) -> DataFrame:
+    """Daily GMV of the two subsidiaries: what is `confirmed`, and an `estimated` share of the rest.
+
+    `label` says whether a purchase is international, and `chance` how likely that is where the
+    label is null. The domestic share is the remainder, so each day adds up to the cent.
+    """
+    label, value = F.col("label"), F.col("purchase_total_value")
+    expected = total_or_zero(value * F.col("chance").cast("decimal(7, 6)"), where=label.isNull())
+    remainder = total_or_zero(where=label.isNull()) - expected
+    shares = F.array(
+        F.struct(F.lit(DOMESTIC), total_or_zero(where=~label), remainder),
+        F.struct(F.lit(INTERNATIONAL), total_or_zero(where=label), expected),
+    )
+    return (
+        purchases.where(is_paid())
+        .groupBy(F.col("release_date").alias("gmv_date"))
+        .agg(shares.alias("shares"))
+        .select("gmv_date", F.inline("shares").alias("subsidiary", "confirmed", "estimated"))
+    )
+
+
 def net_of_refunds(purchases: DataFrame) -> DataFrame:
     """Per payment month and subsidiary: GMV, the part of it that was refunded, and the rest."""
     return (

@@ -1,7 +1,7 @@
 """Reports on what the history said at different moments."""
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -141,6 +141,31 @@ def month_end_vintages(history: DataFrame, first_close: date, last_close: date)
     )
 
 
+def settling_curve(history: DataFrame, ages: Sequence[int], last_run: date) -> DataFrame:
+    """Per payment month, the GMV that was known some days after each payment, against today's.
+
+    Only payment days that had reached the greatest age by `last_run` count, so that all ages of a
+    month cover the same days. All ages are summed in the same scan.
+    """
+    opened_at = F.datediff("valid_from", "release_date")
+    closed_at = F.datediff("valid_to", "release_date")
+
+    def point(age: int) -> Column:
+        in_force = (opened_at <= age) & (closed_at.isNull() | (closed_at > age))
+        return F.struct(F.lit(age), total_or_zero(where=in_force))
+
+    return (
+        history.where(F.col("release_date") <= last_run - timedelta(days=max(ages)))
+        .groupBy(month_of("release_date").alias("gmv_month"))
+        .agg(
+            F.array(*map(point, ages)).alias("curve"),
+            total_or_zero(where=F.col("is_current")).alias("gmv_now"),
+        )
+        .select("gmv_month", F.inline("curve").alias("age_days", "gmv_known"), "gmv_now")
+        .withColumn("share_known", F.try_divide(F.col("gmv_known").cast("double"), "gmv_now"))
+    )
+
+
 def run_ledger(history: DataFrame) -> DataFrame:
     """For each run date: versions opened and closed, new purchases, and the effect on total GMV."""
     periods = history.groupBy("valid_from", "valid_to").agg(

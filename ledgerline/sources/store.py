@@ -9,7 +9,7 @@ and nothing that was committed is ever changed or removed.
 import json
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from ledgerline.operators.frames import small_frame, union_all
 from ledgerline.schemas import Table
 from ledgerline.sources.files import Folder
+from ledgerline.sources.scratch import scratch_dir
 
 _COMMITS = "commits"
 _DATA = "data"
 
 _GOOD_FILE_BYTES = 128 * 1024 * 1024
 # A side of a split is merged if it has this many times more files than its size calls for.
-MAX_FRAGMENTATION = 32
+_MAX_FRAGMENTATION = 32
+# The folders that a table may gather before `compact` merges some.
+MAX_FOLDERS = 16
 
 
 class Store:
@@ -92,6 +95,26 @@ class Store:
         self._add_side(rest, f"{folder}/matches=false")
         return self._add_side(matching, f"{folder}/matches=true")
 
+    def compact(
+        self, table: Table, reduce: Callable[[DataFrame, bool], DataFrame] | None = None
+    ) -> None:
+        """Merge the newest folders of a table that frequent appends have given too many.
+
+        An old folder stays as it is while it outweighs all later ones together, so the cost follows
+        what was appended and not the size of the table. `reduce` may thin out the merged rows; it
+        is told whether they are the whole table.
+        """
+        folders = self._folders.get(table.name, [])
+        if len(folders) <= MAX_FOLDERS:
+            return
+        sizes = [self._root.usage(folder)[1] for folder in folders]
+        kept = 0
+        while kept < MAX_FOLDERS // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        merged = self._read(table, folders[kept:])
+        self._folders[table.name] = folders[:kept]
+        self.append(table, reduce(merged, kept == 0) if reduce else merged)
+
     def stale_folders(self, keep: Iterable[int] = ()) -> list[str]:
         """The data folders that neither the last commit nor those in `keep` list.
 
@@ -116,7 +139,7 @@ class Store:
         rows = self._read(table, [folder])
         files, size = self._root.usage(folder)
         enough_files = math.ceil(size / _GOOD_FILE_BYTES)
-        if files > MAX_FRAGMENTATION * enough_files:
+        if files > _MAX_FRAGMENTATION * enough_files:
             return self.append(table, rows.coalesce(enough_files))
         self._add(table.name, folder)
         return rows
@@ -141,9 +164,14 @@ class Store:
         return f"{_DATA}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Make `rows` the only table of the store `<out_dir>/<name>` and return them as read back."""
-    store = Store(rows.sparkSession, f"{out_dir}/{name}")
+def output_store(spark: SparkSession, out_dir: str | None, name: str) -> Store:
+    """The store `<out_dir>/<name>`; without `out_dir`, a new one in the shared working folder."""
+    return Store(spark, f"{out_dir}/{name}" if out_dir else scratch_dir(spark, name))
+
+
+def publish(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Make `rows` the only table of an `output_store` and return them as read back."""
+    store = output_store(rows.sparkSession, out_dir, name)
     written = store.replace(Table(name, rows.schema), rows)
     store.commit()
     return written

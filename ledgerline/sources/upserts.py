@@ -10,9 +10,6 @@ from ledgerline.operators.ranking import latest
 from ledgerline.schemas import LONG, Table
 from ledgerline.sources.store import Store
 
-# Upserts that may pile up before they are folded into one folder.
-MAX_PENDING_UPSERTS = 16
-
 _REVISION = "revision"
 
 
@@ -52,7 +49,10 @@ class KeyedTable:
         if _REVISION in self.order:
             rows = rows.withColumn(_REVISION, F.lit(store.version + 1).cast("bigint"))
         written = store.append(self.table, rows)
-        if len(store.paths(self.table.name)) > MAX_PENDING_UPSERTS:
-            merged = self.winner(store.read(self.table), self.table.key, self.order)
-            store.replace(self.table, merged.where(self.alive))
+        store.compact(self.table, self._fold)
         return written.drop(_REVISION)
+
+    def _fold(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        """A deletion must stay for as long as an older folder may hold the key."""
+        winners = self.winner(rows, self.table.key, self.order)
+        return winners.where(self.alive) if is_whole_table else winners

@@ -39,6 +39,7 @@ class StreamedHistory(StreamJob):
         spans = batch.groupBy("feed").agg(F.min(booked), F.max(booked)).collect()
         for name, _, last in spans:
             store.append(_FEEDS[name], rows_of(batch, _FEEDS[name]))
+            store.compact(_FEEDS[name])
             reached[name] = max(reached[name], str(last))
 
         last_run = self.history.last_run()

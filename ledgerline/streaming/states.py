@@ -66,6 +66,7 @@ class DistinctPurchaseEvents(StreamJob):
     def apply(self, store: Store, batch: DataFrame) -> None:
         new = unseen_events(EVENT_LOG.conform(batch), store.read(EVENT_LOG), "purchase_id")
         store.append(EVENT_LOG, new)
+        store.compact(EVENT_LOG)
 
     def result(self) -> DataFrame:
         return self.open_store().read(EVENT_LOG)

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerline import schemas
 from ledgerline.operators.skew import HOT_KEY_ROWS
+from ledgerline.plans.expected import yardstick_sql
 from ledgerline.schemas import Table
 
 ALL_TABLES = (
@@ -112,6 +113,10 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def yardstick(name: str, data_dir: str | Path) -> duckdb.DuckDBPyRelation:
+    return duckdb_over(data_dir).sql(yardstick_sql(name))
+
+
 def values_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with days, times and money as text so that they read easily."""
 

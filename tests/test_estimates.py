@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import estimates
-from ledgerline.plans.expected import with_fragments
 from ledgerline.reports.estimates import column_profile, heavy_producers, value_quantiles
 from ledgerline.schemas import EXTRA_INFO, PURCHASE
-from tests.support import duckdb_over, extra, frame, purchase
+from tests.support import extra, frame, purchase, yardstick
 
 
 @pytest.fixture(scope="module")
@@ -23,30 +22,15 @@ def about(exact):
 
 
 def test_distinct_buyers(spark, data_dir):
-    exact = duckdb_over(data_dir).sql(
-        """
-        WITH paid AS (FROM purchase WHERE release_date IS NOT NULL AND buyer_id IS NOT NULL)
-        SELECT 'all', NULL, count(DISTINCT buyer_id) FROM paid
-        UNION ALL
-        SELECT 'year', date_trunc('year', release_date)::DATE, count(DISTINCT buyer_id)
-        FROM paid GROUP BY ALL
-        UNION ALL
-        SELECT 'month', date_trunc('month', release_date)::DATE, count(DISTINCT buyer_id)
-        FROM paid GROUP BY ALL
-        """
-    )
+    exact = yardstick("exact_distinct_buyers", data_dir)
     found = {row[:2]: row[2] for row in estimates.approx_distinct_buyers(spark, data_dir).collect()}
     assert found == about({row[:2]: row[2] for row in exact.fetchall()})
 
 
 def test_feed_profile(spark, data_dir):
     profile = estimates.approx_feed_profile(spark, data_dir).collect()
-    tables = duckdb_over(data_dir)
-    assert len({row[:2] for row in profile}) == 24
-    for table, column, rows, nulls, distinct in profile:
-        counts = f"count(*), count(*) - count({column}), count(DISTINCT {column})"
-        exact = tables.sql(f"SELECT {counts} FROM {table}").fetchall()[0]
-        assert (rows, nulls, distinct) == (*exact[:2], about(exact[2]))
+    exact = sorted(yardstick("exact_feed_profile", data_dir).fetchall())
+    assert sorted(map(tuple, profile)) == [(*row[:-1], about(row[-1])) for row in exact]
 
 
 def test_the_profile_counts_empty_text_but_not_null(spark):
@@ -57,15 +41,7 @@ def test_the_profile_counts_empty_text_but_not_null(spark):
 
 
 def test_value_quantiles(spark, data_dir):
-    monthly_values = with_fragments(
-        """
-        WITH ${latest_purchases}
-        SELECT date_trunc('month', release_date)::DATE, list_sort(list(purchase_total_value))
-        FROM latest_purchases
-        WHERE release_date IS NOT NULL AND purchase_total_value IS NOT NULL GROUP BY ALL
-        """
-    )
-    exact = dict(duckdb_over(data_dir).sql(monthly_values).fetchall())
+    exact = dict(yardstick("monthly_paid_values", data_dir).fetchall())
     found = estimates.approx_purchase_value_quantiles(spark, data_dir).collect()
     assert {row[0]: row[1] for row in found} == {month: len(v) for month, v in exact.items()}
     for month, count, *quantiles in found:

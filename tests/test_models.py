@@ -1,5 +1,6 @@
 """The models on held-out data, against simple baselines."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,40 +13,10 @@ from ledgerline.models.forecast import forecast
 from ledgerline.models.propensity import PropensityModel, train_and_score
 from ledgerline.plans import estimates
 from ledgerline.plans.defaults import FORECAST_FROM
-from ledgerline.plans.expected import with_fragments
 from ledgerline.schemas import PRODUCT_ITEM, PURCHASE, SUBSIDIARIES
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import Feeds
-from tests.support import duckdb_over, frame, values_of
-
-HELD_OUT_SUBSIDIARIES = """
-WITH ${purchases_with_subsidiary},
-cases AS (
-    SELECT *, CASE subsidiary WHEN 'internacional' THEN 1 WHEN 'nacional' THEN 0 END AS label,
-           IF(order_date < DATE '2023-01-01', label, NULL) AS training_label
-    FROM purchases_with_subsidiary
-)
-SELECT purchase_id, label,
-       coalesce(IF(producer_id IS NULL, NULL, avg(training_label) OVER (PARTITION BY producer_id)),
-                avg(training_label) OVER ()) AS baseline
-FROM cases QUALIFY training_label IS NULL
-"""
-HELD_OUT_PAYMENTS = """
-WITH ${latest_purchases},
-openings AS (
-    SELECT * FROM purchase
-    QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY ${oldest_purchase_first}) = 1
-)
-SELECT purchase_id, -coalesce(o.purchase_total_value, 0)::DOUBLE AS baseline,
-       IF(o.order_date < DATE '2023-07-01', l.release_date IS NOT NULL, NULL)::INTEGER AS label
-FROM openings o JOIN latest_purchases l USING (purchase_id)
-WHERE o.purchase_status = 'INICIADA' AND o.release_date IS NULL AND year(o.order_date) >= 2023
-"""
-DAILY_SALES = """
-WITH ${purchases_with_subsidiary}
-SELECT subsidiary, release_date, coalesce(sum(purchase_total_value), 0)::DOUBLE
-FROM purchases_with_subsidiary GROUP BY ALL
-"""
+from tests.support import frame, values_of, yardstick
 
 
 @pytest.fixture(scope="module")
@@ -53,9 +24,9 @@ def data_dir(samples) -> str:
     return str(samples / "sf0.1")
 
 
-def areas_under_roc(scores, held_out_sql: str, data_dir: str) -> tuple[float, float]:
+def areas_under_roc(scores, held_out_name: str, data_dir: str) -> tuple[float, float]:
     """The model's area and the baseline's, after checking that the right cases are scored."""
-    held_out = duckdb_over(data_dir).sql(with_fragments(held_out_sql)).df()
+    held_out = yardstick(held_out_name, data_dir).df()
     scored = scores.toDF("purchase_id", "model").toArrow().to_pandas()
     assert sorted(scored.purchase_id) == sorted(held_out.purchase_id)
     assert scored.model.between(0, 1).all()
@@ -68,7 +39,7 @@ def areas_under_roc(scores, held_out_sql: str, data_dir: str) -> tuple[float, fl
 
 def test_subsidiaries_are_predicted_as_well_as_by_the_producers_share(spark, data_dir, tmp_path):
     scores = estimates.predict_subsidiary(spark, data_dir, out_dir=str(tmp_path))
-    model, baseline = areas_under_roc(scores, HELD_OUT_SUBSIDIARIES, data_dir)
+    model, baseline = areas_under_roc(scores, "held_out_subsidiaries", data_dir)
     assert model >= baseline - 0.01 > 0.6
     reported = Store(spark, str(tmp_path / "subsidiary_model")).properties["quality"]
     assert reported["area_under_roc"] == pytest.approx(model, abs=0.002)
@@ -76,7 +47,7 @@ def test_subsidiaries_are_predicted_as_well_as_by_the_producers_share(spark, dat
 
 def test_payments_are_predicted_as_well_as_by_a_low_value(spark, data_dir):
     scores = estimates.predict_payment(spark, data_dir)
-    model, baseline = areas_under_roc(scores, HELD_OUT_PAYMENTS, data_dir)
+    model, baseline = areas_under_roc(scores, "held_out_payments", data_dir)
     assert model >= baseline - 0.01 > 0.5
 
 
@@ -98,10 +69,24 @@ def test_scores_ignore_held_out_labels_and_come_back_from_the_store(spark, tmp_p
     assert chances(PropensityModel.load(Store(spark, str(tmp_path))).score(cases)) == expected
 
 
+def test_provisional_gmv_keeps_what_is_confirmed_and_loses_no_cent(spark, awkward_dir):
+    actual = yardstick("actual_daily_gmv", awkward_dir).fetchall()
+    report = estimates.provisional_daily_gmv(spark, awkward_dir).collect()
+    confirmed = {(row.subsidiary, row.gmv_date, row.confirmed) for row in report if row.confirmed}
+    assert confirmed == {row for row in actual if row[0] in SUBSIDIARIES and row[2]}
+
+    unexplained = Counter()
+    for _, day, gmv in actual:
+        unexplained[day] += gmv
+    for row in report:
+        unexplained[row.gmv_date] -= row.confirmed + row.estimated
+    assert not any(unexplained.values()) and any(row.estimated for row in report)
+
+
 @pytest.mark.parametrize("first_day", [FORECAST_FROM, date(2022, 11, 1), date(2023, 1, 7)], ids=str)
 def test_the_forecast_is_about_as_good_as_weekday_means_or_better(spark, data_dir, first_day):
-    sales = duckdb_over(data_dir).sql(with_fragments(DAILY_SALES)).fetchall()
-    actual = {row[:2]: row[2] for row in sales}
+    sales = yardstick("actual_daily_gmv", data_dir).fetchall()
+    actual = {row[:2]: float(row[2]) for row in sales}
     rows = estimates.forecast_daily_gmv(spark, data_dir, first_day=first_day).collect()
     predicted = {row[:2]: row[2] for row in rows}
     assert len(rows) == 56

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import LONG, PURCHASE, Table, schema_of
-from ledgerline.sources import upserts
 from ledgerline.sources.scratch import CHECKPOINT_DIR, materialize, scratch_dir
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import read_table
@@ -68,7 +67,7 @@ def test_the_newest_of_many_commits_is_read(open_store):
 
 
 def test_upserts_overwrite_delete_and_are_folded(spark, open_store, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr("ledgerline.sources.store.MAX_FOLDERS", 2)
     keyed = KeyedTable.last_write_wins(STOCK, alive="amount > 0")
     expected = {}
     for changes in ({1: 5, 2: 5, None: 5}, {1: 2, 2: 0}, {None: 1, 3: 9}, {2: 4, 3: 0}):
@@ -80,6 +79,20 @@ def test_upserts_overwrite_delete_and_are_folded(spark, open_store, monkeypatch)
         assert len(store.paths(STOCK.name)) <= 2
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, open_store, monkeypatch):
+    monkeypatch.setattr("ledgerline.sources.store.MAX_FOLDERS", 2)
+    keyed = KeyedTable.last_write_wins(STOCK, alive="amount > 0")
+    large = spark.range(20_000).selectExpr("id AS article", "1L AS amount")
+    oldest_folders = set()
+    for changes in (large, stock(spark, {0: 0}), stock(spark, {1: 7}), stock(spark, {1: 8})):
+        store = open_store()
+        keyed.upsert(store, changes)
+        store.commit()
+        oldest_folders.add(store.paths(STOCK.name)[0])
+    assert len(oldest_folders) == 1 and len(store.paths(STOCK.name)) == 2
+    assert values_of(keyed.read(store).where("article < 3")) == [(1, 8), (2, 1)]
+
+
 def test_partitioned_tables_are_read_in_declared_order(spark, tmp_path, open_store):
     events = frame(spark, PURCHASE, purchase(1, "2023-01-01"), purchase(2, "2023-01-02"))
     path = str(tmp_path / "purchase.parquet")

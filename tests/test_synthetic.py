@@ -7,29 +7,20 @@ from itertools import pairwise
 import pytest
 
 from ledgerline.plans import catalog
-from ledgerline.plans.expected import with_fragments
 from ledgerline.quality.results import ResultStore
 from ledgerline.quality.standard_suites import STANDARD_SUITES
 from ledgerline.schemas import PAID_STATUSES, STATUS_FLOWS
 from ledgerline.synthetic.catalog import draw_pools
 from ledgerline.synthetic.generators import RELEASE_DELAY_WEIGHTS, generate_feeds
-from tests.support import duckdb_over
+from tests.support import yardstick
 
 
 def test_status_flows_lead_to_each_purchases_latest_state(spark, awkward_dir):
-    final_states = with_fragments(
-        """
-        WITH ${latest_purchases},
-        starts AS (SELECT purchase_id, min(transaction_datetime) started FROM purchase GROUP BY ALL)
-        SELECT * EXCLUDE (started) REPLACE (started AS transaction_datetime)
-        FROM latest_purchases JOIN starts USING (purchase_id) WHERE purchase_status IN ${statuses}
-        """
-    )
     trails = defaultdict(list)
     for row in sorted(catalog.status_flow_expansion(spark, awkward_dir).collect()):
         trails[row.purchase_id].append(row)
 
-    for state in duckdb_over(awkward_dir).sql(final_states).to_arrow_table().to_pylist():
+    for state in yardstick("final_states", awkward_dir).to_arrow_table().to_pylist():
         trail = trails.pop(state["purchase_id"])
         (flow,) = (flow for flow in STATUS_FLOWS if flow[-1] == state["purchase_status"])
         times = [event.transaction_datetime for event in trail]
@@ -47,14 +38,7 @@ def test_status_flows_lead_to_each_purchases_latest_state(spark, awkward_dir):
 
 
 def test_pools_hold_three_to_five_of_a_producers_products(any_scale, awkward_dir):
-    offered = duckdb_over(awkward_dir).sql(
-        """
-        SELECT DISTINCT producer_id, product_id, prod_item_id, prod_item_partition
-        FROM purchase JOIN product_item USING (prod_item_id, prod_item_partition)
-        WHERE producer_id IS NOT NULL AND product_id IS NOT NULL
-        """
-    )
-    candidates = set(offered.fetchall())
+    candidates = set(yardstick("pool_candidates", awkward_dir).fetchall())
     pools = catalog.producer_product_pool(any_scale, awkward_dir).collect()
     assert set(pools) <= candidates and len({row[:2] for row in pools}) == len(pools)
     sizes = Counter(row.producer_id for row in pools)
