@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import fingerprint
 from ledgerline.operators import scd2
 from ledgerline.schemas import BUSINESS_COLUMNS, HISTORY, PURCHASE, Table
+from ledgerline.sources.scratch import materialize
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import has_table, read_table
 
@@ -72,7 +73,8 @@ class HistoryTable:
         last_run = _last_run(store)
         if last_run and run_date < last_run:
             raise BackdatedRunError(f"cannot run {run_date}: the history is at {last_run}")
-        starting_point = _take_back_last_run(store) if run_date == last_run else store.version
+        is_rerun = run_date == last_run
+        starting_point = _take_back_last_run(store, states) if is_rerun else store.version
 
         has_versions = bool(store.paths(_CURRENT.name))
         current = _current_versions(store)
@@ -124,19 +126,17 @@ def _commit_whole(store: Store, last_run: date | None) -> None:
     store.commit(last_run=last_run and last_run.isoformat(), starting_point=None)
 
 
-def _take_back_last_run(store: Store) -> int | None:
+def _take_back_last_run(store: Store, states: DataFrame) -> int | None:
     """Go back to the history before the last run; return the commit that holds it, if one does."""
     starting_point = store.properties["starting_point"]
     if starting_point is not None:
         store.restore(starting_point)
         return starting_point
 
-    day = F.lit(_last_run(store))
-    reopening = {
-        "is_current": F.col("is_current") | F.col("valid_to").eqNullSafe(day),
-        "valid_to": F.nullif("valid_to", day),
-    }
-    before = _all_versions(store).where(F.col("valid_from") != day).withColumns(reopening)
+    # The history came as a whole, perhaps from other feeds. What that day did to purchases without
+    # a state could not be made again, so it stays.
+    purchase_ids = materialize(states.select(*PURCHASE.key), "rerun-ids")
+    before = scd2.take_back_run(_all_versions(store), purchase_ids, _last_run(store))
     store.restore(0)
     _file_versions(store, before)
     return None

@@ -71,3 +71,21 @@ def close_versions(
         "is_current": F.isnull("_closed_on"),
     }
     return current.join(replaced, list(key), "left").withColumns(closing).drop("_closed_on")
+
+
+def take_back_run(versions: DataFrame, keys: DataFrame, run_date: date) -> DataFrame:
+    """For the distinct `keys`, drop what the last run opened and reopen what it closed.
+
+    Pass both as read from files, as for `close_versions`.
+    """
+    day = F.col("_taken_back")
+    reopening = {
+        "is_current": F.when(F.col("valid_to") == day, True).otherwise(F.col("is_current")),
+        "valid_to": F.nullif("valid_to", day),
+    }
+    return (
+        versions.join(keys.withColumn("_taken_back", F.lit(run_date)), keys.columns, "left")
+        .where(~F.col("valid_from").eqNullSafe(day))
+        .withColumns(reopening)
+        .drop("_taken_back")
+    )

@@ -57,7 +57,7 @@ def predict_subsidiary(
     store = output_store(spark, out_dir, "subsidiary_model")
     columns = ["order_date", "producer_id", "purchase_total_value"]
     cases = subsidiary_cases(read_latest_with_subsidiary(spark, data_dir, columns), train_before)
-    scored = train_and_score(store, cases, _SUBSIDIARY_PRIOR_CASES).dropna(subset="chance")
+    scored = train_and_score(store, cases, _SUBSIDIARY_PRIOR_CASES).where("NOT is_training")
     return scored.select("purchase_id", scored.chance.alias("p_internacional"))
 
 
@@ -85,7 +85,7 @@ def predict_payment(
     """The chance that a newly started purchase will be paid, to anticipate GMV."""
     store = output_store(spark, out_dir, "payment_model")
     cases = payment_cases(read_table(spark, data_dir, PURCHASE), train_before)
-    scored = train_and_score(store, cases, _PAYMENT_PRIOR_CASES).dropna(subset="chance")
+    scored = train_and_score(store, cases, _PAYMENT_PRIOR_CASES).where("NOT is_training")
     return scored.select("purchase_id", scored.chance.alias("p_paid"))
 
 

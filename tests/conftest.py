@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": _QUICK_COMPILATION,
         },

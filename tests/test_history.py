@@ -131,6 +131,14 @@ def test_the_last_day_of_a_rebuilt_history_can_be_run_again(spark, history):
     assert periods(history) == [(1, "2023-01-01", None, 1)]
 
 
+def test_a_rerun_keeps_versions_of_that_day_that_the_feeds_know_nothing_of(history, tmp_path):
+    stored = [version(1, "2023-01-01", "2023-01-02"), version(1, "2023-01-02", buyer_id=2)]
+    history.adopt(f"{write_tables(tmp_path / 'data', {HISTORY: stored})}/gmv_hist.parquet")
+    before = periods(history)
+    merge(history, SECOND, {2: 20})
+    assert periods(history) == [*before, (2, "2023-01-02", None, 20)]
+
+
 def test_a_backdated_run_is_refused(history):
     merge(history, SECOND, {1: 10})
     with pytest.raises(BackdatedRunError):

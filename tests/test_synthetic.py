@@ -65,6 +65,18 @@ def test_pools_are_drawn_evenly_and_depend_only_on_the_seed(spark):
     assert set(draw_pools(sales, items, seed=2).collect()) != pools
 
 
+def test_every_product_of_a_large_range_has_the_same_chance(spark):
+    # Each of 1000 producers sells one item that is listed under 300 products of its own.
+    sales = spark.range(1000).selectExpr(
+        "id AS producer_id", "id AS prod_item_id", "0 AS prod_item_partition"
+    )
+    items = spark.range(300_000).selectExpr(
+        "id DIV 300 AS prod_item_id", "0 AS prod_item_partition", "id AS product_id"
+    )
+    tenths = Counter(row.product_id % 300 // 30 for row in draw_pools(sales, items, 1).collect())
+    assert tenths == pytest.approx(dict.fromkeys(range(10), 400), rel=0.2)
+
+
 def assert_fit_together(events, items, extra_info) -> None:
     """Every purchase costs what its item says, and its subsidiary follows within five days."""
     costs = {row[:2]: row.purchase_value * row.item_quantity for row in items}
