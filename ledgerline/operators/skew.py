@@ -9,21 +9,24 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.frames import join_on, small_frame
 
 HOT_KEY_ROWS = "spark.ledgerline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+
+# Unless that is set, a key is hot once it fills a tenth of the partition size that Spark aims for,
+# which by default is at about 100,000 rows.
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_HOT_SHARE_OF_PARTITION = 0.1
+_BYTES_PER_ROW = 64
 
 # Bounds the broadcast list. A key that misses it holds under 0.01% of the rows and joins as usual.
 MAX_HOT_KEYS = 10_000
 
 # A key at the threshold is seen about this often by the probe, enough to size it within 10%.
 _SIGHTINGS_AT_THRESHOLD = 200
-# An input of less than this per threshold row fits in one task as a whole and is not probed.
-_BYTES_PER_ROW = 64
 # Several parts per shuffle partition even out the hashing; more would only add copies.
 _PARTS_PER_PARTITION = 4
 
@@ -58,7 +61,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], at_most: float = math.inf
     probe is one job that reads only the key columns, so pass the rows closest to the scan.
     """
     spark = rows.sparkSession
-    threshold = min(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))), at_most)
+    threshold = min(_hot_key_rows(spark), at_most)
+    # An input that is smaller than one hot key needs no probe.
     if _estimated_bytes(rows) < threshold * _BYTES_PER_ROW:
         return HotKeys(tuple(key))
 
@@ -99,6 +103,14 @@ def salted_join(
     return join_on(left, right, [*hot.key, "_salt"], how, condition=condition).drop("_salt")
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    if configured := spark.conf.get(HOT_KEY_ROWS, None):
+        return int(configured)
+    java_utils = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    partition_bytes = java_utils.byteStringAsBytes(spark.conf.get(_PARTITION_SIZE))
+    return math.ceil(_HOT_SHARE_OF_PARTITION * partition_bytes / _BYTES_PER_ROW)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that the planner also uses to choose joins. For a scan it is that of the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,5 +1,6 @@
 """The command line: arguments, defaults and exit status."""
 
+import shutil
 from datetime import date, timedelta
 
 import pytest
@@ -45,12 +46,25 @@ def test_runs_continue_the_stored_history_and_refuse_to_go_back(spark, tmp_path,
     assert "|2023-01-05|2023-01-06|" in capsys.readouterr().out
 
     assert main(["rebuild", data_dir, "2023-01-31"]) == 0
+    assert main(["stale", data_dir]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
     saved = str(tmp_path / "ages")
     text = "SELECT datediff(:ref_date, valid_from) AS age FROM gmv_hist"
     assert main(["sql", data_dir, text, "--ref-date", "2023-01-10", "--save-to", saved]) == 0
     assert values_of(spark.read.parquet(saved)) == [(4,)]
 
 
+def test_csv_files_land_and_are_streamed_into_the_current_items(tmp_path, capsys):
+    data_dir, landing_dir, file = tmp_path / "data", tmp_path / "landing", tmp_path / "items.csv"
+    # Made-up lines, the second of them corrupted on purpose.
+    file.write_text("1,0,4711,1,10,2023-01-01T00:00:00,2023-01-01\nexport failed\n")
+    assert main(["land", str(data_dir), "product_item", str(file)]) == 0
+    shutil.copytree(data_dir / "product_item_csv.parquet", landing_dir / "product_item_csv")
+    assert main(["stream", "items", str(landing_dir), str(tmp_path / "out")]) == 0
+    assert " 4711|" in capsys.readouterr().out
+
+
 def test_options_are_read_in_the_types_of_the_parameters():
     parse = build_parser().parse_args
     parsed = parse(["query", "gmv_history_first_runs", "data", "--run-dates", "2023-01-02"])

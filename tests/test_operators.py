@@ -56,6 +56,13 @@ def test_evenly_spread_keys_are_not_hot(spark):
     assert not find_hot_keys(spark.range(1_200_000), ["id"])
 
 
+def test_the_threshold_follows_the_partition_size_that_spark_aims_for(spark):
+    small_partitions = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    for settings, is_hot in (({}, False), (small_partitions, True)):
+        rows = session_with(spark, settings).range(30_000).withColumn("key", F.col("id") % 3)
+        assert bool(find_hot_keys(rows, ["key"])) == is_hot
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(any_scale, how):
     random = Random(1)
