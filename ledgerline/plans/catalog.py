@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import latest_events
 from ledgerline.operators.skew import find_hot_keys
+from ledgerline.reports.item_lists import item_lists, item_pages
 from ledgerline.schemas import PRODUCT_ITEM, PURCHASE
 from ledgerline.sources.tables import read_latest, read_table
 from ledgerline.synthetic import generators
-from ledgerline.synthetic.catalog import draw_pools, item_lists, item_pages
+from ledgerline.synthetic.pools import draw_pools
 from ledgerline.synthetic.status_flows import expand_status_flows, final_states
 
 

@@ -1 +1 @@
-"""Revenue reports as functions from DataFrames to DataFrames."""
+"""Reports as functions from DataFrames to DataFrames."""

@@ -10,7 +10,6 @@ import json
 import math
 import uuid
 from collections.abc import Callable, Iterable
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -120,9 +119,10 @@ class Store:
 
         Folders that a writer is preparing for the next commit are never among them.
         """
-        commits = [self._read_commit(version) for version in (self.version, *keep)]
-        listed = chain.from_iterable(f for c in commits for f in c.get("folders", {}).values())
-        needed = {folder.split("/")[1] for folder in listed if _is_own(folder)}
+        needed = set()
+        for version in (self.version, *keep):
+            for folders in self._read_commit(version).get("folders", {}).values():
+                needed |= {folder.split("/")[1] for folder in folders if _is_own(folder)}
         return [
             self._path(f"{_DATA}/{name}")
             for name in self._root.names_in(_DATA)

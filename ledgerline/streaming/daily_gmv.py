@@ -7,7 +7,7 @@ from ledgerline.functions import is_paid, total
 from ledgerline.operators.frames import union_all
 from ledgerline.operators.ranking import latest, latest_events
 from ledgerline.reports.gmv import DAILY_GMV
-from ledgerline.schemas import EXTRA_INFO, LONG, PURCHASE, Table
+from ledgerline.schemas import EXTRA_INFO, LONG, PAYMENT_COLUMNS, PURCHASE, Table
 from ledgerline.sources.store import Store
 from ledgerline.sources.upserts import KeyedTable
 from ledgerline.streaming.job import StreamJob, rows_of
@@ -15,6 +15,7 @@ from ledgerline.streaming.job import StreamJob, rows_of
 # `valued` counts the purchases that have a value, to tell a GMV of zero from none at all.
 _LIVE_REPORT = KeyedTable.last_write_wins(DAILY_GMV.extended(valued=LONG), "qty_purchases > 0")
 
+_NEEDED_COLUMNS = {PURCHASE: PAYMENT_COLUMNS, EXTRA_INFO: ("subsidiary",)}
 _BEFORE, _AFTER = -1, 1
 
 
@@ -35,22 +36,26 @@ class LiveDailyGmv(StreamJob):
             updates[feed] = KeyedTable.latest_event_wins(feed).upsert(store, newest)
         touched = union_all(rows.select("purchase_id") for rows in updates.values())
 
-        def states(feed: Table, last_needed: str) -> DataFrame:
-            """The touched entities before and after the batch, told apart by `sign`."""
-            known = stored[feed].join(touched, "purchase_id", "left_semi")
-            signed = known.withColumn("sign", F.explode(F.lit([_BEFORE, _AFTER]))).unionByName(
-                updates[feed].withColumn("sign", F.lit(_AFTER))
-            )
-            return latest(signed, [*feed.key, "sign"], feed.order_deciding([last_needed]))
-
-        paid = states(PURCHASE, "purchase_total_value").where(is_paid())
-        bookings = paid.join(states(EXTRA_INFO, "subsidiary"), [*EXTRA_INFO.key, "sign"], "left")
+        purchases, subsidiaries = (
+            _before_and_after(feed, stored[feed], updates[feed], touched) for feed in self.inputs
+        )
+        bookings = purchases.where(is_paid()).join(subsidiaries, [*EXTRA_INFO.key, "sign"], "left")
         _LIVE_REPORT.upsert(store, _changed_groups(_LIVE_REPORT.read(store), bookings))
 
     def result(self) -> DataFrame:
         return _LIVE_REPORT.read(self.open_store()).drop("valued")
 
 
+def _before_and_after(
+    feed: Table, stored: DataFrame, updates: DataFrame, touched: DataFrame
+) -> DataFrame:
+    """The latest events of the `touched` purchases without and with `updates`, by `sign`."""
+    known = stored.join(touched, "purchase_id", "left_semi")
+    on_both_sides = known.withColumn("sign", F.explode(F.lit([_BEFORE, _AFTER])))
+    signed = on_both_sides.unionByName(updates.withColumn("sign", F.lit(_AFTER)))
+    return latest(signed, [*feed.key, "sign"], feed.order_deciding(_NEEDED_COLUMNS[feed]))
+
+
 def _changed_groups(report: DataFrame, bookings: DataFrame) -> DataFrame:
     """The new totals of the groups that signed `bookings` fall into."""
     sign, value = F.col("sign"), F.col("purchase_total_value")

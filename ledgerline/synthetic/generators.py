@@ -23,7 +23,7 @@ from ledgerline.schemas import (
 )
 from ledgerline.sources.scratch import materialize
 from ledgerline.sources.tables import Feeds
-from ledgerline.synthetic.catalog import draw_pools
+from ledgerline.synthetic.pools import draw_pools
 from ledgerline.synthetic.status_flows import expand_status_flows
 
 # The ranges of the generated values, both ends included.

@@ -1,12 +1,11 @@
-"""The product catalog: which items belong to a product, and which a producer offers."""
+"""Drawing the few products that each producer offers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import Draws
 from ledgerline.operators.ranking import top_per_group
-from ledgerline.operators.sequence import with_previous
-from ledgerline.operators.skew import HotKeys, find_hot_keys, salted_join
+from ledgerline.operators.skew import find_hot_keys, salted_join
 from ledgerline.schemas import PRODUCT_ITEM
 
 # The least and the greatest number of products in a producer's pool.
@@ -18,23 +17,6 @@ _FIRST_STAGE = 64
 _ITEM_KEY = PRODUCT_ITEM.key
 
 
-def item_lists(items: DataFrame) -> DataFrame:
-    """Each product with the sorted keys of its items, which must be distinct.
-
-    A list is a single value and has to fit in a task. `item_pages` has no such limit.
-    """
-    return items.groupBy("product_id").agg(*_count_and_list())
-
-
-def item_pages(items: DataFrame, hot_products: HotKeys, page_size: int) -> DataFrame:
-    """The lists of `item_lists`, cut into pages numbered from 1, for products of any size."""
-    if page_size < 1:
-        raise ValueError("a page holds at least one item")
-    numbered = with_previous(items, hot_products, _ITEM_KEY)
-    page_no = F.ceil(F.col("position") / page_size)
-    return numbered.groupBy("product_id", page_no.alias("page_no")).agg(*_count_and_list())
-
-
 def draw_pools(sales: DataFrame, items: DataFrame, seed: int) -> DataFrame:
     """Draw three to five different products for each producer, with one item of each.
 
@@ -69,8 +51,3 @@ def draw_pools(sales: DataFrame, items: DataFrame, seed: int) -> DataFrame:
         .where(F.col("rank_no") <= pool_size)
         .select("producer_id", "product_id", "item.prod_item_id", "item.prod_item_partition")
     )
-
-
-def _count_and_list() -> tuple[Column, Column]:
-    keys = F.sort_array(F.collect_list(F.struct(*_ITEM_KEY)))
-    return F.count("*").alias("item_count"), keys.alias("item_keys")

@@ -10,8 +10,8 @@ from ledgerline.plans import catalog
 from ledgerline.quality.results import ResultStore
 from ledgerline.quality.standard_suites import STANDARD_SUITES
 from ledgerline.schemas import PAID_STATUSES, STATUS_FLOWS
-from ledgerline.synthetic.catalog import draw_pools
 from ledgerline.synthetic.generators import RELEASE_DELAY_WEIGHTS, generate_feeds
+from ledgerline.synthetic.pools import draw_pools
 from tests.support import yardstick
 
 
