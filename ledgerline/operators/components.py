@@ -7,8 +7,6 @@ and Todor, "In-database connected component analysis", ICDE 2020). Each pass is
 shared working folder, which keeps plans short and makes a lost executor cheap.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +14,10 @@ from ledgerline.functions import Draws
 from ledgerline.operators.skew import HotKeys, find_hot_keys, salted_join
 from ledgerline.sources.scratch import materialize
 
-# Once contraction has left at most this many edges, 16 MB, further passes would cost more than
-# finishing the remainder in memory.
-MAX_EDGES_IN_MEMORY = 1_000_000
 
-
-def connected_components(
-    edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` linked to another `neighbour`: its `component`'s least node and `size`."""
-    both_ways = edges.where("node != neighbour").selectExpr(
-        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    )
-    graph = materialize(both_ways.distinct(), "edges")
-    labels = _label(graph, 0, max_edges_in_memory)
+    labels = component_labels(edges)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -37,8 +25,15 @@ def connected_components(
     return salted_join(labels, components, giants, "inner", spread_by=["node"]).drop("label")
 
 
-def _label(graph: DataFrame, depth: int, max_edges_in_memory: int) -> DataFrame:
-    """Give each node a `label` that exactly the nodes of its component share."""
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For each `node` linked to another `neighbour`: a `label` that only its component has."""
+    both_ways = edges.where("node != neighbour").selectExpr(
+        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
+    )
+    return _label(materialize(both_ways.distinct(), "edges"), depth=0)
+
+
+def _label(graph: DataFrame, depth: int) -> DataFrame:
     leaders = (
         graph.select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
         .groupBy("node")
@@ -48,19 +43,14 @@ def _label(graph: DataFrame, depth: int, max_edges_in_memory: int) -> DataFrame:
     hubs = find_hot_keys(graph, ["node"])
     contracted = _lead_and_flip(_lead_and_flip(graph, leaders, hubs), leaders, hubs)
     contracted = materialize(contracted.where("node != neighbour"), "edges")
-
-    if contracted.count() <= max_edges_in_memory:
-        leader_labels = _label_in_memory(contracted)
-    else:
-        leader_labels = _label(contracted, depth + 1, max_edges_in_memory)
-    labelled = salted_join(
-        leaders,
-        leader_labels.withColumnRenamed("node", "leader"),
-        find_hot_keys(leaders, ["leader"]),
-        "left",
-        spread_by=["node"],
-    )
-    labels = labelled.select("node", F.coalesce("label", "leader").alias("label"))
+    if contracted.isEmpty():
+        return leaders.withColumnRenamed("leader", "label")
+
+    # Only a node with many neighbours can lead many, so the hubs are the hot keys here too.
+    followers = leaders.selectExpr("node AS follower", "leader AS node")
+    leader_labels = _label(contracted, depth + 1)
+    labelled = salted_join(followers, leader_labels, hubs, "left", spread_by=["follower"])
+    labels = labelled.selectExpr("follower AS node", "coalesce(label, node) AS label")
     return materialize(labels, "labels")
 
 
@@ -68,22 +58,3 @@ def _lead_and_flip(graph: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataF
     """Replace the first end of each edge by its leader, and swap the ends."""
     led = salted_join(graph, leaders, hubs, "inner", spread_by=["neighbour"])
     return led.selectExpr("neighbour AS node", "leader AS neighbour").distinct()
-
-
-def _label_in_memory(remainder: DataFrame) -> DataFrame:
-    # A nested function travels to the executor by value, so the package need not be installed.
-    def hook_and_jump(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        edges = pa.Table.from_batches(batches)
-        nodes, sources = np.unique(edges["node"].to_numpy(), return_inverse=True)
-        targets = np.searchsorted(nodes, edges["neighbour"].to_numpy())
-        root = np.arange(len(nodes))
-        while not np.array_equal(root[sources], root[targets]):
-            np.minimum.at(root, root[sources], root[targets])
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return remainder.coalesce(1).mapInArrow(hook_and_jump, "node bigint, label bigint")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.frames import join_on, small_frame
+from ledgerline.sources.scratch import materialize
 
 HOT_KEY_ROWS = "spark.ledgerline.hotKeyRows"
 
@@ -22,8 +23,9 @@ _PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _HOT_SHARE_OF_PARTITION = 0.1
 _BYTES_PER_ROW = 64
 
-# Bounds the broadcast list. A key that misses it holds under 0.01% of the rows and joins as usual.
-MAX_HOT_KEYS = 10_000
+# A longer list of hot keys stays a table. It is joined by a shuffle, which adaptive execution
+# splits where it is skewed.
+MAX_BROADCAST_KEYS = 100_000
 
 # A key at the threshold is seen about this often by the probe, enough to size it within 10%.
 _SIGHTINGS_AT_THRESHOLD = 200
@@ -38,6 +40,7 @@ class HotKeys:
     key: tuple[str, ...]
     parts: DataFrame | None = None
     total_parts: int = 0
+    is_short: bool = True
 
     def __bool__(self) -> bool:
         return self.parts is not None
@@ -51,32 +54,34 @@ class HotKeys:
         return self._join(rows, "left_anti"), self._join(rows, "left_semi")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return join_on(rows, F.broadcast(self.parts), self.key, how, null_safe=True)
+        parts = F.broadcast(self.parts) if self.is_short else self.parts
+        return join_on(rows, parts, self.key, how, null_safe=True)
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], at_most: float = math.inf) -> HotKeys:
-    """Estimate which values of `key`, null included, have too many rows.
+    """Estimate which values of `key`, null included, have too many rows, and list them all.
 
     The threshold is the setting `spark.ledgerline.hotKeyRows`, or `at_most` if that is lower. The
     probe is one job that reads only the key columns, so pass the rows closest to the scan.
     """
     spark = rows.sparkSession
     threshold = min(_hot_key_rows(spark), at_most)
-    # An input that is smaller than one hot key needs no probe.
-    if _estimated_bytes(rows) < threshold * _BYTES_PER_ROW:
-        return HotKeys(tuple(key))
-
     sightings = min(threshold, _SIGHTINGS_AT_THRESHOLD)
-    probed = rows.select(*key).sample(sightings / threshold, seed=0)
-    counts = probed.groupBy(*key).agg(F.count("*").alias("_parts"))
-    largest = counts.where(F.col("_parts") > sightings).orderBy(F.desc("_parts")).take(MAX_HOT_KEYS)
-    if not largest:
-        return HotKeys(tuple(key))
-
     most = _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sized = [(*values, min(math.ceil(count / sightings), most)) for *values, count in largest]
-    total_parts = min(sum(parts for *_, parts in sized), most)
-    return HotKeys(tuple(key), small_frame(spark, sized, counts.schema), total_parts)
+    sized = (
+        rows.select(*key)
+        .sample(sightings / threshold, seed=0)
+        .groupBy(*key)
+        .agg(F.least(F.ceil(F.count("*") / sightings), F.lit(most)).alias("_parts"))
+        .where(F.col("_parts") > 1)
+    )
+    listed = sized.take(MAX_BROADCAST_KEYS + 1)
+    if not listed:
+        return HotKeys(tuple(key))
+    if len(listed) > MAX_BROADCAST_KEYS:
+        return HotKeys(tuple(key), materialize(sized, "hot-keys"), most, is_short=False)
+    total_parts = min(sum(row["_parts"] for row in listed), most)
+    return HotKeys(tuple(key), small_frame(spark, listed, sized.schema), total_parts)
 
 
 def salted_join(
@@ -109,8 +114,3 @@ def _hot_key_rows(spark: SparkSession) -> int:
     java_utils = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
     partition_bytes = java_utils.byteStringAsBytes(spark.conf.get(_PARTITION_SIZE))
     return math.ceil(_HOT_SHARE_OF_PARTITION * partition_bytes / _BYTES_PER_ROW)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that the planner also uses to choose joins. For a scan it is that of the files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -63,6 +63,24 @@ def test_the_threshold_follows_the_partition_size_that_spark_aims_for(spark):
         assert bool(find_hot_keys(rows, ["key"])) == is_hot
 
 
+def test_a_hot_key_is_found_however_well_its_file_compresses(spark, tmp_path):
+    spark.range(2_000_000).select(F.lit(7).alias("key")).write.parquet(str(tmp_path / "copies"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    hot = find_hot_keys(spark.read.parquet(str(tmp_path / "copies")), ["key"])
+    assert values_of(hot.parts, "key") == [(7,)]
+
+
+def test_hot_keys_too_many_to_broadcast_are_all_kept(spark, monkeypatch):
+    monkeypatch.setattr("ledgerline.operators.skew.MAX_BROADCAST_KEYS", 5)
+    session = session_with(spark, AS_IF_HUGE)
+    left = session.range(800).withColumn("key", F.col("id") % 40)
+    right = session.range(40).selectExpr("id AS key", "-id AS b")
+    hot = find_hot_keys(left, ["key"])
+    assert hot.parts.count() == 40 and not hot.is_short
+    salted = salted_join(left, right, hot, "inner", spread_by=["id"])
+    assert values_of(salted, "id", "b") == values_of(left.join(right, "key"), "id", "b")
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(any_scale, how):
     random = Random(1)
@@ -121,6 +139,6 @@ def test_components_of_chains_stars_and_rings(any_scale):
     edges += [tuple(pair), tuple(pair), (nodes[259], nodes[259]), (nodes[259], None)]
 
     graph = numbers(any_scale, "node neighbour", edges)
-    found = connected_components(graph, max_edges_in_memory=80)
+    found = connected_components(graph)
     groups = (chain, star, ring, pair)
     assert values_of(found) == sorted((node, min(g), len(g)) for g in groups for node in g)
