@@ -19,3 +19,11 @@ def fingerprint(columns: Sequence[str]) -> Column:
     is hashed too. The hash depends on the column types: apply it to rows in their declared schema.
     """
     return F.xxhash64(*(F.isnull(column) for column in columns), *columns)
+
+
+def set_signature(*columns: str) -> Column:
+    """An aggregate of 128 bits that groups with the same distinct rows share, in any row order.
+
+    Unlike a collected set it stays small in every task. The columns must not be null.
+    """
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in range(2)))

@@ -9,22 +9,28 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FRACTIONS = 1 << 53
+
 
 class Draws:
     """Draws for the rows that `key` identifies. Draws for different purposes are independent."""
 
-    def __init__(self, seed: int, *key: str):
+    def __init__(self, seed: int, *key: Column | str):
         self._row_seed = F.xxhash64(F.lit(seed), *key)
 
     def priority(self, purpose: str) -> Column:
         """A uniform 64-bit number. Sorting by it shuffles the keys."""
         return F.xxhash64(self._row_seed, F.lit(purpose))
 
-    def between(self, bounds: tuple[int, int], purpose: str) -> Column:
+    def between(self, bounds: tuple[int, Column | int], purpose: str) -> Column:
         """A uniform integer within `bounds`, both ends included."""
         low, high = bounds
         return F.pmod(self.priority(purpose), high - low + 1) + low
 
+    def waiting_time(self, purpose: str) -> Column:
+        """An exponentially distributed number with the mean 1."""
+        return -F.log(self.between((1, _FRACTIONS), purpose) / _FRACTIONS)
+
     def element(self, values: Column, purpose: str) -> Column:
         """One element of a non-empty array, each with the same chance."""
         return F.get(values, F.pmod(self.priority(purpose), F.size(values)).cast("int"))

@@ -49,14 +49,21 @@ def synth_product_items(spark: SparkSession, data_dir: str, *, seed: int = 0) ->
 
 
 def synth_purchases(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
-    """A stand-in purchase feed: made-up status events for every real purchase and its producer."""
-    events = read_table(spark, data_dir, PURCHASE)
+    """A stand-in purchase feed: made-up events for the real purchases of producers with items."""
     items = synth_product_items(spark, data_dir, seed=seed)
-    orders = events.groupBy("purchase_id").agg(F.max("producer_id").alias("producer_id"))
-    return generators.purchase_events(orders, draw_pools(events, items, seed), items, seed)
+    orders, pools = _orders_and_pools(read_table(spark, data_dir, PURCHASE), items, seed)
+    return generators.purchase_events(orders, pools, items, seed)
 
 
 def synth_extra_info(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
-    """A stand-in subsidiary feed: one made-up event for every real purchase."""
-    orders = read_table(spark, data_dir, PURCHASE).select("purchase_id").distinct()
-    return generators.extra_info(orders, seed)
+    """A stand-in subsidiary feed: one made-up event for every purchase of `synth_purchases`."""
+    items = synth_product_items(spark, data_dir, seed=seed)
+    orders, pools = _orders_and_pools(read_table(spark, data_dir, PURCHASE), items, seed)
+    return generators.extra_info(orders.join(pools, "producer_id", "left_semi"), seed)
+
+
+def _orders_and_pools(
+    events: DataFrame, items: DataFrame, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    orders = events.groupBy("purchase_id").agg(F.max("producer_id").alias("producer_id"))
+    return orders, draw_pools(events, items, seed)

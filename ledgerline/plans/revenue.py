@@ -14,7 +14,7 @@ from ledgerline.plans import defaults
 from ledgerline.reports import gmv, rankings
 from ledgerline.reports.refresh import DailyGmvTable
 from ledgerline.reports.stored_sql import GMV_AS_THE_FEED_STOOD, run_stored_report
-from ledgerline.reports.top_products import find_wide_items, top_products
+from ledgerline.reports.top_products import top_products
 from ledgerline.schemas import PAYMENT_COLUMNS, PRODUCT_ITEM, PURCHASE
 from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.tables import read_latest, read_table
@@ -94,7 +94,7 @@ def top_products_per_producer(spark: SparkSession, data_dir: str, *, n: int = 2)
     purchases = read_table(spark, data_dir, PURCHASE)
     items = read_table(spark, data_dir, PRODUCT_ITEM)
     best_sellers = find_hot_keys(purchases, PRODUCT_ITEM.key)
-    ranked = top_products(purchases, items, n, best_sellers, find_wide_items(items))
+    ranked = top_products(purchases, items, n, best_sellers)
     return ranked.orderBy(F.asc_nulls_last("producer_id"), "rank_no").drop("rank_no")
 
 

@@ -9,46 +9,23 @@ multiplied.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import is_paid, total
-from ledgerline.operators.frames import join_on, union_all
+from ledgerline.functions import is_paid, set_signature, total
+from ledgerline.operators.frames import join_on
 from ledgerline.operators.ranking import top_per_group
-from ledgerline.operators.skew import HotKeys, find_hot_keys, salted_join
+from ledgerline.operators.skew import HotKeys, salted_join
 from ledgerline.schemas import PRODUCT_ITEM
-from ledgerline.sources.scratch import materialize
 
 _ITEM = list(PRODUCT_ITEM.key)
-_WIDE_ITEM_EVENTS = 1000
-
-
-def find_wide_items(item_events: DataFrame) -> HotKeys:
-    """The items with so many events that they may have been listed under very many products."""
-    return find_hot_keys(item_events, _ITEM, at_most=_WIDE_ITEM_EVENTS)
 
 
 def top_products(
-    purchases: DataFrame,
-    items: DataFrame,
-    n: int,
-    best_sellers: HotKeys,
-    wide_items: HotKeys | None = None,
+    purchases: DataFrame, items: DataFrame, n: int, best_sellers: HotKeys
 ) -> DataFrame:
     """Each producer's `n` products with the highest paid revenue.
 
-    `best_sellers` are the items that are hot among the purchases, `wide_items` those that are hot
-    among `items`. Neither changes the result.
+    `best_sellers` are the items that are hot among the purchases. They do not change the result.
     """
-    sales = (
-        purchases.where(is_paid())
-        .groupBy(*_ITEM, "producer_id")
-        .agg(F.sum("purchase_total_value").alias("sold"))
-    )
-    listings = items.groupBy(*_ITEM, "product_id").agg(F.count("*").alias("listed"))
-    if wide_items:
-        sales, listings = materialize(sales, "sales"), materialize(listings, "listings")
-        offers = _contending_offers(sales, listings, n, best_sellers, wide_items)
-    else:
-        offers = salted_join(sales, listings, best_sellers, "inner", spread_by=["producer_id"])
-
+    offers = contending_offers(purchases, items, n, best_sellers)
     revenue = offers.groupBy("producer_id", "product_id").agg(
         total(F.col("sold") * F.col("listed")).alias("total_revenue")
     )
@@ -57,45 +34,23 @@ def top_products(
     return ranked.select("producer_id", "rank_no", "product_id", "total_revenue")
 
 
-def _contending_offers(
-    sales: DataFrame, listings: DataFrame, n: int, best_sellers: HotKeys, wide_items: HotKeys
+def contending_offers(
+    purchases: DataFrame, items: DataFrame, n: int, best_sellers: HotKeys
 ) -> DataFrame:
-    """The join of sales and listings, less rows that cannot reach a producer's top `n`.
-
-    A wide item with many producers would pair them all with all its products. But of the products
-    that a producer has only through its widest item, just that item's own best `n` can win, as
-    other items can only add to those. So the widest item contributes these leaders and the products
-    that the producer also has through other items.
-    """
-    _, wide_listings = wide_items.split(listings)
-    widest = _widest_sales(sales, wide_listings)
-    other_sales = join_on(sales, widest, ["producer_id", *_ITEM], "left_anti", null_safe=True)
-    others = salted_join(other_sales, listings, best_sellers, "inner", spread_by=["producer_id"])
-
-    reached = others.select("producer_id", "product_id").distinct()
-    wanted = join_on(reached, widest, ["producer_id"], "inner", null_safe=True)
-    shared = join_on(wanted, wide_listings, [*_ITEM, "product_id"], "inner", null_safe=True)
-
-    # Where nothing of value was sold, all products tie and the ids alone decide.
-    by_id = F.asc_nulls_last("product_id")
-    orders = ([F.desc("listed"), by_id], [by_id])
-    leaders = union_all(top_per_group(wide_listings, _ITEM, order, n) for order in orders)
-    # At most 2n rows for each of a bounded number of wide items.
-    leading = widest.join(F.broadcast(leaders.drop("rank_no")), _ITEM)
-    return others.unionByName(shared.unionByName(leading).distinct())
-
-
-def _widest_sales(sales: DataFrame, wide_listings: DataFrame) -> DataFrame:
-    """Each producer's sales of its wide item with the most products.
+    """The join of sales and listings, less the products that cannot reach any producer's top `n`.
 
-    Producers with negative sales of any item are left out, and so keep all their products.
+    Products that are listed equally often under the same items earn every producer the same, be it
+    a gain or a loss, so only their `n` lowest ids can win. An item with many producers and many
+    products is thus not paired with them all, unless other items tell its products apart.
     """
-    widths = F.broadcast(wide_listings.groupBy(*_ITEM).agg(F.count("*").alias("width")))
-    sale = F.when(F.isnotnull("width"), F.struct("width", *_ITEM, "sold"))
-    widest = (
-        sales.join(widths, _ITEM, "left")
-        .groupBy("producer_id")
-        .agg(F.max(sale).alias("sale"), F.count_if(F.col("sold") < 0).alias("losses"))
-        .where("sale IS NOT NULL AND losses = 0")
+    sales = (
+        purchases.where(is_paid())
+        .groupBy(*_ITEM, "producer_id")
+        .agg(F.sum("purchase_total_value").alias("sold"))
     )
-    return materialize(widest.select("producer_id", "sale.*").drop("width"), "widest-sales")
+    listings = items.dropna(subset=_ITEM).groupBy(*_ITEM, "product_id").count()
+    listings = listings.withColumnRenamed("count", "listed")
+    products = listings.groupBy("product_id").agg(set_signature(*_ITEM, "listed").alias("alike"))
+    contenders = top_per_group(products, ["alike"], [F.asc_nulls_last("product_id")], n)
+    contending = join_on(listings, contenders, ["product_id"], "left_semi", null_safe=True)
+    return salted_join(sales, contending, best_sellers, "inner", spread_by=["producer_id"])

@@ -1,18 +1,21 @@
 """Drawing the few products that each producer offers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import Draws
+from ledgerline.functions import Draws, set_signature
+from ledgerline.operators.frames import union_all
 from ledgerline.operators.ranking import top_per_group
-from ledgerline.operators.skew import find_hot_keys, salted_join
+from ledgerline.operators.sequence import with_previous
+from ledgerline.operators.skew import HotKeys, find_hot_keys, salted_join
 from ledgerline.schemas import PRODUCT_ITEM
+from ledgerline.sources.scratch import materialize
 
 # The least and the greatest number of products in a producer's pool.
 POOL_SIZES = (3, 5)
 
-# The size of the first stage of a producer's draw; see `draw_pools`.
-_FIRST_STAGE = 64
+# An item with more rows may be listed under too many products to pair them with all its producers.
+_WIDE_ITEM_ROWS = 1000
 
 _ITEM_KEY = PRODUCT_ITEM.key
 
@@ -20,34 +23,79 @@ _ITEM_KEY = PRODUCT_ITEM.key
 def draw_pools(sales: DataFrame, items: DataFrame, seed: int) -> DataFrame:
     """Draw three to five different products for each producer, with one item of each.
 
-    `sales` links producers to items and `items` links items to products. Every product that a
-    producer is linked to has the same chance, and so has every such item of a drawn product.
-
-    The draw has two stages, so that an item shared by many producers and many products never
-    pairs them all. The first takes a producer's first products in a random order that all
-    producers share; these are also among the first of each item, which is all the join needs.
-    The second draws from them in an order of the producer's own. Nothing is lost by this: a
-    uniform sample of a uniform sample is uniform.
+    `sales` links producers to items and `items` links items to products. For each producer on its
+    own, every product that it is linked to gets one random `wait`, and the shortest waits win. So
+    all its products have the same chance, and so have all its items of a drawn product.
     """
-    shared_order = [Draws(seed, "product_id").priority("shortlist"), "product_id"]
-    own_order = [Draws(seed, "producer_id", "product_id").priority("product"), "product_id"]
-    item_priority = Draws(seed, "producer_id", "product_id", *_ITEM_KEY).priority("item")
-    pool_size = Draws(seed, "producer_id").between(POOL_SIZES, "pool size")
-
+    sold = sales.select("producer_id", *_ITEM_KEY).dropna().distinct()
     listings = items.select(*_ITEM_KEY, "product_id").dropna().distinct()
-    candidates = salted_join(
-        sales.select("producer_id", *_ITEM_KEY).dropna().distinct(),
-        top_per_group(listings, _ITEM_KEY, shared_order, _FIRST_STAGE),
-        find_hot_keys(sales, _ITEM_KEY),
-        "inner",
-        spread_by=["producer_id"],
-    )
-    offers = candidates.groupBy("producer_id", "product_id").agg(
-        F.min(F.struct(item_priority, *_ITEM_KEY)).alias("item")
+    best_sellers = find_hot_keys(sales, _ITEM_KEY)
+    if wide_items := find_hot_keys(items, _ITEM_KEY, at_most=_WIDE_ITEM_ROWS):
+        narrow, wide = wide_items.split(materialize(listings, "listings"))
+        offers = _offers_by_bundle(materialize(sold, "sold"), narrow, wide, best_sellers, seed)
+    else:
+        offers = _every_offer(sold, listings, best_sellers, seed)
+
+    item_priority = Draws(seed, "producer_id", "product_id", *_ITEM_KEY).priority("item")
+    products = offers.groupBy("producer_id", "product_id").agg(
+        F.min("wait").alias("wait"), F.min(F.struct(item_priority, *_ITEM_KEY)).alias("item")
     )
-    shortlists = top_per_group(offers, ["producer_id"], shared_order, _FIRST_STAGE)
+    shortest_first = [F.asc_nulls_last("wait"), "product_id"]
     return (
-        top_per_group(shortlists, ["producer_id"], own_order, max(POOL_SIZES))
-        .where(F.col("rank_no") <= pool_size)
+        top_per_group(products, ["producer_id"], shortest_first, max(POOL_SIZES))
+        .where(F.col("rank_no") <= Draws(seed, "producer_id").between(POOL_SIZES, "pool size"))
         .select("producer_id", "product_id", "item.prod_item_id", "item.prod_item_partition")
     )
+
+
+def _every_offer(sold: DataFrame, listings: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
+    wait = Draws(seed, "producer_id", "product_id").waiting_time("product")
+    offers = salted_join(sold, listings, hot, "inner", spread_by=["producer_id"])
+    return offers.withColumn("wait", wait)
+
+
+def _offers_by_bundle(
+    sold: DataFrame, narrow: DataFrame, wide: DataFrame, hot: HotKeys, seed: int
+) -> DataFrame:
+    """The offers that can win, without pairing the products of `wide` with all their producers.
+
+    Products with the same wide items form a bundle, so bundles do not overlap. They are numbered
+    once, and each producer draws the positions and waits of its first five in each of its bundles.
+    """
+    bundled = wide.groupBy("product_id").agg(set_signature(*_ITEM_KEY).alias("bundle"))
+    bundled = materialize(bundled, "bundles")
+    members = with_previous(bundled, find_hot_keys(bundled, ["bundle"]), ["product_id"])
+    sizes = wide.join(bundled, "product_id").groupBy(*_ITEM_KEY, "bundle").count()
+    reached = salted_join(sold, sizes, hot, "inner", spread_by=["producer_id"])
+    reached = materialize(reached, "reached-bundles")
+    drawn = reached.select("*", F.inline(_first_of_bundle(F.col("count"), seed))).join(
+        members.select("bundle", "position", "product_id"), ["bundle", "position"]
+    )
+
+    # A product in one of the producer's bundles has its wait there. Other items add no second one.
+    own_bundles = reached.select("producer_id", "bundle", F.lit(True).alias("counted")).distinct()
+    others = (
+        _every_offer(sold, narrow.join(bundled, "product_id", "left"), hot, seed)
+        .join(own_bundles, ["producer_id", "bundle"], "left")
+        .withColumn("wait", F.when(F.isnull("counted"), F.col("wait")))
+    )
+    return union_all([drawn, others])
+
+
+def _first_of_bundle(size: Column, seed: int) -> Column:
+    """The `position` and `wait` of the products with the shortest of `size` independent waits."""
+
+    def draw_next(drawn: Column, turn: Column) -> Column:
+        draws, left = Draws(seed, "producer_id", "bundle", turn), size - turn
+        position = F.aggregate(
+            F.sort_array(drawn["position"]),
+            draws.between((1, left), "position"),
+            lambda place, taken: place + (taken <= place).cast("int"),
+        )
+        # The shortest of `left` exponential waits is exponential too, and `left` times shorter.
+        wait = F.zeroifnull(F.array_max(drawn["wait"])) + draws.waiting_time("product") / left
+        return F.array_append(drawn, F.struct(position.alias("position"), wait.alias("wait")))
+
+    turns = F.sequence(F.lit(0), F.least(size, F.lit(max(POOL_SIZES))) - 1)
+    nothing = F.array().cast("array<struct<position: bigint, wait: double>>")
+    return F.aggregate(turns, nothing, draw_next)

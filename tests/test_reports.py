@@ -5,13 +5,13 @@ from random import Random
 
 import pytest
 
+from ledgerline.operators.skew import HotKeys
 from ledgerline.plans import catalog, revenue, time_travel
 from ledgerline.plans.expected import expected_sql
 from ledgerline.reports.refresh import DailyGmvTable, touched_groups
-from ledgerline.reports.top_products import find_wide_items
+from ledgerline.reports.top_products import contending_offers, top_products
 from ledgerline.schemas import HISTORY, PRODUCT_ITEM, PURCHASE
 from ledgerline.sources.store import Store
-from ledgerline.sources.tables import read_table
 from tests.support import (
     AS_IF_HUGE,
     assert_equals_sql,
@@ -91,11 +91,35 @@ def test_top_products_stay_exact_when_items_have_very_many_products(spark, tmp_p
     ]
     data_dir = write_tables(tmp_path, {PRODUCT_ITEM: items, PURCHASE: purchases})
     session = session_with(spark, AS_IF_HUGE)
-    assert find_wide_items(read_table(session, data_dir, PRODUCT_ITEM))
     ranked = revenue.top_products_per_producer(session, data_dir)
     assert_equals_sql(ranked.toArrow(), expected_sql("top_products_per_producer"), data_dir)
 
 
+def test_producers_of_two_wide_items_are_not_paired_with_all_their_products(spark):
+    # Item 0 lists the products 0 to 1999, and item 1, which is sold at a loss, those from 1000.
+    items = spark.range(4000).selectExpr(
+        "id DIV 2000 AS prod_item_id",
+        "0 AS prod_item_partition",
+        "id - 1000 * prod_item_id AS product_id",
+    )
+    purchases = spark.range(2000).selectExpr(
+        "id DIV 2 AS producer_id",
+        "id % 2 AS prod_item_id",
+        "0 AS prod_item_partition",
+        "DATE '2023-01-01' AS release_date",
+        "if(prod_item_id = 1, -1, if(producer_id = 0, -3, 5)) AS purchase_total_value",
+    )
+    no_best_sellers = HotKeys(PRODUCT_ITEM.key)
+    assert contending_offers(purchases, items, 2, no_best_sellers).count() == 1000 * 8
+    best = top_products(purchases, items, 2, no_best_sellers).where("producer_id < 2")
+    assert values_of(best, "producer_id", "product_id", "total_revenue") == [
+        (0, 2000, "-1.00"),
+        (0, 2001, "-1.00"),
+        (1, 0, "5.00"),
+        (1, 1, "5.00"),
+    ]
+
+
 def test_the_causes_of_restatements_add_up_to_the_restated_days(spark, awkward_dir):
     causes = time_travel.gmv_restatement_causes(spark, awkward_dir).collect()
     days = time_travel.gmv_restated_days(spark, awkward_dir).collect()

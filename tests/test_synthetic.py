@@ -77,10 +77,43 @@ def test_every_product_of_a_large_range_has_the_same_chance(spark):
     assert tenths == pytest.approx(dict.fromkeys(range(10), 400), rel=0.2)
 
 
+@pytest.mark.parametrize("products_per_item", [1, 500])
+def test_producers_with_the_same_large_range_draw_from_all_of_it(spark, products_per_item):
+    items = spark.range(1500).selectExpr(
+        "id % 500 AS product_id",
+        f"product_id DIV {products_per_item} AS prod_item_id",
+        "0 AS prod_item_partition",
+    )
+    sales = spark.range(2000 * 500 // products_per_item).selectExpr(
+        "id % 2000 AS producer_id", "id DIV 2000 AS prod_item_id", "0 AS prod_item_partition"
+    )
+    drawn = Counter(draw_pools(sales, items, seed=1).toArrow()["product_id"].to_pylist())
+    expected = drawn.total() / 500
+    assert len(drawn) == 500 and expected == pytest.approx(16, rel=0.02)
+    assert 400 < sum((count - expected) ** 2 / expected for count in drawn.values()) < 600
+
+
+def test_a_product_reached_through_wide_and_narrow_items_counts_once(spark):
+    listed = {1: list(range(8)) * 300, 2: list(range(4, 10)) * 300, 3: [0, 4, 10, 11]}
+    rows = [(item, 0, product) for item, products in listed.items() for product in products]
+    items = spark.createDataFrame(rows, "prod_item_id int, prod_item_partition int, product_id int")
+    sales = spark.range(9000).selectExpr(
+        "id DIV 3 AS producer_id", "id % 3 + 1 AS prod_item_id", "0 AS prod_item_partition"
+    )
+    pools = draw_pools(sales, items, seed=1).collect()
+    sizes = Counter(Counter(row.producer_id for row in pools).values())
+    assert sizes == pytest.approx({3: 1000, 4: 1000, 5: 1000}, rel=0.1)
+    per_product = Counter(row.product_id for row in pools)
+    assert per_product == pytest.approx(dict.fromkeys(range(12), 1000), rel=0.1)
+    per_item = Counter(row.prod_item_id for row in pools if row.product_id == 4)
+    assert per_item == pytest.approx(dict.fromkeys(listed, 333), rel=0.2)
+
+
 def assert_fit_together(events, items, extra_info) -> None:
     """Every purchase costs what its item says, and its subsidiary follows within five days."""
     costs = {row[:2]: row.purchase_value * row.item_quantity for row in items}
     named_at = {row[:2]: row.transaction_datetime for row in extra_info}
+    assert {event[:2] for event in events} == set(named_at)
     assert events and len(costs) == len(items) and len(named_at) == len(extra_info)
     for event in events:
         assert event.purchase_total_value == costs[event.prod_item_id, event.prod_item_partition]
