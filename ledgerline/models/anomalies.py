@@ -4,7 +4,9 @@ Each feed is reduced to a few figures per day: its volume, the null share of eac
 share of late events, and its mix of statuses, subsidiaries and amounts. A figure is compared with
 its median over the eight weeks before, volume with the same weekday only. The gap is measured in
 standard errors for that day's number of rows, so quiet days raise no false alarms, and is then
-scaled by how much the figure usually moves, so neither do very large feeds.
+scaled by how much the figure usually moves, so neither do very large feeds. A figure may also
+stray from its median as far as it did around the same date in the other years, which allows for
+yearly peaks.
 
 After the first aggregation there is one row per figure and calendar day, which bounds all windows.
 """
@@ -23,6 +25,8 @@ VOLUME = "volume"
 _BASELINE_DAYS = 56
 # Earlier observations that a figure needs before it is judged.
 _MIN_BASELINE = 4
+# A yearly peak may fall this many days earlier or later from one year to the next.
+_SEASON_SLACK_DAYS = 3
 _KNOWN_VALUES = {"purchase_status": STATUSES, "subsidiary": SUBSIDIARIES}
 _AMOUNT_STEPS = (1, 100, 1000)
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -46,13 +50,15 @@ def score_days(feeds: Feeds, threshold: float) -> DataFrame:
     )
     has_baseline = F.count("*").over(before) >= _MIN_BASELINE
     usual_spread = _MAD_TO_SIGMA * F.median("deviation").over(Window.partitionBy(*figure))
-    score = F.zeroifnull(F.round(F.col("deviation") / F.greatest(usual_spread, F.lit(1)), 2))
+    deviation = F.abs(_standardized("observed") - _standardized("expected"))
     unusual = F.col("score") > threshold
     return (
         _daily_figures(feeds)
         .withColumn("expected", F.when(has_baseline, F.percentile("observed", 0.5).over(before)))
-        .withColumn("deviation", F.abs(_standardized("observed") - _standardized("expected")))
-        .withColumn("score", score)
+        .withColumn("deviation", deviation)
+        .withColumn("spread", F.greatest(usual_spread, F.lit(1)))
+        .transform(_allow_for_seasons, figure)
+        .withColumn("score", F.zeroifnull(F.round(deviation / F.col("spread"), 2)))
         .groupBy("table_name", "transaction_date", "row_count")
         .agg(
             F.bool_or(unusual).alias("is_anomaly"),
@@ -64,6 +70,25 @@ def score_days(feeds: Feeds, threshold: float) -> DataFrame:
     )
 
 
+def _allow_for_seasons(figures: DataFrame, figure: list[str]) -> DataFrame:
+    """Move `expected` towards `observed` as far as the mean of the other years warrants."""
+    day, expected = F.col("transaction_date"), F.col("expected")
+    nearby = Window.partitionBy(*figure).orderBy(F.unix_date(day))
+    nearby = nearby.rangeBetween(-_SEASON_SLACK_DAYS, _SEASON_SLACK_DAYS)
+    years = Window.partitionBy(*figure, F.month(day), F.day(day))
+
+    def in_other_years(name: str) -> Column:
+        others = F.count(name).over(years) - F.isnotnull(name).cast("int")
+        return expected * F.try_divide(F.sum(name).over(years) - F.zeroifnull(name), others)
+
+    ratio = F.try_divide("observed", expected)
+    low = F.least(in_other_years("dip"), expected)
+    high = F.greatest(in_other_years("peak"), expected)
+    allowed = F.when(expected.isNotNull(), F.least(F.greatest("observed", low), high))
+    extremes = {"dip": F.min(ratio).over(nearby), "peak": F.max(ratio).over(nearby)}
+    return figures.withColumns(extremes).withColumn("expected", allowed)
+
+
 def _standardized(figure: str) -> Column:
     """A count or a share on a scale where chance alone gives a standard deviation of one."""
     value, rows = F.col(figure), F.col("row_count")

@@ -2,13 +2,13 @@
 
 The recent forecast is each weekday's mean over the last twelve weeks. The seasonal one multiplies
 the level of these weeks by two factors. The time-of-year factor is how the weeks ahead compared
-with their own last twelve weeks in earlier years, which captures both growth and peaks such as
-November. The weekday factor comes from the whole last year, where noise has averaged out.
+with their own last twelve weeks in all earlier years, which captures both growth and peaks such as
+November. The weekday factor comes from the whole past, where noise has averaged out.
 
 Days are counted from the first day of the forecast, so the past has negative numbers.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +20,6 @@ _WEEK = 7
 _LEVEL_DAYS = 12 * _WEEK
 # Whole weeks, so that the same days of an earlier year fall on the same weekdays.
 _YEAR_DAYS = 52 * _WEEK
-_EARLIER_YEARS = (1, 2)
-# A freak day counts for at most this many times the 90th percentile of the days with sales.
-_OUTLIER_FACTOR = 4
 
 
 def forecast(purchases: DataFrame, first_day: date, horizon_days: int) -> DataFrame:
@@ -46,47 +43,51 @@ def forecast(purchases: DataFrame, first_day: date, horizon_days: int) -> DataFr
 
 def _week_ahead(horizon_days: int) -> Column:
     """An aggregate: the array of the forecasts for each weekday, from the first forecast day."""
-    level, last_year = _daily_mean(-_LEVEL_DAYS, _LEVEL_DAYS), _daily_mean(-_YEAR_DAYS, _YEAR_DAYS)
-    growth = F.zeroifnull(F.try_divide(level * _time_of_year(level, horizon_days), last_year))
+    level = _gmv_where(F.col("day") >= -_LEVEL_DAYS) / _LEVEL_DAYS
+    usual_week = _weekday_means(F.min("first_sale"))
+    usual_level = F.aggregate(usual_week, F.lit(0.0), lambda week, day: week + day) / _WEEK
+    growth = F.zeroifnull(F.try_divide(level * _time_of_year(level, horizon_days), usual_level))
     return F.zip_with(
-        _weekday_means(_LEVEL_DAYS),
-        _weekday_means(_YEAR_DAYS),
-        lambda recent, yearly: (recent + yearly * growth) / 2,
+        _weekday_means(F.lit(-_LEVEL_DAYS), F.col("day") >= -_LEVEL_DAYS),
+        usual_week,
+        lambda recent, usual: F.greatest((recent + usual * growth) / 2, F.lit(0.0)),
     )
 
 
 def _daily_sales(purchases: DataFrame, first_day: date) -> DataFrame:
     """The `gmv` of each subsidiary's past days with sales, and the day of its `first_sale`."""
-    since = first_day - timedelta(days=max(_EARLIER_YEARS) * _YEAR_DAYS + _LEVEL_DAYS)
-    series = Window.partitionBy("subsidiary")
-    ceiling = _OUTLIER_FACTOR * F.percentile("gmv", 0.9).over(series)
     return (
         purchases.where(F.col("subsidiary").isin(*SUBSIDIARIES))
-        .where((F.col("release_date") >= since) & (F.col("release_date") < first_day))
+        .where(F.col("release_date") < first_day)
         .groupBy("subsidiary", F.datediff("release_date", F.lit(first_day)).alias("day"))
         .agg(F.sum("purchase_total_value").cast("double").alias("gmv"))
-        .where("gmv > 0")
-        .withColumns({"gmv": F.least("gmv", ceiling), "first_sale": F.min("day").over(series)})
+        .withColumn("first_sale", F.min("day").over(Window.partitionBy("subsidiary")))
     )
 
 
-def _daily_mean(first: int, length: int, among: Column | bool = True) -> Column:
-    """An aggregate: GMV per calendar day over a range of days, from the rows that meet `among`."""
-    counted = F.col("day").between(first, first + length - 1) & among
-    return F.zeroifnull(F.sum(F.when(counted, F.col("gmv")))) / length
+def _gmv_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("gmv"))))
 
 
 def _time_of_year(level: Column, horizon_days: int) -> Column:
+    """An aggregate over each earlier year whose twelve weeks of comparison saw trade throughout."""
+
+    def counts(year_start: Column) -> Column:
+        return (year_start < 0) & (F.col("first_sale") < year_start - _LEVEL_DAYS + _WEEK)
+
+    day_of_year = F.pmod("day", _YEAR_DAYS)
+    year_start = F.col("day") - day_of_year
+    ahead = _gmv_where((day_of_year < horizon_days) & counts(year_start))
+    behind = _gmv_where((day_of_year >= _YEAR_DAYS - _LEVEL_DAYS) & counts(year_start + _YEAR_DAYS))
     # Half of today's level on both sides pulls the factor towards 1 when there is little history.
-    ahead = behind = level / 2
-    for years in _EARLIER_YEARS:
-        then = -years * _YEAR_DAYS
-        was_trading = F.col("first_sale") < then - _LEVEL_DAYS + _WEEK
-        ahead += _daily_mean(then, horizon_days, was_trading)
-        behind += _daily_mean(then - _LEVEL_DAYS, _LEVEL_DAYS, was_trading)
-    return F.try_divide(ahead, behind)
-
-
-def _weekday_means(days: int) -> Column:
-    weekday = F.pmod("day", _WEEK)
-    return F.array(*(_WEEK * _daily_mean(-days, days, weekday == day) for day in range(_WEEK)))
+    return F.try_divide(ahead / horizon_days + level / 2, behind / _LEVEL_DAYS + level / 2)
+
+
+def _weekday_means(since: Column, among: Column | bool = True) -> Column:
+    """An aggregate: for each weekday, the GMV of the rows `among` per such day from `since` on."""
+
+    def mean(weekday: int) -> Column:
+        total = _gmv_where((F.pmod("day", _WEEK) == weekday) & among)
+        return F.zeroifnull(F.try_divide(total, F.floor((weekday - since) / _WEEK)))
+
+    return F.array(*map(mean, range(_WEEK)))

@@ -108,6 +108,34 @@ def test_the_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     assert [row[2] for row in found] == pytest.approx([0] * 7 + [100] * 5 + [0] * 2)
 
 
+def test_the_forecast_learns_from_every_earlier_year_and_is_never_negative(spark):
+    def first_day(value: str) -> float:
+        sales = spark.range(-229 * 7, 0).selectExpr(
+            "'nacional' AS subsidiary",
+            "DATE '2023-06-05' + CAST(id AS INT) AS release_date",
+            f"{value} AS purchase_total_value",
+        )
+        return values_of(forecast(sales, date(2023, 6, 5), horizon_days=7))[7][2]
+
+    # One of four earlier years sold ten times as much in that week: (50 + 1300) / (50 + 400) = 3.
+    assert first_day("IF(id BETWEEN -1456 AND -1450, 1000, 100)") == pytest.approx((100 + 300) / 2)
+    assert first_day("-100") == 0
+
+
+def test_a_peak_that_comes_every_year_is_not_flagged_but_a_single_one_is(spark):
+    days = spark.range(900).selectExpr("DATE '2021-01-01' + CAST(id AS INT) AS transaction_date")
+    is_peak = """transaction_date = DATE '2022-05-11'
+                 OR month(transaction_date) = 11 AND day(transaction_date) > 23"""
+    extra_info = days.selectExpr(
+        "*",
+        "CAST(transaction_date AS TIMESTAMP_NTZ) AS transaction_datetime",
+        f"explode(array_repeat('nacional', IF({is_peak}, 300, 100))) AS subsidiary",
+    )
+    feeds = Feeds(frame(spark, PURCHASE), frame(spark, PRODUCT_ITEM), extra_info)
+    flagged = score_days(feeds, threshold=4.5).where("is_anomaly")
+    assert values_of(flagged, "transaction_date") == [("2022-05-11",)]
+
+
 def test_planted_incidents_are_flagged_and_ordinary_days_are_not(spark):
     extra_info = (
         spark.range(30_000)
