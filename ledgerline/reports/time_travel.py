@@ -79,29 +79,38 @@ def restated_days(history: DataFrame, reported_on: date) -> DataFrame:
 def restatement_causes(history: DataFrame, reported_on: date) -> DataFrame:
     """Why the daily report of `reported_on` reads differently now: purchases and GMV per cause.
 
-    A purchase with several changes counts under the first cause that applies. The differences add
-    up to those of `restated_days`.
+    A purchase with several changes counts under the first cause that applies. Damage to the stored
+    history comes first, so that it is not taken for a business event: no current version, several,
+    several in force on that day, or none although an earlier one had begun. The differences add up
+    to those of `restated_days`.
     """
-    was_reported, is_current = F.col("was_reported"), F.col("is_current")
+    in_force, was_paid = in_force_on(reported_on), F.col("release_date") <= reported_on
+    was_reported, counts_now = in_force & was_paid, F.col("is_current") & was_paid
     booking = F.struct("release_date", "subsidiary")
     was, now = F.col("was"), F.col("now")
     cause = (
-        F.when(was.isNull(), "PAYMENT_REPORTED_LATE")
+        F.when(F.col("current") == 0, "HISTORY_LACKS_CURRENT_VERSION")
+        .when(F.col("current") > 1, "HISTORY_REPEATS_CURRENT_VERSION")
+        .when(F.col("in_force") > 1, "HISTORY_OVERLAP")
+        .when((F.col("in_force") == 0) & (F.col("first_run") <= reported_on), "HISTORY_GAP")
+        .when(was.isNull(), "PAYMENT_REPORTED_LATE")
         .when(now.isNull(), "PAYMENT_WITHDRAWN_OR_POSTPONED")
         .when(F.col("change") != 0, "VALUE_CORRECTED")
         .when(was.release_date != now.release_date, "PAYMENT_DAY_MOVED")
-        .when(was != now, "SUBSIDIARY_CHANGED")
+        .otherwise("SUBSIDIARY_CHANGED")
     )
     return (
-        _reported_versions(history, reported_on)
-        .groupBy("purchase_id")
+        history.groupBy("purchase_id")
         .agg(
+            F.count_if("is_current").alias("current"),
+            F.count_if(in_force).alias("in_force"),
+            F.min("valid_from").alias("first_run"),
             F.max(F.when(was_reported, booking)).alias("was"),
-            F.max(F.when(is_current, booking)).alias("now"),
-            (total_or_zero(where=is_current) - total_or_zero(where=was_reported)).alias("change"),
+            F.max(F.when(counts_now, booking)).alias("now"),
+            (total_or_zero(where=counts_now) - total_or_zero(where=was_reported)).alias("change"),
         )
+        .where((F.col("change") != 0) | ~was.eqNullSafe(now))
         .withColumn("cause", cause)
-        .where(F.col("cause").isNotNull())
         .groupBy("cause")
         .agg(F.count("*").alias("purchase_count"), total("change").alias("difference"))
     )

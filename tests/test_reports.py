@@ -8,7 +8,9 @@ import pytest
 from ledgerline.operators.skew import HotKeys
 from ledgerline.plans import catalog, revenue, time_travel
 from ledgerline.plans.expected import expected_sql
+from ledgerline.reports.gmv import provisional_split
 from ledgerline.reports.refresh import DailyGmvTable, touched_groups
+from ledgerline.reports.time_travel import restatement_causes, settling_curve
 from ledgerline.reports.top_products import contending_offers, top_products
 from ledgerline.schemas import HISTORY, PRODUCT_ITEM, PURCHASE
 from ledgerline.sources.store import Store
@@ -126,6 +128,71 @@ def test_the_causes_of_restatements_add_up_to_the_restated_days(spark, awkward_d
     assert sum(row.difference for row in causes) == sum(row.difference for row in days) != 0
 
 
+def test_each_business_change_and_each_defect_is_its_own_cause(spark):
+    def paid(number, valid_from, valid_to=None, **values):
+        usual = {"release_date": "2023-01-05", "purchase_total_value": str(number)}
+        return version(number, valid_from, valid_to, **usual | values)
+
+    def changed(number, before=None, **after):
+        then = paid(number, "2023-01-10", "2023-05-01", **before or {})
+        return [then, paid(number, "2023-05-01", **after)]
+
+    history = [
+        *changed(1, {"release_date": None}),
+        paid(2, "2023-05-01"),
+        *changed(4, release_date=None),
+        *changed(5, purchase_total_value="7"),
+        *changed(6, release_date="2023-01-06"),
+        *changed(7, subsidiary="nacional"),
+        *changed(8, buyer_id=2),
+        paid(10, "2023-01-10", "2023-05-01"),
+        *[*changed(11), paid(11, "2023-05-01")],
+        *[*changed(12), paid(12, "2023-02-01", "2023-05-01")],
+        *[paid(13, "2023-01-10", "2023-02-01"), paid(13, "2023-05-01")],
+        *[paid(14, "2023-01-10")] * 2,
+    ]
+    assert values_of(restatement_causes(frame(spark, HISTORY, *history), date(2023, 3, 31))) == [
+        ("HISTORY_GAP", 1, "13.00"),
+        ("HISTORY_LACKS_CURRENT_VERSION", 1, "-10.00"),
+        ("HISTORY_OVERLAP", 1, "-12.00"),
+        ("HISTORY_REPEATS_CURRENT_VERSION", 1, "11.00"),
+        ("PAYMENT_DAY_MOVED", 1, "0.00"),
+        ("PAYMENT_REPORTED_LATE", 2, "3.00"),
+        ("PAYMENT_WITHDRAWN_OR_POSTPONED", 1, "-4.00"),
+        ("SUBSIDIARY_CHANGED", 1, "0.00"),
+        ("VALUE_CORRECTED", 1, "2.00"),
+    ]
+
+
+def test_the_settling_curve_follows_a_late_payment_and_a_correction(spark):
+    paid = {"release_date": "2023-01-10"}
+    history = frame(
+        spark,
+        HISTORY,
+        version(1, "2023-01-10", "2023-01-17", purchase_total_value="30", **paid),
+        version(1, "2023-01-17", purchase_total_value="20", **paid),
+        version(2, "2023-01-13", purchase_total_value="80", **paid),
+        version(3, "2023-01-30", release_date="2023-01-30"),
+    )
+    assert values_of(settling_curve(history, (0, 3, 7), date(2023, 1, 31))) == [
+        ("2023-01-01", 0, "30.00", "100.00", 0.3),
+        ("2023-01-01", 3, "110.00", "100.00", 1.1),
+        ("2023-01-01", 7, "100.00", "100.00", 1.0),
+    ]
+
+
+def test_unassigned_gmv_is_split_by_the_chance_of_being_international(spark):
+    purchases = spark.sql(
+        """SELECT DATE '2023-01-01' AS release_date, *
+           FROM VALUES (true, 0.1D, 5.00), (false, 0.9D, 7.00), (NULL, 0.25D, 100.00)
+               AS t(label, chance, purchase_total_value)"""
+    )
+    assert values_of(provisional_split(purchases), "subsidiary", "confirmed", "estimated") == [
+        ("internacional", "5.00", "25.00"),
+        ("nacional", "7.00", "75.00"),
+    ]
+
+
 def test_item_pages_join_up_to_the_item_lists(any_scale, awkward_dir):
     pages = catalog.item_pages_by_product(any_scale, awkward_dir, page_size=2).collect()
     assert {(page.product_id, page.page_no): page.item_keys for page in pages} == {
