@@ -1,4 +1,4 @@
-"""Unions, joins by column name, and frames made of a few local rows."""
+"""Unions, joins by column name, file layout, and frames made of a few local rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -35,6 +35,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), terms, how).drop(*renamed.values())
 
 
+def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Lay the rows out so that each written file holds one sorted range of `columns`."""
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few local rows as a DataFrame. Going through Arrow spares starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.frames import clustered
+from ledgerline.operators.key_set import KeySet
 from ledgerline.operators.ranking import latest
 from ledgerline.schemas import LONG, Table
 from ledgerline.sources.store import Store
@@ -17,7 +19,8 @@ _REVISION = "revision"
 class KeyedTable:
     """Upserts are appended, and reading keeps the `winner` among each key's rows by `order`.
 
-    A key whose winning row fails the SQL condition `alive` counts as deleted.
+    A key whose winning row fails the SQL condition `alive` counts as deleted. Files are sorted by
+    key, and merged into ranges of keys, so reading a few keys skips most of a large table.
     """
 
     table: Table
@@ -35,11 +38,11 @@ class KeyedTable:
         """For reports: each commit overwrites the keys that it upserts."""
         return cls(table.extended(**{_REVISION: LONG}), [_REVISION], alive)
 
-    def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
-        """The live rows; with `among`, only those that match one of its rows of key columns."""
+    def read(self, store: Store, among: KeySet | None = None) -> DataFrame:
+        """The live rows; with `among`, only those whose first key column has one of its ids."""
         rows = store.read(self.table)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = among.pick(rows)
         if len(store.paths(self.table.name)) > 1:
             rows = self.winner(rows, self.table.key, self.order)
         return rows.where(self.alive).drop(_REVISION)
@@ -48,11 +51,11 @@ class KeyedTable:
         """Merge `rows`, which hold each key at most once, and return them as written."""
         if _REVISION in self.order:
             rows = rows.withColumn(_REVISION, F.lit(store.version + 1).cast("bigint"))
-        written = store.append(self.table, rows)
+        written = store.append(self.table, rows.sortWithinPartitions(*self.table.key))
         store.compact(self.table, self._fold)
         return written.drop(_REVISION)
 
     def _fold(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         """A deletion must stay for as long as an older folder may hold the key."""
         winners = self.winner(rows, self.table.key, self.order)
-        return winners.where(self.alive) if is_whole_table else winners
+        return clustered(winners.where(self.alive) if is_whole_table else winners, self.table.key)

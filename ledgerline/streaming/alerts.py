@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import hours
+from ledgerline.operators.key_set import KeySet
 from ledgerline.operators.ranking import earliest
 from ledgerline.operators.skew import HotKeys, find_hot_keys, salted_join
 from ledgerline.schemas import EXTRA_INFO, FLAG, LONG, PURCHASE, STARTED, TIME, Table, schema_of
@@ -49,9 +50,9 @@ class MissingSubsidiaryAlerts(StreamJob):
             *EXTRA_INFO.key, F.col("transaction_datetime").alias("started_at")
         )
         newly_named = _FIRST_NAMED.upsert(store, _first_namings(rows_of(batch, EXTRA_INFO)))
-        ever_named = _FIRST_NAMED.read(store, among=starts.select("purchase_id").distinct())
+        ever_named = _FIRST_NAMED.read(store, KeySet(starts.select("purchase_id").distinct()))
 
-        waiting = store.read(_WAITING.table)
+        waiting = KeySet(newly_named.select("purchase_id")).pick(store.read(_WAITING.table))
         new = _judge(starts.distinct(), ever_named, find_hot_keys(starts, EXTRA_INFO.key))
         old = _judge(waiting, newly_named, find_hot_keys(waiting, EXTRA_INFO.key))
         raised, withdrawn = new.where("NOT served"), old.where("served").distinct()

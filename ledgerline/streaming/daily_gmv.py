@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import is_paid, total
 from ledgerline.operators.frames import union_all
+from ledgerline.operators.key_set import KeySet
 from ledgerline.operators.ranking import latest, latest_events
 from ledgerline.reports.gmv import DAILY_GMV
 from ledgerline.schemas import EXTRA_INFO, LONG, PAYMENT_COLUMNS, PURCHASE, Table
@@ -34,7 +35,7 @@ class LiveDailyGmv(StreamJob):
             stored[feed] = store.read(feed)
             newest = latest_events(rows_of(batch, feed), feed)
             updates[feed] = KeyedTable.latest_event_wins(feed).upsert(store, newest)
-        touched = union_all(rows.select("purchase_id") for rows in updates.values())
+        touched = KeySet(union_all(rows.select("purchase_id") for rows in updates.values()))
 
         purchases, subsidiaries = (
             _before_and_after(feed, stored[feed], updates[feed], touched) for feed in self.inputs
@@ -47,11 +48,10 @@ class LiveDailyGmv(StreamJob):
 
 
 def _before_and_after(
-    feed: Table, stored: DataFrame, updates: DataFrame, touched: DataFrame
+    feed: Table, stored: DataFrame, updates: DataFrame, touched: KeySet
 ) -> DataFrame:
     """The latest events of the `touched` purchases without and with `updates`, by `sign`."""
-    known = stored.join(touched, "purchase_id", "left_semi")
-    on_both_sides = known.withColumn("sign", F.explode(F.lit([_BEFORE, _AFTER])))
+    on_both_sides = touched.pick(stored).withColumn("sign", F.explode(F.lit([_BEFORE, _AFTER])))
     signed = on_both_sides.unionByName(updates.withColumn("sign", F.lit(_AFTER)))
     return latest(signed, [*feed.key, "sign"], feed.order_deciding(_NEEDED_COLUMNS[feed]))
 

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from ledgerline.ingest.loads import sort_lines
 from ledgerline.operators.dedup import unseen_events
+from ledgerline.operators.frames import clustered
 from ledgerline.operators.ranking import latest_events
 from ledgerline.schemas import PRODUCT_ITEM, PRODUCT_ITEM_LINES, PURCHASE, Table
 from ledgerline.sources.csv_format import PRODUCT_ITEM_CSV
@@ -20,6 +21,8 @@ EVENT_LOG = Table(
     "event_log",
     StructType([PURCHASE.schema[name] for name in PURCHASE.columns_except("transaction_date")]),
 )
+# A batch looks for copies only among the events of its own days, which this order lets it skip to.
+_LOG_ORDER = ("transaction_datetime", "purchase_id")
 
 
 class PurchaseStates(StreamJob):
@@ -65,8 +68,8 @@ class DistinctPurchaseEvents(StreamJob):
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         new = unseen_events(EVENT_LOG.conform(batch), store.read(EVENT_LOG), "purchase_id")
-        store.append(EVENT_LOG, new)
-        store.compact(EVENT_LOG)
+        store.append(EVENT_LOG, new.sortWithinPartitions(*_LOG_ORDER))
+        store.compact(EVENT_LOG, lambda rows, _: clustered(rows, _LOG_ORDER))
 
     def result(self) -> DataFrame:
         return self.open_store().read(EVENT_LOG)

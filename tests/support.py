@@ -128,6 +128,15 @@ def values_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(map(plain, row)) for row in in_order]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run the query, with adaptive execution off, and count the rows that its file scans return."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    files = (scan for scan in scans if scan.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
 def assert_equals_sql(result: pa.Table, sql: str, data_dir: str | Path) -> None:
     """The same columns in the same order, and the same rows equally often in any order."""
     expected = duckdb_over(data_dir).sql(sql).to_arrow_table()

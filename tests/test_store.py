@@ -5,12 +5,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.key_set import KeySet
 from ledgerline.schemas import LONG, PURCHASE, Table, schema_of
 from ledgerline.sources.scratch import CHECKPOINT_DIR, materialize, scratch_dir
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.upserts import KeyedTable
-from tests.support import frame, purchase, values_of
+from tests.support import frame, purchase, rows_scanned, session_with, values_of
 
 STOCK = Table("stock", schema_of(article=LONG, amount=LONG), key=("article",))
 SOLD_OUT = STOCK.extended("sold_out")
@@ -93,6 +94,29 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, open_store, monkeypat
     assert values_of(keyed.read(store).where("article < 3")) == [(1, 8), (2, 1)]
 
 
+def test_a_few_keys_read_only_part_of_a_large_compacted_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerline.sources.store.MAX_FOLDERS", 1)
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    keyed, store = KeyedTable.last_write_wins(STOCK), Store(session, str(tmp_path))
+    for amount in ("1L", "2L"):
+        scattered = ("id * 7919 % 80000 AS article", f"{amount} AS amount")
+        keyed.upsert(store, session.range(80_000).selectExpr(*scattered))
+        store.commit()
+    few = keyed.read(store, KeySet(stock(session, {3: 0, 79_000: 0}).select("article")))
+    assert values_of(few) == [(3, 2), (79_000, 2)]
+    assert 0 < rows_scanned(few) < rows_scanned(keyed.read(store)) / 3
+
+
+@pytest.mark.parametrize("broadcast_ids", [1000, 0], ids=["broadcast", "shuffled"])
+def test_a_key_set_picks_exactly_its_ids(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("ledgerline.operators.key_set.MAX_BROADCAST_IDS", broadcast_ids)
+    wanted = [-(2**63), -7, *(n * n for n in range(40)), 2**63 - 1]
+    rows = stock(spark, dict.fromkeys([*wanted, *range(-9, 2000)], 0))
+    ids = KeySet(stock(spark, dict.fromkeys(wanted)).select("article"))
+    assert values_of(ids.pick(rows), "article") == list(zip(wanted))
+    assert KeySet(rows.select("article").limit(0)).pick(rows).isEmpty()
+
+
 def test_partitioned_tables_are_read_in_declared_order(spark, tmp_path, open_store):
     events = frame(spark, PURCHASE, purchase(1, "2023-01-01"), purchase(2, "2023-01-02"))
     path = str(tmp_path / "purchase.parquet")
