@@ -13,18 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.history.daily_job import DailyJob, RetryPolicy
 from ledgerline.history.table import HistoryTable, has_history, read_history
+from ledgerline.ingest.intake import load_landed_files
 from ledgerline.ingest.landing import land_files
-from ledgerline.plans.history_jobs import gmv_history_full_rebuild
+from ledgerline.plans.history_jobs import gmv_history_full_rebuild, history_rollback
 from ledgerline.plans.time_travel import purchase_version_trail
 from ledgerline.quality.checks import read_checks
 from ledgerline.quality.results import ResultStore
-from ledgerline.quality.rules import read_suites
+from ledgerline.quality.rules import read_job_suites
 from ledgerline.quality.standard_suites import STANDARD_SUITES, standard_rule_table
 from ledgerline.reports.gmv import CURRENT_VIEW, current_paid
 from ledgerline.reports.stored_sql import run_stored_report
-from ledgerline.schemas import HISTORY, PRODUCT_ITEM_LINES, PURCHASE_LINES, QUALITY_RULE
+from ledgerline.schemas import (
+    FEEDS,
+    HISTORY,
+    PRODUCT_ITEM,
+    PRODUCT_ITEM_LINES,
+    PURCHASE_LINES,
+    QUALITY_RULE,
+)
 from ledgerline.sources.csv_format import PRODUCT_ITEM_CSV, PURCHASE_CSV, write_csv
-from ledgerline.sources.tables import Feeds, table_path
+from ledgerline.sources.tables import Feeds, feed_folder, read_table, table_path
 from ledgerline.streaming.alerts import MissingSubsidiaryAlerts
 from ledgerline.streaming.daily_gmv import LiveDailyGmv
 from ledgerline.streaming.history import StreamedHistory
@@ -34,6 +42,7 @@ from ledgerline.synthetic.generators import generate_feeds
 
 log = logging.getLogger(__name__)
 
+_Tables = Literal["all", "feeds", "purchase", "product_item", "purchase_extra_info", "gmv_hist"]
 _LANDING_TABLES = {"purchase": PURCHASE_LINES, "product_item": PRODUCT_ITEM_LINES}
 _STREAM_JOBS = {
     "purchases": PurchaseStates,
@@ -46,12 +55,33 @@ _STREAM_JOBS = {
 
 
 def run(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date | None = None,
+    last_stored_run: date | None = None,
+    out_dir: str | None = None,
 ) -> None:
-    """The daily job for one day, by default yesterday: validate, merge, validate again."""
-    job = DailyJob(spark, data_dir, out_dir or data_dir)
-    job.adopt_stored_history()
-    job.run([run_date or date.today() - timedelta(days=1)]).raise_on_failure()
+    """The daily job for one day, by default yesterday: validate, merge, validate again.
+
+    The first run continues the history in `gmv_hist.parquet`, if there is one. Name the day of that
+    history's last run if its newest `valid_from` cannot be trusted.
+    """
+    job = _daily_job(spark, data_dir, out_dir, last_stored_run)
+    job.run([run_date or _yesterday()]).raise_on_failure()
+
+
+def merge(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date | None = None,
+    last_stored_run: date | None = None,
+    out_dir: str | None = None,
+) -> None:
+    """Only the merge of `run`, for an orchestrator that calls `validate` before and after."""
+    job = _daily_job(spark, data_dir, out_dir, last_stored_run)
+    job.merge(job.read_feeds(), run_date or _yesterday())
 
 
 def scheduled(
@@ -61,11 +91,11 @@ def scheduled(
     *,
     retries: int = 2,
     retry_minutes: float = 5,
+    last_stored_run: date | None = None,
     out_dir: str | None = None,
 ) -> None:
     """The daily job for the day before each schedule date, retrying tasks that fail."""
-    job = DailyJob(spark, data_dir, out_dir or data_dir)
-    job.adopt_stored_history()
+    job = _daily_job(spark, data_dir, out_dir, last_stored_run)
     retry = RetryPolicy(retries, timedelta(minutes=retry_minutes))
     job.run_scheduled(schedule_dates, retry).raise_on_failure()
 
@@ -77,19 +107,29 @@ def rebuild(
     gmv_history_full_rebuild(spark, data_dir, last_run=last_run, out_dir=out_dir or data_dir)
 
 
+def rollback(
+    spark: SparkSession, data_dir: str, last_kept_run: date, *, out_dir: str | None = None
+) -> None:
+    """Undo the runs after a day, so that they can be run again."""
+    history_rollback(spark, data_dir, last_kept_run=last_kept_run, out_dir=out_dir or data_dir)
+
+
 def validate(
     spark: SparkSession,
     data_dir: str,
     *,
-    table: Literal["all", "purchase", "product_item", "purchase_extra_info", "gmv_hist"] = "all",
+    table: _Tables = "all",
     standard: bool = False,
     out_dir: str | None = None,
 ) -> None:
-    """Check one table or all against the rule table, or the standard suites, and store results."""
+    """Check some tables or all against the rule table or the standard suites; store the results."""
     out_dir = out_dir or data_dir
-    suites = STANDARD_SUITES if standard else read_suites(spark, data_dir)
-    chosen = [suite for name, suite in suites.items() if table in (name, "all")]
-    checks = read_checks(spark, data_dir, [suite for suite in chosen if suite.table != HISTORY])
+    suites = STANDARD_SUITES if standard else read_job_suites(spark, data_dir)
+    checks = [
+        (suites[feed.name], read_table(spark, feed_folder(spark, feed, data_dir, out_dir), feed))
+        for feed in FEEDS
+        if table in (feed.name, "feeds", "all")
+    ]
     history_dir = out_dir if has_history(spark, out_dir) else data_dir
     # Before the first run there is no history, which is an error only if it was asked for by name.
     if table == HISTORY.name or (table == "all" and has_history(spark, history_dir)):
@@ -124,6 +164,11 @@ def land(
     land_files(spark, files, data_dir, _LANDING_TABLES[feed])
 
 
+def load(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Add the events of the sound landed files to the feeds, and show the rejected files."""
+    return load_landed_files(spark, data_dir, out_dir or data_dir).where("NOT accepted")
+
+
 def stream(
     spark: SparkSession,
     job: Literal["purchases", "items", "events", "gmv", "alerts", "quality", "history"],
@@ -133,15 +178,24 @@ def stream(
     every: str | None = None,
     files_per_batch: int | None = None,
     run_dates: Sequence[date] = (),
+    complete_through: date | None = None,
+    start_from: str | None = None,
 ) -> DataFrame:
     """Bring a stream job's table up to date and show it, or keep it so at an interval.
 
-    An interval reads like "5 minutes". The history job needs the dates that it is to merge.
+    An interval reads like "5 minutes". The history job needs the dates that it is to merge. It
+    waits until every feed has passed a date, unless you declare the feeds complete through it. The
+    items job can start from the item feed of a data folder.
     """
     if job == "history":
         chosen = StreamedHistory(spark, landing_dir, out_dir, run_dates)
     else:
         chosen = _STREAM_JOBS[job](spark, landing_dir, out_dir)
+    if job == "items" and start_from:
+        chosen.start_from(read_table(spark, start_from, PRODUCT_ITEM))
+    if job == "history" and complete_through:
+        chosen.catch_up(files_per_batch)
+        chosen.close(complete_through)
     chosen.start(every, files_per_batch).awaitTermination()
     return chosen.result()
 
@@ -167,4 +221,30 @@ def generate(
     log.info("generated %d purchases in %s", purchases, data_dir)
 
 
-COMMANDS = (run, scheduled, rebuild, validate, stale, trail, sql, land, stream, generate)
+def _daily_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None, last_stored_run: date | None
+) -> DailyJob:
+    job = DailyJob(spark, data_dir, out_dir or data_dir)
+    job.adopt_stored_history(last_stored_run)
+    return job
+
+
+def _yesterday() -> date:
+    return date.today() - timedelta(days=1)
+
+
+COMMANDS = (
+    run,
+    merge,
+    scheduled,
+    rebuild,
+    rollback,
+    validate,
+    stale,
+    trail,
+    sql,
+    land,
+    load,
+    stream,
+    generate,
+)

@@ -1,7 +1,8 @@
 """The daily job: validate the feeds, merge the day's states, validate the history.
 
 The three tasks are separate methods that keep their progress in the output folder, so that an
-orchestrator can call each in a process of its own and repeat any of them safely.
+orchestrator can call each in a process of its own, through the commands `validate` and `merge`, and
+repeat any of them safely.
 """
 
 import logging
@@ -13,10 +14,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.history.state import purchase_states
 from ledgerline.history.table import HistoryTable
 from ledgerline.quality.results import ResultStore, ValidationError
-from ledgerline.quality.rules import read_suites
+from ledgerline.quality.rules import read_job_suites
 from ledgerline.schemas import HISTORY, Table
 from ledgerline.sources.tables import Feeds, has_table, table_path
 
@@ -53,31 +53,37 @@ class RunReport:
 
 
 class DailyJob:
-    """Reads feeds and rules from `data_dir`; keeps history and validation results in `out_dir`."""
+    """Reads feeds and rules from `data_dir`; keeps history and validation results in `out_dir`.
+
+    Events that were loaded into either folder count as part of the feeds.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir, self.out_dir = data_dir, out_dir
         self.history = HistoryTable(spark, out_dir)
         self.results = ResultStore(spark, out_dir)
-        self.suites = read_suites(spark, data_dir)
+        self.suites = read_job_suites(spark, data_dir)
 
     def adopt_stored_history(self, last_run: date | None = None) -> None:
         """Let the first run continue the data folder's Parquet history, if it has one."""
         if has_table(self.spark, self.data_dir, HISTORY):
             self.history.adopt(table_path(self.data_dir, HISTORY), last_run)
 
+    def read_feeds(self) -> Feeds:
+        return Feeds.read(self.spark, self.data_dir, self.out_dir)
+
     def validate_feeds(self) -> Feeds:
         """Return the feeds if all pass; otherwise raise an error that names every failing one.
 
         The result stays tied to the files that were checked, whatever lands afterwards.
         """
-        feeds = Feeds.read(self.spark, self.data_dir)
+        feeds = self.read_feeds()
         self._require_valid(feeds)
         return feeds
 
     def merge(self, feeds: Feeds, run_date: date) -> None:
-        self.history.merge(purchase_states(feeds.booked_by(run_date)), run_date)
+        self.history.merge_feeds(feeds, run_date)
         log.info("merged %s into %s", run_date, self.history.root)
 
     def validate_history(self) -> None:

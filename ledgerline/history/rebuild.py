@@ -6,7 +6,7 @@ follows the number of changes, not the number of purchases times the number of r
 """
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 from itertools import pairwise
 
@@ -32,6 +32,8 @@ from ledgerline.sources.tables import Feeds, booked_by
 # The days on which the job runs; None means every day.
 RunDates = Collection[date] | None
 
+_GAP = schema_of(previous=DAY, valid_from=DAY)
+
 
 def rebuild_history(feeds: Feeds, run_dates: RunDates = None) -> DataFrame:
     """All versions of all purchases, as if the job had run on each of `run_dates`."""
@@ -68,12 +70,9 @@ def _with_first_run(events: DataFrame, run_dates: RunDates) -> DataFrame:
         daily = events.withColumn("valid_from", F.col("transaction_date"))
         return daily if run_dates is None else daily.limit(0)
     runs = sorted(set(run_dates))
-    next_run = [(runs[0], runs[0])] + [
-        (run - timedelta(days=back), run)
-        for previous, run in pairwise(runs)
-        for back in range((run - previous).days)
-    ]
+    gaps = small_frame(events.sparkSession, pairwise([runs[0], *runs]), _GAP)
+    days = F.sequence(F.least(F.col("previous") + 1, "valid_from"), "valid_from")
     # One row per calendar day between the first and the last run.
-    calendar = small_frame(events.sparkSession, next_run, schema_of(day=DAY, valid_from=DAY))
+    calendar = gaps.select(F.explode(days).alias("day"), "valid_from")
     same_day = F.greatest("transaction_date", F.lit(runs[0])) == F.col("day")
     return booked_by(events, runs[-1]).join(F.broadcast(calendar), same_day).drop("day")

@@ -1,20 +1,38 @@
-"""The stored history that runs merge into."""
+"""The stored history that runs merge into.
 
+A run writes only the versions that it opens and closes. The opened ones go to a table of recent
+versions, which hides the older current versions of the same purchases from readers. Only when that
+table has grown large is it folded into the others.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import fingerprint
+from ledgerline.history.news import FEED_FILES, files_of, touched_part
+from ledgerline.history.state import purchase_states
 from ledgerline.operators import scd2
-from ledgerline.schemas import BUSINESS_COLUMNS, HISTORY, PURCHASE, Table
+from ledgerline.operators.frames import clustered
+from ledgerline.operators.key_set import KeySet
+from ledgerline.schemas import BUSINESS_COLUMNS, DAY, HISTORY, PURCHASE, Table
 from ledgerline.sources.scratch import materialize
 from ledgerline.sources.store import Store
-from ledgerline.sources.tables import has_table, read_table
+from ledgerline.sources.tables import Feeds, has_table, read_table
+from ledgerline.sources.upserts import KeyedTable
 
-# Runs replace the current versions but only add to the closed ones, so they cannot alter the past.
 _CURRENT = Table("current", HISTORY.schema)
+_RECENT = KeyedTable(Table("recent", HISTORY.schema, PURCHASE.key), order=["valid_from"])
+# Runs only add to the closed versions, so they cannot alter the past.
 _CLOSED = Table("closed", HISTORY.schema)
+_UNDONE = HISTORY.extended("undone", last_kept_run=DAY)
+
+# Recent versions are folded in once they are of this many runs and this share of the others' size.
+MIN_RUNS_PER_FOLD = 8
+_MAX_RECENT_SHARE = 0.25
 
 
 class BackdatedRunError(ValueError):
@@ -39,26 +57,29 @@ class HistoryTable:
         return _last_run(self._open())
 
     def read(self) -> DataFrame:
-        """All versions. A condition on `is_current` skips the files of the other kind."""
+        """All versions. Asking for the current ones skips the files of the closed ones."""
         return _all_versions(self._open())
 
     def adopt(self, path: str, last_run: date | None = None) -> None:
         """Start as a copy of the Parquet history at `path`, unless the table exists already.
 
         The copy shares the files at `path`, which are never changed and must stay in place.
-        `last_run` defaults to the day on which the newest version was opened.
+        `last_run` defaults to the day on which the newest version was opened. It can be corrected
+        by adopting again, as long as nothing else has changed the table.
         """
         store = self._open()
         if store.version == 0:
             store.link(_CLOSED.name, path)
             store.link(_CURRENT.name, path)
-            _commit_whole(store, last_run)
+        elif not last_run or store.properties.get("adopted_in") != store.version:
+            return
+        store.properties["adopted_in"] = store.version + 1
+        _commit_whole(store, last_run)
 
     def replace(self, versions: DataFrame, last_run: date | None = None) -> None:
         """Replace the whole history. It is written, then checked, and only then published."""
         store = self._open()
-        store.restore(0)
-        _file_versions(store, versions.withColumn("row_hash", fingerprint(BUSINESS_COLUMNS)))
+        _replace_versions(store, versions.withColumn("row_hash", fingerprint(BUSINESS_COLUMNS)))
         _require_sound_keys(_all_versions(store))
         _commit_whole(store, last_run)
 
@@ -69,20 +90,35 @@ class HistoryTable:
         Running the last date again starts from the history as it was before that date, so late
         events leave neither duplicate nor zero-length versions, and no events leave no change.
         """
+        with self._run(run_date, states) as store:
+            store.clear(FEED_FILES.name)
+            _merge_states(store, states, run_date)
+
+    def merge_feeds(self, feeds: Feeds, run_date: date) -> None:
+        """`merge` the states of that day, working out only those with news since the last run.
+
+        Each feed must be all the rows of some Parquet files, as `Feeds.read` returns them.
+        """
+        booked = feeds.booked_by(run_date)
+        with self._run(run_date, booked.purchases) as store:
+            seen_files = store.read(FEED_FILES) if store.paths(FEED_FILES.name) else None
+            files, part = store.replace(FEED_FILES, files_of(feeds)), None
+            if seen_files is not None:
+                part = touched_part(booked, files, seen_files, _last_run(store))
+            events, touched = part or (booked, None)
+            _merge_states(store, purchase_states(events), run_date, touched)
+
+    def roll_back(self, last_kept_run: date) -> None:
+        """Undo the runs after a day, so that they can be run again. Nothing else is repaired."""
         store = self._open()
-        last_run = _last_run(store)
-        if last_run and run_date < last_run:
-            raise BackdatedRunError(f"cannot run {run_date}: the history is at {last_run}")
-        is_rerun = run_date == last_run
-        starting_point = _take_back_last_run(store, states) if is_rerun else store.version
-
-        has_versions = bool(store.paths(_CURRENT.name))
-        current = _current_versions(store)
-        classified = scd2.classify(states, current, PURCHASE.key, BUSINESS_COLUMNS)
-        opened = store.replace(_CURRENT, scd2.open_versions(classified, BUSINESS_COLUMNS, run_date))
-        if has_versions:
-            _file_versions(store, scd2.close_versions(current, opened, PURCHASE.key, run_date))
-        store.commit(last_run=run_date.isoformat(), starting_point=starting_point)
+        restored, undone = scd2.roll_back(_all_versions(store), last_kept_run)
+        store.append(_UNDONE, undone.withColumn("last_kept_run", F.lit(last_kept_run)))
+        _replace_versions(store, restored)
+        _commit_whole(store, min(last_kept_run, _last_run(store) or last_kept_run))
+
+    def undone(self) -> DataFrame:
+        """The rows that rollbacks removed or reopened, as they were, with `last_kept_run`."""
+        return self._open().read(_UNDONE)
 
     def stale_folders(self) -> list[str]:
         """The folders that neither readers nor a rerun of the last date still need."""
@@ -92,6 +128,18 @@ class HistoryTable:
     def _open(self) -> Store:
         return Store(self.spark, self.root)
 
+    @contextmanager
+    def _run(self, run_date: date, purchases: DataFrame) -> Iterator[Store]:
+        """The store as it was before `run_date`, to be committed if the block succeeds."""
+        store = self._open()
+        last_run = _last_run(store)
+        if last_run and run_date < last_run:
+            raise BackdatedRunError(f"cannot run {run_date}: the history is at {last_run}")
+        is_rerun = run_date == last_run
+        starting_point = _take_back_last_run(store, purchases) if is_rerun else store.version
+        yield store
+        store.commit(last_run=run_date.isoformat(), starting_point=starting_point)
+
 
 def has_history(spark: SparkSession, data_dir: str) -> bool:
     return HistoryTable(spark, data_dir).exists() or has_table(spark, data_dir, HISTORY)
@@ -108,15 +156,44 @@ def _last_run(store: Store) -> date | None:
     return date.fromisoformat(day) if day else None
 
 
-def _current_versions(store: Store) -> DataFrame:
-    return store.read(_CURRENT).where("is_current = true")
+def _merge_states(
+    store: Store, states: DataFrame, run_date: date, among: KeySet | None = None
+) -> None:
+    if not store.paths(_CURRENT.name):
+        new = states.withColumn("change_type", F.lit(scd2.NEW))
+        store.append(_CURRENT, scd2.open_versions(new, BUSINESS_COLUMNS, run_date))
+        return
+    current = _current_versions(store, among)
+    classified = scd2.classify(states, current, PURCHASE.key, BUSINESS_COLUMNS)
+    opened = _RECENT.upsert(store, scd2.open_versions(classified, BUSINESS_COLUMNS, run_date))
+    closed = scd2.close_versions(current, opened, PURCHASE.key, run_date)
+    store.append(_CLOSED, closed.hint("rebalance"))
+
+    recent = _RECENT.table.name
+    is_due = len(store.paths(recent)) >= MIN_RUNS_PER_FOLD
+    if is_due and store.size(recent) > _MAX_RECENT_SHARE * store.size(_CURRENT.name):
+        store.replace(_CURRENT, clustered(_current_versions(store), HISTORY.key))
+        store.clear(recent)
+
+
+def _current_versions(store: Store, among: KeySet | None = None) -> DataFrame:
+    def pick(rows: DataFrame) -> DataFrame:
+        return among.pick(rows) if among else rows
+
+    versions = pick(store.read(_CURRENT))
+    if store.paths(_RECENT.table.name):
+        replaced = pick(store.read(_RECENT.table).select(*PURCHASE.key))
+        untouched = versions.join(replaced, list(PURCHASE.key), "left_anti")
+        versions = untouched.unionByName(_RECENT.read(store, among))
+    return versions.where("is_current = true")
 
 
 def _all_versions(store: Store) -> DataFrame:
     return store.read(_CLOSED).where("is_current = false").unionByName(_current_versions(store))
 
 
-def _file_versions(store: Store, versions: DataFrame) -> None:
+def _replace_versions(store: Store, versions: DataFrame) -> None:
+    store.clear(_CURRENT.name, _RECENT.table.name, _CLOSED.name, FEED_FILES.name)
     store.split(HISTORY.conform(versions), F.col("is_current"), _CURRENT, _CLOSED)
 
 
@@ -126,7 +203,7 @@ def _commit_whole(store: Store, last_run: date | None) -> None:
     store.commit(last_run=last_run and last_run.isoformat(), starting_point=None)
 
 
-def _take_back_last_run(store: Store, states: DataFrame) -> int | None:
+def _take_back_last_run(store: Store, purchases: DataFrame) -> int | None:
     """Go back to the history before the last run; return the commit that holds it, if one does."""
     starting_point = store.properties["starting_point"]
     if starting_point is not None:
@@ -135,16 +212,16 @@ def _take_back_last_run(store: Store, states: DataFrame) -> int | None:
 
     # The history came as a whole, perhaps from other feeds. What that day did to purchases without
     # a state could not be made again, so it stays.
-    purchase_ids = materialize(states.select(*PURCHASE.key), "rerun-ids")
+    purchase_ids = materialize(purchases.select(*PURCHASE.key).distinct(), "rerun-ids")
     before = scd2.take_back_run(_all_versions(store), purchase_ids, _last_run(store))
-    store.restore(0)
-    _file_versions(store, before)
+    _replace_versions(store, before)
     return None
 
 
 def _require_sound_keys(versions: DataFrame) -> None:
+    # The calendar bounds each set. A distinct count would shuffle twice.
     per_purchase = versions.groupBy("purchase_id").agg(
-        (F.count("*") - F.count_distinct("valid_from")).alias("repeated"),
+        (F.count("*") - F.size(F.collect_set("valid_from"))).alias("repeated"),
         F.count_if("is_current").alias("current"),
     )
     offender = per_purchase.where("repeated > 0 OR current != 1").first()

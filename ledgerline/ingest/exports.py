@@ -1,24 +1,25 @@
-"""Exporting a feed as CSV."""
+"""Exporting a feed as CSV to a fixed folder."""
+
+import uuid
 
 from pyspark.sql import DataFrame
 
 from ledgerline.sources.csv_format import CsvLayout, write_csv
-from ledgerline.sources.store import Store
+from ledgerline.sources.files import Folder
 
 
-def export_feed(store: Store, events: DataFrame, layout: CsvLayout) -> str:
-    """Write `events` as the store's CSV export and return its folder.
+def export_feed(events: DataFrame, layout: CsvLayout, out_dir: str) -> str:
+    """Make `events` the only content of `<out_dir>/<feed>_export`, and return that path.
 
-    The new export replaces the last one only when it is complete, so a reader that asks
-    `current_export` never sees a mixture or half of one.
+    The files are written elsewhere and moved there when they are complete, so a reader never finds
+    a mixture or half an export. The export before goes to `<out_dir>/_earlier_exports`; between the
+    two moves the folder is missing for a moment.
     """
-    store.clear(layout.feed.name)
-    write_csv(events, layout, store.new_folder(layout.feed.name))
-    store.commit()
-    return current_export(store, layout)
-
-
-def current_export(store: Store, layout: CsvLayout) -> str:
-    """The folder of the last complete export."""
-    (folder,) = store.paths(layout.feed.name)
-    return folder
+    root, published = Folder(events.sparkSession, out_dir), f"{layout.feed.name}_export"
+    unique = f"{published}-{uuid.uuid4().hex[:12]}"
+    write_csv(events, layout, f"{root.uri}/_unfinished-{unique}")
+    if root.exists(published):
+        root.make("_earlier_exports")
+        root.move(published, f"_earlier_exports/{unique}")
+    root.move(f"_unfinished-{unique}", published)
+    return f"{root.uri}/{published}"

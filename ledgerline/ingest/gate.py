@@ -1,5 +1,7 @@
 """Accepting or rejecting landed files as a whole, and telling senders what is wrong in them."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -29,22 +31,34 @@ def gate_files(store: Store, lines: DataFrame, layout: CsvLayout, suite: Suite)
     """Stage the rows of the files that are well formed and pass `suite`; return all verdicts.
 
     Verdicts, with the reasons for every rejection, and staged rows replace those of the last call
-    in one commit. Files are judged by aggregation, so a huge file is shared among tasks.
+    in one commit.
+    """
+    verdicts, accepted = judge_files(lines, layout, suite, defect="malformed")
+    verdicts = store.replace(FILE_VERDICTS, verdicts)
+    store.replace(traced_events(layout.feed), accepted)
+    store.commit()
+    return verdicts
+
+
+def judge_files(
+    lines: DataFrame, layout: CsvLayout, suite: Suite, defect: Literal["malformed", "reason"]
+) -> tuple[DataFrame, DataFrame]:
+    """The verdict on each file, and the rows of the accepted files.
+
+    `defect` is the column of `parse_lines` that condemns a line, and with it its file. Files are
+    judged by aggregation, so a huge file is shared among tasks.
     """
-    staged = traced_events(layout.feed)
     # Headers stay, as neither rows nor defects, so that a file with nothing else is judged too.
     parsed = parse_lines(lines, layout).select(
-        *staged.columns,
-        F.isnull("malformed").alias("is_row"),
-        F.when(~layout.is_header(), F.col("malformed")).alias("malformed"),
+        *traced_events(layout.feed).columns,
+        F.isnull(defect).alias("is_row"),
+        F.when(~layout.is_header(), F.col(defect)).alias("malformed"),
     )
     parsed = materialize(parsed, "parsed-lines")
-    verdicts = store.replace(FILE_VERDICTS, _verdicts(parsed, suite))
+    verdicts = materialize(FILE_VERDICTS.conform(_verdicts(parsed, suite)), "verdicts")
     # Both sides are plain scans, so adaptive execution can split the lines of a huge file.
     accepted_files = verdicts.where("accepted").select("file_name")
-    store.replace(staged, parsed.where("is_row").join(accepted_files, "file_name", "left_semi"))
-    store.commit()
-    return verdicts
+    return verdicts, parsed.where("is_row").join(accepted_files, "file_name", "left_semi")
 
 
 def line_defects(lines: DataFrame, layout: CsvLayout) -> DataFrame:

@@ -10,16 +10,24 @@ from ledgerline.sources.tables import has_table, read_table, table_path
 
 
 def land_files(spark: SparkSession, files: str, data_dir: str, table: Table) -> None:
-    """Append the lines of those `files`, a path or a pattern, that `table` does not hold yet."""
+    """Append the lines of those `files`, a path or a pattern, that `table` does not hold yet.
+
+    New lines get ids above all stored ones, rising within each file.
+    """
     lines = read_lines(spark, files)
     if has_table(spark, data_dir, table):
         landed = read_table(spark, data_dir, table)
-        lines = lines.join(landed, ["line_id", "file_name"], "left_anti")
+        (last_id,) = landed.agg(F.zeroifnull(F.max("line_id"))).first()
+        lines = (
+            lines.join(landed.groupBy("file_name").count(), "file_name", "left")
+            .where(F.col("line_no") > F.zeroifnull("count"))
+            .withColumn("line_id", F.col("line_id") + last_id)
+        )
     table.conform(lines).write.mode("append").parquet(table_path(data_dir, table))
 
 
 def read_lines(spark: SparkSession, files: str) -> DataFrame:
-    """Every `line` of the files with its `file_name` and, as `line_id`, its number there from 1.
+    """Every `line` with its `file_name`, its `line_no` there and its `line_id` among all, from 1.
 
     A large file is read in blocks by many tasks. Lines are numbered within their block, and the
     blocks are then offset by the lines before them, so no task has to see a whole file.
@@ -32,11 +40,14 @@ def read_lines(spark: SparkSession, files: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
     )
     read = materialize(read, "lines")
-    lines_before = F.zeroifnull(F.sum("lines").over(earlier_rows(["file_name"], ["block_start"])))
-    offsets = (
-        read.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.min("read_order").alias("first"))
-        .select(*block, (lines_before + 1 - F.col("first")).alias("offset"))
+    # These windows see one row per block, as many as the scan has tasks.
+    scopes = {"line_no": earlier_rows(block[:1], block[1:]), "line_id": earlier_rows([], block)}
+    offsets = {
+        name: F.zeroifnull(F.sum("lines").over(before)) + 1 - F.col("first")
+        for name, before in scopes.items()
+    }
+    sizes = read.groupBy(*block).agg(
+        F.count("*").alias("lines"), F.min("read_order").alias("first")
     )
-    line_id = F.col("read_order") + F.col("offset")
-    return read.join(offsets, block).select(line_id.alias("line_id"), "file_name", "line")
+    numbers = [(F.col("read_order") + F.col(name)).alias(name) for name in scopes]
+    return read.join(sizes.withColumns(offsets), block).select(*numbers, "file_name", "line")

@@ -60,17 +60,25 @@ def open_versions(classified: DataFrame, tracked: Sequence[str], run_date: date)
 def close_versions(
     current: DataFrame, opened: DataFrame, key: Sequence[str], run_date: date
 ) -> DataFrame:
-    """All `current` versions, those that `opened` replaces being closed on `run_date`.
+    """The `current` versions that `opened` replaces, closed on `run_date`.
 
     Pass both as read from files. While the keys of `opened` are few, Spark broadcasts them and
     `current` is not shuffled; otherwise adaptive execution splits any skewed partition.
     """
-    replaced = opened.select(*key, F.lit(run_date).alias("_closed_on"))
-    closing = {
-        "valid_to": F.coalesce("_closed_on", "valid_to"),
-        "is_current": F.isnull("_closed_on"),
+    replaced = current.join(opened.select(*key), list(key), "left_semi")
+    return replaced.withColumns({"valid_to": F.lit(run_date), "is_current": F.lit(False)})
+
+
+def roll_back(versions: DataFrame, last_kept_run: date) -> tuple[DataFrame, DataFrame]:
+    """The history without the runs after a day, and the rows, as they were, that this changes."""
+    opened_later = F.col("valid_from") > last_kept_run
+    closed_later = F.col("valid_to") > last_kept_run
+    reopening = {
+        "is_current": F.when(closed_later, True).otherwise(F.col("is_current")),
+        "valid_to": F.when(~closed_later, F.col("valid_to")),
     }
-    return current.join(replaced, list(key), "left").withColumns(closing).drop("_closed_on")
+    restored = versions.where(~opened_later).withColumns(reopening)
+    return restored, versions.where(opened_later | closed_later)
 
 
 def take_back_run(versions: DataFrame, keys: DataFrame, run_date: date) -> DataFrame:

@@ -5,6 +5,8 @@ from datetime import date
 # The day that snapshots and merges are made for, and the last run of the stored history.
 RUN_DATE = date(2023, 7, 15)
 LAST_STORED_RUN = date(2023, 6, 30)
+RUN_DATE_AFTER_LOAD = date(2023, 7, 31)
+LAST_KEPT_RUN = date(2023, 4, 10)
 
 # The close that time-travel reports look back to, and the orders that they compare.
 QUARTER_CLOSE = date(2023, 3, 31)

@@ -1,18 +1,24 @@
 """Jobs that move the feeds: CSV loads and exports, and compaction."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.ingest.exports import export_feed
 from ledgerline.ingest.gate import gate_files, line_defects
+from ledgerline.ingest.intake import LANDED_TABLES
 from ledgerline.ingest.loads import append_new_events, load_lines
 from ledgerline.operators.dedup import changing_events
-from ledgerline.operators.frames import union_all
+from ledgerline.operators.frames import clustered, union_all
 from ledgerline.quality.rules import read_suites
 from ledgerline.schemas import PRODUCT_ITEM_LINES, PURCHASE, PURCHASE_LINES
 from ledgerline.sources.csv_format import PRODUCT_ITEM_CSV, PURCHASE_CSV, CsvLayout, read_csv
+from ledgerline.sources.scratch import scratch_dir
 from ledgerline.sources.store import output_store, publish
-from ledgerline.sources.tables import read_table, table_path
+from ledgerline.sources.tables import feed_paths, read_table
+
+log = logging.getLogger(__name__)
 
 
 def product_item_csv_export(
@@ -46,7 +52,8 @@ def purchase_csv_load(
     """
     store = output_store(spark, out_dir, "purchase_load")
     if store.version == 0:
-        store.link(PURCHASE.name, table_path(data_dir, PURCHASE))
+        for path in feed_paths(spark, data_dir, PURCHASE):
+            store.link(PURCHASE.name, path)
     return append_new_events(store, read_table(spark, data_dir, PURCHASE_LINES), PURCHASE_CSV)
 
 
@@ -64,12 +71,11 @@ def landed_file_gate(
 
 def landed_line_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the senders: what is wrong in each landed file, how often, and on which line first."""
-    landed = ((PURCHASE_LINES, PURCHASE_CSV), (PRODUCT_ITEM_LINES, PRODUCT_ITEM_CSV))
     return union_all(
         line_defects(read_table(spark, data_dir, table), layout).select(
             F.lit(table.name).alias("table_name"), "*"
         )
-        for table, layout in landed
+        for table, layout in LANDED_TABLES.items()
     )
 
 
@@ -80,13 +86,13 @@ def purchase_event_compaction(
     changes = changing_events(read_table(spark, data_dir, PURCHASE), PURCHASE)
     # The further columns let a very large day span several files.
     layout = ("transaction_date", "purchase_id", "transaction_datetime")
-    clustered = changes.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    return publish(clustered, out_dir, "compacted_purchase")
+    return publish(clustered(changes, layout), out_dir, "compacted_purchase")
 
 
 def _export(
     spark: SparkSession, data_dir: str, layout: CsvLayout, out_dir: str | None
 ) -> DataFrame:
-    store = output_store(spark, out_dir, f"{layout.feed.name}_export")
-    folder = export_feed(store, read_table(spark, data_dir, layout.feed), layout)
+    events = read_table(spark, data_dir, layout.feed)
+    folder = export_feed(events, layout, out_dir or scratch_dir(spark, "export"))
+    log.info("exported %s to %s", layout.feed.name, folder)
     return read_csv(spark, layout, folder)

@@ -10,13 +10,14 @@ from ledgerline.history.rebuild import entity_history, rebuild_history, rewritte
 from ledgerline.history.repair import repair_history
 from ledgerline.history.requests import RUN, request_outcomes
 from ledgerline.history.table import BrokenHistoryError, HistoryTable, read_history
+from ledgerline.ingest.intake import load_landed_files
 from ledgerline.plans import defaults
 from ledgerline.reports.gmv import daily_gmv, publish_current_view
 from ledgerline.reports.time_travel import gmv_across_builds
-from ledgerline.schemas import PRODUCT_ITEM, RUN_REQUEST
+from ledgerline.schemas import HISTORY, PRODUCT_ITEM, RUN_REQUEST
 from ledgerline.sources.scratch import scratch_dir
-from ledgerline.sources.store import publish
-from ledgerline.sources.tables import Feeds, read_table
+from ledgerline.sources.store import output_store, publish
+from ledgerline.sources.tables import Feeds, read_table, table_path
 
 
 def gmv_history_daily_run(
@@ -52,6 +53,44 @@ def gmv_history_scheduled_runs(
     return job.history.read().drop("row_hash")
 
 
+def landed_files_to_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_before: date = defaults.RUN_DATE,
+    run_after: date = defaults.RUN_DATE_AFTER_LOAD,
+    last_stored_run: date = defaults.LAST_STORED_RUN,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Run a day, load the sound landed files into copies of the feeds, and run a later day.
+
+    A restart goes on where it stopped, so loaded events never reach back into the first run.
+    """
+    job = DailyJob(spark, data_dir, out_dir or scratch_dir(spark, "landed-files"))
+    job.adopt_stored_history(last_stored_run)
+    progress = output_store(spark, job.out_dir, "progress")
+    if progress.properties.get("finished_run") != str(run_before):
+        job.run([run_before])
+        progress.commit(finished_run=str(run_before))
+    load_landed_files(spark, data_dir, job.out_dir)
+    job.run([run_after])
+    return job.history.read().drop("row_hash")
+
+
+def history_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_kept_run: date = defaults.LAST_KEPT_RUN,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Undo the runs after a day in a copy of the stored history, keeping what they had written."""
+    history = HistoryTable(spark, out_dir or scratch_dir(spark, "rollback"))
+    history.adopt(table_path(data_dir, HISTORY), last_kept_run)
+    history.roll_back(last_kept_run)
+    return history.read().drop("row_hash")
+
+
 def gmv_history_first_runs(
     spark: SparkSession,
     data_dir: str,

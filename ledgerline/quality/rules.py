@@ -1,6 +1,6 @@
 """Validation rules and the suites that group them by table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import Column, Row, SparkSession
@@ -83,6 +83,12 @@ def read_suites(spark: SparkSession, data_dir: str) -> dict[str, Suite]:
     return suites
 
 
+def read_job_suites(spark: SparkSession, data_dir: str) -> dict[str, Suite]:
+    """The stored suites and what no rule can say: that the history's key must be unique."""
+    suites = read_suites(spark, data_dir)
+    return suites | {HISTORY.name: replace(suites[HISTORY.name], unique_key=HISTORY.key)}
+
+
 def _stored_rule(row: Row) -> Rule:
     allowed = row.allowed_values
     return Rule(

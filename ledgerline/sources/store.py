@@ -63,9 +63,13 @@ class Store:
         """The rows of `table`; none if it was never written."""
         return self._read(table, self._folders.get(table.name, []))
 
-    def clear(self, name: str) -> None:
-        """Stop listing the folders of a table. DataFrames already read from them stay valid."""
-        self._folders[name] = []
+    def size(self, name: str) -> int:
+        """The bytes that a table's files take up."""
+        return sum(Folder(self.spark, path).usage("")[1] for path in self.paths(name))
+
+    def clear(self, *names: str) -> None:
+        """Stop listing the folders of tables. DataFrames already read from them stay valid."""
+        self._folders |= {name: [] for name in names}
 
     def link(self, name: str, path: str) -> None:
         """Add Parquet data that lives elsewhere to a table, without copying or ever changing it."""

@@ -11,6 +11,7 @@ from ledgerline.functions import parse_day
 from ledgerline.operators.ranking import latest_events
 from ledgerline.schemas import FEEDS, Table
 from ledgerline.sources.files import Folder
+from ledgerline.sources.store import Store
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -22,7 +23,26 @@ def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
     return Folder(spark, table_path(data_dir, table)).exists()
 
 
+def feed_store(spark: SparkSession, folder: str, feed: Table) -> Store:
+    """Where loads keep a feed together with the events that they have added to it."""
+    return Store(spark, f"{folder}/{feed.name}")
+
+
+def feed_folder(spark: SparkSession, feed: Table, data_dir: str, out_dir: str | None) -> str:
+    """The folder to read a feed from: `out_dir` if loads keep an enlarged copy of it there."""
+    return out_dir if out_dir and feed_store(spark, out_dir, feed).version else data_dir
+
+
+def feed_paths(spark: SparkSession, data_dir: str, feed: Table) -> list[str]:
+    """The Parquet files or folders that make up a feed; none if the data folder lacks it."""
+    given = [table_path(data_dir, feed)] if has_table(spark, data_dir, feed) else []
+    return feed_store(spark, data_dir, feed).paths(feed.name) or given
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The rows of a table; for a feed, with the events that were loaded into this data folder."""
+    if table in FEEDS and (loaded := feed_store(spark, data_dir, table)).version:
+        return loaded.read(table)
     return table.conform(spark.read.schema(table.schema).parquet(table_path(data_dir, table)))
 
 
@@ -47,8 +67,9 @@ class Feeds:
     extra_info: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Feeds":
-        return cls(*(read_table(spark, data_dir, feed) for feed in FEEDS))
+    def read(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> "Feeds":
+        folders = {feed: feed_folder(spark, feed, data_dir, out_dir) for feed in FEEDS}
+        return cls(*(read_table(spark, folder, feed) for feed, folder in folders.items()))
 
     def __iter__(self) -> Iterator[tuple[Table, DataFrame]]:
         return zip(FEEDS, (self.purchases, self.items, self.extra_info), strict=True)

@@ -1,18 +1,20 @@
 """The type 2 history, maintained from the feeds as streams."""
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.history.state import purchase_states
 from ledgerline.history.table import HistoryTable
 from ledgerline.schemas import FEEDS
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import Feeds
 from ledgerline.streaming.job import StreamJob, rows_of
 
+log = logging.getLogger(__name__)
+
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
 
@@ -20,8 +22,9 @@ class StreamedHistory(StreamJob):
     """Collects the feeds and merges each run date as soon as all its rows have arrived.
 
     Feeds arrive in booking order, so a date is complete once every feed has delivered a later
-    one. Should a straggler come after all, the last merged date is run again with it. The history
-    remembers its last run, so a replayed batch adds no versions.
+    one, or once `close` says so for a quiet feed. Should a straggler come after all, the last
+    merged date is run again with it. The history remembers its last run, so a replayed batch adds
+    no versions.
     """
 
     inputs = FEEDS
@@ -45,21 +48,25 @@ class StreamedHistory(StreamJob):
         last_run = self.history.last_run()
         if last_run and any(first <= last_run for _, first, _ in spans):
             self._merge(store, last_run)
-        self._run_dates_before(store, date.fromisoformat(min(reached.values())))
+        slowest = min(reached, key=reached.get)
+        for run_date in self._open_dates():
+            if str(run_date) < reached[slowest]:
+                self._merge(store, run_date)
+            else:
+                log.warning("%s is waiting for %s to deliver a later day", run_date, slowest)
 
-    def close(self) -> None:
-        """Merge the remaining run dates. Call it when the feeds have ended and the job stopped."""
-        self._run_dates_before(self.open_store(), date.max)
+    def close(self, through: date = date.max) -> None:
+        """Declare the run dates up to `through` complete and merge them. Stop the job first."""
+        for run_date in self._open_dates():
+            if run_date <= through:
+                self._merge(self.open_store(), run_date)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
-    def _run_dates_before(self, store: Store, still_open: date) -> None:
+    def _open_dates(self) -> list[date]:
         last_run = self.history.last_run() or date.min
-        for run_date in self.run_dates:
-            if last_run < run_date < still_open:
-                self._merge(store, run_date)
+        return [run_date for run_date in self.run_dates if run_date > last_run]
 
     def _merge(self, store: Store, run_date: date) -> None:
-        feeds = Feeds(*(store.read(feed) for feed in FEEDS))
-        self.history.merge(purchase_states(feeds.booked_by(run_date)), run_date)
+        self.history.merge_feeds(Feeds(*(store.read(feed) for feed in FEEDS)), run_date)

@@ -8,8 +8,10 @@ import pytest
 from ledgerline.cli import build_parser, main
 from ledgerline.history.table import HistoryTable
 from ledgerline.plans.registry import QUERIES
-from ledgerline.schemas import HISTORY, PURCHASE, QUALITY_RULE
-from tests.support import purchase, rule, values_of, version, write_tables
+from ledgerline.quality.results import ResultStore
+from ledgerline.schemas import HISTORY, PRODUCT_ITEM, PURCHASE, QUALITY_RULE
+from ledgerline.sources.tables import read_table
+from tests.support import item, purchase, rule, values_of, version, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,7 +49,7 @@ def test_runs_continue_the_stored_history_and_refuse_to_go_back(spark, tmp_path,
 
     assert main(["rebuild", data_dir, "2023-01-31"]) == 0
     assert main(["stale", data_dir]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert len(capsys.readouterr().out.splitlines()) == 3
 
     saved = str(tmp_path / "ages")
     text = "SELECT datediff(:ref_date, valid_from) AS age FROM gmv_hist"
@@ -61,8 +63,62 @@ def test_csv_files_land_and_are_streamed_into_the_current_items(tmp_path, capsys
     file.write_text("1,0,4711,1,10,2023-01-01T00:00:00,2023-01-01\nexport failed\n")
     assert main(["land", str(data_dir), "product_item", str(file)]) == 0
     shutil.copytree(data_dir / "product_item_csv.parquet", landing_dir / "product_item_csv")
-    assert main(["stream", "items", str(landing_dir), str(tmp_path / "out")]) == 0
-    assert " 4711|" in capsys.readouterr().out
+    stored = write_tables(tmp_path / "stored", {PRODUCT_ITEM: [item(815, "2022-01-01")]})
+    folders = [str(landing_dir), str(tmp_path / "out")]
+    assert main(["stream", "items", *folders, "--start-from", stored]) == 0
+    shown = capsys.readouterr().out
+    assert " 4711|" in shown and " 815|" in shown
+
+
+def test_landed_files_reach_the_history_through_the_single_tasks(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "data", {PURCHASE: [purchase(1, "2023-01-01")]})
+    (tmp_path / "data" / "purchase_csv.parquet").unlink()
+    given = (tmp_path / "data" / "purchase.parquet").read_bytes()
+    # Made-up files. The last one has a line without its purchase id.
+    for name, ids in (("a.csv", [2]), ("b.csv", [3, 2]), ("c.csv", [4, ""])):
+        fields = "0,1,1,0,2023-01-01,,1,10,INICIADA,2023-01-01 00:00:00,2023-01-01"
+        (tmp_path / name).write_text("".join(f"{number},{fields}\n" for number in ids))
+    assert main(["land", data_dir, "purchase", f"{tmp_path}/*.csv"]) == 0
+    assert main(["load", data_dir]) == main(["load", data_dir]) == 0
+    assert "[empty purchase_id]" in capsys.readouterr().out
+
+    assert main(["validate", data_dir, "--table", "feeds"]) == 0
+    assert main(["merge", data_dir, "--run-date", "2023-01-02"]) == 0
+    assert main(["validate", data_dir, "--table", "gmv_hist"]) == 0
+    expected = [(1,), (2,), (3,)]
+    assert values_of(HistoryTable(spark, data_dir).read(), "purchase_id") == expected
+    assert values_of(read_table(spark, data_dir, PURCHASE), "purchase_id") == expected
+    assert (tmp_path / "data" / "purchase.parquet").read_bytes() == given
+
+
+def test_a_run_reports_duplicate_keys_and_a_rollback_removes_them(spark, tmp_path):
+    twice = [version(7, "2023-01-05", "2023-01-05"), version(7, "2023-01-05")]
+    data_dir = write_tables(tmp_path, {HISTORY: twice})
+    assert main(["run", data_dir, "--run-date", "2023-01-06"]) == 1
+    assert values_of(ResultStore(spark, data_dir).read(), "unexpected_count") == [(2,)]
+    assert main(["rollback", data_dir, "2023-01-04"]) == 0
+    assert main(["run", data_dir, "--run-date", "2023-01-05"]) == 0
+
+
+def test_naming_the_last_stored_run_gets_past_a_version_dated_in_the_future(tmp_path):
+    data_dir = write_tables(tmp_path, {HISTORY: [version(7, "2032-01-01")]})
+    command = ["run", data_dir, "--run-date", "2023-07-15"]
+    assert main(command) == 1
+    assert main([*command, "--last-stored-run", "2023-06-30"]) == 0
+
+
+def test_a_date_can_be_closed_while_a_feed_is_quiet(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path / "data", {PURCHASE: [purchase(7, "2023-01-01")]})
+    (tmp_path / "landing" / "purchase").mkdir(parents=True)
+    shutil.copy(f"{data_dir}/purchase.parquet", tmp_path / "landing" / "purchase")
+    history = HistoryTable(spark, str(tmp_path / "out"))
+    command = ["stream", "history", str(tmp_path / "landing"), str(tmp_path / "out")]
+    command += ["--run-dates", "2023-01-31", "2023-02-28"]
+    assert main(command) == 0
+    assert not history.exists() and "2023-01-31 is waiting for product_item" in caplog.text
+    assert main([*command, "--complete-through", "2023-02-01"]) == 0
+    assert values_of(history.read(), "purchase_id", "valid_from") == [(7, "2023-01-31")]
+    assert history.last_run() == date(2023, 1, 31)
 
 
 def test_options_are_read_in_the_types_of_the_parameters():

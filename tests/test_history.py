@@ -4,10 +4,12 @@ import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerline.audits.history import integrity_problems
 from ledgerline.functions import fingerprint
+from ledgerline.history.news import files_of, touched_part
 from ledgerline.history.rebuild import rebuild_history, rewritten_past
 from ledgerline.history.repair import repair_history
 from ledgerline.history.requests import request_outcomes
@@ -26,7 +28,16 @@ from ledgerline.schemas import (
 )
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import Feeds, read_table
-from tests.support import extra, frame, item, purchase, values_of, version, write_tables
+from tests.support import (
+    arrow_table,
+    extra,
+    frame,
+    item,
+    purchase,
+    values_of,
+    version,
+    write_tables,
+)
 
 FIRST, SECOND, THIRD = date(2023, 1, 1), date(2023, 1, 2), date(2023, 1, 3)
 
@@ -146,19 +157,70 @@ def test_a_backdated_run_is_refused(history):
     assert periods(history) == [(1, "2023-01-02", None, 10)]
 
 
-def test_later_runs_do_not_rewrite_closed_versions(history):
-    merge(history, FIRST, {1: 10})
-    merge(history, SECOND, {1: 11})
-    closed_files = {name for name in history.read().inputFiles() if "matches=false" in name}
-    merge(history, THIRD, {1: 12})
-    assert closed_files and closed_files < set(history.read().inputFiles())
+def test_a_run_keeps_all_files_and_writes_only_what_it_opens_and_closes(spark, history):
+    buyers = dict.fromkeys(range(500), 1)
+    merge(history, FIRST, buyers)
+    for run_date, buyer in ((SECOND, 2), (THIRD, 3)):
+        before = set(history.read().inputFiles())
+        merge(history, run_date, buyers | {7: buyer})
+        after = set(history.read().inputFiles())
+        written = values_of(spark.read.parquet(*after - before), "purchase_id", "buyer_id")
+        assert before < after and written == [(7, buyer - 1), (7, buyer)]
+
+
+def test_recent_versions_are_folded_in_without_changing_the_history(history, monkeypatch):
+    monkeypatch.setattr("ledgerline.history.table.MIN_RUNS_PER_FOLD", 2)
+    for run_date, buyer in ((FIRST, 10), (SECOND, 11), (THIRD, 12), (THIRD, 13)):
+        merge(history, run_date, {1: buyer, 2: 20})
+    assert not Store(history.spark, history.root).paths("recent")
+    assert [row[-1] for row in periods(history)] == [10, 11, 13, 20]
+
+
+def test_a_later_run_works_out_only_the_states_with_news(spark, history, tmp_path):
+    folder = tmp_path / "the feeds"
+
+    def deliver(name: str, *rows_of_feeds) -> Feeds:
+        for feed, rows in zip((PURCHASE, PRODUCT_ITEM, EXTRA_INFO), rows_of_feeds):
+            (folder / f"{feed.name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(feed, rows), folder / f"{feed.name}.parquet" / name)
+        return Feeds.read(spark, str(folder))
+
+    purchases = [purchase(number, "2023-01-01", prod_item_id=number) for number in range(1, 7)]
+    purchases.append(purchase(1, "2023-01-02", buyer_id=2))
+    first = deliver("first", purchases, [item(2, "2023-01-02")], [extra(6, "2023-01-09")])
+    history.merge_feeds(first, FIRST)
+    late_purchase = purchase(3, "2023-01-01 09:00", buyer_id=3)
+    feeds = deliver("late[1]", [late_purchase], [item(4, "2020-01-01")], [extra(5, "2020-01-01")])
+
+    events, _ = touched_part(feeds.booked_by(SECOND), files_of(feeds), files_of(first), FIRST)
+    assert set(values_of(events.purchases, "purchase_id")) == set(zip(range(1, 6)))
+    for _ in range(2):
+        history.merge_feeds(feeds, SECOND)
+        assert [row[0] for row in periods(history) if row[1] == str(SECOND)] == [1, 2, 3, 4, 5]
+
+    # A file that was corrected in place has lost an event, which no new row tells of.
+    history.merge_feeds(deliver("late[1]", []), THIRD)
+    assert [row[0] for row in periods(history) if row[1] == str(THIRD)] == [3]
+
+
+def test_a_rollback_keeps_what_it_undid_and_lets_those_days_run_again(history):
+    for run_date, buyers in ((FIRST, {1: 10}), (SECOND, {1: 11}), (THIRD, {1: 12, 2: 20})):
+        merge(history, run_date, buyers)
+    before = periods(history)
+    for _ in range(2):
+        history.roll_back(FIRST)
+        assert periods(history) == [(1, "2023-01-01", None, 10)]
+    merge(history, SECOND, {1: 15})
+    assert periods(history) == [(1, "2023-01-01", "2023-01-02", 10), (1, "2023-01-02", None, 15)]
+    undone = values_of(history.undone(), "purchase_id", "valid_from", "valid_to", "buyer_id")
+    assert undone == before
 
 
 def test_stale_folders_are_needed_neither_for_reading_nor_for_a_rerun(history):
     for run_date, buyer in ((FIRST, 10), (SECOND, 11), (THIRD, 12), (THIRD, 13)):
         merge(history, run_date, {1: buyer, 2: 20})
     stale = history.stale_folders()
-    assert len(stale) == 3
+    assert len(stale) == 2
     for folder in stale:
         shutil.rmtree(folder.removeprefix("file:"))
 

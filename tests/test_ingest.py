@@ -1,10 +1,11 @@
 """CSV files in and out. All lines here, the corrupted ones included, are made up for the tests."""
 
+import csv
 from pathlib import Path
 
 import pytest
 
-from ledgerline.ingest.exports import current_export, export_feed
+from ledgerline.ingest.exports import export_feed
 from ledgerline.ingest.gate import gate_files, line_defects
 from ledgerline.ingest.landing import land_files
 from ledgerline.ingest.loads import QUARANTINE, append_new_events, load_lines, traced_events
@@ -40,11 +41,6 @@ def landed(spark, *files: list[dict]):
     return frame(spark, PRODUCT_ITEM_LINES, *(line for file in files for line in file))
 
 
-def exported_text(store: Store, layout) -> str:
-    (file,) = Path(current_export(store, layout).removeprefix("file:")).glob("*.csv")
-    return file.read_text()
-
-
 def test_a_load_quarantines_bad_lines_and_takes_no_line_twice(spark, open_store):
     first = lines("a.csv", HEADER, GOOD, GOOD, *REASONS)
     second = lines("b.csv", "-007,,,,-0.5,2023-01-01T00:00:00.25,2023-01-01", first_id=50)
@@ -102,37 +98,43 @@ def test_defects_are_counted_per_file_and_reason(spark):
     ]
 
 
-def test_a_second_export_replaces_the_first(spark, open_store):
+def test_a_plain_reader_of_the_export_folder_sees_only_the_second_export(spark, tmp_path):
     for event in (item(1, "2023-01-01"), item(2, "2023-01-02 03:04:05.060", product_id=None)):
-        export_feed(open_store(), frame(spark, PRODUCT_ITEM, event), PRODUCT_ITEM_CSV)
-    written = exported_text(open_store(), PRODUCT_ITEM_CSV)
-    assert written == f"{HEADER}\n2,0,,1,10.00,2023-01-02T03:04:05.06,2023-01-02\n"
+        export_feed(frame(spark, PRODUCT_ITEM, event), PRODUCT_ITEM_CSV, str(tmp_path))
+    files = (tmp_path / "product_item_export").rglob("*.csv")
+    assert [row for file in files for row in csv.reader(file.read_text().splitlines())] == [
+        PRODUCT_ITEM.columns,
+        ["2", "0", "", "1", "10.00", "2023-01-02T03:04:05.06", "2023-01-02"],
+    ]
 
 
-def test_awkward_text_is_quoted_with_inner_quotes_doubled(spark, open_store):
+def test_awkward_text_is_quoted_with_inner_quotes_doubled(spark, tmp_path):
     event = purchase(1, "2023-01-01", purchase_status='a "b",\nc')
-    export_feed(open_store(), frame(spark, PURCHASE, event), PURCHASE_CSV)
-    _, row = exported_text(open_store(), PURCHASE_CSV).split("\n", 1)
+    export_feed(frame(spark, PURCHASE, event), PURCHASE_CSV, str(tmp_path))
+    (file,) = (tmp_path / "purchase_export").glob("*.csv")
+    _, row = file.read_text().split("\n", 1)
     assert row == '1,0,1,1,0,2023-01-01,,1,10.00,"a ""b"",\nc",2023-01-01 00:00:00,2023-01-01\n'
 
 
-def test_any_mix_of_special_characters_survives_an_export(spark, open_store):
+def test_any_mix_of_special_characters_survives_an_export(spark, tmp_path):
     special = ["", *'",\n\r\\ \t\0#a', "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{LINE SEPARATOR}"]
     texts = sorted({a + b + c for a in special for b in special for c in special} - {""})
     events = (purchase(n, "2023-01-01", purchase_status=text) for n, text in enumerate(texts))
-    folder = export_feed(open_store(), frame(spark, PURCHASE, *events), PURCHASE_CSV)
+    folder = export_feed(frame(spark, PURCHASE, *events), PURCHASE_CSV, str(tmp_path))
     read_back = values_of(read_csv(spark, PURCHASE_CSV, folder), "purchase_id", "purchase_status")
     assert read_back == list(enumerate(texts))
 
 
-def test_files_land_once_with_their_line_numbers(spark, tmp_path):
+def test_lines_land_once_with_unique_ids_in_their_order(spark, tmp_path):
     in_small_blocks = session_with(spark, {"spark.sql.files.maxPartitionBytes": "700"})
-    sizes = {"large.csv": 900, "small.csv": 2}
-    for name, size in sizes.items():
-        (tmp_path / name).write_text("".join(f"{n}\r\n" for n in range(1, size + 1)))
+    sizes = {}
+    for arrived in ({"large.csv": 900, "small.csv": 2}, {"added.csv": 3, "small.csv": 4}):
+        sizes |= arrived
+        for name, size in arrived.items():
+            (tmp_path / name).write_text("".join(f"{n}\r\n" for n in range(size)))
         land_files(in_small_blocks, f"{tmp_path}/*.csv", str(tmp_path), PRODUCT_ITEM_LINES)
 
-    found = read_table(spark, str(tmp_path), PRODUCT_ITEM_LINES).collect()
-    assert sorted((Path(row.file_name).name, row.line_id, row.line) for row in found) == [
-        (name, n, str(n)) for name, size in sizes.items() for n in range(1, size + 1)
-    ]
+    found = values_of(read_table(spark, str(tmp_path), PRODUCT_ITEM_LINES))
+    assert len({line_id for line_id, _, _ in found}) == len(found)
+    for name, size in sizes.items():
+        assert [int(line) for _, file, line in found if Path(file).name == name] == [*range(size)]
