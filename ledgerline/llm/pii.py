@@ -34,7 +34,7 @@ def fit_pii_model(
     if annotated is not None:
         rows = annotated.select(readable("text").alias("text"), "pii")
         usable = F.length("text").between(1, max_train_chars) & F.isnotnull("pii")
-        for text, marked in bounded_sample(rows, max_train_docs).where(usable).collect():
+        for text, marked in bounded_sample(rows, max_train_docs, usable).collect():
             texts.append(text)
             spans.append([Span(span.kind, span.start, span.end) for span in marked])
     return fit_entity_model(texts, spans)

@@ -61,14 +61,18 @@ _MEASURES = (
 
 
 def fit_line_model(
-    docs: DataFrame, max_train_docs: int = 1000, max_train_lines: int = 1000
+    docs: DataFrame,
+    max_train_docs: int = 1000,
+    max_train_lines: int = 1000,
+    max_train_chars: int = 100_000,
 ) -> Weights:
-    """Train on at most `max_train_docs` documents, drawn from those of `max_train_lines` or fewer.
+    """Train on at most `max_train_docs` texts, each within the given lines and characters.
 
     Without any line to learn from, the result is `PRIOR_MODEL`.
     """
-    short_enough = F.regexp_count("text", F.lit("\n")) < max_train_lines
-    sample = bounded_sample(docs.select("text"), max_train_docs).where(short_enough)
+    lines = F.regexp_count("text", F.lit("\n")) + 1
+    short_enough = (F.length("text") <= max_train_chars) & (lines <= max_train_lines)
+    sample = bounded_sample(docs.select("text"), max_train_docs, short_enough)
     described = over_texts("text", _training_chains, "features array<double>, labels array<int>")
     chains = sample.select(described.alias("chain")).select("chain.*").toArrow()
     return linear_chain.fit(

@@ -39,11 +39,11 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def bounded_sample(rows: DataFrame, at_most: int) -> DataFrame:
-    """Up to `at_most` rows, drawn by a hash of their values so that retries draw the same.
+def bounded_sample(rows: DataFrame, at_most: int, usable: Column | bool = True) -> DataFrame:
+    """Up to `at_most` distinct `usable` rows, drawn by a hash so that retries draw the same.
 
     Tasks thin their rows first, so the final selection sees about `at_most` rows in all.
     """
     share = min(1.0, _OVERSAMPLING * at_most / max(rows.count(), 1))
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
-    return rows.where(draw < int(share * _DRAWS)).orderBy(draw).limit(at_most)
+    return rows.where((draw < int(share * _DRAWS)) & usable).distinct().orderBy(draw).limit(at_most)
