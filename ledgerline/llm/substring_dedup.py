@@ -38,7 +38,8 @@ MAX_CROWDED_PREFIXES = 8_000_000
 
 # A crowded prefix is seen at least this often in the documents that the plan is made from.
 _SIGHTINGS = 16
-_GROUPS_PER_PARTITION = 2
+# In a smaller corpus, a prefix is already crowded if it comes once in this many documents.
+_DOCUMENTS_PER_SUFFIX = 400
 _WORD = f"{WORD_CHARACTER}+"
 _STRETCHES = "array<struct<first: int, count: int, lead: int, prefix: long>>"
 
@@ -110,9 +111,7 @@ def _crowded_prefixes(texts: DataFrame, window: int, max_group_suffixes: int) ->
     Sizes are estimated from a share of the documents. They decide only how the suffixes are
     grouped, never the result.
     """
-    documents = texts.count()
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = min(max_group_suffixes, max(documents // (_GROUPS_PER_PARTITION * partitions), 64))
+    limit = min(max_group_suffixes, max(texts.count() // _DOCUMENTS_PER_SUFFIX, 4 * _SIGHTINGS))
     sightings = max(min(limit, _SIGHTINGS), 2)
     probed = materialize(texts.select("text").sample(min(sightings / limit, 1.0), seed=0), "probe")
 
