@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import Texts, begins_run, lists_of, offsets_of, over_texts, slices
+from ledgerline.llm.batches import (
+    Texts,
+    begins_run,
+    lists_of,
+    offsets_of,
+    over_texts,
+    slices,
+    struct_of,
+)
 from ledgerline.llm.bpe_words import split_words
 
 # Larger shards repeat more words; a task needs about twenty times this much memory.
@@ -56,13 +64,26 @@ class BytePairCodec:
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that token ids stand for. Null if the array is null or has an unknown id."""
 
-        def join_tokens(lists: pa.Array) -> pa.Array:
-            found = pc.index_in(lists.flatten(), self._ids)
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            joined = pc.binary_join(lists_of(self._vocabulary.take(found), sizes), b"")
-            return pc.if_else(lists.is_valid(), joined, None)
+        def decode_batch(lists: pa.Array) -> pa.Array:
+            return self.decode_shard(lists)
 
-        return F.arrow_udf(join_tokens, "binary")(token_ids)
+        return F.arrow_udf(decode_batch, "binary")(token_ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of `token_ids` and their `decoded` bytes, from one Python process per task."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            token_ids = self.encode_shard(texts)
+            return struct_of(token_ids=token_ids, decoded=self.decode_shard(token_ids))
+
+        returns = "token_ids array<int>, decoded binary"
+        return over_texts(text, there_and_back, returns, _SHARD_BYTES)
+
+    def decode_shard(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of token ids."""
+        tokens = self._vocabulary.take(pc.index_in(lists.flatten(), self._ids))
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return pc.if_else(lists.is_valid(), pc.binary_join(lists_of(tokens, sizes), b""), None)
 
     def encode_shard(self, texts: pa.Array) -> pa.Array:
         """The token ids of each of the texts, from one replay over all their distinct words."""

@@ -19,6 +19,7 @@ from ledgerline.llm.language_id import fit_language_model, identify_language
 from ledgerline.llm.pii import find_pii, fit_pii_model
 from ledgerline.llm.quality_classifier import fit_quality_model, score_quality
 from ledgerline.llm.quality_rules import apply_quality_rules, fit_line_model
+from ledgerline.llm.rows import with_fields
 from ledgerline.llm.simhash import near_duplicate_groups
 from ledgerline.llm.substring_dedup import remove_repeated_passages
 from ledgerline.llm.token_counts import count_tokens, read_sentencepiece_vocabulary
@@ -91,12 +92,11 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Each document's token count, with digests of its token ids and of what they decode to."""
     codec = BytePairCodec.from_rank_file(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
-    encoded = read_corpus_table(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    return with_fields(read_corpus_table(spark, data_dir), codec.round_trip("text")).select(
         "doc_id",
-        _count("ids").alias("n_tokens"),
-        _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        _count("token_ids").alias("n_tokens"),
+        _digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
