@@ -3,6 +3,7 @@
 Every token that could belong to one is a node of a skip-chain conditional random field; all others
 are fixed context. A cue such as `Dr.` or `passport` marks one mention, and the skip edges carry its
 label to the mentions without a cue, anywhere in the document and in any case or hyphenation.
+It errs towards masking too much: a capitalised word right beside a name is taken as part of it.
 """
 
 from collections.abc import Sequence

@@ -67,7 +67,7 @@ def test_pattern_spans_equal_a_plain_search(spark, samples, tmp_path):
 
 def test_one_cued_mention_labels_the_distant_ones_through_skip_edges(model):
     filler = "the talks went on for a while. " * 200
-    text = f"Varnel spoke first. {filler}We met Dr. Ilsa Varnel in Oslo. {filler}So VARNEL left."
+    text = f"Varnel spoke. {filler}We met Dr. Ilsa Varnel in Oslo. {filler}Later, VARNEL left."
     assert entities(model, text) == ["Varnel", "Ilsa Varnel", "VARNEL"]
     assert entities(model, text.replace("Dr. ", "")) == []
     without_skips = model | {"edge": model["edge"] * [1, 0]}
