@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import WORD_CHARACTER, lists_of, over_texts, readable, struct_of
+from ledgerline.llm.batches import (
+    WORD_CHARACTER,
+    begins_run,
+    lists_of,
+    over_texts,
+    readable,
+    struct_of,
+)
 from ledgerline.llm.expressions import let, matches
 from ledgerline.llm.rows import ROW_KEY, attach, keyed_texts, with_fields
 from ledgerline.llm.suffix_trees import (
@@ -148,7 +155,7 @@ def _final_stretches(texts: pa.Array, window: int, crowded: np.ndarray) -> pa.Ar
     """For each text, stretches that hold each of its windows once. Settled ones have no prefix."""
     *shorter, whole = stretches_by_length(texts, window, crowded)
     final = [[column[~level.crowded] for column in level] for level in shorter]
-    stretches = Stretches(*map(np.concatenate, zip(*final, whole)))
+    stretches = Stretches(*map(np.concatenate, zip(*final, _join_settled(whole))))
     rows = struct_of(
         first=stretches.first.astype(np.int32),
         count=stretches.count.astype(np.int32),
@@ -159,6 +166,14 @@ def _final_stretches(texts: pa.Array, window: int, crowded: np.ndarray) -> pa.Ar
     return lists_of(by_text, np.bincount(stretches.doc, minlength=len(texts)))
 
 
+def _join_settled(windows: Stretches) -> Stretches:
+    """Make one stretch of consecutive settled windows, so a much-copied text costs one row."""
+    in_step = windows.first - np.arange(len(windows.first))
+    firsts = np.flatnonzero(~windows.crowded | begins_run(windows.doc, in_step, windows.crowded))
+    joined = Stretches(*(column[firsts] for column in windows))
+    return joined._replace(count=np.diff(firsts, append=len(in_step)))
+
+
 def _repeats(stretches: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The ranges of words that the repeated windows of these stretches cover."""
     has_words = stretches["words"].is_valid().to_numpy(zero_copy_only=False)
