@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.expressions import ascii_lower, matches, without
+from ledgerline.llm.expressions import ascii_lower, matches, spelled_out, without
 from ledgerline.llm.rows import ROW_KEY, attach, keyed_texts, unused_name
 from ledgerline.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ MAX_BROADCAST_BYTES = 128 << 20
 _BYTES_PER_ENTRY, _BYTES_PER_WORD = 48, 16
 
 # All of ASCII but its letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = spelled_out(each for each in map(chr, range(128)) if not each.isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 

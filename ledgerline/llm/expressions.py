@@ -1,6 +1,6 @@
 """Column expressions on texts and arrays whose cost stays linear for very long documents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -22,6 +22,15 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def spelled_out(characters: Iterable[str]) -> str:
+    """The inside of a character class that names each of `characters` on its own.
+
+    Java looks such characters up in one table. It tests ranges through a chain of calls instead,
+    which can make a search many times slower.
+    """
+    return "".join(rf"\x{{{ord(character):X}}}" for character in sorted(set(characters)))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches. A null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
