@@ -54,11 +54,13 @@ def decontaminate(
     """Drop the documents that have a hit, or cut the hit words out of their text.
 
     A cut word takes the separators after it along. Clean documents and all columns stay as they
-    are, null texts included.
+    are, null texts included. Only the benchmark's `text` is read, so any number of items may share
+    a passage at no cost.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"can remove 'documents' or 'spans', not {remove!r}")
-    hits = _hits(docs, benchmark, window, max_broadcast_bytes)
+    unnamed = benchmark.select(F.lit(None).cast("long").alias("item_id"), "text")
+    hits = _hits(docs, unnamed, window, max_broadcast_bytes)
     if remove == "documents":
         return attach(docs, hits.select(*ROW_KEY), "left_anti")
 
@@ -72,45 +74,60 @@ def decontaminate(
     )
 
 
+def benchmark_grams(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Each distinct normalised `gram` of the benchmark, with the `item_ids` that hold it."""
+    whole_or_window = F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(1))
+    return (
+        _windows(benchmark.select("item_id", "text"), window, at_least=whole_or_window)
+        .groupBy(F.col("window").alias("gram"))
+        .agg(F.collect_set("item_id").alias("item_ids"))
+    )
+
+
+def probe_hash_set(
+    docs: DataFrame, grams: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Each `gram` of the documents that has the hash of one of `grams`, with its `start`.
+
+    Hashing as many words as the shortest n-gram has lets one probe serve all lengths. So few words
+    may be common, so longer n-grams then probe again with all their words.
+    """
+    size = F.size("gram")
+    count, shortest, longest = grams.agg(F.count("*"), F.min(size), F.max(size)).fillna(1).first()
+    fits = count * _BYTES_PER_ENTRY <= max_broadcast_bytes
+
+    windows = _windows(keyed_texts(docs), longest, at_least=F.lit(shortest))
+    if shortest < longest:
+        openings = grams.groupBy(F.xxhash64(F.slice("gram", 1, shortest)).alias("opening")).agg(
+            F.collect_set(size).alias("lengths")
+        )
+        windows = (
+            windows.withColumn("opening", F.xxhash64(F.slice("window", 1, shortest)))
+            .join(_broadcast_if(fits, openings), "opening")
+            .withColumn("length", F.explode("lengths"))
+            .where(F.col("length") <= F.size("window"))
+            .withColumn("window", F.slice("window", 1, F.col("length")))
+        )
+    hash_set = _broadcast_if(fits, grams.select(F.xxhash64("gram").alias("hash")).distinct())
+    hits = windows.withColumn("hash", F.xxhash64("window")).join(hash_set, "hash")
+    return hits.select(*ROW_KEY, "start", F.col("window").alias("gram"))
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, max_bytes: int) -> DataFrame:
     """`hit_words` and `item_ids` of each contaminated document."""
-    grams = materialize(_benchmark_grams(benchmark, window), "benchmark-grams")
-    count, shortest, gram_bytes = grams.agg(
-        F.count("*"), F.min(F.size("gram")), F.sum(_entry_bytes())
-    ).first()
-    # Hashing as many words as the shortest n-gram has lets one probe serve all lengths.
-    shortest = shortest or window
-    hash_set = grams.groupBy(F.xxhash64(F.slice("gram", 1, shortest)).alias("hash")).agg(
-        F.collect_set(F.size("gram")).alias("lengths")
+    grams = materialize(benchmark_grams(benchmark, window), "benchmark-grams")
+    (gram_bytes,) = grams.agg(F.sum(_entry_bytes())).fillna(0).first()
+    verified = probe_hash_set(docs, grams, max_bytes).join(
+        _broadcast_if(gram_bytes <= max_bytes, grams), "gram"
     )
-    if count * _BYTES_PER_ENTRY <= max_bytes:
-        hash_set = F.broadcast(hash_set)
-    if (gram_bytes or 0) <= max_bytes:
-        grams = F.broadcast(grams)
-
-    windows = _windows(keyed_texts(docs), window, at_least=F.lit(shortest))
-    hashed = F.col("window") if shortest == window else F.slice("window", 1, shortest)
-    verified = (
-        windows.withColumn("hash", F.xxhash64(hashed))
-        .join(hash_set, "hash")
-        .withColumn("length", F.explode("lengths"))
-        .where(F.col("length") <= F.size("window"))
-        .withColumn("gram", F.slice("window", 1, F.col("length")))
-        .join(grams, "gram")
-    )
-    covered = F.sequence("start", F.col("start") + F.col("length") - 1)
+    covered = F.sequence("start", F.col("start") + F.size("gram") - 1)
     return verified.groupBy(*ROW_KEY).agg(
         _union(covered).alias("hit_words"), _union(F.col("item_ids")).alias("item_ids")
     )
 
 
-def _benchmark_grams(benchmark: DataFrame, window: int) -> DataFrame:
-    whole_or_window = F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(1))
-    return (
-        _windows(benchmark.select("item_id", "text"), window, at_least=whole_or_window)
-        .groupBy(F.col("window").alias("gram"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
-    )
+def _broadcast_if(fits: bool, rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits else rows
 
 
 def _windows(texts: DataFrame, size: int, at_least: Column) -> DataFrame:

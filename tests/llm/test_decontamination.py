@@ -3,7 +3,12 @@ from random import Random
 
 import pytest
 
-from ledgerline.llm.decontamination import decontaminate, find_contamination
+from ledgerline.llm.decontamination import (
+    benchmark_grams,
+    decontaminate,
+    find_contamination,
+    probe_hash_set,
+)
 from ledgerline.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sha256, table, write_corpus
 
@@ -66,5 +71,16 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same_hits(any_scale):
     assert by_id(found, "hit_words", "item_ids") == [(list(range(1, 12)), [0]), ([], [])]
 
 
+def test_a_one_word_item_does_not_send_common_words_to_verification(spark):
+    docs = documents(spark, ["what is this " * 500, f"Andorra? {QUESTION}"])
+    hits = probe_hash_set(docs, benchmark_grams(benchmark_of(spark, QUESTION, "Andorra")))
+    assert sorted((row.doc_id, row.start) for row in hits.collect()) == [(1, 0), (1, 1), (1, 2)]
+
+
+def test_removal_needs_no_item_ids(spark):
+    docs, items = documents(spark, [QUESTION, "Clean"]), benchmark_of(spark, *[QUESTION] * 1000)
+    assert by_id(decontaminate(docs, items.select("text")), "text") == ["Clean"]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert decontaminate(documents(spark, [QUESTION]), benchmark_of(spark)).count() == 1
