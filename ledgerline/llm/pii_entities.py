@@ -3,7 +3,8 @@
 Every token that could belong to one is a node of a skip-chain conditional random field; all others
 are fixed context. A cue such as `Dr.` or `passport` marks one mention, and the skip edges carry its
 label to the mentions without a cue, anywhere in the document and in any case or hyphenation.
-It errs towards masking too much: a capitalised word right beside a name is taken as part of it.
+It errs towards masking too much: a capitalised word right beside a name is taken as part of it,
+unless it is a common word that opens a sentence.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ledgerline.llm import skip_chain
-from ledgerline.llm.batches import Texts, number_rows, offsets_of, seen_before
+from ledgerline.llm.batches import Texts, Tokens, number_rows, offsets_of, seen_before
 from ledgerline.llm.learning import Weights
 from ledgerline.llm.pii_patterns import TELLTALE, Span, find_patterns
 
@@ -29,6 +30,14 @@ CUES = {
 }
 # Words that may stand between a cue and its entity.
 LINKS = "is ist est es by number no nr nummer numéro número".split()
+# Common words of the same languages that owe their capital to the start of a sentence.
+OPENERS = (
+    "after also and as ask at because before but call even for from however if in later meanwhile"
+    " now on only since so thanks that the then this to today tomorrow when while with yesterday"
+    " aber als auch bei dann das der die doch für gestern heute mit nach und weil wenn"
+    " alors avec chez comme demain donc et hier mais pour puis quand selon"
+    " ayer como con cuando entonces hoy luego para pero según también"
+).split()
 
 # What the field sees of a token that is no cue or link: the first of these shapes that it has.
 _ENTITY_SHAPES = {
@@ -95,6 +104,7 @@ class _Mentions:
                 last = np.searchsorted(tokens.starts, offset + end)
                 classes[first:last] = _CLASSES.index("other")
 
+        classes[_sentence_openers(tokens, folded, classes)] = _CLASSES.index("word")
         nodes = np.flatnonzero(classes < len(_ENTITY_SHAPES))
         self.starts, self.ends = tokens.starts[nodes], tokens.ends[nodes]
         self.docs = tokens.docs[nodes]
@@ -111,12 +121,7 @@ class _Mentions:
         repeats = np.flatnonzero(is_repeat)
         firsts = first_mentions[groups[repeats]]
 
-        def class_at(offset: int) -> np.ndarray:
-            at = nodes + offset
-            in_text = (at >= 0) & (tokens.docs.take(at, mode="clip") == self.docs)
-            return np.where(in_text, classes.take(at, mode="clip"), _CLASSES.index("line_break"))
-
-        context = {offset: class_at(offset) for offset in set().union(*_TEMPLATES)}
+        context = {at: _class_at(tokens, classes, nodes, at) for at in set().union(*_TEMPLATES)}
         values = [
             np.ravel_multi_index([context[at] for at in offsets], [len(_CLASSES)] * len(offsets))
             for offsets in _TEMPLATES
@@ -128,6 +133,23 @@ class _Mentions:
         )
 
 
+def _class_at(tokens: Tokens, classes: np.ndarray, places: np.ndarray, offset: int) -> np.ndarray:
+    """The classes `offset` tokens away from `places`. Beyond its text, all is a line break."""
+    at = places + offset
+    in_text = (at >= 0) & (tokens.docs.take(at, mode="clip") == tokens.docs[places])
+    return np.where(in_text, classes.take(at, mode="clip"), _CLASSES.index("line_break"))
+
+
+def _sentence_openers(tokens: Tokens, folded: pa.Array, classes: np.ndarray) -> np.ndarray:
+    """The `OPENERS` at the start of a sentence. Soon after a cue, as in `Mr. So`, there is none."""
+    is_listed = pc.is_in(folded, pa.array(OPENERS, folded.type)).to_numpy(zero_copy_only=False)
+    listed = np.flatnonzero((classes < len(_ENTITY_SHAPES)) & is_listed[tokens.ids])
+    before = np.array([_class_at(tokens, classes, listed, offset) for offset in (-1, -2, -3)])
+    opens_sentence = np.isin(_CLASSES, ["period", "line_break", "other"])[before[0]]
+    is_announced = np.isin(_CLASSES, [*CUES, "initial"])[before].any(axis=0)
+    return listed[opens_sentence & ~is_announced]
+
+
 def _patterns(texts: Texts) -> list[list[Span]]:
     telltales = texts.count(TELLTALE, texts.bounds[:-1], texts.bounds[1:])
     return [find_patterns(text) if some else [] for text, some in zip(texts.strings, telltales)]

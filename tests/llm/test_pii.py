@@ -74,6 +74,12 @@ def test_one_cued_mention_labels_the_distant_ones_through_skip_edges(model):
     assert set(entities(without_skips, text)) <= {"Ilsa Varnel"}
 
 
+def test_a_word_that_opens_a_sentence_is_a_name_only_after_a_cue(model):
+    text = "We met Dr. Ilsa Varnel there. So VARNEL left! Then Varnel came back."
+    assert entities(model, text) == ["Ilsa Varnel", "VARNEL", "Varnel"]
+    assert entities(model, "We met Mr. So there.") == ["So"]
+
+
 def test_an_identifier_is_recognised_again_without_its_hyphens(model):
     text = "Her passport number is 512-44-9087, order 77812345. We filed 512449087 today."
     assert entities(model, text) == ["512-44-9087", "512449087"]
