@@ -36,6 +36,11 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
+def words_of(text: Column, keep_spacing: bool = False) -> Column:
+    """The words between ASCII white space, if asked each with the white space after it."""
+    return matches(text, r"\S+\s*" if keep_spacing else r"\S+")
+
+
 def without(pieces: Column, positions: Column) -> Column:
     """A non-empty array without the elements at `positions`, which count from 0."""
 

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import pii_patterns, secret_scan
-from ledgerline.llm.batches import WORD_CHARACTER
 from ledgerline.llm.byte_bpe import BytePairCodec
 from ledgerline.llm.decontamination import find_contamination
-from ledgerline.llm.expressions import matches
+from ledgerline.llm.expressions import words_of
 from ledgerline.llm.language_id import fit_language_model, identify_language
 from ledgerline.llm.pii import find_pii, fit_pii_model
 from ledgerline.llm.quality_classifier import fit_quality_model, score_quality
@@ -116,8 +115,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the others."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir).select("doc_id", "text"))
-    kept_words = matches(F.col("kept_text"), f"{WORD_CHARACTER}+")
-    kept_digest = _digest(kept_words, separator=" ").alias("kept_sha256")
+    kept_digest = _digest(words_of(F.col("kept_text")), separator=" ").alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", kept_digest)
 
 

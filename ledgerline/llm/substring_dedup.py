@@ -17,15 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import (
-    WORD_CHARACTER,
-    begins_run,
-    lists_of,
-    over_texts,
-    readable,
-    struct_of,
-)
-from ledgerline.llm.expressions import let, matches
+from ledgerline.llm.batches import begins_run, lists_of, over_texts, readable, struct_of
+from ledgerline.llm.expressions import let, words_of
 from ledgerline.llm.rows import ROW_KEY, attach, keyed_texts, with_fields
 from ledgerline.llm.suffix_trees import (
     Stretches,
@@ -47,7 +40,6 @@ MAX_CROWDED_PREFIXES = 8_000_000
 _SIGHTINGS = 16
 # In a smaller corpus, a prefix is already crowded if it comes once in this many documents.
 _DOCUMENTS_PER_SUFFIX = 400
-_WORD = f"{WORD_CHARACTER}+"
 _STRETCHES = "array<struct<first: int, count: int, lead: int, prefix: long>>"
 
 _log = logging.getLogger(__name__)
@@ -66,7 +58,7 @@ def remove_repeated_passages(
     """
     found = attach(docs, _find_repeats(keyed_texts(docs), window, max_group_suffixes))
     merged = found.withColumn("repeats", let(F.coalesce("repeats", F.array()), _merge_ranges))
-    pieces = matches(F.col("text"), rf"{_WORD}[\x20\x09-\x0D]*")
+    pieces = words_of(F.col("text"), keep_spacing=True)
     return with_fields(merged, let(pieces, lambda words: _cut(words, F.col("repeats"))))
 
 
@@ -96,7 +88,7 @@ def _find_repeats(texts: DataFrame, window: int, max_group_suffixes: int) -> Dat
 
         return F.transform("stretches", fetch)
 
-    fetched = F.when(F.isnotnull("stretches"), let(matches(readable("text"), _WORD), with_words))
+    fetched = F.when(F.isnotnull("stretches"), let(words_of(readable("text")), with_words))
     ranges = (
         attach(texts.select("doc_id", "text"), wanted)
         .select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(fetched))
