@@ -71,11 +71,12 @@ def arrival_lags(feeds: Feeds) -> DataFrame:
     named = feeds.extra_info.where(F.col("subsidiary").isNotNull())
     subsidiaries = named.groupBy(*EXTRA_INFO.key).agg(first_booking.alias(EXTRA_INFO.name))
     items = feeds.items.groupBy(*PRODUCT_ITEM.key).agg(first_booking.alias(PRODUCT_ITEM.name))
-    hot = find_hot_keys(feeds.purchases, PRODUCT_ITEM.key)
+    hot_purchases = find_hot_keys(feeds.extra_info, PURCHASE.key)
+    hot_items = find_hot_keys(feeds.purchases, PRODUCT_ITEM.key)
 
     days = F.datediff("arrived", "started")
     return (
-        join_items(join_extra_info(purchases, subsidiaries), items, hot=hot)
+        join_items(join_extra_info(purchases, subsidiaries, hot=hot_purchases), items, hot=hot_items)
         .unpivot("started", [PRODUCT_ITEM.name, EXTRA_INFO.name], "source_table", "arrived")
         .groupBy("source_table", F.when(days < 0, 0).otherwise(days).alias("lag_days"))
         .agg(F.count("*").alias("purchase_count"))

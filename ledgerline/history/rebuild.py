@@ -40,9 +40,10 @@ def rebuild_history(feeds: Feeds, run_dates: RunDates = None) -> DataFrame:
     purchases = _periods(feeds.purchases, PURCHASE, run_dates)
     extra_info = _periods(feeds.extra_info, EXTRA_INFO, run_dates)
     items = entity_history(feeds.items, PRODUCT_ITEM, run_dates)
+    extra_info_join = partial(join_extra_info, hot=find_hot_keys(feeds.extra_info, PURCHASE.key))
     item_join = partial(join_items, hot=find_hot_keys(feeds.purchases, PRODUCT_ITEM.key))
 
-    states = overlay(purchases, extra_info, EXTRA_INFO.key, EXTRA_INFO.attributes, join_extra_info)
+    states = overlay(purchases, extra_info, EXTRA_INFO.key, EXTRA_INFO.attributes, extra_info_join)
     states = overlay(states, items, PRODUCT_ITEM.key, PRODUCT_ITEM.attributes, item_join)
     return chain_versions(states, PURCHASE.key, BUSINESS_COLUMNS).select(*VERSION_COLUMNS)
 

@@ -9,7 +9,7 @@ from ledgerline.operators.frames import join_on
 from ledgerline.operators.ranking import latest_events
 from ledgerline.operators.skew import HotKeys, find_hot_keys, salted_join
 from ledgerline.schemas import EXTRA_INFO, PRODUCT_ITEM, PURCHASE, STATE_COLUMNS
-from ledgerline.sources.tables import Feeds, read_latest
+from ledgerline.sources.tables import Feeds, read_latest, read_table
 
 
 def purchase_states(feeds: Feeds) -> DataFrame:
@@ -17,8 +17,10 @@ def purchase_states(feeds: Feeds) -> DataFrame:
     purchases = latest_events(feeds.purchases, PURCHASE)
     items = latest_events(feeds.items, PRODUCT_ITEM, PRODUCT_ITEM.attributes)
     extra_info = latest_events(feeds.extra_info, EXTRA_INFO, EXTRA_INFO.attributes)
-    hot = find_hot_keys(feeds.purchases, PRODUCT_ITEM.key)
-    return join_items(join_extra_info(purchases, extra_info), items, hot=hot).select(*STATE_COLUMNS)
+    hot_purchases = find_hot_keys(feeds.extra_info, PURCHASE.key)
+    hot_items = find_hot_keys(feeds.purchases, PRODUCT_ITEM.key)
+    with_subsidiary = join_extra_info(purchases, extra_info, hot=hot_purchases)
+    return join_items(with_subsidiary, items, hot=hot_items).select(*STATE_COLUMNS)
 
 
 def read_latest_with_subsidiary(
@@ -28,17 +30,21 @@ def read_latest_with_subsidiary(
     return join_extra_info(
         read_latest(spark, data_dir, PURCHASE, ["purchase_partition", *columns]),
         read_latest(spark, data_dir, EXTRA_INFO, ["subsidiary"]),
+        hot=find_hot_keys(read_table(spark, data_dir, EXTRA_INFO), PURCHASE.key),
     )
 
 
 def join_extra_info(
-    purchases: DataFrame, extra_info: DataFrame, condition: Column | None = None
+    purchases: DataFrame, extra_info: DataFrame, condition: Column | None = None, *, hot: HotKeys
 ) -> DataFrame:
     """A left join on purchase id and partition that leaves the purchases where they are.
 
     They are already spread by id. Written as an equality, the partition would become part of the
     shuffle key and move the wide purchase rows again; as a range it is checked after the match.
+    They do move if an id is `hot` in `extra_info`, since one task would get all its partitions.
     """
+    if hot:
+        return join_on(purchases, extra_info, EXTRA_INFO.key, "left", condition=condition)
     theirs = F.col("_partition")
     same_partition = F.col("purchase_partition").between(theirs, theirs)
     return join_on(

@@ -1,5 +1,6 @@
 """The stored history: merges, reruns, rebuilds and what a stopped run leaves behind."""
 
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -29,11 +30,13 @@ from ledgerline.schemas import (
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import Feeds, read_table
 from tests.support import (
+    AS_IF_HUGE,
     arrow_table,
     extra,
     frame,
     item,
     purchase,
+    session_with,
     values_of,
     version,
     write_tables,
@@ -117,6 +120,16 @@ def test_late_items_subsidiaries_and_relinks_each_open_a_version(spark):
     ]
 
 
+@pytest.mark.parametrize("compute", [purchase_states, rebuild_history])
+def test_the_many_partitions_of_one_purchase_are_spread_over_tasks(spark, capsys, compute):
+    extra_info = [extra(1, "2023-01-01", f"firm {n}", purchase_partition=n) for n in range(100)]
+    purchases = [purchase(key, "2023-01-01", purchase_partition=42) for key in (1, 2)]
+    states = compute(feeds_of(session_with(spark, AS_IF_HUGE), purchases, extra_info=extra_info))
+    states.explain()
+    assert re.search(r"Join \[purchase_id#\w+, purchase_partition#", capsys.readouterr().out)
+    assert values_of(states, "purchase_id", "subsidiary") == [(1, "firm 42"), (2, None)]
+
+
 def test_a_rerun_replaces_what_the_earlier_run_of_the_day_did(history):
     merge(history, FIRST, {1: 10, 2: 20, 3: 30})
     merge(history, SECOND, {1: 11, 2: 21, 3: 30})
