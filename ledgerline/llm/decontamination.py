@@ -2,7 +2,7 @@
 
 The hashes of the benchmark's normalised n-grams are broadcast as a set. Every word window of the
 corpus probes it inside the scan, and the few that hit are verified word by word. Only verified
-hits are shuffled.
+hits are shuffled, and for removal the texts that may have one.
 """
 
 from typing import Literal
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.expressions import ascii_lower, matches, spelled_out, without
-from ledgerline.llm.rows import ROW_KEY, attach, keyed_texts, unused_name
+from ledgerline.llm.rows import ROW_KEY, attach, keyed_texts, sieve, unused_name
 from ledgerline.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -60,15 +60,16 @@ def decontaminate(
     if remove not in ("documents", "spans"):
         raise ValueError(f"can remove 'documents' or 'spans', not {remove!r}")
     unnamed = benchmark.select(F.lit(None).cast("long").alias("item_id"), "text")
-    hits = _hits(docs, unnamed, window, max_broadcast_bytes)
+    hits = materialize(_hits(docs, unnamed, window, max_broadcast_bytes), "benchmark-hits")
+    clean, suspects = sieve(docs, hits)
     if remove == "documents":
-        return attach(docs, hits.select(*ROW_KEY), "left_anti")
+        return clean.union(attach(suspects, hits.select(*ROW_KEY), "left_anti"))
 
     text, hit_words = F.col("text"), unused_name()
     remaining = without(matches(text, f"{_WORD}[{_SEPARATORS}]*"), F.col(hit_words))
     cut = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(remaining, ""))
-    return (
-        attach(docs, hits.select(*ROW_KEY, F.col("hit_words").alias(hit_words)))
+    return clean.union(
+        attach(suspects, hits.select(*ROW_KEY, F.col("hit_words").alias(hit_words)))
         .withColumn("text", F.when(F.isnull(hit_words), text).otherwise(cut))
         .drop(hit_words)
     )

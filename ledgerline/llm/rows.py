@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # the same result.
 ROW_KEY = ("doc_id", "text_hash")
 
+# The filter of `sieve` has at most this many rows of 64 bits, about 100 MB when broadcast. With ten
+# million ids in it, one other document in fourteen is suspected as well.
+SIEVE_WORDS = 1 << 21
+
 _DRAWS = 1 << 53
 _OVERSAMPLING = 1.25
 
@@ -27,6 +31,23 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return ours.join(theirs, same_row, how).drop(our_hash, their_id, their_hash)
 
 
+def sieve(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose `doc_id` is surely not `listed`, and those whose id may be.
+
+    Every listed id, null included, sets one bit of a filter of fixed size, which is probed inside
+    the scan. A join that changes only listed documents then has to shuffle only the second part.
+    A longer list makes that part larger, but never the broadcast.
+    """
+    word, mask = unused_name(), unused_name()
+    hashed = F.xxhash64("doc_id")
+    its_word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    its_bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bits = listed.groupBy(its_word.alias(word)).agg(F.bit_or(its_bit).alias(mask))
+    probed = docs.join(F.broadcast(bits), its_word == F.col(word), "left")
+    is_set = F.coalesce(mask, F.lit(0)).bitwiseAND(its_bit) != 0
+    return probed.where(~is_set).drop(word, mask), probed.where(is_set).drop(word, mask)
+
+
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Compute `struct` once and make each of its fields a column."""
     name = unused_name()

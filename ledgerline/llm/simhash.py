@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import over_texts
 from ledgerline.llm.hamming_index import BITS, close_pairs
-from ledgerline.llm.rows import ROW_KEY, attach, keyed_texts, unused_name
+from ledgerline.llm.rows import ROW_KEY, attach, keyed_texts, sieve, unused_name
 from ledgerline.operators.components import component_labels
 from ledgerline.operators.skew import find_hot_keys, salted_join
 from ledgerline.sources.scratch import materialize
@@ -69,11 +69,12 @@ def drop_near_duplicates(
     Among rows with the same id a hash of the text decides, and then a hash of the whole row.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance, segments)
-    firsts = grouped.where(F.col("first") == _precedence()).groupBy(*ROW_KEY).count()
-    firsts = materialize(firsts, "first-of-groups")
-    kept = attach(docs, firsts.select(*ROW_KEY), "left_semi")
-    # The texts are shuffled a second time only if some row needs it.
-    return kept if firsts.where("count > 1").isEmpty() else _once_per_key(kept)
+    keys = grouped.groupBy(*ROW_KEY, (F.col("first") == _precedence()).alias("is_first")).count()
+    surplus = materialize(keys.where("NOT is_first OR count > 1"), "surplus-rows")
+    untouched, suspects = sieve(docs, surplus)
+    firsts = attach(suspects, surplus.where("NOT is_first").select(*ROW_KEY), "left_anti")
+    # These texts are shuffled a second time only if some first row is repeated.
+    return untouched.union(firsts if surplus.where("is_first").isEmpty() else _once_per_key(firsts))
 
 
 def _once_per_key(docs: DataFrame) -> DataFrame:
