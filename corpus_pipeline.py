@@ -5,6 +5,9 @@ the tables `labels` and `benchmark`. All but the last return the columns that th
 whatever their names and nulls. No stage cuts a long text, and an empty table passes through all.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,11 @@ from ledgerline.llm.queries import (
     tokenizer_file,
 )
 from ledgerline.llm.simhash import drop_near_duplicates
-from ledgerline.sources.scratch import materialize
+from ledgerline.llm.staging import finished_stages, run_stages
+from ledgerline.session import build_session
+from ledgerline.sources.store import output_store
+
+OUTPUT = "training_corpus"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +68,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, writing each result under `spark.checkpoint.dir`."""
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, writing each result as Parquet for the next to read.
+
+    With `out_dir`, a stopped run goes on after its last finished stage. Without it, the results lie
+    in a new folder under `spark.checkpoint.dir`.
+    """
+    return run_stages(STAGES, sf_dir, output_store(spark, out_dir, OUTPUT))
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline, and print what each stage kept and where the tokens lie."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out_dir", help="where the stages write, and a stopped run goes on")
+    chosen = parser.parse_args(argv)
+    store = output_store(spark or build_session(), chosen.out_dir, OUTPUT)
+    run_stages(STAGES, chosen.data_dir, store)
+    for stage in finished_stages(store):
+        print("{stage}: kept {rows_out} of {rows_in}".format_map(stage))
+    print("tokens:", *store.paths(STAGES[-1][0]))
+
+
+if __name__ == "__main__":
+    main()
