@@ -31,11 +31,16 @@ def folder(tmp_path_factory):
     return write_corpus(corpus, TEXTS, labels=labels, benchmark=[(1, ITEM)])
 
 
-def test_every_stage_takes_effect_and_clean_documents_survive(spark, folder):
+def test_every_stage_takes_effect_and_clean_documents_survive(spark, folder, tmp_path, capsys):
+    corpus_pipeline.main([folder, str(tmp_path)], spark)
+    *kept, tokens = (line.split(": ")[1] for line in capsys.readouterr().out.splitlines())
+    assert kept == ["kept 44 of 64", "kept 42 of 44", "kept 41 of 42", *["kept 41 of 41"] * 2]
+
     codec = BytePairCodec.from_rank_file(tokenizer_file(BYTE_PAIR_RANKS))
     decoded = codec.decode("token_ids").cast("string")
-    result = corpus_pipeline.run(spark, folder).withColumn("text", decoded)
+    result = corpus_pipeline.run(spark, folder, str(tmp_path)).withColumn("text", decoded)
     assert by_id(result, "text") == [*CLEAN, f"{PRIVATE} [EMAIL]"]
+    assert set(result.inputFiles()) == set(spark.read.parquet(tokens).inputFiles())
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
