@@ -87,6 +87,8 @@ class BytePairCodec:
 
     def encode_shard(self, texts: pa.Array) -> pa.Array:
         """The token ids of each of the texts, from one replay over all their distinct words."""
+        # Arrow holds on to the memory of earlier shards, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
         words, counts = zip(*(split_words(Texts(texts[rows])) for rows in slices(texts)))
         words = pa.concat_arrays(words).cast(pa.binary()).dictionary_encode()
         in_order = self._encode_words(words.dictionary).take(words.indices)
