@@ -35,8 +35,8 @@ def touched_part(
 ) -> tuple[Feeds, KeySet] | None:
     """The purchases with news, and all the events that decide their states.
 
-    None asks for all states: a file of the last run was changed or removed, or so much is new that
-    picking it out would cost as much.
+    Some purchases without news may come along, each with all its events; the set's `narrow` keeps
+    the same ones. None asks for all states: a file of the last run was changed or removed.
     """
     sides = files.withColumn("side", F.lit(1)).union(seen_files.withColumn("side", F.lit(-1)))
     balance = sides.groupBy(*FEED_FILES.columns).agg(F.sum("side").alias("side"))
@@ -44,28 +44,27 @@ def touched_part(
     differences = balance.where("side != 0").collect()
     if any(file.side < 0 for file in differences):
         return None
-    unseen = {file.path for file in differences}
+    unseen, booked = {file.path for file in differences}, F.col("transaction_date")
 
     def ids_with_news(feed: Table, events: DataFrame) -> DataFrame:
-        ids = events.where(F.col("transaction_date") > last_run).select(feed.key[0])
+        ids = events.where(booked > last_run).select(feed.key[0])
         if paths := [_literally(path) for path in _paths_of(events) if path in unseen]:
-            reader = events.sparkSession.read.schema(ids.schema)
-            ids = ids.union(reader.option("recursiveFileLookup", True).parquet(*paths))
-        return ids.distinct()
+            reader = events.sparkSession.read.schema(feed.schema)
+            landed = reader.option("recursiveFileLookup", True).parquet(*paths)
+            # The files of a feed that is partitioned by booking day do not hold the day.
+            late = landed.where(booked.isNull() | (booked <= last_run))
+            ids = ids.union(late.select(feed.key[0]))
+        return ids
 
     of_purchases, of_items, of_extra_info = (ids_with_news(*pair) for pair in feeds)
-    changed_items = KeySet(materialize(of_items, "changed-items"))
-    if not changed_items.is_small:
-        return None
-    of_their_buyers = changed_items.pick(feeds.purchases).select("purchase_id")
+    changed_items = KeySet(materialize(of_items.distinct(), "changed-items"))
+    of_their_buyers = changed_items.narrow(feeds.purchases).select("purchase_id")
     ids = union_all([of_purchases, of_extra_info, of_their_buyers]).distinct()
     touched = KeySet(materialize(ids, "touched-purchases"))
-    if not touched.is_small:
-        return None
 
-    purchases = materialize(touched.pick(feeds.purchases), "touched-events")
-    bought = KeySet(purchases.select("prod_item_id").dropna().distinct())
-    return Feeds(purchases, bought.pick(feeds.items), touched.pick(feeds.extra_info)), touched
+    purchases = touched.narrow(feeds.purchases)
+    bought = KeySet(materialize(purchases.select("prod_item_id").distinct(), "bought-items"))
+    return Feeds(purchases, bought.narrow(feeds.items), touched.narrow(feeds.extra_info)), touched
 
 
 def _paths_of(events: DataFrame) -> list[str]:

@@ -26,6 +26,7 @@ from ledgerline.sources.upserts import KeyedTable
 
 _CURRENT = Table("current", HISTORY.schema)
 _RECENT = KeyedTable(Table("recent", HISTORY.schema, PURCHASE.key), order=["valid_from"])
+_OPENED = Table("opened", HISTORY.schema)
 # Runs only add to the closed versions, so they cannot alter the past.
 _CLOSED = Table("closed", HISTORY.schema)
 _UNDONE = HISTORY.extended("undone", last_kept_run=DAY)
@@ -165,11 +166,14 @@ def _merge_states(
         return
     current = _current_versions(store, among)
     classified = scd2.classify(states, current, PURCHASE.key, BUSINESS_COLUMNS)
-    opened = _RECENT.upsert(store, scd2.open_versions(classified, BUSINESS_COLUMNS, run_date))
-    closed = scd2.close_versions(current, opened, PURCHASE.key, run_date)
-    store.append(_CLOSED, closed.hint("rebalance"))
+    versions = scd2.open_versions(classified, BUSINESS_COLUMNS, run_date)
+    written = store.append(_OPENED, versions.sortWithinPartitions(*PURCHASE.key))
+    opened = KeySet(written.select(*PURCHASE.key))
+    store.append(_CLOSED, scd2.close_versions(current, opened, run_date).hint("rebalance"))
 
     recent = _RECENT.table.name
+    store.move(_OPENED.name, recent)
+    _RECENT.compact(store)
     is_due = len(store.paths(recent)) >= MIN_RUNS_PER_FOLD
     if is_due and store.size(recent) > _MAX_RECENT_SHARE * store.size(_CURRENT.name):
         store.replace(_CURRENT, clustered(_current_versions(store), HISTORY.key))
@@ -177,14 +181,14 @@ def _merge_states(
 
 
 def _current_versions(store: Store, among: KeySet | None = None) -> DataFrame:
-    def pick(rows: DataFrame) -> DataFrame:
-        return among.pick(rows) if among else rows
+    def narrow(rows: DataFrame) -> DataFrame:
+        return among.narrow(rows) if among else rows
 
-    versions = pick(store.read(_CURRENT))
+    versions = narrow(store.read(_CURRENT))
     if store.paths(_RECENT.table.name):
-        replaced = pick(store.read(_RECENT.table).select(*PURCHASE.key))
-        untouched = versions.join(replaced, list(PURCHASE.key), "left_anti")
-        versions = untouched.unionByName(_RECENT.read(store, among))
+        recent = store.read(_RECENT.table)
+        untouched = KeySet(recent.select(*PURCHASE.key)).drop(versions)
+        versions = untouched.unionByName(_RECENT.live(store, narrow(recent)))
     return versions.where("is_current = true")
 
 

@@ -1,14 +1,16 @@
-"""Picking the rows of a few entities out of a large table."""
+"""Picking the rows of some entities out of a large table without shuffling the table."""
 
 from functools import reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many ids, 32 MB, are broadcast. More are joined by a shuffle.
+# A broadcast takes at most the room of this many ids, 32 MB. A block takes that of two.
 MAX_BROADCAST_IDS = 4_000_000
+# More blocks than fit are laid over each other in this many slots.
+SHARED_SLOTS = 2_000_000
 
 _MAX_RANGES = 16
 # Ids are summarised on a logarithmic scale, which has at most 128 times this many steps.
@@ -16,21 +18,58 @@ _STEPS_PER_DOUBLING = 64
 
 
 class KeySet:
-    """The values of the one integer column of `ids`, which must be cheap to read and not null."""
+    """The values of the one integer column of `ids`, which must be cheap to read. Null is none.
+
+    They are broadcast as one bit each in blocks of 64 consecutive ids. If that takes too many
+    blocks, these share slots by a hash, and only the rows that find their bit set are shuffled to
+    be compared with the ids themselves.
+    """
 
     def __init__(self, ids: DataFrame):
         (self._name,) = ids.columns
-        self._ids, number = ids, F.col(self._name).cast("double")
-        step = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _STEPS_PER_DOUBLING)
-        steps = ids.groupBy(step).agg(F.min(self._name), F.max(self._name), F.count("*")).collect()
-        self.is_small = sum(count for *_, count in steps) <= MAX_BROADCAST_IDS
+        self._ids, key = ids.dropna(), F.col(self._name).cast("bigint")
+        block = F.shiftright(key, 6)
+        # Each block orders its bits differently, so ids that end alike do not crowd one bit.
+        place = key.bitwiseXOR(F.hash(block)).bitwiseAND(63).cast("int")
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+        blocks = self._ids.groupBy(block).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        by_step = blocks.groupBy(_step("low"))
+        steps = by_step.agg(F.min("low"), F.max("high"), F.count("*")).collect()
+        self.is_small = 2 * sum(count for *_, count in steps) <= MAX_BROADCAST_IDS
+        self._slot = block if self.is_small else F.pmod(F.xxhash64(block), F.lit(SHARED_SLOTS))
         self._ranges = _join_closest(sorted((low, high) for _, low, high, _ in steps))
 
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of the ids. The ranges of the ids reach the scan, to skip files."""
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the ids and perhaps of some more, the same ones in every table.
+
+        No row is shuffled. The ranges of the ids reach the scan, to skip files.
+        """
         in_ranges = (F.col(self._name).between(*bounds) for bounds in self._ranges)
-        ids = F.broadcast(self._ids) if self.is_small else self._ids
-        return rows.where(reduce(or_, in_ranges, F.lit(False))).join(ids, self._name, "left_semi")
+        return self._probe(rows.where(reduce(or_, in_ranges, F.lit(False))), "left_semi")
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows with one of the ids."""
+        likely = self.narrow(rows)
+        return likely if self.is_small else likely.join(self._ids, self._name, "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows with none of the ids."""
+        others = self._probe(rows, "left_anti")
+        if self.is_small:
+            return others
+        mistaken = self._probe(rows, "left_semi").join(self._ids, self._name, "left_anti")
+        return others.unionByName(mistaken)
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        slots = self._ids.groupBy(self._slot.alias("_slot")).agg(F.bit_or(self._bit).alias("_bits"))
+        is_set = (self._slot == F.col("_slot")) & (self._bit.bitwiseAND(F.col("_bits")) != 0)
+        return rows.join(F.broadcast(slots), is_set, how)
+
+
+def _step(column: str) -> Column:
+    number = F.col(column).cast("double")
+    return F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _STEPS_PER_DOUBLING)
 
 
 def _join_closest(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:

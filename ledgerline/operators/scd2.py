@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import fingerprint
+from ledgerline.operators.key_set import KeySet
 
 NEW = "NEW"
 CHANGED = "CHANGED"
@@ -57,15 +58,9 @@ def open_versions(classified: DataFrame, tracked: Sequence[str], run_date: date)
     return changes.withColumns(opening).drop("change_type")
 
 
-def close_versions(
-    current: DataFrame, opened: DataFrame, key: Sequence[str], run_date: date
-) -> DataFrame:
-    """The `current` versions that `opened` replaces, closed on `run_date`.
-
-    Pass both as read from files. While the keys of `opened` are few, Spark broadcasts them and
-    `current` is not shuffled; otherwise adaptive execution splits any skewed partition.
-    """
-    replaced = current.join(opened.select(*key), list(key), "left_semi")
+def close_versions(current: DataFrame, opened: KeySet, run_date: date) -> DataFrame:
+    """The `current` versions of the keys that a run has `opened` one for, closed on `run_date`."""
+    replaced = opened.pick(current)
     return replaced.withColumns({"valid_to": F.lit(run_date), "is_current": F.lit(False)})
 
 
@@ -84,7 +79,8 @@ def roll_back(versions: DataFrame, last_kept_run: date) -> tuple[DataFrame, Data
 def take_back_run(versions: DataFrame, keys: DataFrame, run_date: date) -> DataFrame:
     """For the distinct `keys`, drop what the last run opened and reopen what it closed.
 
-    Pass both as read from files, as for `close_versions`.
+    Pass both as read from files. While the keys are few, Spark broadcasts them and `versions` is
+    not shuffled; otherwise adaptive execution splits any skewed partition.
     """
     day = F.col("_taken_back")
     reopening = {

@@ -71,6 +71,10 @@ class Store:
         """Stop listing the folders of tables. DataFrames already read from them stay valid."""
         self._folders |= {name: [] for name in names}
 
+    def move(self, source: str, target: str) -> None:
+        """List the folders of one table as the newest of another instead. No file is touched."""
+        self._folders.setdefault(target, []).extend(self._folders.pop(source))
+
     def link(self, name: str, path: str) -> None:
         """Add Parquet data that lives elsewhere to a table, without copying or ever changing it."""
         self._add(name, Folder(self.spark, path).uri)

@@ -41,8 +41,10 @@ class KeyedTable:
     def read(self, store: Store, among: KeySet | None = None) -> DataFrame:
         """The live rows; with `among`, only those whose first key column has one of its ids."""
         rows = store.read(self.table)
-        if among is not None:
-            rows = among.pick(rows)
+        return self.live(store, rows if among is None else among.pick(rows))
+
+    def live(self, store: Store, rows: DataFrame) -> DataFrame:
+        """The live ones of `rows`, which are all the stored rows of some keys."""
         if len(store.paths(self.table.name)) > 1:
             rows = self.winner(rows, self.table.key, self.order)
         return rows.where(self.alive).drop(_REVISION)
@@ -52,9 +54,13 @@ class KeyedTable:
         if _REVISION in self.order:
             rows = rows.withColumn(_REVISION, F.lit(store.version + 1).cast("bigint"))
         written = store.append(self.table, rows.sortWithinPartitions(*self.table.key))
-        store.compact(self.table, self._fold)
+        self.compact(store)
         return written.drop(_REVISION)
 
+    def compact(self, store: Store) -> None:
+        """Merge the newest folders, keeping only their winners, if the table has too many."""
+        store.compact(self.table, self._fold)
+
     def _fold(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         """A deletion must stay for as long as an older folder may hold the key."""
         winners = self.winner(rows, self.table.key, self.order)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerline.operators.frames import union_all
-from ledgerline.schemas import Table
+from ledgerline.schemas import DAY, Table
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming.job import StreamJob
 
@@ -28,19 +28,29 @@ def backfill(job: StreamJob, data_dir: str, deliveries: int) -> None:
 
 
 def _pack(job: StreamJob, data_dir: str, deliveries: int) -> str:
-    """Write each input by delivery, all cut at the same days, and return the folder's name."""
+    """Write each input by delivery, all cut at the same days, and return the folder's name.
+
+    Each delivery is a filtered scan. One partitioned write would sort, and spill, the whole input.
+    """
     inputs = [(table, read_table(job.spark, data_dir, table)) for table in job.inputs]
     arrivals = union_all(rows.select(_arrival(table).alias("arrival")) for table, rows in inputs)
     first, last = arrivals.agg(F.min("arrival"), F.max("arrival")).first()
     outbox = f"outbox-{uuid.uuid4().hex}"
     for table, rows in inputs:
         bucket = F.width_bucket(_arrival(table), F.lit(first), F.lit(last), deliveries)
-        packed = rows.withColumn("delivery", F.least(bucket, F.lit(deliveries)))
-        packed.write.partitionBy("delivery").parquet(f"{job.landing.uri}/{outbox}/{table.name}")
+        delivery, order = F.least(bucket, F.lit(deliveries)), F.col(_arrival_column(table))
+        # One row per delivery. Its bounds reach the scan, to skip the files of the others.
+        for number, low, high in rows.groupBy(delivery).agg(F.min(order), F.max(order)).collect():
+            packed = rows.where((delivery == number) & (order.between(low, high) | order.isNull()))
+            packed.write.parquet(f"{job.landing.uri}/{outbox}/{table.name}/delivery={number}")
     return outbox
 
 
 def _arrival(table: Table) -> Column:
+    column = _arrival_column(table)
+    return F.unix_date(column) if table.schema[column].dataType == DAY else F.col(column)
+
+
+def _arrival_column(table: Table) -> str:
     """Events arrive in the order of their booking days, landed lines in that of their numbers."""
-    is_feed = "transaction_date" in table.columns
-    return F.unix_date("transaction_date") if is_feed else F.col("line_id")
+    return "transaction_date" if "transaction_date" in table.columns else "line_id"

@@ -137,6 +137,12 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query and return the plan that it ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_equals_sql(result: pa.Table, sql: str, data_dir: str | Path) -> None:
     """The same columns in the same order, and the same rows equally often in any order."""
     expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
