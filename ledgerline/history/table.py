@@ -2,7 +2,7 @@
 
 A run writes only the versions that it opens and closes. The opened ones go to a table of recent
 versions, which hides the older current versions of the same purchases from readers. Only when that
-table has grown large is it folded into the others.
+table has grown large, or one run opens a large share of all versions, are the others rewritten.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,7 @@ from ledgerline.sources.upserts import KeyedTable
 
 _CURRENT = Table("current", HISTORY.schema)
 _RECENT = KeyedTable(Table("recent", HISTORY.schema, PURCHASE.key), order=["valid_from"])
+# What a run opens, until its size decides which of the two it joins.
 _OPENED = Table("opened", HISTORY.schema)
 # Runs only add to the closed versions, so they cannot alter the past.
 _CLOSED = Table("closed", HISTORY.schema)
@@ -34,6 +35,8 @@ _UNDONE = HISTORY.extended("undone", last_kept_run=DAY)
 # Recent versions are folded in once they are of this many runs and this share of the others' size.
 MIN_RUNS_PER_FOLD = 8
 _MAX_RECENT_SHARE = 0.25
+# A run that opens that share alone is folded in at once, if it is large enough to slow readers.
+MIN_BULK_BYTES = 1024 * 1024
 
 
 class BackdatedRunError(ValueError):
@@ -171,7 +174,12 @@ def _merge_states(
     opened = KeySet(written.select(*PURCHASE.key))
     store.append(_CLOSED, scd2.close_versions(current, opened, run_date).hint("rebalance"))
 
-    recent = _RECENT.table.name
+    recent, size = _RECENT.table.name, store.size(_OPENED.name)
+    if size >= MIN_BULK_BYTES and size > _MAX_RECENT_SHARE * store.size(_CURRENT.name):
+        store.replace(_CURRENT, opened.drop(_current_versions(store)))
+        store.move(_OPENED.name, _CURRENT.name)
+        store.clear(recent)
+        return
     store.move(_OPENED.name, recent)
     _RECENT.compact(store)
     is_due = len(store.paths(recent)) >= MIN_RUNS_PER_FOLD

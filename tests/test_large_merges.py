@@ -66,3 +66,19 @@ def test_purchases_that_share_a_slot_with_news_keep_their_versions(spark, awkwar
     monkeypatch.setattr("ledgerline.operators.key_set.SHARED_SLOTS", 1)
     versions = stream_gmv_history(spark, awkward_dir).toArrow()
     assert_equals_sql(versions, expected_sql("stream_gmv_history"), awkward_dir)
+
+
+def test_a_bulk_run_leaves_a_history_that_is_read_by_plain_scans(spark, tmp_path, monkeypatch):
+    feeds = feeds_with_two_corrections(spark, tmp_path)
+    history = history_after(feeds, tmp_path, DAYS[:2])
+    monkeypatch.setattr("ledgerline.history.table.MIN_BULK_BYTES", 0)
+    for _ in range(2):
+        history.merge_feeds(feeds, DAYS[2])
+        assert "Exchange" not in executed_plan(history.read())
+        assert values_of(history.read(), "purchase_id", "valid_from", "valid_to", "buyer_id") == [
+            (1, "2023-01-01", None, 1),
+            (2, "2023-01-01", "2023-01-02", 1),
+            (2, "2023-01-02", "2023-01-03", 2),
+            (2, "2023-01-03", None, 3),
+            (3, "2023-01-01", None, 1),
+        ]
