@@ -1,6 +1,6 @@
 """Column expressions that several jobs share."""
 
-from ledgerline.functions.changes import differs_from, fingerprint, set_signature
+from ledgerline.functions.changes import differs_from, fingerprint, rows_signature, set_signature
 from ledgerline.functions.dates import booking_delay, hours, in_force_on, month_of, parse_day
 from ledgerline.functions.draws import Draws
 from ledgerline.functions.revenue import is_paid, total, total_or_zero
@@ -15,6 +15,7 @@ __all__ = [
     "is_paid",
     "month_of",
     "parse_day",
+    "rows_signature",
     "set_signature",
     "total",
     "total_or_zero",

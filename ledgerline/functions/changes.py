@@ -21,6 +21,16 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.xxhash64(*(F.isnull(column) for column in columns), *columns)
 
 
+def rows_signature(columns: Sequence[str]) -> Column:
+    """An aggregate of 128 bits and a count that groups with the same rows share, in any row order.
+
+    Repeated rows count each time, and null is a value, as for `fingerprint`.
+    """
+    values = [*(F.isnull(column) for column in columns), *columns]
+    halves = (F.xxhash64(F.lit(half), *values).cast("decimal(20, 0)") for half in range(2))
+    return F.array(F.count("*"), *map(F.sum, halves))
+
+
 def set_signature(*columns: str) -> Column:
     """An aggregate of 128 bits that groups with the same distinct rows share, in any row order.
 

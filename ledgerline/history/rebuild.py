@@ -3,6 +3,9 @@
 Each feed becomes periods during which one event is its entity's latest. Laying the subsidiary and
 item periods over the purchase periods gives every state that a purchase was ever in. The work
 follows the number of changes, not the number of purchases times the number of runs.
+
+The wide purchase rows are shuffled once, by id. Only the periods in which a purchase is linked to
+an item travel to that item, and they come back with its values.
 """
 
 from collections.abc import Collection
@@ -10,11 +13,12 @@ from datetime import date
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import rows_signature
 from ledgerline.history.state import join_extra_info, join_items
-from ledgerline.operators.frames import join_on, small_frame
+from ledgerline.operators.frames import join_on, small_frame, union_all
 from ledgerline.operators.periods import chain_versions, overlay, periods_as_latest
 from ledgerline.operators.skew import find_hot_keys
 from ledgerline.schemas import (
@@ -43,9 +47,19 @@ def rebuild_history(feeds: Feeds, run_dates: RunDates = None) -> DataFrame:
     extra_info_join = partial(join_extra_info, hot=find_hot_keys(feeds.extra_info, PURCHASE.key))
     item_join = partial(join_items, hot=find_hot_keys(feeds.purchases, PRODUCT_ITEM.key))
 
+    def with_items(periods: DataFrame) -> DataFrame:
+        return overlay(periods, items, PRODUCT_ITEM.key, PRODUCT_ITEM.attributes, item_join)
+
     states = overlay(purchases, extra_info, EXTRA_INFO.key, EXTRA_INFO.attributes, extra_info_join)
-    states = overlay(states, items, PRODUCT_ITEM.key, PRODUCT_ITEM.attributes, item_join)
-    return chain_versions(states, PURCHASE.key, BUSINESS_COLUMNS).select(*VERSION_COLUMNS)
+    has_id = F.isnotnull("purchase_id")
+    links = purchases.where(has_id).select(*PURCHASE.key, *PRODUCT_ITEM.key, "valid_from")
+    bought = with_items(chain_versions(links, PURCHASE.key, PRODUCT_ITEM.key))
+    parts = [overlay(states.where(has_id), bought, PURCHASE.key, PRODUCT_ITEM.attributes, _by_id)]
+    # Events without an id could not be joined back by it, so they go to their items whole.
+    if not feeds.purchases.where(~has_id).isEmpty():
+        parts.append(with_items(states.where(~has_id)))
+    versions = union_all(chain_versions(part, PURCHASE.key, BUSINESS_COLUMNS) for part in parts)
+    return versions.select(*VERSION_COLUMNS)
 
 
 def entity_history(events: DataFrame, feed: Table, run_dates: RunDates = None) -> DataFrame:
@@ -55,9 +69,26 @@ def entity_history(events: DataFrame, feed: Table, run_dates: RunDates = None) -
 
 
 def rewritten_past(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The versions closed in the history `old` that the later history `new` lacks or alters."""
+    """The versions closed in the history `old` that the later history `new` lacks or alters.
+
+    The versions closed on each day are summed up in a signature, in the scan. Only those of days
+    whose signatures differ are shuffled to be compared one by one.
+    """
     closed_then, closed_now = (history.where("is_current = false") for history in (old, new))
-    return join_on(closed_then, closed_now, VERSION_COLUMNS, "left_anti", null_safe=True)
+    signature = rows_signature(VERSION_COLUMNS).alias("signature")
+    then, now = (closed.groupBy("valid_to").agg(signature) for closed in (closed_then, closed_now))
+    # At most one row per calendar day.
+    differing = then.subtract(now).select("valid_to")
+    days = F.broadcast(small_frame(old.sparkSession, differing.collect(), differing.schema))
+    suspects, candidates = (
+        join_on(closed, days, ["valid_to"], "left_semi", null_safe=True)
+        for closed in (closed_then, closed_now)
+    )
+    return join_on(suspects, candidates, VERSION_COLUMNS, "left_anti", null_safe=True)
+
+
+def _by_id(periods: DataFrame, lookup: DataFrame, condition: Column) -> DataFrame:
+    return join_on(periods, lookup, PURCHASE.key, "left", condition=condition)
 
 
 def _periods(events: DataFrame, feed: Table, run_dates: RunDates) -> DataFrame:

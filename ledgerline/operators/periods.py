@@ -5,6 +5,8 @@ the calendar bounds every window over periods, however many events the key has.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,9 +41,10 @@ def chain_versions(states: DataFrame, key: Sequence[str], tracked: Sequence[str]
     ends where the next begins, and only the last is current.
     """
     in_order = Window.partitionBy(*key).orderBy("valid_from")
-    values = F.struct(*tracked)
+    # Column by column: a struct of them would be built before the shuffle, as a second copy.
+    unchanged = (F.equal_null(column, F.lag(column).over(in_order)) for column in tracked)
     return (
-        states.withColumn("_repeats", values.eqNullSafe(F.lag(values).over(in_order)))
+        states.withColumn("_repeats", reduce(and_, unchanged, F.row_number().over(in_order) > 1))
         .where(~F.col("_repeats"))
         .drop("_repeats")
         .withColumn("valid_to", F.lead("valid_from").over(in_order))
