@@ -13,6 +13,8 @@ MAX_BROADCAST_IDS = 4_000_000
 SHARED_SLOTS = 2_000_000
 
 _MAX_RANGES = 16
+# Parquet goes through a row group's dictionary for each bound, which only a wide gap can repay.
+_MIN_GAP_SHARE = 0.25
 # Ids are summarised on a logarithmic scale, which has at most 128 times this many steps.
 _STEPS_PER_DOUBLING = 64
 
@@ -73,7 +75,16 @@ def _step(column: str) -> Column:
 
 
 def _join_closest(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """At most `_MAX_RANGES` ranges that cover the given ones and leave out the widest gaps."""
-    by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
-    cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(ranges)})
-    return [(ranges[first][0], ranges[end - 1][1]) for first, end in pairwise(cuts)]
+    """At most `_MAX_RANGES` ranges that cover the given ones and leave out the widest gaps.
+
+    A gap is left out only if it is a large share of what would be covered otherwise.
+    """
+    if not ranges:
+        return []
+    gaps = [(ranges[at][0] - ranges[at - 1][1], at) for at in range(1, len(ranges))]
+    covered, cuts = ranges[-1][1] - ranges[0][0], [0, len(ranges)]
+    for width, at in sorted(gaps, reverse=True)[: _MAX_RANGES - 1]:
+        if width >= _MIN_GAP_SHARE * covered:
+            covered -= width
+            cuts.append(at)
+    return [(ranges[first][0], ranges[end - 1][1]) for first, end in pairwise(sorted(cuts))]

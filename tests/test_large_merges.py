@@ -82,3 +82,17 @@ def test_a_bulk_run_leaves_a_history_that_is_read_by_plain_scans(spark, tmp_path
             (2, "2023-01-03", None, 3),
             (3, "2023-01-01", None, 1),
         ]
+
+
+@pytest.mark.parametrize(
+    ("ids", "ranges"),
+    [("id * 1000", 1), ("id * 1000 + id % 2 * 1000000000", 2)],
+    ids=["evenly_spread", "two_clusters"],
+)
+def test_only_wide_gaps_between_ids_add_bounds_to_the_scan(spark, tmp_path, ids, ranges):
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "9999"})
+    feeds = Feeds.read(session, write_tables(tmp_path, {PURCHASE: [purchase(0, "2023-01-01")]}))
+    wanted = KeySet(session.range(100).selectExpr(f"{ids} AS purchase_id"))
+    picked = wanted.pick(feeds.purchases)
+    assert executed_plan(picked).count("GreaterThanOrEqual(purchase_id") == ranges
+    assert values_of(picked, "purchase_id") == [(0,)]
