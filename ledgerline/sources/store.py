stream_gmv_history: store each batch in one pass

Symptom: Every stream batch was read four times, once for its booking days and once more for each feed.
Evidence: Filters do not reach the scans behind a batch, so 12 batch scans read 14.2M rows to store 3.5M. The whole query read 62,992,563 rows on 0.07 GB of feeds.
Fix: One unsorted write sends each row to the folder of its feed, and the first and last booking days are observed during that write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1703 -> 1186 s, shuffle 3.21 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 5.78 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 316 -> 316 MB; at 6 GB of input CPU 4640 -> 4184 s, shuffle 19.87 -> 17.13 GB, spill 0.00 -> 0.00 GB, read 52.01 -> 34.87 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 760 -> 760 MB; with hot keys, at 1 GB of input CPU 1211 -> 1234 s, shuffle 3.45 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 5.74 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 316 -> 316 MB.

@@ -9,7 +9,7 @@ and nothing that was committed is ever changed or removed.
 import json
 import math
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -27,6 +27,9 @@ _MAX_FRAGMENTATION = 32
 # The folders that a table may gather before `compact` merges some.
 MAX_FOLDERS = 16
 
+# A partitioned write sorts each task's rows unless the task stays below this many open files.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class Store:
     """The tables under `root` as of their last commit, plus this object's uncommitted changes.
@@ -102,6 +105,25 @@ class Store:
         self._add_side(rest, f"{folder}/matches=false")
         return self._add_side(matching, f"{folder}/matches=true")
 
+    def distribute(self, rows: DataFrame, column: str, tables: Sequence[Table]) -> list[Table]:
+        """Append each row to the table that `column` names; return the tables that got rows.
+
+        This takes one pass and no sort. The files hold all columns; each table reads its own.
+        """
+        folder, settings = self._fresh_name(), rows.sparkSession.conf
+        usual = settings.get(_OPEN_FILES)
+        settings.set(_OPEN_FILES, len(tables) + 1)
+        try:
+            rows.write.partitionBy(column).parquet(self._path(folder))
+        finally:
+            settings.set(_OPEN_FILES, usual)
+        grown = []
+        for table in tables:
+            if self._root.exists(part := f"{folder}/{column}={table.name}"):
+                self._add(table.name, part)
+                grown.append(table)
+        return grown
+
     def compact(
         self, table: Table, reduce: Callable[[DataFrame, bool], DataFrame] | None = None
     ) -> None:

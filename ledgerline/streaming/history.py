@@ -4,18 +4,18 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.history.table import HistoryTable
-from ledgerline.schemas import FEEDS
+from ledgerline.schemas import FEEDS, Table
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import Feeds
-from ledgerline.streaming.job import StreamJob, rows_of
+from ledgerline.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-_FEEDS = {feed.name: feed for feed in FEEDS}
+_FEED_NAMES = [feed.name for feed in FEEDS]
 
 
 class StreamedHistory(StreamJob):
@@ -37,16 +37,17 @@ class StreamedHistory(StreamJob):
         self.history = HistoryTable(spark, out_dir)
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        reached = store.properties.setdefault("reached", dict.fromkeys(_FEEDS, str(date.min)))
-        booked = F.col("transaction_date")
-        spans = batch.groupBy("feed").agg(F.min(booked), F.max(booked)).collect()
-        for name, _, last in spans:
-            store.append(_FEEDS[name], rows_of(batch, _FEEDS[name]))
-            store.compact(_FEEDS[name])
-            reached[name] = max(reached[name], str(last))
+        reached = store.properties.setdefault("reached", dict.fromkeys(_FEED_NAMES, str(date.min)))
+        # No filter reaches the scans behind a batch, so each use of it would read all the feeds.
+        spans = Observation()
+        observed = batch.observe(spans, *map(_booking_span, FEEDS))
+        arrived = {feed: spans.get[feed.name] for feed in store.distribute(observed, "feed", FEEDS)}
+        for feed, (_, last) in arrived.items():
+            store.compact(feed)
+            reached[feed.name] = max(reached[feed.name], str(last))
 
         last_run = self.history.last_run()
-        if last_run and any(first <= last_run for _, first, _ in spans):
+        if last_run and any(first <= last_run for first, _ in arrived.values()):
             self._merge(store, last_run)
         slowest = min(reached, key=reached.get)
         for run_date in self._open_dates():
@@ -70,3 +71,9 @@ class StreamedHistory(StreamJob):
 
     def _merge(self, store: Store, run_date: date) -> None:
         self.history.merge_feeds(Feeds(*(store.read(feed) for feed in FEEDS)), run_date)
+
+
+def _booking_span(feed: Table) -> Column:
+    """An aggregate: the first and the last booking day among a feed's rows in a batch."""
+    booked = F.when(F.col("feed") == feed.name, F.col("transaction_date"))
+    return F.struct(F.min(booked).alias("first"), F.max(booked).alias("last")).alias(feed.name)

@@ -1,7 +1,9 @@
 """Builders for small tables, and comparisons of results."""
 
+import json
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -143,6 +145,30 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession, folder: Path) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plans of its queries. Their log goes to `folder`."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    plans = []
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield plans
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if event["Event"].endswith("SQLExecutionStart"):
+            plans.append(event["physicalPlanDescription"])
+
+
 def assert_equals_sql(result: pa.Table, sql: str, data_dir: str | Path) -> None:
     """The same columns in the same order, and the same rows equally often in any order."""
     expected = duckdb_over(data_dir).sql(sql).to_arrow_table()

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerline.ingest.loads import QUARANTINE
 from ledgerline.plans import streams
 from ledgerline.plans.expected import expected_sql
-from ledgerline.schemas import EXTRA_INFO, PRODUCT_ITEM, PRODUCT_ITEM_LINES, PURCHASE
+from ledgerline.schemas import EXTRA_INFO, FEEDS, PRODUCT_ITEM, PRODUCT_ITEM_LINES, PURCHASE
 from ledgerline.sources.store import Store
 from ledgerline.streaming.alerts import MissingSubsidiaryAlerts
 from ledgerline.streaming.daily_gmv import LiveDailyGmv
@@ -20,7 +20,17 @@ from ledgerline.streaming.job import StreamJob
 from ledgerline.streaming.quality import SubsidiaryQuality
 from ledgerline.streaming.states import DistinctPurchaseEvents, ItemStatesFromCsv, PurchaseStates
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_equals_sql, extra, item, lines, purchase, values_of
+from tests.support import (
+    arrow_table,
+    assert_equals_sql,
+    extra,
+    frame,
+    item,
+    lines,
+    plans_run,
+    purchase,
+    values_of,
+)
 
 
 def job_in(folder: Path, spark, kind: type[StreamJob], *parameters) -> StreamJob:
@@ -130,6 +140,36 @@ def test_a_date_is_merged_once_every_feed_has_passed_it(spark, tmp_path, monkeyp
     ]
 
 
+def test_the_history_stream_stores_a_batch_in_one_pass_without_sorting(spark, tmp_path):
+    job = job_in(tmp_path, spark, StreamedHistory, [])
+    unlinked = purchase(1, "2023-01-03", prod_item_id=None, purchase_status=None)
+    delivered = {
+        PURCHASE: [unlinked, unlinked, purchase(None, "2023-01-01", purchase_status="")],
+        PRODUCT_ITEM: [],
+        EXTRA_INFO: [extra(1, "2023-01-02", None, purchase_partition=None)],
+    }
+    for feed, rows in delivered.items():
+        deliver(job, feed, *rows)
+    with plans_run(spark, tmp_path) as plans:
+        query = job.start()
+        query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 4
+    assert plans and not any("Sort" in plan for plan in plans)
+
+    store = job.open_store()
+    for feed, rows in delivered.items():
+        assert values_of(store.read(feed)) == values_of(frame(spark, feed, *rows))
+    assert [*store.properties["reached"].values()] == ["2023-01-03", str(date.min), "2023-01-02"]
+
+
+def test_an_empty_batch_leaves_the_history_stream_waiting(spark, tmp_path):
+    job = job_in(tmp_path, spark, StreamedHistory, [date(2023, 1, 1)])
+    deliver(job, PURCHASE)
+    job.catch_up()
+    assert not any(job.open_store().paths(feed.name) for feed in FEEDS)
+    assert job.history.last_run() is None
+
+
 def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, tmp_path, awkward_dir):
     for _ in range(2):
         windows = streams.stream_subsidiary_quality(spark, awkward_dir, out_dir=str(tmp_path))
