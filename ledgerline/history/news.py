@@ -5,6 +5,7 @@ events that land late count however early they were booked.
 """
 
 import re
+from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
@@ -13,13 +14,21 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.frames import small_frame, union_all
 from ledgerline.operators.key_set import KeySet
-from ledgerline.schemas import LONG, TEXT, Table, schema_of
+from ledgerline.schemas import LONG, PRODUCT_ITEM, TEXT, Table, schema_of
 from ledgerline.sources.scratch import materialize
 from ledgerline.sources.tables import Feeds
 
 FEED_FILES = Table("feed_files", schema_of(path=TEXT, length=LONG, modified=LONG))
 
 
+@dataclass(frozen=True)
+class Touched:
+    """The ids of the purchases with news, and a working table of the item keys in their events."""
+
+    purchases: KeySet
+    item_keys: DataFrame
+
+
 def files_of(feeds: Feeds) -> DataFrame:
     """The files that the feeds consist of. Their content is not read."""
     spark = feeds.purchases.sparkSession
@@ -32,7 +41,7 @@ def files_of(feeds: Feeds) -> DataFrame:
 
 def touched_part(
     feeds: Feeds, files: DataFrame, seen_files: DataFrame, last_run: date
-) -> tuple[Feeds, KeySet] | None:
+) -> tuple[Feeds, Touched] | None:
     """The purchases with news, and all the events that decide their states.
 
     Some purchases without news may come along, each with all its events; the set's `narrow` keeps
@@ -45,26 +54,30 @@ def touched_part(
     if any(file.side < 0 for file in differences):
         return None
     unseen, booked = {file.path for file in differences}, F.col("transaction_date")
+    # The files of a feed that is partitioned by booking day do not hold the day.
+    not_booked_since = booked.isNull() | (booked <= last_run)
 
     def ids_with_news(feed: Table, events: DataFrame) -> DataFrame:
         ids = events.where(booked > last_run).select(feed.key[0])
         if paths := [_literally(path) for path in _paths_of(events) if path in unseen]:
             reader = events.sparkSession.read.schema(feed.schema)
             landed = reader.option("recursiveFileLookup", True).parquet(*paths)
-            # The files of a feed that is partitioned by booking day do not hold the day.
-            late = landed.where(booked.isNull() | (booked <= last_run))
-            ids = ids.union(late.select(feed.key[0]))
+            ids = ids.union(landed.where(not_booked_since).select(feed.key[0]))
         return ids
 
     of_purchases, of_items, of_extra_info = (ids_with_news(*pair) for pair in feeds)
-    changed_items = KeySet(materialize(of_items.distinct(), "changed-items"))
-    of_their_buyers = changed_items.narrow(feeds.purchases).select("purchase_id")
-    ids = union_all([of_purchases, of_extra_info, of_their_buyers]).distinct()
-    touched = KeySet(materialize(ids, "touched-purchases"))
+    changed_items = KeySet(of_items, keep_as="changed-items")
+    # The purchases of later events have news already, whatever became of their items.
+    earlier = feeds.purchases.where(not_booked_since)
+    of_their_buyers = changed_items.narrow(earlier).select("purchase_id")
+    ids = union_all([of_purchases, of_extra_info, of_their_buyers])
+    touched = KeySet(ids, keep_as="touched-purchases")
 
     purchases = touched.narrow(feeds.purchases)
-    bought = KeySet(materialize(purchases.select("prod_item_id").distinct(), "bought-items"))
-    return Feeds(purchases, bought.narrow(feeds.items), touched.narrow(feeds.extra_info)), touched
+    item_keys = materialize(purchases.select(*PRODUCT_ITEM.key), "item-keys")
+    bought = KeySet(item_keys.select("prod_item_id"), keep_as="bought-items")
+    events = Feeds(purchases, bought.narrow(feeds.items), touched.narrow(feeds.extra_info))
+    return events, Touched(touched, item_keys)
 
 
 def _paths_of(events: DataFrame) -> list[str]:

@@ -1,6 +1,7 @@
 """The state of a purchase: its latest event, with its item and subsidiary as far as known."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,31 @@ from ledgerline.schemas import EXTRA_INFO, PRODUCT_ITEM, PURCHASE, STATE_COLUMNS
 from ledgerline.sources.tables import Feeds, read_latest, read_table
 
 
-def purchase_states(feeds: Feeds) -> DataFrame:
-    """One row per purchase. Pass `feeds.booked_by(day)` for the states as they were on a day."""
+@dataclass(frozen=True)
+class HotJoinKeys:
+    """The purchases and items whose rows the joins of the states spread over several tasks."""
+
+    purchases: HotKeys
+    items: HotKeys
+
+    @classmethod
+    def find(cls, purchases: DataFrame, extra_info: DataFrame) -> "HotJoinKeys":
+        """Probe the events of two feeds. Of `purchases`, only the item key is needed."""
+        hot_purchases = find_hot_keys(extra_info, PURCHASE.key)
+        return cls(hot_purchases, find_hot_keys(purchases, PRODUCT_ITEM.key))
+
+
+def purchase_states(feeds: Feeds, hot: HotJoinKeys | None = None) -> DataFrame:
+    """One row per purchase. Pass `feeds.booked_by(day)` for the states as they were on a day.
+
+    Passing the `hot` keys spares probing the feeds for them. The result does not depend on them.
+    """
+    hot = hot or HotJoinKeys.find(feeds.purchases, feeds.extra_info)
     purchases = latest_events(feeds.purchases, PURCHASE)
     items = latest_events(feeds.items, PRODUCT_ITEM, PRODUCT_ITEM.attributes)
     extra_info = latest_events(feeds.extra_info, EXTRA_INFO, EXTRA_INFO.attributes)
-    hot_purchases = find_hot_keys(feeds.extra_info, PURCHASE.key)
-    hot_items = find_hot_keys(feeds.purchases, PRODUCT_ITEM.key)
-    with_subsidiary = join_extra_info(purchases, extra_info, hot=hot_purchases)
-    return join_items(with_subsidiary, items, hot=hot_items).select(*STATE_COLUMNS)
+    with_subsidiary = join_extra_info(purchases, extra_info, hot=hot.purchases)
+    return join_items(with_subsidiary, items, hot=hot.items).select(*STATE_COLUMNS)
 
 
 def read_latest_with_subsidiary(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import fingerprint
 from ledgerline.history.news import FEED_FILES, files_of, touched_part
-from ledgerline.history.state import purchase_states
+from ledgerline.history.state import HotJoinKeys, purchase_states
 from ledgerline.operators import scd2
 from ledgerline.operators.frames import clustered
 from ledgerline.operators.key_set import KeySet
@@ -109,8 +109,12 @@ class HistoryTable:
             files, part = store.replace(FEED_FILES, files_of(feeds)), None
             if seen_files is not None:
                 part = touched_part(booked, files, seen_files, _last_run(store))
-            events, touched = part or (booked, None)
-            _merge_states(store, purchase_states(events), run_date, touched)
+            if part:
+                events, touched = part
+                hot = HotJoinKeys.find(touched.item_keys, events.extra_info)
+                _merge_states(store, purchase_states(events, hot), run_date, touched.purchases)
+            else:
+                _merge_states(store, purchase_states(booked), run_date)
 
     def roll_back(self, last_kept_run: date) -> None:
         """Undo the runs after a day, so that they can be run again. Nothing else is repaired."""
@@ -171,7 +175,7 @@ def _merge_states(
     classified = scd2.classify(states, current, PURCHASE.key, BUSINESS_COLUMNS)
     versions = scd2.open_versions(classified, BUSINESS_COLUMNS, run_date)
     written = store.append(_OPENED, versions.sortWithinPartitions(*PURCHASE.key))
-    opened = KeySet(written.select(*PURCHASE.key))
+    opened = KeySet(written.select(*PURCHASE.key), keep_as="opened-purchases")
     store.append(_CLOSED, scd2.close_versions(current, opened, run_date).hint("rebalance"))
 
     recent, size = _RECENT.table.name, store.size(_OPENED.name)

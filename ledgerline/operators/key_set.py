@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.sources.scratch import materialize
+
 # A broadcast takes at most the room of this many ids, 32 MB. A block takes that of two.
 MAX_BROADCAST_IDS = 4_000_000
 # More blocks than fit are laid over each other in this many slots.
@@ -25,9 +27,12 @@ class KeySet:
     They are broadcast as one bit each in blocks of 64 consecutive ids. If that takes too many
     blocks, these share slots by a hash, and only the rows that find their bit set are shuffled to
     be compared with the ids themselves.
+
+    For a set that is used repeatedly, `keep_as` names a working table for the blocks. Then `ids` is
+    read once and may be costly; only `pick` and `drop` read it again, if slots are shared.
     """
 
-    def __init__(self, ids: DataFrame):
+    def __init__(self, ids: DataFrame, keep_as: str | None = None):
         (self._name,) = ids.columns
         self._ids, key = ids.dropna(), F.col(self._name).cast("bigint")
         block = F.shiftright(key, 6)
@@ -35,11 +40,18 @@ class KeySet:
         place = key.bitwiseXOR(F.hash(block)).bitwiseAND(63).cast("int")
         self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
-        blocks = self._ids.groupBy(block).agg(F.min(key).alias("low"), F.max(key).alias("high"))
-        by_step = blocks.groupBy(_step("low"))
-        steps = by_step.agg(F.min("low"), F.max("high"), F.count("*")).collect()
+        bits = self._ids.select(block.alias("_slot"), self._bit.alias("_bits"))
+        blocks = _by_slot(bits)
+        if keep_as:
+            bits = blocks = materialize(blocks, keep_as)
+        by_step = blocks.select(F.shiftleft("_slot", 6).alias("low")).groupBy(_step("low"))
+        steps = by_step.agg(F.min("low"), F.max("low") + 63, F.count("*")).collect()
         self.is_small = 2 * sum(count for *_, count in steps) <= MAX_BROADCAST_IDS
-        self._slot = block if self.is_small else F.pmod(F.xxhash64(block), F.lit(SHARED_SLOTS))
+        if self.is_small:
+            self._slot, self._slots = block, blocks
+        else:
+            self._slot = _shared_slot(block)
+            self._slots = _by_slot(bits.withColumn("_slot", _shared_slot(F.col("_slot"))))
         self._ranges = _join_closest(sorted((low, high) for _, low, high, _ in steps))
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -64,9 +76,16 @@ class KeySet:
         return others.unionByName(mistaken)
 
     def _probe(self, rows: DataFrame, how: str) -> DataFrame:
-        slots = self._ids.groupBy(self._slot.alias("_slot")).agg(F.bit_or(self._bit).alias("_bits"))
         is_set = (self._slot == F.col("_slot")) & (self._bit.bitwiseAND(F.col("_bits")) != 0)
-        return rows.join(F.broadcast(slots), is_set, how)
+        return rows.join(F.broadcast(self._slots), is_set, how)
+
+
+def _by_slot(bits: DataFrame) -> DataFrame:
+    return bits.groupBy("_slot").agg(F.bit_or("_bits").alias("_bits"))
+
+
+def _shared_slot(block: Column) -> Column:
+    return F.pmod(F.xxhash64(block), F.lit(SHARED_SLOTS))
 
 
 def _step(column: str) -> Column:

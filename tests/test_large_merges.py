@@ -1,20 +1,25 @@
 """Runs with news of many purchases leave the other purchases where they are."""
 
+import re
 from datetime import date
 
 import pytest
 
 from ledgerline.history.news import files_of, touched_part
+from ledgerline.history.state import purchase_states
 from ledgerline.history.table import HistoryTable
 from ledgerline.operators.key_set import KeySet
 from ledgerline.plans.expected import expected_sql
 from ledgerline.plans.streams import stream_gmv_history
-from ledgerline.schemas import PURCHASE
+from ledgerline.schemas import EXTRA_INFO, PRODUCT_ITEM, PURCHASE
 from ledgerline.sources.tables import Feeds
 from tests.support import (
     AS_IF_HUGE,
     assert_equals_sql,
     executed_plan,
+    extra,
+    item,
+    plans_run,
     purchase,
     session_with,
     values_of,
@@ -49,13 +54,48 @@ def test_readers_do_not_shuffle_the_versions_that_a_run_left_alone(spark, tmp_pa
     assert "SortMergeJoin" not in executed_plan(history.read())
 
 
+def test_a_later_run_gathers_each_set_of_keys_once(spark, tmp_path):
+    feeds = feeds_with_two_corrections(spark, tmp_path)
+    history = history_after(feeds, tmp_path, DAYS[:1])
+    with plans_run(spark, tmp_path) as plans:
+        history.merge_feeds(feeds, DAYS[1])
+    # To find the news, to list its items, and to work out its states.
+    assert sum("Scan parquet" in plan and "/purchase.parquet" in plan for plan in plans) == 3
+    # The changed and the bought items, and the touched and the opened purchases.
+    assert sum("bit_or" in plan for plan in plans) == 4
+
+
+def test_a_later_run_spreads_a_best_seller_and_keeps_odd_rows(spark, tmp_path):
+    first, second, _ = map(str, DAYS)
+    unlinked = purchase(-1, second, prod_item_id=None, purchase_status=None)
+    tables = {
+        PURCHASE: [*(purchase(key, first) for key in range(20)), unlinked, unlinked],
+        PRODUCT_ITEM: [item(1, second), item(1, second, prod_item_partition=None, product_id=2)],
+        EXTRA_INFO: [extra(1, second, ""), extra(2, second, purchase_partition=None)],
+    }
+    session = session_with(spark, AS_IF_HUGE)
+    feeds = Feeds.read(session, write_tables(tmp_path, tables))
+    history = history_after(feeds, tmp_path, DAYS[:1])
+    with plans_run(spark, tmp_path) as plans:
+        history.merge_feeds(feeds, DAYS[1])
+    assert any(re.search(r"keys \[3\]: \[prod_item_id.*_salt", plan) for plan in plans)
+
+    history.merge_feeds(feeds, DAYS[2])
+    from_all_states = HistoryTable(session, str(tmp_path / "whole"))
+    for day in DAYS:
+        from_all_states.merge(purchase_states(feeds.booked_by(day)), day)
+    assert values_of(history.read()) == values_of(from_all_states.read())
+    assert history.read().count() == 41
+
+
+@pytest.mark.parametrize("keep_as", [None, "wanted"])
 @pytest.mark.parametrize("broadcast_ids", [1000, 0], ids=["own_slots", "shared_slots"])
-def test_a_key_set_splits_scattered_ids_exactly(spark, monkeypatch, broadcast_ids):
+def test_a_key_set_splits_scattered_ids_exactly(spark, monkeypatch, broadcast_ids, keep_as):
     monkeypatch.setattr("ledgerline.operators.key_set.MAX_BROADCAST_IDS", broadcast_ids)
     monkeypatch.setattr("ledgerline.operators.key_set.SHARED_SLOTS", 2)
     rows = spark.range(-150, 150).selectExpr("nullif(id, 1) * 4096 AS id")
     wanted, others = rows.where("id % 3 = 0"), rows.where("id IS NULL OR id % 3 != 0")
-    ids = KeySet(wanted.union(wanted))
+    ids = KeySet(wanted.union(wanted), keep_as)
     assert values_of(ids.pick(rows)) == values_of(wanted)
     assert values_of(ids.drop(rows)) == values_of(others)
     assert set(values_of(wanted)) <= set(values_of(ids.narrow(rows))) < set(values_of(rows))
